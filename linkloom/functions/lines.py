@@ -9,6 +9,9 @@ ranking      ``rank<TAB>id``
 Ids are opaque. Nothing is trimmed, unquoted or normalized, and there is no comment syntax.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,13 +20,23 @@ LINK_SEPARATOR = "#"
 STATE_LINE_PATTERN = r"\A[^ \t#]++ [0-9]++\.[0-9]++(?:E-?[0-9]{1,2})?\t[^ \t]*+\z"
 MAX_EXPONENT = 99
 # The characters that an id cannot hold in each written format.
-STATE_DELIMITERS = r"[ \t#\r\n]"
-FIELD_DELIMITERS = r"[\t\r\n]"
+STATE_DELIMITERS = " \t#\r\n"
+FIELD_DELIMITERS = "\t\r\n"
+
+
+def edge_endpoints(line: Column) -> tuple[Column, Column]:
+    """A line's first two fields: split on tabs if it has one, else on single spaces.
+
+    The second is null if the line has no delimiter.
+    """
 
+    def second(delimiter: str) -> Column:
+        return F.substring_index(F.substring_index(line, delimiter, 2), delimiter, -1)
 
-def edge_fields(line: Column) -> Column:
-    """A line's fields: split on tabs if it has one, else on single spaces. Only two matter."""
-    return F.when(line.contains("\t"), F.split(line, "\t", 3)).otherwise(F.split(line, " ", 3))
+    has_tab = line.contains("\t")
+    src = F.when(has_tab, F.substring_index(line, "\t", 1))
+    dst = F.when(has_tab, second("\t")).when(line.contains(" "), second(" "))
+    return src.otherwise(F.substring_index(line, " ", 1)), dst
 
 
 def edge_line(src: Column, dst: Column) -> Column:
@@ -67,9 +80,8 @@ def links_text(links: Column) -> Column:
 
 
 def state_line(vertex: Column, rank: Column, links: Column) -> Column:
-    """Render a graph-state line. The tab stays when there are no links."""
-    head = F.concat(vertex.cast("string"), F.lit(" "), rank_text(rank))
-    return F.concat(head, F.lit("\t"), links_text(links))
+    """Render a graph-state line around `links_text`. The tab stays when there are no links."""
+    return F.concat(vertex.cast("string"), F.lit(" "), rank_text(rank), F.lit("\t"), links)
 
 
 def rank_text(rank: Column) -> Column:
@@ -90,7 +102,8 @@ def rank_text(rank: Column) -> Column:
 
 def _is_writable(value: Column, delimiters: str) -> Column:
     text = value.cast("string")
-    return text.isNotNull() & (text != "") & ~text.rlike(delimiters)
+    has_delimiter = reduce(or_, (text.contains(delimiter) for delimiter in delimiters))
+    return text.isNotNull() & (text != "") & ~has_delimiter
 
 
 def _field(value: Column) -> Column:

@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.lines import state_id, state_rank_text
+from linkloom.functions.lines import edge_line, links_text, state_id, state_line, state_rank_text
 from linkloom.jobs.publishing import admit, job_output
 from linkloom.operators.adjacency import adjacency, init_graph_state
 from linkloom.operators.pruning import dead_ends, drop_dead_ends, edges_by_round
@@ -20,16 +20,11 @@ from linkloom.parameters import (
 )
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup
-from linkloom.sources.edge_lists import screen_edge_lines, write_edge_list_history
-from linkloom.sources.graph_states import (
-    parse_state_lines,
-    screen_state_lines,
-    write_graph_state,
-    write_graph_state_history,
-)
+from linkloom.sources.edge_lists import screen_edge_lines
+from linkloom.sources.graph_states import parse_state_lines, screen_state_lines, write_graph_state
 from linkloom.sources.outputs import Version
 from linkloom.sources.rankings import write_ranking
-from linkloom.sources.text import Screened, read_lines
+from linkloom.sources.text import Screened, read_lines, write_line_snapshots
 
 
 def rank_edge_list(
@@ -125,14 +120,17 @@ def _write_pruning(edges: DataFrame, version: Version, rounds: int) -> DataFrame
     """Write the rounds from 1 on, or only round 0 if there are none, and return the dead ends."""
     dead = dead_ends(edges, rounds)
     numbers = range(min(1, rounds), rounds + 1)
-    write_edge_list_history(edges_by_round(edges, dead, numbers), version.folder("edges"), numbers)
+    lines = edges.select("dst", edge_line(F.col("src"), F.col("dst")).alias("line"))
+    snapshots = edges_by_round(lines, dead, numbers)
+    write_line_snapshots(snapshots, version.folder("edges"), "round", numbers)
     return dead
 
 
 def _write_states(history: DataFrame, lists: DataFrame, version: Version, numbers: range) -> None:
-    states = history.join(lists.select("id", "links"), "id", "left")
-    complete = states.withColumn("links", F.coalesce("links", F.array()))
-    write_graph_state_history(complete, version.folder("state"), numbers)
+    rendered = lists.select("id", links_text(F.col("links")).alias("links"))
+    line = state_line(F.col("id"), F.col("rank"), F.coalesce("links", F.lit("")))
+    snapshots = history.join(rendered, "id", "left").withColumn("line", line)
+    write_line_snapshots(snapshots, version.folder("state"), "iteration", numbers)
 
 
 def _one_line_per_id(lines: DataFrame) -> Screened:

@@ -42,8 +42,8 @@ def screen_changes(changes: DataFrame) -> Screened:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Per changed link: whether it is `present`, and the deciding `change_id` and `changed_at`."""
-    change = F.struct("changed_at", "change_id", (F.col("op") == "add").alias("present"))
-    latest = changes.where(is_valid_change()).groupBy(*LINK).agg(F.max(change).alias("last"))
+    last = F.max(_ordered_change()).alias("last")
+    latest = changes.where(is_valid_change()).groupBy(*LINK).agg(last)
     return latest.select(*LINK, "last.present", "last.change_id", "last.changed_at")
 
 
@@ -153,6 +153,10 @@ def weekly_ranks(
     )
 
 
+def _ordered_change() -> Column:
+    return F.struct("changed_at", "change_id", (F.col("op") == "add").alias("present"))
+
+
 def _first_removal_after(group: list[str], order: str) -> Column:
     # Looking back from the end is a running minimum, which takes one pass over the window.
     later = Window.partitionBy(*group).orderBy(F.desc(order))
@@ -161,21 +165,21 @@ def _first_removal_after(group: list[str], order: str) -> Column:
 
 def _copies_by_week(edges: DataFrame, dated: DataFrame, weeks: Sequence[date]) -> DataFrame:
     """Each link with `copies_<n>` at the end of the n-th of the weeks, null if it is absent."""
-    change = F.struct("changed_at", "change_id", "op")
+    presence = [f"present_{n}" for n in range(len(weeks))]
     decisions = [
-        F.max(F.when(F.col("week") <= week, change))["op"].alias(f"op_{n}")
-        for n, week in enumerate(weeks)
+        F.max(F.when(F.col("week") <= week, _ordered_change()))["present"].alias(name)
+        for name, week in zip(presence, weeks)
     ]
     copies = [
-        f"""CASE op_{n} WHEN 'remove' THEN NULL WHEN 'add' THEN greatest(crawled, 1)
-            ELSE nullif(crawled, 0) END AS copies_{n}"""
-        for n in range(len(weeks))
+        f"""CASE WHEN {name} THEN greatest(crawled, 1) WHEN {name} IS NULL THEN crawled END
+            AS copies_{n}"""
+        for n, name in enumerate(presence)
     ]
     return save(
-        edges.select(LINK)
-        .unionByName(dated, allowMissingColumns=True)
+        edges.select(*LINK, F.lit(1).alias("crawled"))
+        .unionByName(dated.groupBy(*LINK).agg(*decisions), allowMissingColumns=True)
         .groupBy(*LINK)
-        .agg(F.count_if(F.isnull("op")).alias("crawled"), *decisions)
+        .agg(F.sum("crawled").alias("crawled"), *(F.max(name).alias(name) for name in presence))
         .selectExpr(*LINK, *copies)
     )
 

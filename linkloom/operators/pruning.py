@@ -45,18 +45,18 @@ def drop_dead_ends(edges: DataFrame, dead: DataFrame) -> DataFrame:
 
 def prune_history(edges: DataFrame, rounds: int = DEFAULT_PRUNE_ROUNDS) -> DataFrame:
     """`round`, `src`, `dst`: the edges left after each round, with the input as round 0."""
+    edges = edges.select("src", "dst")
     return edges_by_round(edges, dead_ends(edges, rounds), range(rounds + 1))
 
 
 def edges_by_round(edges: DataFrame, dead: DataFrame, rounds: range) -> DataFrame:
-    """Expand the result of `dead_ends` into the edges left after each of the given rounds."""
+    """Repeat each edge, with a leading `round`, for each of the rounds that it survives."""
     dropped_in = dead.select(F.col("id").alias("dst"), "dead_in")
-    every_round = F.explode(F.lit(list(rounds)).cast("array<int>"))
     return (
-        lookup(edges.select("src", "dst"), dropped_in, "dst", "left")
-        .withColumn("round", every_round)
+        lookup(edges, dropped_in, "dst", "left")
+        .withColumn("round", F.explode(F.sequence(F.lit(rounds[0]), F.lit(rounds[-1]))))
         .where(F.isnull("dead_in") | (F.col("round") < F.col("dead_in")))
-        .select("round", "src", "dst")
+        .select("round", *edges.columns)
     )
 
 

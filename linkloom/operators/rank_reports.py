@@ -3,13 +3,21 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.values import is_finite
+from linkloom.functions.values import START_RANK, is_finite
+from linkloom.operators.flow import Score, run_updates
 from linkloom.operators.graph import edge_copies, exclude_vertices
-from linkloom.operators.ranking import rank_per_edge, rank_pruned
-from linkloom.parameters import DEFAULT_DAMPING, DEFAULT_ITERATIONS, DEFAULT_PRUNE_ROUNDS
+from linkloom.operators.pruning import dead_ends, prune_dangling
+from linkloom.operators.ranking import rank_per_edge
+from linkloom.parameters import (
+    DEFAULT_DAMPING,
+    DEFAULT_ITERATIONS,
+    DEFAULT_PRUNE_ROUNDS,
+    check_ranking,
+)
+from linkloom.plans.loops import indexed
 from linkloom.plans.ordering import total_before
 from linkloom.plans.scratch import save
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import lookup, lookup_ends
 
 
 def finite_ranks(ranks: DataFrame) -> DataFrame:
@@ -51,9 +59,8 @@ def rank_movers(new: DataFrame, old: DataFrame, count: int = 100) -> DataFrame:
 
 def top_contributors(edges: DataFrame, ranks: DataFrame, count: int = 3) -> DataFrame:
     """For each target `id`, the sources that send it the most: `place`, `src`, `contribution`."""
-    sent = lookup(edge_copies(edges), rank_per_edge(edges, ranks), "src").selectExpr(
-        "dst AS id", "src", "contribution * copies AS contribution"
-    )
+    sent = lookup(edge_copies(edges), rank_per_edge(edges, ranks), "src", keys_like=edges)
+    sent = sent.selectExpr("dst AS id", "src", "contribution * copies AS contribution")
     # Spark applies a limit on row_number before the shuffle too, so a hub sends few rows on.
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("contribution"), "src"))
     placed = sent.select("id", place.alias("place"), "src", "contribution")
@@ -80,7 +87,8 @@ def rank_degree_agreement(ranks: DataFrame, edges: DataFrame) -> DataFrame:
     placed = points
     for value in ("rank", "in_degree"):
         middle = (F.col("below") + (F.col("ties") + 1) / 2).alias(f"{value}_position")
-        placed = lookup(placed, _standings(points, value).select(value, middle), value)
+        positions = _standings(points, value).select(value, middle)
+        placed = lookup(placed, positions, value, keys_like=points)
     varying = (F.min("rank") < F.max("rank")) & (F.min("in_degree") < F.max("in_degree"))
 
     def correlation(x: str, y: str) -> Column:
@@ -102,15 +110,28 @@ def blocking_impact(
 ) -> DataFrame:
     """Each vertex's `rank_before` and `rank_after` the `blocked` ids are removed.
 
-    Its `status` is `blocked`, `dropped` if the second ranking prunes it, or else `ranked`.
+    Its `status` is `blocked`, `dropped` if the second ranking prunes it, or else `ranked`. The
+    second graph is a part of the first, so one loop ranks both.
     """
-    unblocked = save(exclude_vertices(edges.select("src", "dst"), blocked))
-    before = rank_pruned(edges, iterations, damping, prune_rounds).toDF("id", "rank_before")
-    after = rank_pruned(unblocked, iterations, damping, prune_rounds).toDF("id", "rank_after")
-    marks = blocked.select("id", F.lit("blocked").alias("status")).distinct()
-    fate = F.when(F.isnull("rank_after"), "dropped").otherwise("ranked")
-    compared = before.join(after, "id", "left").join(marks, "id", "left")
-    return compared.withColumn("status", F.coalesce("status", fate))
+    check_ranking(prune_rounds, iterations, damping)
+    edges = edges.select("src", "dst")
+    marks = blocked.select("id", F.lit("blocked").alias("status")).dropna().distinct()
+    dead = dead_ends(save(exclude_vertices(edges, blocked)), prune_rounds)
+    gone = marks.union(dead.select("id", F.lit("dropped")))
+    links = lookup_ends(prune_dangling(edges, prune_rounds), gone, "left").selectExpr(
+        "src", "dst", "1 AS before", "if(coalesce(src_status, dst_status) IS NULL, 1, NULL) AS after"
+    )
+    scores = [Score(f"rank_{time}", damping, weight=time) for time in ("before", "after")]
+    with indexed(save(links)) as index:
+        start = index.vertices().withColumns({score.name: F.lit(START_RANK) for score in scores})
+        scored = run_updates(index, start, scores, iterations)
+    remains = F.coalesce("out_after", "in_after").isNotNull()
+    return scored.join(marks, "id", "left").select(
+        "id",
+        "rank_before",
+        F.when(remains, F.col("rank_after")).alias("rank_after"),
+        F.coalesce("status", F.when(remains, "ranked").otherwise("dropped")).alias("status"),
+    )
 
 
 def upsert_ranks(published: DataFrame, new: DataFrame) -> DataFrame:

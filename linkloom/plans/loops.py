@@ -17,7 +17,7 @@ from linkloom.plans.skew import PIECE, HotKeys, every_piece, profile_keys
 from linkloom.session import scoped_settings
 
 ROWS_PER_TASK_SETTING = "spark.linkloom.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 2_000_000
+DEFAULT_ROWS_PER_TASK = 10_000_000
 MIN_ROWS_PER_TASK = 30_000
 STEPS_PER_TABLE = 6
 CHAINED_FRONTIER_STEPS = 4

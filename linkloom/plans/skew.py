@@ -93,14 +93,35 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows`, where a key may be arbitrarily frequent, to a table with few rows per key.
 
     A small table is left to Spark, which broadcasts it. Otherwise the rows of each hot key are
     salted and that key's table rows are repeated for every salt. `how` is `inner`, `left`,
-    `left_semi` or `left_anti`.
+    `left_semi` or `left_anti`. If `rows` are costly to compute twice, hot keys can be sought in
+    `keys_like`, a cheaper frame that they derive from.
     """
-    return _lookup(rows, table, [on] if isinstance(on, str) else on, how, measured=rows)
+    key = [on] if isinstance(on, str) else on
+    if fits_broadcast(table):
+        return rows.join(table, key, how)
+    if rows.isStreaming:
+        pieces = F.lit(STREAM_PIECES)
+    elif hot := find_hot_keys(rows if keys_like is None else keys_like, *key):
+        pieces = hot.pieces(*key)
+    else:
+        return rows.join(table, key, how)
+    # Hot keys are known by hash, and equal numbers of different types hash differently.
+    table = table.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in key})
+    # The partition id separates equal rows. Unlike a random salt, it is the same on a task retry.
+    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
+    repeated = table.withColumn(PIECE, every_piece(pieces))
+    return rows.withColumn(PIECE, salt).join(repeated, [*key, PIECE], how).drop(PIECE)
 
 
 def lookup_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
@@ -108,7 +129,7 @@ def lookup_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> Da
     joined = edges
     for end in ("dst", "src"):
         names = [end if name == "id" else f"{end}_{name}" for name in vertices.columns]
-        joined = _lookup(joined, vertices.toDF(*names), [end], how, measured=edges)
+        joined = lookup(joined, vertices.toDF(*names), end, how, keys_like=edges)
     return joined
 
 
@@ -135,22 +156,3 @@ def block_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
 def every_piece(pieces: Column) -> Column:
     """Repeat a row once for each piece of its key."""
     return F.explode(F.sequence(F.lit(0), pieces - 1))
-
-
-def _lookup(
-    rows: DataFrame, table: DataFrame, key: list[str], how: str, measured: DataFrame
-) -> DataFrame:
-    if fits_broadcast(table):
-        return rows.join(table, key, how)
-    if rows.isStreaming:
-        pieces = F.lit(STREAM_PIECES)
-    elif hot := find_hot_keys(measured, *key):
-        pieces = hot.pieces(*key)
-    else:
-        return rows.join(table, key, how)
-    # Hot keys are known by hash, and equal numbers of different types hash differently.
-    table = table.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in key})
-    # The partition id separates equal rows. Unlike a random salt, it is the same on a task retry.
-    salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
-    repeated = table.withColumn(PIECE, every_piece(pieces))
-    return rows.withColumn(PIECE, salt).join(repeated, [*key, PIECE], how).drop(PIECE)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.lines import edge_fields, edge_line, fits_state_line
-from linkloom.sources.text import Screened, read_lines, write_line_snapshots
+from linkloom.functions.lines import LINK_SEPARATOR, edge_endpoints, edge_line
+from linkloom.sources.text import Screened, read_lines
 
 MALFORMED = ("blank", "one_field", "empty_id")
 UNSAFE_ID = "unsafe_id"
@@ -15,22 +15,18 @@ def inspect_edge_lines(lines: DataFrame, for_state: bool = False) -> DataFrame:
 
     With `for_state`, ids that would corrupt a graph-state line are a problem too.
     """
-    line, fields, src, dst = (F.col(name) for name in ("line", "_fields", "src", "dst"))
+    line = F.col("line")
+    src, dst = edge_endpoints(line)
     problem = (
         F.when(line == "", "blank")
         .when(dst.isNull(), "one_field")
         .when((src == "") | (dst == ""), "empty_id")
     )
     if for_state:
-        problem = problem.when(~fits_state_line(F.concat(src, dst)), UNSAFE_ID)
-    # Taken from a generator, the fields are split once. As a plain column, the split would be
-    # copied into every test of a pushed-down filter.
-    return (
-        lines.withColumn("_fields", F.explode(F.array(edge_fields(line))))
-        .withColumns({"src": F.get(fields, 0), "dst": F.get(fields, 1)})
-        .withColumn("problem", problem)
-        .drop("_fields")
-    )
+        # A line holds no line break and a field no tab, which leaves two delimiters to look for.
+        ids = F.concat(src, dst)
+        problem = problem.when(ids.contains(" ") | ids.contains(LINK_SEPARATOR), UNSAFE_ID)
+    return lines.withColumns({"src": src, "dst": dst, "problem": problem})
 
 
 def screen_edge_lines(lines: DataFrame, for_state: bool = False) -> Screened:
@@ -57,9 +53,3 @@ def read_edge_list(spark: SparkSession, path: str, on_malformed: str = "fail") -
 def write_edge_list(edges: DataFrame, path: str) -> None:
     """Write one `src<TAB>dst` line per edge into a new folder."""
     edges.select(edge_line(F.col("src"), F.col("dst"))).write.text(path)
-
-
-def write_edge_list_history(history: DataFrame, path: str, rounds: range) -> None:
-    """Write the edges of each `round` as an edge-list folder `round=<number>`."""
-    lines = history.select("round", edge_line(F.col("src"), F.col("dst")).alias("line"))
-    write_line_snapshots(lines, path, "round", rounds)

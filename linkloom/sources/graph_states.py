@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from linkloom.functions.lines import (
     fits_state_line,
     is_state_line,
+    links_text,
     state_id,
     state_line,
     state_links,
     state_rank_text,
 )
 from linkloom.functions.values import usable_links, usable_rank
-from linkloom.sources.text import Screened, read_lines, write_line_snapshots
+from linkloom.sources.text import Screened, read_lines
 
 
 def screen_state_lines(lines: DataFrame) -> Screened:
@@ -51,16 +52,11 @@ def screen_state_rows(state: DataFrame) -> Screened:
 def write_graph_state(state: DataFrame, path: str) -> None:
     """Write a state into a new folder. An id that would corrupt its line fails the job."""
     problem = F.format_string("the id or a link of '%s' does not fit a graph-state line", "id")
-    line = state_line(F.col("id"), usable_rank(F.col("rank")), usable_links(F.col("links")))
+    links = links_text(usable_links(F.col("links")))
+    line = state_line(F.col("id"), usable_rank(F.col("rank")), links)
     state.select(F.when(_is_writable(), line).otherwise(F.raise_error(problem))).write.text(path)
 
 
-def write_graph_state_history(history: DataFrame, path: str, iterations: range) -> None:
-    """Write each `iteration` of a state with screened ids as a folder `iteration=<number>`."""
-    line = state_line(F.col("id"), F.col("rank"), F.col("links")).alias("line")
-    write_line_snapshots(history.select("iteration", line), path, "iteration", iterations)
-
-
 def _is_writable() -> Column:
     vertex = F.col("id").cast("string")
     all_ids = F.concat_ws("", vertex, F.col("links").cast("array<string>"))

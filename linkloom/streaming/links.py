@@ -9,7 +9,7 @@ from linkloom.operators.changes import LINK, apply_latest, latest_changes, scree
 from linkloom.operators.graph import screen_edges
 from linkloom.operators.ranking import rank_vertices
 from linkloom.parameters import DEFAULT_DAMPING, DEFAULT_ITERATIONS, check_ranking
-from linkloom.plans.scratch import save
+from linkloom.plans.scratch import store_table
 from linkloom.streaming.running import start_stream
 from linkloom.streaming.sinks import AppendTable, BatchTable, UpsertTable
 
@@ -43,7 +43,9 @@ def refresh_ranks(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_links(batch, batch_id)
         if not ranking.has(batch_id):
-            edges = save(apply_latest(screen_edges(table).accepted, read_links(spark, folder)))
+            merged = apply_latest(screen_edges(table).accepted, read_links(spark, folder))
+            # In the stream's own session, the loop's settings disturb no other query.
+            edges = batch.sparkSession.read.parquet(store_table(merged).folder)
             ranking.write(rank_vertices(edges, iterations, damping), batch_id)
 
     return start_stream(changes, folder, write_batch, every)
