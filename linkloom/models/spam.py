@@ -1,14 +1,12 @@
 """Scoring vertices for link spam, learned from human verdicts."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.models.features import feature_vector, vertex_features
-from linkloom.models.training import Trained, with_roles
+from linkloom.models.training import Trained, logistic_regression, with_roles
 from linkloom.plans.scratch import save
 
 UNDECIDED_SCORE = 0.5
@@ -28,8 +26,8 @@ def train_spam_model(edges: DataFrame, verdicts: DataFrame, held_out_fold: int =
 
     model = None
     if has_both_classes("train"):
-        classifier = LogisticRegression(regParam=0.001, maxIter=40)
-        model = Pipeline(stages=[feature_vector(), classifier]).fit(rows.where("role = 'train'"))
+        stages = [feature_vector(), logistic_regression(penalty=0.001)]
+        model = Pipeline(stages=stages).fit(rows.where("role = 'train'"))
     scored = score_spam(model, rows)
     quality = {
         "held_out_spam": counts.get(("held_out", 1.0), 0),
@@ -46,5 +44,4 @@ def score_spam(model: PipelineModel | None, features: DataFrame) -> DataFrame:
     """Add to `vertex_features` a `score` from 0 to 1, higher for spam."""
     if model is None:
         return features.withColumn("score", F.lit(UNDECIDED_SCORE))
-    score = vector_to_array("probability")[1].alias("score")
-    return model.transform(features).select(*features.columns, score)
+    return model.transform(features).selectExpr(*features.columns, "prediction AS score")

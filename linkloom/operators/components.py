@@ -97,19 +97,16 @@ def bow_tie(edges: DataFrame) -> DataFrame:
 
 
 def _weak_labels(edges: DataFrame) -> DataFrame:
-    """Label weak components by randomized contraction (Bögeholz, Brand and Todor, 2020).
+    """Label weak components by randomized contraction (Łącki, Mirrokni and Włodarczyk, 2018).
 
-    Every vertex merges into the first among itself and its neighbours in a fresh random order.
-    That removes a constant share of the vertices, so the number of levels is logarithmic even for
-    a long path, and each level works on a smaller graph.
+    In a fresh random order, every vertex finds its first neighbour, and merges into that one or
+    into that one's first neighbour, whichever comes earlier. This removes a constant share of the
+    vertices, so the levels are logarithmically few even for a long path, and ever smaller.
     """
     levels: list[DataFrame] = []
     pairs, stored = edges.select("src", "dst"), None
     while True:
-        seed = len(levels)
-        first = F.expr(f"if(xxhash64(src, {seed}) < xxhash64(dst, {seed}), src, dst)")
-        label = F.expr(f"min_by(first, xxhash64(first, {seed})) AS label")
-        levels.append(save(edge_ends(pairs.withColumn("first", first)).groupBy("id").agg(label)))
+        levels.append(_merge_targets(pairs, seed=len(levels)))
         earlier, stored = stored, store_table(neighbour_pairs(relabel(pairs, levels[-1])))
         pairs = stored.frame
         if earlier is not None:
@@ -118,6 +115,13 @@ def _weak_labels(edges: DataFrame) -> DataFrame:
             return compose_labels(levels)
 
 
+def _merge_targets(pairs: DataFrame, seed: int) -> DataFrame:
+    neighbours = edge_ends(pairs).selectExpr("id", "if(outgoing, dst, src) AS near")
+    first = save(neighbours.groupBy("id").agg(F.expr(f"min_by(near, xxhash64(near, {seed})) AS near")))
+    earlier = f"if(xxhash64(near, {seed}) < xxhash64(far, {seed}), near, far) AS label"
+    return save(lookup(first, first.toDF("near", "far"), "near").selectExpr("id", earlier))
+
+
 def _busiest_vertex(edges: DataFrame):
     """A vertex with many links both ways, and so very likely in the giant strong component."""
     busiest = F.max_by("id", F.least("in_degree", "out_degree"))

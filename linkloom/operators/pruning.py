@@ -14,7 +14,7 @@ from linkloom.operators.graph import reversed_edges, unit_weights
 from linkloom.parameters import DEFAULT_PRUNE_ROUNDS, check_count
 from linkloom.plans.loops import LinkIndex, LoopState, frontier_steps, indexed
 from linkloom.plans.scratch import save
-from linkloom.plans.skew import fits_broadcast, lookup
+from linkloom.plans.skew import fits_broadcast, lookup, spread_small
 
 
 def dead_ends(edges: DataFrame, rounds: int | None = DEFAULT_PRUNE_ROUNDS) -> DataFrame:
@@ -53,7 +53,7 @@ def edges_by_round(edges: DataFrame, dead: DataFrame, rounds: range) -> DataFram
     """Repeat each edge, with a leading `round`, for each of the rounds that it survives."""
     dropped_in = dead.select(F.col("id").alias("dst"), "dead_in")
     return (
-        lookup(edges, dropped_in, "dst", "left")
+        lookup(spread_small(edges), dropped_in, "dst", "left")
         .withColumn("round", F.explode(F.sequence(F.lit(rounds[0]), F.lit(rounds[-1]))))
         .where(F.isnull("dead_in") | (F.col("round") < F.col("dead_in")))
         .select("round", *edges.columns)

@@ -19,7 +19,7 @@ from linkloom.session import scoped_settings
 ROWS_PER_TASK_SETTING = "spark.linkloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 10_000_000
 MIN_ROWS_PER_TASK = 30_000
-STEPS_PER_TABLE = 6
+MAX_ESTIMATE_POWER = 1000
 CHAINED_FRONTIER_STEPS = 4
 SMALL_FRONTIER_SHARE = 0.05
 LOOP_SETTINGS = {
@@ -123,7 +123,7 @@ class LoopState:
     def __init__(self, rows: DataFrame, *, keep_history: bool = False, **figures: Column):
         self._keep_history = keep_history
         self._stored: Stored | None = None
-        self._last_table_at = 0
+        self._estimate_power = 1
         self.steps = 0
         self.figures: dict = {}
         self.advance(rows, steps=0, **figures)
@@ -137,10 +137,11 @@ class LoopState:
         """Store the rows that some further steps lead to, and free the earlier ones."""
         self.steps += steps
         earlier = self._stored
-        # A checkpoint inherits the optimizer's size estimate, whose digits double with every
-        # self-join. An occasional table replaces the estimate by a measured size.
-        if self.steps - self._last_table_at >= STEPS_PER_TABLE:
-            self._stored, self._last_table_at = store_table(rows), self.steps
+        # A checkpoint inherits the optimizer's size estimate, which self-joins raise to ever higher
+        # powers until planning stalls. An occasional table replaces it by a measured size.
+        self._estimate_power *= steps + 1
+        if self._estimate_power > MAX_ESTIMATE_POWER:
+            self._stored, self._estimate_power = store_table(rows), 1
             values = self.frame.agg(*figures.values()).first() if figures else ()
         elif figures:
             self._stored, values = _checkpoint_and_measure(rows, list(figures.values()))

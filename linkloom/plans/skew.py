@@ -90,7 +90,18 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    statistics = table._jdf.queryExecution().optimizedPlan().stats()
+    try:
+        return statistics.sizeInBytes() <= limit
+    except ValueError:
+        # The estimate for the result of a loop can have more digits than Python agrees to read.
+        return False
+
+
+def spread_small(rows: DataFrame) -> DataFrame:
+    """Deal a table that one task would read out to all cores, ahead of work that multiplies it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if fits_broadcast(rows) else rows
 
 
 def lookup(

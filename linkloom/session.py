@@ -9,6 +9,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Edge rows are tiny, so even a file of a few megabytes is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Loops build thousands of small expressions; recording a call site for each slows them down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
