@@ -13,6 +13,7 @@ SESSION_DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Loops build thousands of small expressions; recording a call site for each slows them down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Stream state grows with the graph, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
