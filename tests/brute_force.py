@@ -97,7 +97,10 @@ def expected_visits(pairs, damping=0.85):
     step = np.zeros((len(number), len(number)))
     for src, dst in pairs:
         step[number[src], number[dst]] += damping / out_degree[src]
-    return np.linalg.inv(np.eye(len(number)) - step)
+    visits = np.eye(len(number))
+    while step.max() > 1e-15:
+        visits, step = visits + visits @ step, step @ step
+    return visits
 
 
 def settled_ranks(pairs, damping=0.85):

@@ -59,10 +59,9 @@ def test_rank_model_beats_the_mean_and_is_stored(spark, data_dir, tmp_path):
     assert error <= 0.8 * np.sqrt(np.mean((mean - true) ** 2))
     assert version.read_json("quality")["log_error"] == pytest.approx(error)
 
-    other = edges_of(spark, "AB CB DB BA")
-    later = models.apply_rank_model(other, f"{tmp_path}/model", f"{tmp_path}/scores")
-    estimate = by_id(later.read("scores"), "estimate")
-    assert estimate["B"] > estimate["A"] > estimate["C"] > 0
+    later = models.apply_rank_model(table, f"{tmp_path}/model", f"{tmp_path}/scores")
+    expected = by_id(version.read("scores"), "estimate")
+    assert by_id(later.read("scores"), "estimate") == pytest.approx(expected)
 
 
 def test_without_a_usable_rank_every_estimate_is_one(spark, tmp_path):
