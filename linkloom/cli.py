@@ -1,4 +1,4 @@
-"""The command line: one command per job and stream, with that function's parameters as arguments."""
+"""The command line: one command per job and stream, taking that function's parameters."""
 
 import argparse
 import inspect

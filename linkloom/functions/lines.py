@@ -24,19 +24,22 @@ STATE_DELIMITERS = " \t#\r\n"
 FIELD_DELIMITERS = "\t\r\n"
 
 
-def edge_endpoints(line: Column) -> tuple[Column, Column]:
-    """A line's first two fields: split on tabs if it has one, else on single spaces.
+def edge_endpoints(line: Column) -> Column:
+    """A struct of a line's first two fields, `src` and `dst`.
 
-    The second is null if the line has no delimiter.
+    The line is split on tabs if it has one, else on single spaces. With neither, `dst` is null.
     """
 
+    def first(delimiter: str) -> Column:
+        return F.substring_index(line, delimiter, 1)
+
     def second(delimiter: str) -> Column:
         return F.substring_index(F.substring_index(line, delimiter, 2), delimiter, -1)
 
     has_tab = line.contains("\t")
-    src = F.when(has_tab, F.substring_index(line, "\t", 1))
+    src = F.when(has_tab, first("\t")).otherwise(first(" "))
     dst = F.when(has_tab, second("\t")).when(line.contains(" "), second(" "))
-    return src.otherwise(F.substring_index(line, " ", 1)), dst
+    return F.struct(src.alias("src"), dst.alias("dst"))
 
 
 def edge_line(src: Column, dst: Column) -> Column:

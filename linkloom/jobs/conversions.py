@@ -62,7 +62,7 @@ def audit_graph_state(spark: SparkSession, state_files: str, output: str) -> Ver
 
 
 def save_graph_state(state: DataFrame, output: str) -> Version:
-    """Write a typed state as the graph-state folder `state`, without the rows that would corrupt it."""
+    """Write a typed state as the graph-state folder `state`, less the rows that do not fit it."""
     with job_output(state.sparkSession, output) as version:
         write_graph_state(admit(screen_state_rows(state), version), version.folder("state"))
     return version

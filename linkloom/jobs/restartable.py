@@ -41,7 +41,9 @@ def rank_restartably(
     pauses after that update and returns None.
     """
     check_ranking(prune_rounds, iterations, damping)
-    last = iterations if stop_after is None else min(iterations, check_count("stop_after", stop_after))
+    last = iterations
+    if stop_after is not None:
+        last = min(iterations, check_count("stop_after", stop_after))
     spark = table.sparkSession
     parameters = {
         "prune_rounds": prune_rounds,
@@ -66,7 +68,8 @@ def rank_restartably(
 
 def _fingerprint(edges: DataFrame) -> str:
     """Text that changes with the edges, but not with their order or their files."""
-    count, checksum = edges.agg(F.count("*"), F.sum(F.xxhash64("src", "dst").cast("decimal(38)"))).first()
+    edge_hash = F.xxhash64("src", "dst").cast("decimal(38)")
+    count, checksum = edges.agg(F.count("*"), F.sum(edge_hash)).first()
     return f"{count}:{checksum}"
 
 

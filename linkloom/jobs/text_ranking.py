@@ -134,8 +134,9 @@ def _write_states(history: DataFrame, lists: DataFrame, version: Version, number
 
 
 def _one_line_per_id(lines: DataFrame) -> Screened:
-    """Accept each id's greatest valid line. Every other line is rejected once, with its `copies`."""
-    valid, invalid = screen_state_lines(save(lines.groupBy("line").agg(F.count("*").alias("copies"))))
+    """Accept each id's greatest valid line, and reject the others with their `copies`."""
+    counted = save(lines.groupBy("line").agg(F.count("*").alias("copies")))
+    valid, invalid = screen_state_lines(counted)
     identified = valid.withColumn("id", state_id(F.col("line")))
     winners = save(identified.groupBy("id").agg(F.max("line").alias("winner")))
     superseded = lookup(identified, winners, "id").selectExpr(

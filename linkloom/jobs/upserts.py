@@ -18,7 +18,9 @@ from linkloom.sources.edge_lists import screen_edge_lines
 from linkloom.sources.outputs import Output, Version
 
 
-def merge_link_changes(changes: DataFrame, output: str, initial: DataFrame | None = None) -> Version:
+def merge_link_changes(
+    changes: DataFrame, output: str, initial: DataFrame | None = None
+) -> Version:
     """Merge a log of link additions and removals into the stored table `edges`."""
     spark = changes.sparkSession
     edges = _stored(spark, output, "edges", initial).where(has_endpoints())

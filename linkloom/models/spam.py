@@ -13,13 +13,16 @@ UNDECIDED_SCORE = 0.5
 
 
 def train_spam_model(edges: DataFrame, verdicts: DataFrame, held_out_fold: int = 0) -> Trained:
-    """Learn from `verdicts` (`id`, `is_spam`, `fold`) and score all vertices: `id`, `role`, `score`.
+    """Learn from `verdicts` (`id`, `is_spam`, `fold`) and give each `id` a `role` and `score`.
 
     The verdicts of one fold are used only to measure the area under the ROC curve.
     """
-    labels = verdicts.selectExpr("id", "double(is_spam) AS label", f"fold = {held_out_fold} AS held_out")
+    labels = verdicts.selectExpr(
+        "id", "double(is_spam) AS label", f"fold = {held_out_fold} AS held_out"
+    )
     rows = save(with_roles(vertex_features(edges), labels))
-    counts = {(role, label): n for role, label, n in rows.groupBy("role", "label").count().collect()}
+    classes = rows.groupBy("role", "label").count().collect()
+    counts = {(role, label): count for role, label, count in classes}
 
     def has_both_classes(role: str) -> bool:
         return (role, 0.0) in counts and (role, 1.0) in counts

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.values import has_endpoints
-from linkloom.operators.graph import edge_copies, edge_ends
+from linkloom.operators.graph import ENDS, edge_copies, edge_ends
 from linkloom.sources.edge_lists import MALFORMED, UNSAFE_ID, inspect_edge_lines
 from linkloom.sources.graph_states import parse_state_lines, screen_state_lines
 
@@ -12,7 +12,7 @@ from linkloom.sources.graph_states import parse_state_lines, screen_state_lines
 def profile_edge_table(table: DataFrame) -> DataFrame:
     """One row on the size, dirt and skew of a table with `src` and `dst`, from a single scan."""
     # Rows with a null endpoint travel along as the loops of a null vertex.
-    pairs = table.select(*(F.when(has_endpoints(), F.col(end)).alias(end) for end in ("src", "dst")))
+    pairs = table.select(*(F.when(has_endpoints(), F.col(end)).alias(end) for end in ENDS))
     per_vertex = (
         edge_ends(edge_copies(pairs))
         .groupBy("id")

@@ -72,7 +72,7 @@ def rerank_after_changes(
     iterations: int = 3,
     damping: float = DEFAULT_DAMPING,
 ) -> DataFrame:
-    """`id`, `start_rank`, `rank` in the changed graph. From earlier `ranks`, few updates suffice."""
+    """`id`, `start_rank`, `rank` in the changed graph, after a few updates from `ranks`."""
     with indexed(unit_weights(save(apply_changes(edges.select(LINK), changes)))) as index:
         vertices = with_start_ranks(index.vertices().drop("in_weight"), ranks)
         start = vertices.withColumn("start_rank", F.col("rank"))

@@ -11,7 +11,7 @@ from linkloom.plans.skew import lookup, lookup_ends
 
 
 def pair_traffic(edges: DataFrame) -> DataFrame:
-    """Per linked pair `src <= dst`: its `forward_edges`, self-loops included, and `backward_edges`."""
+    """Per linked pair `src <= dst`: its `forward_edges` and `backward_edges`. Loops go forward."""
     forward = F.col("src") <= F.col("dst")
     return (
         edges.groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
@@ -21,7 +21,7 @@ def pair_traffic(edges: DataFrame) -> DataFrame:
 
 
 def mutual_links(edges: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The pairs `low_id < high_id` that link both ways. `cross_site` is null if a site is unknown."""
+    """The pairs `low_id < high_id` that link both ways. `cross_site` needs both their sites."""
     mutual = save(pair_traffic(edges).where("forward_edges > 0 AND backward_edges > 0"))
     return with_sites(mutual, catalogue, "left").selectExpr(
         "src AS low_id",
@@ -55,8 +55,12 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
         .select(F.explode(F.array("first", "second", "third")).alias("id"))
     )
     triangles = corners.groupBy("id").agg(F.count("*").alias("triangles"))
-    clustering = F.expr("if(neighbours < 2, 0, 2 * triangles / (double(neighbours) * (neighbours - 1)))")
-    return counts.join(triangles, "id", "left").fillna(0, "triangles").withColumn("clustering", clustering)
+    possible = F.col("neighbours") / 2 * (F.col("neighbours") - 1)
+    return (
+        counts.join(triangles, "id", "left")
+        .fillna(0, "triangles")
+        .withColumn("clustering", F.when(possible > 0, F.col("triangles") / possible).otherwise(0))
+    )
 
 
 def dense_core(edges: DataFrame, min_neighbours: int = 5) -> DataFrame:
@@ -72,6 +76,7 @@ def dense_core(edges: DataFrame, min_neighbours: int = 5) -> DataFrame:
         start = index.links.groupBy("id").agg(F.sum("weight").alias("core_neighbours"))
         state = LoopState(start, leavers=leavers)
         while state.figures["leavers"]:
-            notified = index.gather(state.frame.where(leaving), lost, into=state.frame.where(~leaving))
+            staying = state.frame.where(~leaving)
+            notified = index.gather(state.frame.where(leaving), lost, into=staying)
             state.advance(notified.select("id", remaining), leavers=leavers)
     return state.frame

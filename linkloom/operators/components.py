@@ -20,8 +20,9 @@ from linkloom.plans.skew import lookup, lookup_ends
 
 def name_groups(labels: DataFrame, name: str) -> DataFrame:
     """Turn `id` and any `label` into `id`, the group's smallest id as `name`, and `<name>_size`."""
-    groups = labels.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(f"{name}_size"))
-    return lookup(labels, groups, "label").select("id", name, f"{name}_size")
+    size = f"{name}_size"
+    groups = labels.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(size))
+    return lookup(labels, groups, "label").select("id", name, size)
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def compose_labels(levels: list[DataFrame]) -> DataFrame:
-    """Follow the first level's labels through later ones, whose ids are labels of the one before."""
+    """Follow labels through all levels. The ids of a level are the labels of the one before."""
     labels = levels[-1].select("id", "label")
     for level in reversed(levels[:-1]):
         followed = lookup(level, labels.toDF("label", "final"), "label", "left")
@@ -117,7 +118,8 @@ def _weak_labels(edges: DataFrame) -> DataFrame:
 
 def _merge_targets(pairs: DataFrame, seed: int) -> DataFrame:
     neighbours = edge_ends(pairs).selectExpr("id", "if(outgoing, dst, src) AS near")
-    first = save(neighbours.groupBy("id").agg(F.expr(f"min_by(near, xxhash64(near, {seed})) AS near")))
+    earliest = F.expr(f"min_by(near, xxhash64(near, {seed})) AS near")
+    first = save(neighbours.groupBy("id").agg(earliest))
     earlier = f"if(xxhash64(near, {seed}) < xxhash64(far, {seed}), near, far) AS label"
     return save(lookup(first, first.toDF("near", "far"), "near").selectExpr("id", earlier))
 
@@ -199,7 +201,8 @@ def _lowest_colours(links: DataFrame) -> DataFrame:
     colour = F.xxhash64(F.monotonically_increasing_id()).alias("above")
     with indexed(along.unionByName(against, allowMissingColumns=True)) as index:
         inner = index.vertices().where("in_along > 0 AND out_along > 0").select("id", colour)
-        state = LoopState(inner.selectExpr("*", "above AS below", "true AS changed"), changes=changes)
+        start = inner.selectExpr("*", "above AS below", "true AS changed")
+        state = LoopState(start, changes=changes)
         while state.figures["changes"]:
             offered = index.gather(state.frame.where("changed"), *offers, into=state.frame)
             state.advance(offered.select(lowered), changes=changes)

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.parameters import DEFAULT_DAMPING, check_count, check_damping
+from linkloom.parameters import DEFAULT_DAMPING, check_count, check_damping, jump_chance
 from linkloom.plans.loops import LinkIndex, cached
 from linkloom.plans.scratch import store_checkpoint, store_table
 
@@ -23,7 +23,7 @@ UPDATES_PER_CHECKPOINT = 5
 class Score:
     """One score: the vertex column that holds it and the terms of its update.
 
-    `base` and `fixed` may use the vertex columns. Where `fixed` is not null, it overrides the update.
+    `base` and `fixed` may use the vertex columns. A non-null `fixed` overrides the update.
     """
 
     name: str = "rank"
@@ -43,7 +43,7 @@ class Score:
     def updated(self) -> Column:
         """The new score of a vertex row that holds the result of `inbound`."""
         inbound = F.coalesce(f"inbound_{self.name}", F.lit(0.0))
-        score = round(1 - self.damping, 15) * self.base + self.damping * inbound
+        score = jump_chance(self.damping) * self.base + self.damping * inbound
         return (score if self.fixed is None else F.coalesce(self.fixed, score)).alias(self.name)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph import reversed_edges, unit_weights
 from linkloom.parameters import DEFAULT_PRUNE_ROUNDS, check_count
 from linkloom.plans.loops import LinkIndex, LoopState, frontier_steps, indexed
+from linkloom.plans.ordering import total_before
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import fits_broadcast, lookup, spread_small
 
@@ -74,6 +75,19 @@ def removed_vertices(edges: DataFrame) -> DataFrame:
     )
 
 
+def pruning_summary(edges: DataFrame) -> DataFrame:
+    """Per `round` of full pruning: its `dead_ends`, `dropped_edges` and `remaining_edges`."""
+    rounds = (
+        dead_ends(edges, rounds=None)
+        .where("in_degree > 0")
+        .groupBy(F.col("dead_in").alias("round"))
+        .agg(F.count("*").alias("dead_ends"), F.sum("in_degree").alias("dropped_edges"))
+    )
+    remaining = edges.count() - F.col("dropped_before") - F.col("dropped_edges")
+    summed = total_before(rounds, ["round"], "dropped_edges", "dropped_before")
+    return summed.select(*rounds.columns, remaining.alias("remaining_edges"))
+
+
 def _count_down(backlinks: LinkIndex, last_round: float) -> DataFrame:
     """Every vertex with `dead_in`, which is null if it still has out-edges in the last round."""
     dead_in = F.col("dead_in")
@@ -93,7 +107,8 @@ def _count_down(backlinks: LinkIndex, last_round: float) -> DataFrame:
     state = LoopState(start, vertices=F.count("*"), frontier=F.count(dead_in))
     vertex_count = state.figures["vertices"]
     while state.figures["frontier"] and (this_round := state.steps + 1) < last_round:
-        steps = min(frontier_steps(state.figures["frontier"], vertex_count), last_round - this_round)
+        steps = frontier_steps(state.figures["frontier"], vertex_count)
+        steps = min(steps, last_round - this_round)
         latest, newly_dead = state.frame, dead_in >= this_round
         for _ in range(steps):
             notified = backlinks.gather(latest.where(newly_dead), *losses, into=state.frame)

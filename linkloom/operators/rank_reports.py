@@ -7,7 +7,7 @@ from linkloom.functions.values import START_RANK, is_finite
 from linkloom.operators.flow import Score, run_updates
 from linkloom.operators.graph import edge_copies, exclude_vertices
 from linkloom.operators.pruning import dead_ends, prune_dangling
-from linkloom.operators.ranking import rank_per_edge
+from linkloom.operators.ranking import inbound_rank, rank_contributions, rank_per_edge
 from linkloom.parameters import (
     DEFAULT_DAMPING,
     DEFAULT_ITERATIONS,
@@ -19,6 +19,8 @@ from linkloom.plans.ordering import total_before
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup, lookup_ends
 
+ROUNDING_NOISE = 1e-12
+
 
 def finite_ranks(ranks: DataFrame) -> DataFrame:
     """The rows of a ranking whose rank is a finite number."""
@@ -101,6 +103,32 @@ def rank_degree_agreement(ranks: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def stale_ranks(
+    ranks: DataFrame, edges: DataFrame, damping: float = DEFAULT_DAMPING, tolerance: float = 0.1
+) -> DataFrame:
+    """The vertices whose `rank` is further than a relative `tolerance` from its `expected_rank`.
+
+    The expected rank is what one update on the edges would give. A settled ranking of these very
+    edges has no such vertex, so one pass tells where a ranking is out of date.
+    """
+    sources = edges.selectExpr("src AS id")
+    inbound = inbound_rank(rank_contributions(edges, ranks), sources).toDF("id", "inbound_rank")
+    expected = inbound.select("id", Score(damping=damping).updated().alias("expected_rank"))
+    drift = F.abs(F.col("rank") - F.col("expected_rank")) - ROUNDING_NOISE
+    return finite_ranks(ranks).join(expected, "id").where(drift > tolerance * F.abs("rank"))
+
+
+def crawl_frontier(edges: DataFrame, ranks: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The unblocked dead ends, with their `in_degree` and the `inbound` rank that each swallows.
+
+    Fetching those with the most inbound rank first stops the largest leaks.
+    """
+    received = rank_contributions(edges, ranks).groupBy(F.col("dst").alias("id"))
+    totals = received.agg(F.count("*").alias("in_degree"), F.sum("contribution").alias("inbound"))
+    done = edges.selectExpr("src AS id").union(blocked.select("id")).distinct()
+    return totals.join(done, "id", "left_anti")
+
+
 def blocking_impact(
     edges: DataFrame,
     blocked: DataFrame,
@@ -119,7 +147,10 @@ def blocking_impact(
     dead = dead_ends(save(exclude_vertices(edges, blocked)), prune_rounds)
     gone = marks.union(dead.select("id", F.lit("dropped")))
     links = lookup_ends(prune_dangling(edges, prune_rounds), gone, "left").selectExpr(
-        "src", "dst", "1 AS before", "if(coalesce(src_status, dst_status) IS NULL, 1, NULL) AS after"
+        "src",
+        "dst",
+        "1 AS before",
+        "if(src_status IS NULL AND dst_status IS NULL, 1, NULL) AS after",
     )
     scores = [Score(f"rank_{time}", damping, weight=time) for time in ("before", "after")]
     with indexed(save(links)) as index:

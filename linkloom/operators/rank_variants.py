@@ -31,7 +31,7 @@ def rank_weighted(
 ) -> DataFrame:
     """`id` and `rank` when each vertex divides its rank by the `weight` of its links.
 
-    A null weight counts as 1. Rows without both endpoints and a finite, positive weight are skipped.
+    A null weight counts as 1. Only rows with both endpoints and a finite, positive weight count.
     """
     weight = F.col("weight")
     links = table.select("src", "dst", F.coalesce(weight, F.lit(1.0)).alias("weight"))

@@ -77,7 +77,8 @@ def rank_pruned(
 ) -> DataFrame:
     """`id` and `rank` in the graph that is left after pruning. Pruned vertices get no rank."""
     check_ranking(prune_rounds, iterations, damping)
-    return rank_vertices(prune_dangling(edges.select("src", "dst"), prune_rounds), iterations, damping)
+    kept = prune_dangling(edges.select("src", "dst"), prune_rounds)
+    return rank_vertices(kept, iterations, damping)
 
 
 def rank_graph(

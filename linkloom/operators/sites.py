@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.operators.graph import edge_ends
 from linkloom.operators.pruning import prune_dangling
 from linkloom.operators.rank_reports import finite_ranks
 from linkloom.operators.rank_variants import rank_weighted
+from linkloom.operators.ranking import rank_contributions
 from linkloom.parameters import DEFAULT_DAMPING, DEFAULT_ITERATIONS, DEFAULT_PRUNE_ROUNDS
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup, lookup_ends
@@ -28,6 +30,29 @@ def site_links(edges: DataFrame, catalogue: DataFrame) -> DataFrame:
     return lookup(pairs, totals, "src_site").select(*pairs.columns, share)
 
 
+def site_rank_balance(edges: DataFrame, ranks: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per `site`: the rank that its links have `kept` inside, `exported` and `imported`.
+
+    A vertex of unknown site counts as outside every site.
+    """
+    flows = edge_ends(with_sites(save(rank_contributions(edges, ranks)), catalogue, "left"))
+    sides = flows.selectExpr(
+        "if(outgoing, src_site, dst_site) AS site",
+        "src_site <=> dst_site AS inside",
+        "outgoing",
+        "contribution",
+    )
+    return (
+        sides.where("site IS NOT NULL")
+        .groupBy("site")
+        .agg(
+            F.expr("sum(if(inside AND outgoing, contribution, 0)) AS kept"),
+            F.expr("sum(if(NOT inside AND outgoing, contribution, 0)) AS exported"),
+            F.expr("sum(if(NOT inside AND NOT outgoing, contribution, 0)) AS imported"),
+        )
+    )
+
+
 def rank_sites(
     edges: DataFrame,
     catalogue: DataFrame,
@@ -43,7 +68,7 @@ def rank_sites(
 
 
 def site_top_vertices(ranks: DataFrame, catalogue: DataFrame, count: int = 3) -> DataFrame:
-    """Each site's best vertices by `place`, with its `site_vertices` and their total `site_rank`."""
+    """Each site's best vertices by `place`, with its `site_vertices` and total `site_rank`."""
     ranked = finite_ranks(ranks).join(catalogue.select("id", "site").dropna(), "id")
     totals = ranked.groupBy("site").agg(
         F.count("*").alias("site_vertices"), F.sum("rank").alias("site_rank")

@@ -8,6 +8,11 @@ DEFAULT_DAMPING = 0.15
 TEXTBOOK_DAMPING = 0.85
 
 
+def jump_chance(damping: float) -> float:
+    """1 - damping, without the binary noise that would make it 0.15000000000000002."""
+    return round(1 - damping, 15)
+
+
 def check_count(name: str, count: int) -> int:
     """Return a number of rounds or iterations, rejecting a negative one."""
     if count < 0:

@@ -22,7 +22,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """A total sort in which a range boundary can also fall between many rows with equal keys."""
-    return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
+    tagged = rows.withColumn("_origin", F.spark_partition_id())
+    return tagged.orderBy(*order, "_origin").drop("_origin")
 
 
 def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
@@ -65,7 +66,8 @@ def sorted_lists(rows: DataFrame, group: str, item: str, name: str) -> DataFrame
     if not hot:
         return rows.groupBy(group).agg(listed)
     is_hot = hot.pieces(group) > 1
-    counted = rows.where(is_hot).groupBy(group, item).agg(F.count(item).cast("int").alias("_copies"))
+    copies = F.count(item).cast("int").alias("_copies")
+    counted = rows.where(is_hot).groupBy(group, item).agg(copies)
     runs = (
         _number_hot_groups(counted, group, item, "_index")
         .groupBy(group, F.expr(f"_index div {ITEMS_PER_RUN}").alias("_run"))

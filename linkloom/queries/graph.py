@@ -131,6 +131,19 @@ def prune_history(spark: SparkSession, data_dir: str) -> DataFrame:
 PRUNE_HISTORY_SQL = f"WITH RECURSIVE {EDGES}, {pruned('kept')} SELECT * FROM kept_rounds"
 
 
+def prune_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each round of pruning takes away, to choose the number of rounds."""
+    return pruning.pruning_summary(crawl_edges(spark, data_dir))
+
+
+PRUNE_SUMMARY_SQL = f"""
+WITH RECURSIVE {EDGES}, {fully_pruned("kept")},
+sizes AS (SELECT round, count(*) AS n, count(DISTINCT dst) AS targets FROM kept_rounds GROUP BY 1)
+SELECT round + 1 AS round, targets - lead(targets, 1, 0) OVER later AS dead_ends,
+       n - lead(n, 1, 0) OVER later AS dropped_edges, lead(n, 1, 0) OVER later AS remaining_edges
+FROM sizes WINDOW later AS (ORDER BY sizes.round) QUALIFY dropped_edges > 0"""
+
+
 def pruned_vertex_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why vertices are missing from the ranking: the pruning round that removes each."""
     return pruning.removed_vertices(crawl_edges(spark, data_dir))

@@ -77,7 +77,7 @@ FROM degrees LEFT JOIN ({RANK_CONTRIBUTIONS_SQL}) ON dst = id GROUP BY id"""
 
 
 def rank_simple_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ranks with each link counted once and no self-links, so that repeating a link earns nothing."""
+    """Ranks with each link counted once and no self-links, so that repeats earn nothing."""
     return ranking.rank_pruned(save(simple_links(crawl_edges(spark, data_dir))))
 
 

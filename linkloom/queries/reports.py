@@ -6,6 +6,7 @@ from linkloom.operators import rank_reports, sites
 from linkloom.operators.pruning import prune_dangling
 from linkloom.operators.ranking import rank_pruned, rank_vertices
 from linkloom.queries.inputs import crawl_edges
+from linkloom.queries.rankings import INBOUND_RANK_SQL, RANK_CONTRIBUTIONS_SQL
 from linkloom.queries.sql_parts import DEGREES, PRUNED_RANKS, SITE_EDGES, pruned, ranked
 from linkloom.sources.tables import read_table
 
@@ -25,7 +26,7 @@ FROM ranks LEFT JOIN vertex_info USING (id) ORDER BY position LIMIT 100"""
 
 
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vertices that rose or fell most against the published ranking, to check before release."""
+    """The vertices that rose or fell most against the published ranking, for a look by hand."""
     published = read_table(spark, data_dir, "published_ranks")
     return rank_reports.rank_movers(rank_pruned(crawl_edges(spark, data_dir)), published)
 
@@ -75,6 +76,34 @@ SELECT dst AS id,
 FROM sent QUALIFY place <= 3"""
 
 
+def stale_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published ranks that one update on the current graph would move by more than a tenth."""
+    published = read_table(spark, data_dir, "published_ranks")
+    return rank_reports.stale_ranks(published, crawl_edges(spark, data_dir))
+
+
+STALE_RANKS_SQL = f"""
+SELECT id, rank, 0.85 + 0.15 * inbound AS expected_rank
+FROM published_ranks JOIN ({INBOUND_RANK_SQL}) USING (id)
+WHERE isfinite(rank) AND abs(rank - expected_rank) > 0.1 * abs(rank) + 1e-12"""
+
+
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dead ends that may be fetched, with the published rank that leaks out through each."""
+    return rank_reports.crawl_frontier(
+        crawl_edges(spark, data_dir),
+        read_table(spark, data_dir, "published_ranks"),
+        read_table(spark, data_dir, "blocked_vertices"),
+    )
+
+
+CRAWL_FRONTIER_SQL = f"""
+WITH {DEGREES}
+SELECT id, in_degree, inbound
+FROM degrees JOIN ({INBOUND_RANK_SQL}) USING (id) ANTI JOIN blocked_vertices USING (id)
+WHERE out_degree = 0"""
+
+
 def rank_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published score as an exact place, a percentile and a grade from 0 to 9."""
     return rank_reports.rank_percentiles(read_table(spark, data_dir, "published_ranks"))
@@ -122,6 +151,28 @@ SELECT src_site, dst_site, count(*) AS edge_count, count(DISTINCT src) AS linkin
 FROM site_edges GROUP BY src_site, dst_site"""
 
 
+def site_rank_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published rank that each site keeps, gives and gets, which shows sites that hoard it."""
+    return sites.site_rank_balance(
+        crawl_edges(spark, data_dir),
+        read_table(spark, data_dir, "published_ranks"),
+        read_table(spark, data_dir, "vertex_info"),
+    )
+
+
+SITE_RANK_BALANCE_SQL = f"""
+WITH flows AS (
+  SELECT a.site AS giver, b.site AS taker, contribution
+  FROM ({RANK_CONTRIBUTIONS_SQL})
+  LEFT JOIN vertex_info a ON a.id = src LEFT JOIN vertex_info b ON b.id = dst),
+entries(site, kept, exported, imported) AS (
+  SELECT giver, contribution, 0, 0 FROM flows WHERE giver = taker
+  UNION ALL SELECT giver, 0, contribution, 0 FROM flows WHERE giver IS DISTINCT FROM taker
+  UNION ALL SELECT taker, 0, 0, contribution FROM flows WHERE giver IS DISTINCT FROM taker)
+SELECT site, sum(kept) AS kept, sum(exported) AS exported, sum(imported) AS imported
+FROM entries WHERE site IS NOT NULL GROUP BY site"""
+
+
 def site_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole sites ranked by the links between them, so that internal links earn nothing."""
     catalogue = read_table(spark, data_dir, "vertex_info")

@@ -145,7 +145,8 @@ joined AS (
          CASE WHEN links IS NULL THEN 'inserted' WHEN targets IS NULL THEN 'kept'
               ELSE 'replaced' END AS action
   FROM ids LEFT JOIN saved USING (id) LEFT JOIN crawled USING (id))
-SELECT id, rank, coalesce(array_to_string(items, '#'), '') AS links, len(items) AS link_count, action
+SELECT id, rank, coalesce(array_to_string(items, '#'), '') AS links,
+       len(items) AS link_count, action
 FROM joined"""
 
 

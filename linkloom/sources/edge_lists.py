@@ -15,8 +15,7 @@ def inspect_edge_lines(lines: DataFrame, for_state: bool = False) -> DataFrame:
 
     With `for_state`, ids that would corrupt a graph-state line are a problem too.
     """
-    line = F.col("line")
-    src, dst = edge_endpoints(line)
+    line, src, dst = F.col("line"), F.col("src"), F.col("dst")
     problem = (
         F.when(line == "", "blank")
         .when(dst.isNull(), "one_field")
@@ -26,7 +25,9 @@ def inspect_edge_lines(lines: DataFrame, for_state: bool = False) -> DataFrame:
         # A line holds no line break and a field no tab, which leaves two delimiters to look for.
         ids = F.concat(src, dst)
         problem = problem.when(ids.contains(" ") | ids.contains(LINK_SEPARATOR), UNSAFE_ID)
-    return lines.withColumns({"src": src, "dst": dst, "problem": problem})
+    # Behind a generator, a line is split once. As plain columns, the splitting would be copied into
+    # every test of a filter on `problem`.
+    return lines.select("*", F.inline(F.array(edge_endpoints(line)))).withColumn("problem", problem)
 
 
 def screen_edge_lines(lines: DataFrame, for_state: bool = False) -> Screened:

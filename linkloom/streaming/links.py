@@ -23,7 +23,7 @@ def track_links(changes: DataFrame, folder: str, every: str | None = None) -> St
 
 
 def read_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Every changed link: whether it is `present`, and the deciding `change_id` and `changed_at`."""
+    """Each changed link: whether it is `present`, and its latest `change_id` and `changed_at`."""
     return _link_table(spark, folder).read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.functions.values import MICROS_PER_SECOND, period_number
+from linkloom.functions.values import period_number
 from linkloom.operators.changes import LINK, is_valid_change, short_lived_links
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup, lookup_ends
@@ -81,7 +81,7 @@ def alert_blocked_links(
     """Append one alert for every added link with an endpoint among the `blocked` ids."""
     marks = blocked.select("id", F.lit(True).alias("blocked")).dropna().distinct()
     additions = _valid_changes(changes, max_lateness).where("op = 'add'")
-    end = "CASE WHEN src_blocked AND dst_blocked THEN 'both' WHEN src_blocked THEN 'src' ELSE 'dst' END"
+    end = "if(src_blocked, if(dst_blocked, 'both', 'src'), 'dst')"
     alerts = (
         lookup_ends(additions, marks, "left")
         .where("src_blocked OR dst_blocked")
@@ -138,7 +138,7 @@ def _changes_near(log: DataFrame, batch: DataFrame, seconds: int) -> DataFrame:
     around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
     touched = save(batch.select(*LINK, around).distinct())
     bounds = touched.agg(F.min("period"), F.max("period") + 1).first()
-    start, end = (F.timestamp_micros(F.lit(n).cast("long") * seconds * MICROS_PER_SECOND) for n in bounds)
+    start, end = (F.timestamp_seconds(F.lit(bound).cast("long") * seconds) for bound in bounds)
     # The bounds reach the scan, which skips the files of other times.
     recent = log.where((time >= start) & (time < end)).withColumn("period", period)
     return save(lookup(recent, touched, [*LINK, "period"], "left_semi"))

@@ -8,8 +8,8 @@ from tests.support import at, write_table
 NAN, INFINITY = float("nan"), float("inf")
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 HUB, AUTHORITY = 1, 2
-ODD_IDS = ["007", "7", "é", "é", "a b", "a#b", "[x],", '"q"', "\U0001f600", "￮"]
-ODD_IDS += [" ", "x ", "x" * 2000]
+ODD_IDS = ["007", "7", "e\u0301", "\u00e9", "a b", "a#b", "[x],", '"q"', "\U0001f600", "\uffee"]
+ODD_IDS += ["\u00a0", "x\u2028", "x" * 2000]
 
 
 def link_edges(chance):
@@ -19,7 +19,8 @@ def link_edges(chance):
     pairs = [(chance.randrange(-5, 40), vertex()) for _ in range(70)]
     pairs += [(HUB, vertex()) for _ in range(90)] + [(n % 40, AUTHORITY) for n in range(90)]
     pairs += [(3, 4)] * 80 + [(AUTHORITY, HUB), (LOWEST, HIGHEST), (HIGHEST, LOWEST), (500, 500)]
-    pairs += [*pairwise([HUB, *range(100, 113)]), (600, 601), (None, 700), (701, None), (None, None)]
+    pairs += [*pairwise([HUB, *range(100, 113)]), (600, 601)]
+    pairs += [(None, 700), (701, None), (None, None)]
     weights = [1.0, 1.0, 2.5, 0.25, None, 0.0, -1.0, NAN, INFINITY]
     return [(src, dst, chance.choice(weights)) for src, dst in pairs]
 
@@ -28,7 +29,9 @@ def link_changes(chance, edges):
     links = [edge[:2] for edge in chance.sample(edges, 25)] + [(800, 801), (None, 1), (1, None)]
     ops = ["add", "add", "add", "remove", "remove", "ADD", "touch", "", None]
     minutes = [None, -1, 0, 0.5, 30, 60, 61, 10_079, 10_080, 30_300]
-    events = [(*chance.choice(links), chance.choice(ops), chance.choice(minutes)) for _ in range(150)]
+    events = [
+        (*chance.choice(links), chance.choice(ops), chance.choice(minutes)) for _ in range(150)
+    ]
     events += [(3, 4, chance.choice(ops[:5]), chance.randrange(20) / 4) for _ in range(90)]
     events += [(src, AUTHORITY, "add", 600 + 2 * src) for src in range(28)]
     rows = [
@@ -93,7 +96,7 @@ def write_awkward_tables(folder):
         "topic_members": [("a", 3), ("a", 3), ("a", -2), ("b", 112), ("none", 999), (None, 1)],
         "edge_lines": in_files(edge_lines(chance)) + [("clean", 1, "1 2")],
         "saved_state": saved_state(chance),
-        "retired_ids": [("21",), ("21",), ("7",), ("é",), ("",), ("unknown",), (None,)],
+        "retired_ids": [("21",), ("21",), ("7",), ("\u00e9",), ("",), ("unknown",), (None,)],
         "state_lines": in_files(state_lines(chance)),
     }
     for name, rows in tables.items():

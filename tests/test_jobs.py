@@ -161,7 +161,7 @@ def test_weeks_are_ranked_in_several_loops_and_stored_apart(spark, tmp_path, mon
         assert by_id(ranks) == pytest.approx(brute_force.ranks(pairs, 2))
 
 
-def test_merging_twice_changes_nothing_and_a_stopped_merge_is_invisible(spark, tmp_path, monkeypatch):
+def test_a_repeated_or_stopped_merge_changes_nothing(spark, tmp_path, monkeypatch):
     initial = frame(spark, [(1, 2, 0.5), (1, 2, 2.0), (3, 4, 1.0)], SCHEMAS["link_edges"])
     rows = [change(1, 1, 2, "add", 0), change(2, 3, 4, "remove", 0), change(3, 5, 6, "add", 0)]
     log = frame(spark, [*rows, change(4, 7, 8, "touch", 0)], SCHEMAS["link_changes"])

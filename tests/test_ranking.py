@@ -107,7 +107,7 @@ small_graphs = st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7)), min_siz
     iterations=st.integers(1, 7),
     damping=st.floats(0, 1),
 )
-def test_any_multigraph_is_ranked_as_the_definition_says(spark, graphs, rounds, iterations, damping):
+def test_any_multigraph_is_ranked_by_the_definition(spark, graphs, rounds, iterations, damping):
     pairs = [(10 * n + src, 10 * n + dst) for n, graph in enumerate(graphs) for src, dst in graph]
     kept = brute_force.prune(pairs, rounds)
     ranks = by_id(linkloom.rank_graph(edges_of(spark, pairs), iterations, damping, rounds))

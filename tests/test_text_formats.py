@@ -23,9 +23,15 @@ WELL_FORMED = {
     "New York\tBoston": ("New York", "Boston"),
     "# From\tTo": ("# From", "To"),
     "x a#b": ("x", "a#b"),
-    "a b \U0001f600": ("a b", "\U0001f600"),
+    "a\u00a0b \U0001f600": ("a\u00a0b", "\U0001f600"),
+}
+MALFORMED = {
+    "4  5": "empty_id",
+    " 6 7": "empty_id",
+    "9\t": "empty_id",
+    "8": "one_field",
+    "": "blank",
 }
-MALFORMED = {"4  5": "empty_id", " 6 7": "empty_id", "9\t": "empty_id", "8": "one_field", "": "blank"}
 
 
 def test_edge_lines_are_split_without_any_cleaning(spark, tmp_path):
@@ -95,9 +101,12 @@ def test_a_ranking_continues_across_its_files(spark, tmp_path):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = [[f"{name} {n}" for n in range(size)] for name, size in (("a", 30), ("b", 200), ("c", 5))]
+    files = [[f"{n} of {size}" for n in range(size)] for size in (30, 200, 5)]
     folder = write_files(tmp_path, *files)
-    small_splits = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "300",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with scoped_settings(spark, small_splits):
         rows = read_numbered_lines(spark, folder).select("position", "line_no", "line").collect()
     in_order = [entry for lines in files for entry in enumerate(lines, 1)]
