@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 START_RANK = 1.0
+# Sums that differ by less than this share of their size may differ only in their order of terms.
+ROUNDING_NOISE = 1e-12
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 # 1970-01-01 was a Thursday.

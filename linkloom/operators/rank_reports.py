@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.values import START_RANK, is_finite
+from linkloom.functions.values import ROUNDING_NOISE, START_RANK, is_finite
 from linkloom.operators.flow import Score, run_updates
 from linkloom.operators.graph import edge_copies, exclude_vertices
 from linkloom.operators.pruning import dead_ends, prune_dangling
@@ -19,8 +19,6 @@ from linkloom.plans.ordering import total_before
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup, lookup_ends
 
-ROUNDING_NOISE = 1e-12
-
 
 def finite_ranks(ranks: DataFrame) -> DataFrame:
     """The rows of a ranking whose rank is a finite number."""

@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.values import START_RANK, has_endpoints, is_finite
+from linkloom.functions.values import ROUNDING_NOISE, START_RANK, has_endpoints, is_finite
 from linkloom.operators.flow import UPDATES_PER_CHECKPOINT, Flow, Score, every_update, run_updates
 from linkloom.operators.graph import degrees, reversed_edges, unit_weights
 from linkloom.operators.ranking import rank_pruned, with_start_ranks
@@ -91,7 +91,8 @@ def rank_until_settled(
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
     score = Score(damping=check_settling_damping(damping))
-    unsettled = F.count_if(F.col("rank") - F.col("earlier") > tolerance * F.col("first_gain"))
+    gain = F.col("rank") * (1 - ROUNDING_NOISE) - F.col("earlier")
+    unsettled = F.count_if(gain > tolerance * F.col("first_gain"))
     with indexed(unit_weights(edges)) as index:
         with cached(index.vertices().select("id", "out_weight", F.lit(0.0).alias("rank"))) as zero:
             first = Flow(index, zero, [score]).update(zero, UPDATES_PER_CHECKPOINT)

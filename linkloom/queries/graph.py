@@ -138,10 +138,12 @@ def prune_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRUNE_SUMMARY_SQL = f"""
 WITH RECURSIVE {EDGES}, {fully_pruned("kept")},
-sizes AS (SELECT round, count(*) AS n, count(DISTINCT dst) AS targets FROM kept_rounds GROUP BY 1)
-SELECT round + 1 AS round, targets - lead(targets, 1, 0) OVER later AS dead_ends,
-       n - lead(n, 1, 0) OVER later AS dropped_edges, lead(n, 1, 0) OVER later AS remaining_edges
-FROM sizes WINDOW later AS (ORDER BY sizes.round) QUALIFY dropped_edges > 0"""
+marked AS (
+  SELECT round, dst, (round, dst) IN (SELECT (round, src) FROM kept_rounds) AS stays
+  FROM kept_rounds)
+SELECT marked.round + 1 AS round, count(DISTINCT dst) FILTER (NOT stays) AS dead_ends,
+       count(*) FILTER (NOT stays) AS dropped_edges, count(*) FILTER (stays) AS remaining_edges
+FROM marked GROUP BY marked.round HAVING dropped_edges > 0"""
 
 
 def pruned_vertex_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,9 +46,10 @@ def distances(links, start):
     """The fewest hops to everything that `links`, a mapping such as `targets`, leads to."""
     hops, queue = {start: 0}, [start]
     for vertex in queue:
-        for other in links[vertex] - hops.keys():
-            hops[other] = hops[vertex] + 1
-            queue.append(other)
+        for other in links[vertex]:
+            if other not in hops:
+                hops[other] = hops[vertex] + 1
+                queue.append(other)
     return hops
 
 
