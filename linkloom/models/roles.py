@@ -9,6 +9,7 @@ from linkloom.models.features import link_counts
 from linkloom.plans.scratch import save
 
 COUNTS = ["in_links", "out_links", "mutual_links"]
+ROWS_PER_POINT = 20
 
 
 def vertex_roles(edges: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
@@ -18,10 +19,15 @@ def vertex_roles(edges: DataFrame, clusters: int = 8, seed: int = 0) -> DataFram
     others, so k-means runs on the distinct points, weighted by their vertices.
     """
     counts = save(link_counts(edges).where("in_links + out_links > 0"))
-    point = array_to_vector(F.array(*(F.log1p(name) for name in COUNTS)))
     points = save(counts.groupBy(COUNTS).count().orderBy(COUNTS))
-    if points.isEmpty():
+    mean_count = points.agg(F.avg("count")).first()[0]
+    if mean_count is None:
         return counts.withColumn("cluster", F.lit(0))
-    k_means = KMeans(k=clusters, weightCol="count", predictionCol="cluster", maxIter=40, seed=seed)
-    model = k_means.fit(points.withColumn("features", point))
+    # Spark picks its first centres without regard to weights, and would waste them on rare hubs.
+    # So a common point is split into several rows, which share its weight.
+    rows = F.ceil(F.col("count") / max(1, mean_count / ROWS_PER_POINT)).cast("int")
+    weighted = points.withColumn("weight", F.explode(F.array_repeat(F.col("count") / rows, rows)))
+    point = array_to_vector(F.array(*(F.log1p(name) for name in COUNTS)))
+    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", maxIter=40, seed=seed)
+    model = k_means.fit(weighted.withColumn("features", point))
     return model.transform(counts.withColumn("features", point)).drop("features")
