@@ -50,8 +50,8 @@ def edge_copies(edges: DataFrame) -> DataFrame:
 
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Each edge twice: for its source and for its target, as `id` and `outgoing`."""
-    ends = [F.struct(F.col(end).alias("id"), F.lit(end == "src").alias("outgoing")) for end in ENDS]
-    return edges.select("*", F.inline(F.array(*ends)))
+    ends = edges.withColumn("outgoing", F.explode(F.lit([True, False])))
+    return ends.withColumn("id", F.when(F.col("outgoing"), F.col("src")).otherwise(F.col("dst")))
 
 
 def vertices(edges: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     # Equal steps then generate equal code, which is compiled only once.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Ids are never null, and inferring so through a chain of joins only costs planning time.
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
@@ -77,12 +78,13 @@ class LinkIndex:
 
     def vertices(self) -> DataFrame:
         """Every endpoint with its totals `out_<weight>` and `in_<weight>`, null without links."""
-        leaving = self.links.select("id", *(F.col(w).alias(f"out_{w}") for w in self.weights))
-        arriving = self.links.select(
-            self._target, *(F.col(w).alias(f"in_{w}") for w in self.weights)
-        )
-        ends = leaving.unionByName(arriving, allowMissingColumns=True)
-        return ends.groupBy("id").agg(*(F.sum(name).alias(name) for name in ends.columns[1:]))
+        totals = [
+            F.expr(f"sum(if({side}, {weight}, NULL)) AS {prefix}_{weight}")
+            for prefix, side in (("out", "outgoing"), ("in", "NOT outgoing"))
+            for weight in self.weights
+        ]
+        ends = self.links.selectExpr("*", "explode(array(true, false)) AS outgoing")
+        return ends.groupBy(F.expr("if(outgoing, id, dst) AS id")).agg(*totals)
 
     def follow(self, senders: DataFrame) -> DataFrame:
         """Pair each row of `senders` with every link that leaves its `id`."""
