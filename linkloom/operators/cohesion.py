@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.graph import both_ways, edge_ends, neighbour_pairs, unit_weights
 from linkloom.operators.sites import with_sites
 from linkloom.plans.loops import LoopState, indexed
-from linkloom.plans.scratch import save
+from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import lookup, lookup_ends
 
 
@@ -32,6 +32,7 @@ def mutual_links(edges: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def triangle_counts(edges: DataFrame) -> DataFrame:
     """`id`, `neighbours`, `triangles` and the `clustering` coefficient, ignoring direction.
 
@@ -63,6 +64,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+@keeps_only_result
 def dense_core(edges: DataFrame, min_neighbours: int = 5) -> DataFrame:
     """`id` and `core_neighbours` in the largest set where each has that many neighbours inside.
 

@@ -14,7 +14,7 @@ from linkloom.operators.graph import (
 from linkloom.operators.search import breadth_first
 from linkloom.plans.loops import LoopState, indexed
 from linkloom.plans.ordering import union_all
-from linkloom.plans.scratch import save, store_table
+from linkloom.plans.scratch import keeps_only_result, save, store_table
 from linkloom.plans.skew import lookup, lookup_ends
 
 
@@ -41,22 +41,25 @@ def compose_labels(levels: list[DataFrame]) -> DataFrame:
     return save(labels)
 
 
+@keeps_only_result
 def weak_components(edges: DataFrame) -> DataFrame:
     """`id`, `component` (its smallest id) and `component_size`, ignoring direction."""
     return name_groups(_weak_labels(edges), "component")
 
 
+@keeps_only_result
 def strong_components(edges: DataFrame) -> DataFrame:
     """`id`, `component` (its smallest id) and `component_size` of mutually reachable vertices."""
     return _strong_components(edges, _sides_of(edges, _busiest_vertex(edges)))
 
 
+@keeps_only_result
 def rank_traps(edges: DataFrame) -> DataFrame:
     """The strong components that hold an edge and that no edge leaves.
 
     Gives each `trap` (its smallest id), its `vertex_count`, `inner_edges` and `entering_edges`.
     """
-    components = save(strong_components(edges).toDF("id", "trap", "size"))
+    components = strong_components(edges).toDF("id", "trap", "size")
     ends = lookup_ends(edges.select("src", "dst"), components).selectExpr(
         "stack(2, src_trap, src_size, true, dst_trap, dst_size, false) AS (trap, size, outgoing)",
         "src_trap = dst_trap AS inside",
@@ -70,6 +73,7 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     return counted.where("inner_edges > 0 AND leaving_edges = 0").drop("leaving_edges")
 
 
+@keeps_only_result
 def bow_tie(edges: DataFrame) -> DataFrame:
     """`id` and `region` around the largest strong component (Broder et al., 2000).
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import simple_links
 from linkloom.plans.ordering import number_within
-from linkloom.plans.scratch import save
+from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import block_join, lookup
 
 # Sets that meet at a target in greater numbers must also agree in a MinHash band.
@@ -21,6 +21,7 @@ HASHES_PER_BAND = 4
 BAND_MISS_RATE = 0.005
 
 
+@keeps_only_result
 def similar_link_sets(edges: DataFrame, threshold: float = 0.8, min_links: int = 5) -> DataFrame:
     """`low_id`, `high_id`, the number of `shared` targets and their Jaccard `similarity`.
 

@@ -4,10 +4,11 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,10 +53,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def store_table(rows: DataFrame) -> Stored:
     """Write rows as Parquet, which is compact and tells the optimizer their true size."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
-    return _track(Stored(spark.read.schema(rows.schema).parquet(folder), folder))
+    return _track(_write_table(rows))
 
 
 def store_checkpoint(rows: DataFrame) -> Stored:
@@ -83,6 +81,25 @@ def scratch_scope() -> Iterator[None]:
             item.discard()
 
 
+def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """For an operator with large intermediate tables: store its result and discard the rest."""
+
+    @wraps(operator)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        with scratch_scope():
+            result = _write_table(operator(*args, **kwargs))
+        return _track(result).frame
+
+    return run
+
+
+def _write_table(rows: DataFrame) -> Stored:
+    spark = rows.sparkSession
+    folder = new_folder(spark, "table")
+    rows.write.parquet(folder)
+    return Stored(spark.read.schema(rows.schema).parquet(folder), folder)
+
+
 def _track(item: Stored) -> Stored:
     stored = _stored_in_scope.get()
     if stored is not None:

@@ -7,7 +7,7 @@ from linkloom.operators.graph import degrees, screen_edges
 from linkloom.sources.edge_lists import screen_edge_lines
 from linkloom.sources.tables import FILES_PER_BATCH
 from linkloom.streaming.running import start_stream
-from linkloom.streaming.sinks import AppendTable, UpsertTable
+from linkloom.streaming.sinks import AppendTable, UpsertTable, quarantine_table
 
 
 def stream_lines(
@@ -21,7 +21,7 @@ def stream_lines(
 def ingest_edges(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append the edge of each well-formed `line` to a table, and quarantine the other lines."""
     edges = AppendTable(lines.sparkSession, f"{folder}/edges")
-    quarantine = AppendTable(lines.sparkSession, f"{folder}/quarantine")
+    quarantine = quarantine_table(lines.sparkSession, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = screen_edge_lines(batch)
@@ -36,11 +36,6 @@ def read_ingested_edges(spark: SparkSession, folder: str) -> DataFrame:
     return AppendTable(spark, f"{folder}/edges").read()
 
 
-def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that a stream has set aside, with their `problem`."""
-    return AppendTable(spark, f"{folder}/quarantine").read()
-
-
 def track_dangling(edges: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Keep the degrees of all vertices current, and with them the list of dead ends."""
     counted = degrees(screen_edges(edges).accepted)

@@ -11,7 +11,7 @@ from linkloom.operators.ranking import rank_vertices
 from linkloom.parameters import DEFAULT_DAMPING, DEFAULT_ITERATIONS, check_ranking
 from linkloom.plans.scratch import store_table
 from linkloom.streaming.running import start_stream
-from linkloom.streaming.sinks import AppendTable, BatchTable, UpsertTable
+from linkloom.streaming.sinks import BatchTable, UpsertTable, quarantine_table
 
 
 def track_links(changes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -61,7 +61,7 @@ def _link_table(spark: SparkSession, folder: str) -> UpsertTable:
 
 
 def _link_writer(spark: SparkSession, folder: str) -> Callable[[DataFrame, int], None]:
-    links, quarantine = _link_table(spark, folder), AppendTable(spark, f"{folder}/quarantine")
+    links, quarantine = _link_table(spark, folder), quarantine_table(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         quarantine.write(screen_changes(batch).rejected, batch_id)

@@ -106,5 +106,15 @@ class UpsertTable(BatchTable):
         return rows.groupBy(self._key).agg(winner).select("winner.*")
 
 
+def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
+    """Where the stream that runs in a folder sets rows aside."""
+    return AppendTable(spark, f"{folder}/quarantine")
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a stream has set aside, with their `problem`."""
+    return quarantine_table(spark, folder).read()
+
+
 def _snapshot_before(batch_id: int) -> int:
     return batch_id - batch_id % BATCHES_PER_SNAPSHOT

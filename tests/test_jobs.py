@@ -113,6 +113,13 @@ def test_a_rerun_replaces_the_output_and_a_failed_strict_load_does_not(spark, tm
     assert bag(current.read("quarantine")) == Counter([(" 3", "empty_id")])
 
 
+def test_exported_edges_are_plain_digits_and_incomplete_rows_are_set_aside(spark, tmp_path):
+    rows = [(-7, 2**62, 0.5), (-7, 2**62, None), (1, None, 2.0)]
+    version = conversions.export_edge_list(frame(spark, rows, SCHEMAS["link_edges"]), str(tmp_path))
+    assert lines_in(version.folder("edges")) == ["-7\t4611686018427387904"] * 2
+    assert bag(version.read("quarantine")) == Counter([(1, None, 2.0, "null_endpoint")])
+
+
 def test_validation_names_the_file_and_line(spark, tmp_path):
     files = write_files(tmp_path / "in", ["a b\tc"], ["1 2", "3", ""])
     report = conversions.validate_edge_list(spark, files, f"{tmp_path}/out").read("report")
@@ -223,3 +230,10 @@ def test_a_restart_repeats_no_stage_and_skips_the_unfinished_snapshot(spark, tmp
     assert finished.read_json("run")["resumed_from"] == 2
     expected = brute_force.ranks(brute_force.prune(pairs_of(GRAPH)), 4, 0.85)
     assert by_id(finished.read("ranking")) == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_paused_run_publishes_no_ranking(spark, tmp_path):
+    edges, output = edges_of(spark, "AA"), str(tmp_path)
+    assert restartable.rank_restartably(edges, output, iterations=2, stop_after=1) is None
+    assert Output(spark, output).latest() is None
+    assert Output(spark, f"{output}/snapshots").current().number == 1

@@ -91,10 +91,21 @@ def test_text_files_are_ingested_once_as_they_arrive(spark, tmp_path):
         files = write_files(tmp_path / "in", ["a b", "made-up-broken-line"])
         crawl.ingest_edges(crawl.stream_lines(spark, files), folder).awaitTermination()
         assert bag(crawl.read_ingested_edges(spark, folder)) == {("a", "b"): copies}
-    quarantined = crawl.read_quarantine(spark, folder).select("file_name", "problem")
+    quarantined = sinks.read_quarantine(spark, folder).select("file_name", "problem")
     assert bag(quarantined) == Counter((f"input-00{n}.txt", "one_field") for n in (0, 1))
 
 
+def test_a_late_older_change_loses_and_an_invalid_one_is_set_aside(spark, tmp_path):
+    folder = f"{tmp_path}/out"
+    for number, (op, minute) in enumerate([("remove", 5), ("add", 1), ("touch", 9)]):
+        row = (number, 1, 2, op, at(minute), at(10 + number))
+        write_table(tmp_path / f"in/{number}.parquet", "link_changes", [row])
+        changes = stream_folder(spark, f"{tmp_path}/in", "link_changes")
+        links.track_links(changes, folder).awaitTermination()
+    assert bag(links.read_links(spark, folder).drop("changed_at")) == Counter([(1, 2, False, 0)])
+    assert [row.op for row in sinks.read_quarantine(spark, folder).collect()] == ["touch"]
+
+
 def test_a_watermark_frees_state_but_keeps_the_stored_hours(spark, tmp_path):
     folder = f"{tmp_path}/out"
     for number, minute in enumerate([0, 600, 1]):
