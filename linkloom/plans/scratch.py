@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -51,9 +51,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def store_table(rows: DataFrame) -> Stored:
+def store_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> Stored:
     """Write rows as Parquet, which is compact and tells the optimizer their true size."""
-    return _track(_write_table(rows))
+    return _track(_write_table(rows, options))
 
 
 def store_checkpoint(rows: DataFrame) -> Stored:
@@ -93,10 +93,10 @@ def keeps_only_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, Data
     return run
 
 
-def _write_table(rows: DataFrame) -> Stored:
+def _write_table(rows: DataFrame, options: Mapping[str, str] | None = None) -> Stored:
     spark = rows.sparkSession
     folder = new_folder(spark, "table")
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return Stored(spark.read.schema(rows.schema).parquet(folder), folder)
 
 

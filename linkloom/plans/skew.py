@@ -90,6 +90,11 @@ def find_hot_keys(rows: DataFrame, *key: str) -> HotKeys:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return fits_bytes(table, limit)
+
+
+def fits_bytes(table: DataFrame, limit: int) -> bool:
+    """Whether the optimizer puts the table's size at no more than `limit` bytes."""
     statistics = table._jdf.queryExecution().optimizedPlan().stats()
     try:
         return statistics.sizeInBytes() <= limit
