@@ -57,6 +57,8 @@ MIN_SCRIPT_SHARE = 0.02
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 UNSEEN_SHARE = 0.02
+# No word speaks more than this against a language, so a lone name or loanword opens no span.
+MAX_WORD_EVIDENCE = 8.0
 # Bounds the model, which is broadcast, at 64 MB.
 MAX_LANGUAGES = 256
 LANGUAGES_PER_FULL_BLOCK = 8
@@ -196,7 +198,8 @@ def _score_words(letters: _Letters, profiles: LanguageProfiles) -> tuple[np.ndar
     candidates = profiles.uses_script[main_script]
     by_letter = sum(profiles.weights.take(grams, axis=0) for grams in letters.grams)
     scores = row_sums(by_letter, letters.offsets) / len(letters.grams)
-    scores[~candidates] = -np.inf
+    best = np.where(candidates, scores, -np.inf).max(axis=1, keepdims=True)
+    scores = np.where(candidates, np.maximum(scores - best, -MAX_WORD_EVIDENCE), -np.inf)
     known = candidates.any(axis=1)
     scores[~known] = 0
     return scores.astype(np.float32), known
