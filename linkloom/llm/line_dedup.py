@@ -10,7 +10,7 @@ All of this runs on line hashes. Texts are read once to hash them and once to re
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -26,6 +26,7 @@ from linkloom.plans.skew import lookup
 
 DEFAULT_MIN_CHARS = 40
 BLANKS = " \t\r\v\f"
+LINES_PER_REALIGNMENT = 200
 RESULTS_PER_BATCH = 1000
 BLOCK_TYPE = "STRUCT<first_line: INT, last_line: INT, source_id: BIGINT>"
 
@@ -135,7 +136,7 @@ def _find_blocks(docs: DataFrame, min_chars: int) -> DataFrame:
         results = (
             {"document": document, "copied": copied}
             for document, group in groupby(rows, itemgetter("document"))
-            if (copied := _align_document(next(group), group, min_chars))["blocks"]
+            if (copied := _LaterDocument(next(group), min_chars).without(group))["blocks"]
         )
         for some in batched(results, RESULTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
@@ -165,24 +166,57 @@ def _find_pairs(hashed: DataFrame, min_chars: int) -> DataFrame:
     )
 
 
-def _align_document(own: dict, partners: Iterator[dict], min_chars: int) -> dict:
-    hashes, sizes = own["hashes"], own["sizes"]
-    filled = [line for line, size in enumerate(sizes) if size]
-    places = defaultdict(list)
-    for place, line in enumerate(filled):
-        places[hashes[line]].append(place)
-    stays, blocks = [True] * len(hashes), []
-    for partner in partners:
-        if not any(stays[line] for line in partner["lines"]):
-            continue
-        # Only lines that both hold can match, which keeps a long text with many partners cheap.
-        common = (place for line in set(partner["hashes"]) for place in places.get(line, ()))
-        left = sorted(place for place in common if stays[filled[place]])
-        matches = patience_diff(partner["hashes"], [hashes[filled[place]] for place in left])
-        steps = ((i - n, left[j] - n, filled[left[j]]) for n, (i, j) in enumerate(matches))
+class _Lines:
+    """The hashes of a document's non-empty lines, and where each of them stands."""
+
+    def __init__(self, hashes: list[int]):
+        self.hashes, self._places = hashes, defaultdict(list)
+        for place, line in enumerate(hashes):
+            self._places[line].append(place)
+
+    def places_of(self, hashes: Iterable[int]) -> list[int]:
+        return sorted(place for line in set(hashes) for place in self._places.get(line, ()))
+
+
+class _LaterDocument:
+    """A document that loses blocks to one partner after another.
+
+    Only lines that both hold can match, and aligning just those keeps long texts cheap.
+    """
+
+    def __init__(self, row: dict, min_chars: int):
+        self._sizes, self._min_chars = row["sizes"], min_chars
+        self._numbers = [number for number, size in enumerate(self._sizes) if size]
+        self._lines = _Lines([row["hashes"][number] for number in self._numbers])
+        self._stays, self._blocks = [True] * len(self._sizes), []
+
+    def without(self, partners: Iterator[dict]) -> dict:
+        """The `blocks` that go, and for each line whether it `stays`."""
+        for partner in partners:
+            if not any(self._stays[number] for number in partner["lines"]):
+                continue
+            earlier, source = _Lines(partner["hashes"]), partner["source"]["doc_id"]
+            unaligned = self._delete(self._lines.places_of(earlier.hashes), earlier, source)
+            # A diff keeps the order of lines, so moved and repeated blocks need further ones.
+            for places in batched(unaligned, LINES_PER_REALIGNMENT):
+                while len(rest := self._delete(places, earlier, source)) < len(places):
+                    places = rest
+        return {"blocks": sorted(self._blocks), "stays": self._stays}
+
+    def _delete(self, places: Sequence[int], earlier: _Lines, source: int) -> list[int]:
+        """Delete the aligned blocks among some lines, and return the places that are left."""
+        places = self._remaining(places)
+        own = [self._lines.hashes[place] for place in places]
+        theirs = earlier.places_of(own)
+        matches = patience_diff([earlier.hashes[place] for place in theirs], own)
+        steps = ((theirs[i] - n, places[j] - n, places[j]) for n, (i, j) in enumerate(matches))
         for _, run in groupby(steps, itemgetter(0, 1)):
-            lines = [line for *_, line in run]
-            if sum(sizes[line] for line in lines) >= min_chars:
-                stays[lines[0] : lines[-1] + 1] = [False] * (lines[-1] + 1 - lines[0])
-                blocks.append((lines[0], lines[-1], partner["source"]["doc_id"]))
-    return {"blocks": sorted(blocks), "stays": stays}
+            numbers = [self._numbers[place] for *_, place in run]
+            first, stop = numbers[0], numbers[-1] + 1
+            if sum(self._sizes[first:stop]) >= self._min_chars:
+                self._stays[first:stop] = [False] * (stop - first)
+                self._blocks.append((first, stop - 1, source))
+        return self._remaining(places)
+
+    def _remaining(self, places: Sequence[int]) -> list[int]:
+        return [place for place in places if self._stays[self._numbers[place]]]
