@@ -133,7 +133,7 @@ def lookup(
     else:
         return rows.join(table, key, how)
     # Hot keys are known by hash, and equal numbers of different types hash differently.
-    table = table.withColumns({k: F.col(k).try_cast(rows.schema[k].dataType) for k in key})
+    table = table.withColumns({k: F.col(k).try_cast(kind) for k, kind in rows.select(key).dtypes})
     # The partition id separates equal rows. Unlike a random salt, it is the same on a task retry.
     salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), pieces)
     repeated = table.withColumn(PIECE, every_piece(pieces))
