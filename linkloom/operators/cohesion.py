@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.components import weak_components
 from linkloom.operators.graph import both_ways, edge_ends, neighbour_pairs, unit_weights
 from linkloom.operators.sites import with_sites
-from linkloom.plans.loops import LoopState, indexed
+from linkloom.plans.loops import LoopState, indexed, steps_per_index
 from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import lookup, lookup_ends
 
@@ -68,17 +69,32 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
 def dense_core(edges: DataFrame, min_neighbours: int = 5) -> DataFrame:
     """`id` and `core_neighbours` in the largest set where each has that many neighbours inside.
 
-    Vertices that fall short leave, and only they notify their neighbours.
+    Vertices that fall short leave, and only they notify their neighbours. If that goes on for long,
+    whole chains of vertices are removed at once, and the rest goes on without the links that are gone.
     """
     leaving = F.col("core_neighbours") < min_neighbours
     lost = F.expr("sum(weight) AS lost")
     remaining = F.expr("core_neighbours - coalesce(lost, 0) AS core_neighbours")
-    leavers = F.count_if(leaving)
-    with indexed(unit_weights(both_ways(save(neighbour_pairs(edges))))) as index:
-        start = index.links.groupBy("id").agg(F.sum("weight").alias("core_neighbours"))
-        state = LoopState(start, leavers=leavers)
-        while state.figures["leavers"]:
-            staying = state.frame.where(~leaving)
-            notified = index.gather(state.frame.where(leaving), lost, into=staying)
-            state.advance(notified.select("id", remaining), leavers=leavers)
-    return state.frame
+    leavers, pairs = F.count_if(leaving), save(neighbour_pairs(edges))
+    while True:
+        with indexed(unit_weights(both_ways(pairs))) as index:
+            start = index.links.groupBy("id").agg(F.sum("weight").alias("core_neighbours"))
+            state = LoopState(start, leavers=leavers)
+            while state.figures["leavers"] and state.steps < steps_per_index(edges.sparkSession):
+                staying = state.frame.where(~leaving)
+                notified = index.gather(state.frame.where(leaving), lost, into=staying)
+                state.advance(notified.select("id", remaining), leavers=leavers)
+        if not state.figures["leavers"]:
+            return state.frame
+        spare = (F.col("core_neighbours") - min_neighbours).alias("spare")
+        pairs = _without_falling_chains(pairs, state.frame.select("id", spare))
+
+
+@keeps_only_result
+def _without_falling_chains(pairs: DataFrame, remaining: DataFrame) -> DataFrame:
+    """Connected vertices without a `spare` neighbour all leave if one of them does."""
+    pairs = save(lookup_ends(pairs, remaining))
+    chains = weak_components(pairs.where("src_spare <= 0 AND dst_spare <= 0"))
+    broken = chains.join(remaining.where("spare < 0"), "id").select("component").distinct()
+    falling = save(lookup(chains, broken, "component", "left_semi").select("id"))
+    return lookup_ends(pairs.select("src", "dst"), falling, "left_anti")

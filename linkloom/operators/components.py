@@ -11,8 +11,8 @@ from linkloom.operators.graph import (
     simple_links,
     unit_weights,
 )
-from linkloom.operators.search import breadth_first
-from linkloom.plans.loops import LoopState, indexed
+from linkloom.operators.search import breadth_first, spread_minima
+from linkloom.plans.loops import LoopState, indexed, steps_per_index
 from linkloom.plans.ordering import union_all
 from linkloom.plans.scratch import keeps_only_result, save, store_table
 from linkloom.plans.skew import lookup, lookup_ends
@@ -208,6 +208,10 @@ def _lowest_colours(links: DataFrame) -> DataFrame:
         start = inner.selectExpr("*", "above AS below", "true AS changed")
         state = LoopState(start, changes=changes)
         while state.figures["changes"]:
+            if state.steps >= steps_per_index(links.sparkSession):
+                above = spread_minima(links, state.frame.drop("below"), per_hop=0)
+                below = spread_minima(reversed_edges(links), state.frame.drop("above"), per_hop=0)
+                return save(above.join(below, "id"))
             offered = index.gather(state.frame.where("changed"), *offers, into=state.frame)
             state.advance(offered.select(lowered), changes=changes)
         return save(state.frame.drop("changed"))

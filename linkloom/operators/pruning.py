@@ -3,6 +3,9 @@
 A round of pruning drops every edge whose target has no out-edge, which can expose further dead
 ends. The edges are not rewritten per round. Each vertex counts down its out-edges instead, and only
 the newly dead vertices notify their sources. One join at the end applies all rounds to the edges.
+
+Full pruning that goes on for long continues on a small graph: without the vertices that are sure to
+survive, and with every run of vertices that have a single way out collapsed into one link.
 """
 
 import math
@@ -12,9 +15,10 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import reversed_edges, unit_weights
 from linkloom.parameters import DEFAULT_PRUNE_ROUNDS, check_count
-from linkloom.plans.loops import LinkIndex, LoopState, frontier_steps, indexed
+from linkloom.plans.loops import LinkIndex, LoopState, frontier_steps, indexed, steps_per_index
 from linkloom.plans.ordering import total_before
-from linkloom.plans.scratch import save
+from linkloom.plans.paths import path_ends
+from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import fits_broadcast, lookup, spread_small
 
 
@@ -110,6 +114,10 @@ def _count_down(backlinks: LinkIndex, last_round: float) -> DataFrame:
         steps = frontier_steps(state.figures["frontier"], vertex_count)
         steps = min(steps, last_round - this_round)
         latest, newly_dead = state.frame, dead_in >= this_round
+        if last_round == math.inf and state.steps >= steps_per_index(latest.sparkSession):
+            late = _late_deaths(backlinks, latest.where(dead_in.isNull() | newly_dead))
+            merged = latest.join(late, "id", "left")
+            return merged.withColumn("dead_in", F.coalesce("dead_in", "late"))
         for _ in range(steps):
             notified = backlinks.gather(latest.where(newly_dead), *losses, into=state.frame)
             latest = notified.select(counted_down)
@@ -117,3 +125,45 @@ def _count_down(backlinks: LinkIndex, last_round: float) -> DataFrame:
             return latest
         state.advance(latest, steps, frontier=F.count_if(dead_in == this_round + steps))
     return state.frame
+
+
+@keeps_only_result
+def _late_deaths(backlinks: LinkIndex, remaining: DataFrame) -> DataFrame:
+    """`id` and its round as `late`, for those of the living and newly dead vertices that die."""
+    links = save(backlinks.follow(remaining).selectExpr("dst AS src", "id AS dst").distinct())
+    any_exit = F.expr("min_by(dst, xxhash64(src, dst)) AS next")
+    exits = links.groupBy(F.col("src").alias("id")).agg(any_exit, F.count("*").alias("ways"))
+    exits = save(exits.withColumn("length", F.lit(1)))
+    # A vertex survives if even one way from it, or from one of its targets, runs into a cycle.
+    lasting = exits.join(path_ends(exits), "id", "left_anti").selectExpr("id AS dst")
+    held = lookup(links, save(lasting), "dst", "left_semi").selectExpr("src AS id").distinct()
+    suspects = save(exits.join(held, "id", "left_anti"))
+    runs = path_ends(suspects.where("ways = 1"))
+    forks = lookup(links, suspects.where("ways > 1").selectExpr("id AS src"), "src", "left_semi")
+    notices = (
+        lookup(forks, runs.withColumnRenamed("id", "dst"), "dst", "left")
+        .groupBy(F.coalesce("end", "dst"), "src")
+        .agg(F.expr("max(1 + coalesce(length, 0))"))
+        .toDF("src", "dst", "delay")
+    )
+    dead = _pass_on_deaths(save(notices), remaining.selectExpr("id", "dead_in AS late").dropna())
+    in_runs = lookup(runs, dead.toDF("end", "late"), "end").selectExpr("id", "late + length")
+    return dead.union(in_runs)
+
+
+def _pass_on_deaths(notices: DataFrame, dead: DataFrame) -> DataFrame:
+    """A vertex dies once all its notices have come, each `delay` rounds after its sender died."""
+    waiting = notices.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("awaited"))
+    start = dead.selectExpr("*", "0L AS awaited", "true AS fresh").unionByName(waiting, True)
+    arrivals = [F.count("*").alias("arrived"), F.expr("max(late + delay) AS due")]
+    counted_down = [
+        "greatest(late, due) AS late",
+        "awaited - coalesce(arrived, 0) AS awaited",
+        "awaited = arrived AS fresh",
+    ]
+    with indexed(notices) as index:
+        state = LoopState(start.repartition("id"), fresh=F.count_if("fresh"))
+        while state.figures["fresh"]:
+            notified = index.gather(state.frame.where("fresh"), *arrivals, into=state.frame)
+            state.advance(notified.selectExpr("id", *counted_down), fresh=F.count_if("fresh"))
+        return save(state.frame.where("awaited = 0").select("id", "late"))

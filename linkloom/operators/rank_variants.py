@@ -35,7 +35,11 @@ def rank_weighted(
     """
     weight = F.col("weight")
     links = table.select("src", "dst", F.coalesce(weight, F.lit(1.0)).alias("weight"))
-    with indexed(links.where(has_endpoints() & is_finite(weight) & (weight > 0))) as index:
+    links = links.where(has_endpoints() & is_finite(weight) & (weight > 0))
+    # Sums of huge weights overflow, as do ranks divided by tiny ones. Only their ratios matter.
+    units = links.groupBy("src").agg(F.max(weight).alias("unit"))
+    scaled = lookup(links, save(units.where("unit NOT BETWEEN 1e-100 AND 1e100")), "src", "left")
+    with indexed(scaled.selectExpr("src", "dst", "weight / coalesce(unit, 1) AS weight")) as index:
         start = with_start_ranks(index.vertices().drop("in_weight"))
         return run_updates(index, start, [Score(damping=damping)], iterations).select("id", "rank")
 

@@ -1,9 +1,17 @@
 """Breadth-first search along links, to any depth."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.loops import LinkIndex, LoopState, frontier_steps
+from linkloom.operators.graph import simple_links
+from linkloom.plans.loops import LinkIndex, LoopState, frontier_steps, indexed, steps_per_index
+from linkloom.plans.ordering import union_all
+from linkloom.plans.paths import doubled_pointers
+from linkloom.plans.scratch import keeps_only_result, save
+from linkloom.plans.skew import lookup_ends
 
 
 def breadth_first(index: LinkIndex, start: DataFrame, origins: int = 1) -> DataFrame:
@@ -22,9 +30,50 @@ def breadth_first(index: LinkIndex, start: DataFrame, origins: int = 1) -> DataF
     while state.figures["frontier"]:
         steps = frontier_steps(state.figures["frontier"], vertex_count)
         latest, newly_reached = state.frame, deepest >= state.steps * origins
+        if state.steps >= steps_per_index(start.sparkSession):
+            return spread_minima(index.edges(), latest.withColumn("changed", newly_reached), origins)
         for _ in range(steps):
             visited = index.gather(latest.where(newly_reached), *best, into=state.frame)
             latest = visited.select("id", *reached)
         frontier = F.count_if(deepest >= (state.steps + steps) * origins)
         state.advance(latest, steps, frontier=frontier)
     return state.frame
+
+
+@keeps_only_result
+def spread_minima(links: DataFrame, rows: DataFrame, per_hop: int) -> DataFrame:
+    """Finish lowering every value to the least that a source offers: its own plus `per_hop`.
+
+    `rows` has `id`, value columns, and `changed` where a vertex has yet to make its offers. No value
+    falls below the least of those, so vertices that are already that low are set aside with their
+    links from time to time. Runs of vertices with one source each are bridged by shortcuts.
+    """
+    names = [name for name in rows.columns if name not in ("id", "changed")]
+    offers = [F.expr(f"min({name} + length * {per_hop}) AS via_{name}") for name in names]
+    lowered = [F.least(name, f"via_{name}").alias(name) for name in names]
+    changed = reduce(or_, (~value.eqNullSafe(F.col(name)) for name, value in zip(names, lowered)))
+    settled, changes = [], F.count_if("changed")
+    while True:
+        least = rows.where("changed").agg(*map(F.min, names)).first()
+        above = [f"({n} > {low}) IS NOT false" for n, low in zip(names, least) if low is not None]
+        active = F.expr(" OR ".join(["changed IS true", *above]))
+        settled.append(rows.where(~active))
+        rows = save(rows.where(active))
+        links = save(simple_links(lookup_ends(links, rows.select("id"), "left_semi")))
+        with indexed(_with_shortcuts(links)) as index:
+            state = LoopState(rows.repartition("id"), changes=changes)
+            while state.figures["changes"] and state.steps < steps_per_index(rows.sparkSession):
+                offered = index.gather(state.frame.where("changed"), *offers, into=state.frame)
+                stepped = offered.select("id", *lowered, changed.alias("changed"))
+                state.advance(stepped, changes=changes)
+        rows = state.frame
+        if not state.figures["changes"]:
+            return union_all([*settled, rows]).drop("changed")
+
+
+def _with_shortcuts(links: DataFrame) -> DataFrame:
+    sources = links.groupBy("dst").agg(F.min("src").alias("next"), F.count("*").alias("length"))
+    single = sources.where("length = 1").withColumnRenamed("dst", "id")
+    shortcuts = [level.toDF("dst", "src", "length") for level in doubled_pointers(single)]
+    ways = union_all([links.selectExpr("*", "1L AS length"), *shortcuts])
+    return save(ways.groupBy("src", "dst").agg(F.min("length").alias("length")))

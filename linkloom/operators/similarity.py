@@ -1,12 +1,11 @@
 """Vertices with nearly the same out-links.
 
 Equal link sets are first collapsed into one. Among the different sets, two can only be similar if
-they share one of their few rarest targets (prefix filtering; Xiao et al., 2008), so much-linked
-targets hardly ever bring sets together. Every candidate pair is then counted exactly.
+they share several of their few rarest targets (prefix filtering; Xiao et al., 2008). Sets meet at
+pairs of such targets (Wang et al., 2016), so even much-linked targets bring few of them together.
+Every candidate pair is then counted exactly.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +14,15 @@ from linkloom.plans.ordering import number_within
 from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import block_join, lookup
 
-# Sets that meet at a target in greater numbers must also agree in a MinHash band.
-CROWDED_TARGET_SETS = 1000
-HASHES_PER_BAND = 4
-BAND_MISS_RATE = 0.005
+# Targets are hashed into classes, about one for this many that similar sets must share.
+SHARED_PER_CLASS = 8
 
 
 @keeps_only_result
 def similar_link_sets(edges: DataFrame, threshold: float = 0.8, min_links: int = 5) -> DataFrame:
     """`low_id`, `high_id`, the number of `shared` targets and their Jaccard `similarity`.
 
-    Repeated links and self-links are ignored. The result is exact, except that a pair of unequal
-    sets that meet only at crowded targets is missed with a chance of at most `BAND_MISS_RATE`.
+    Repeated links and self-links are ignored. The result is exact.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie above 0 and at most at 1, not {threshold}")
@@ -41,67 +37,80 @@ def similar_link_sets(edges: DataFrame, threshold: float = 0.8, min_links: int =
 
 def _group_equal_sets(links: DataFrame, min_links: int) -> DataFrame:
     """Each `src` with its `size`, the `copies` of its set and their smallest id as `set_id`."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "dst")).alias(f"print_{seed}") for seed in (0, 1)]
-    sized = links.groupBy("src").agg(F.count("*").alias("size"), *halves)
+    sized = links.groupBy("src").agg(F.count("*").alias("size"), _fingerprint().alias("print"))
     printed = save(sized.where(F.col("size") >= min_links))
-    fingerprint = ["size", "print_0", "print_1"]
-    groups = printed.groupBy(fingerprint).agg(
-        F.min("src").alias("set_id"), F.count("*").alias("copies")
-    )
-    return lookup(printed, groups, fingerprint).select("src", "set_id", "size", "copies")
+    firsts = printed.groupBy("size", "print").agg(F.min("src").alias("set_id"))
+    claims = save(lookup(printed, firsts, ["size", "print"]))
+    # Fingerprints can be made to collide, so each vertex must prove that it has its set's targets.
+    claimed = lookup(links, claims.where("src != set_id").select("src", "set_id"), "src")
+    foreign = lookup(claimed, links.toDF("set_id", "dst"), ["set_id", "dst"], "left_anti")
+    proven = claims.join(foreign.selectExpr("src", "src AS own_id").distinct(), "src", "left")
+    members = save(proven.select("src", F.coalesce("own_id", "set_id").alias("set_id"), "size"))
+    return lookup(members, members.groupBy("set_id").agg(F.count("*").alias("copies")), "set_id")
+
+
+def _fingerprint() -> Column:
+    return F.bit_xor(F.xxhash64("dst"))
 
 
 def _candidates(items: DataFrame, threshold: float) -> DataFrame:
     """The pairs of a `small` and a `large` set that could reach the threshold."""
-    popularity = items.groupBy("dst").agg(F.count("*").alias("popularity"))
-    rated = save(lookup(items, popularity, "dst"))
-    rarest_first = number_within(
-        rated.withColumn("order", F.struct("popularity", "dst")), "set_id", "order", "place"
-    )
-    # `rest` is the most that a set can share with another if this is their first common target.
-    rest, size = F.col("rest"), F.col("size")
-    prefixes = save(
-        rarest_first.withColumn("rest", size - F.col("place"))
-        .where(_reaches(rest, threshold * size) & (F.col("popularity") > 1))
-        .select("dst", "set_id", "size", "rest")
-    )
-    keyed = _with_bands(prefixes, items, threshold).select("dst", "band", "set_id", "size", "rest")
+    keyed = save(_pair_keys(items, threshold))
     needed = threshold / (1 + threshold)
-    smaller = keyed.where(_reaches(rest, 2 * needed * size))
+    smaller = keyed.where("own_tier").where(_reaches(F.col("rest"), 2 * needed * F.col("size")))
     met = block_join(
-        smaller.toDF("dst", "band", "small", "small_size", "small_rest"),
-        keyed.toDF("dst", "band", "large", "large_size", "large_rest"),
-        ["dst", "band"],
+        smaller.drop("own_tier").toDF("key", "small", "small_size", "small_rest"),
+        keyed.drop("own_tier").toDF("key", "large", "large_size", "large_rest"),
+        ["key"],
     )
     sizes = F.col("small_size") + F.col("large_size")
     return (
         met.where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .where(_reaches(F.least("small_rest", "large_rest"), needed * sizes))
+        .where(_reaches(F.least("small_rest", "large_rest", "small_size"), needed * sizes))
         .select("small", "large", sizes.alias("sizes"))
         .distinct()
     )
 
 
-def _with_bands(prefixes: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
-    """Add `band`: 0 at an ordinary target, and each of the set's band hashes at a crowded one."""
-    crowds = prefixes.groupBy("dst").count()
-    crowded = crowds.where(F.col("count") > CROWDED_TARGET_SETS).select("dst")
-    if crowded.isEmpty():
-        return prefixes.withColumn("band", F.lit(0))
-    band_miss = max(1 - threshold**HASHES_PER_BAND, BAND_MISS_RATE)
-    bands = [
-        F.xxhash64(*(F.expr(f"min(xxhash64({band}, {n}, dst))") for n in range(HASHES_PER_BAND)))
-        for band in range(math.ceil(math.log(BAND_MISS_RATE, band_miss)))
-    ]
-    in_crowd = lookup(prefixes, crowded, "dst", "left_semi")
-    signatures = (
-        lookup(items, in_crowd.select("set_id").distinct(), "set_id", "left_semi")
-        .groupBy("set_id")
-        .agg(F.array(*bands).alias("band"))
+def _pair_keys(items: DataFrame, threshold: float) -> DataFrame:
+    """A `key` for every two of a set's rarest targets that fall into the same class.
+
+    With c classes, two of the first c + 1 targets that sets share are of one class, and `rest` is
+    the most that they can then share. The number of classes follows from the tier of the smaller
+    set's size, so a set also makes keys for the lower tiers that hold possible partners.
+    """
+    popularity = items.groupBy("dst").agg(F.count("*").alias("popularity"))
+    rated = save(lookup(items, popularity, "dst"))
+    rarest_first = number_within(
+        rated.withColumn("order", F.struct("popularity", "dst")), "set_id", "order", "place"
     )
-    banded = lookup(in_crowd, signatures, "set_id").withColumn("band", F.explode("band"))
-    ordinary = lookup(prefixes, crowded, "dst", "left_anti").withColumn("band", F.lit(0))
-    return save(ordinary.unionByName(banded))
+    size, tier = F.col("size"), F.col("tier")
+    tiers = F.sequence(_tier(F.floor(threshold * size)), _tier(size))
+    classes = F.greatest(F.floor(threshold * 2**tier / SHARED_PER_CLASS), F.lit(1))
+    # Where one shared target can be enough, it is paired with itself.
+    partners = F.col("number") + _reaches(F.lit(1), threshold * size).cast("int")
+    return (
+        rarest_first.where("popularity > 1")
+        .withColumn("tier", F.explode(tiers))
+        .withColumn("rest", size - F.col("place") + classes)
+        .where(_reaches(F.col("rest"), threshold * size))
+        .groupBy("set_id", "size", "tier", F.pmod(F.xxhash64("dst"), classes))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "dst", "rest"))).alias("targets"))
+        .select("set_id", "size", "tier", "targets", F.posexplode("targets").alias("number", "last"))
+        .withColumn("first", F.explode(F.slice("targets.dst", 1, partners)))
+        .select(
+            F.xxhash64("tier", "first", "last.dst").alias("key"),
+            "set_id",
+            "size",
+            "last.rest",
+            (tier == _tier(size)).alias("own_tier"),
+        )
+    )
+
+
+def _tier(size: Column) -> Column:
+    """The exponent of the largest power of two within a size."""
+    return F.length(F.bin(size)) - 1
 
 
 def _verified(candidates: DataFrame, items: DataFrame, threshold: float) -> DataFrame:

@@ -18,6 +18,8 @@ from linkloom.session import scoped_settings
 
 ROWS_PER_TASK_SETTING = "spark.linkloom.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 10_000_000
+STEPS_PER_INDEX_SETTING = "spark.linkloom.stepsPerIndex"
+DEFAULT_STEPS_PER_INDEX = 40
 MIN_ROWS_PER_TASK = 30_000
 MAX_ESTIMATE_POWER = 1000
 CHAINED_FRONTIER_STEPS = 4
@@ -86,11 +88,19 @@ class LinkIndex:
         ends = self.links.selectExpr("*", "explode(array(true, false)) AS outgoing")
         return ends.groupBy(F.expr("if(outgoing, id, dst) AS id")).agg(*totals)
 
-    def follow(self, senders: DataFrame) -> DataFrame:
-        """Pair each row of `senders` with every link that leaves its `id`."""
+    def edges(self) -> DataFrame:
+        """The links as `src`, `dst` and their weights."""
+        return self.links.select(F.col("id").alias("src"), "dst", *self.weights)
+
+    def follow(self, senders: DataFrame, many_per_vertex: bool = False) -> DataFrame:
+        """Pair each row of `senders` with every link that leaves its `id`.
+
+        Partitions are sized for a hash table of one row per vertex. More are sorted, which can spill.
+        """
         if self._every_piece is not None:
             senders = senders.withColumn(PIECE, self._every_piece)
-        return self.links.join(senders.hint("shuffle_hash"), self._key)
+        strategy = "merge" if many_per_vertex else "shuffle_hash"
+        return self.links.join(senders.hint(strategy), self._key)
 
     def gather(self, senders: DataFrame, *aggregates: Column, into: DataFrame) -> DataFrame:
         """Add to each vertex row of `into` aggregates over the links that reach it from `senders`.
@@ -154,6 +164,11 @@ class LoopState:
             earlier.discard()
 
 
+def steps_per_index(spark: SparkSession) -> int:
+    """After this many steps, a loop of unknown length goes on with only the links still in play."""
+    return max(1, int(spark.conf.get(STEPS_PER_INDEX_SETTING, str(DEFAULT_STEPS_PER_INDEX))))
+
+
 def frontier_steps(frontier: int, vertices: int) -> int:
     """How many steps of a spreading frontier to run before its result is stored.
 

@@ -15,9 +15,9 @@ ITEMS_PER_RUN = 10_000
 ROW_INDEX_MASK = 2**33 - 1
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames that have the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """The rows of one or more frames that have the same columns, or get nulls for missing ones."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:

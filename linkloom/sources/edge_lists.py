@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.lines import LINK_SEPARATOR, edge_endpoints, edge_line
-from linkloom.sources.text import Screened, read_lines
+from linkloom.sources.text import Screened, read_lines, write_lines
 
 MALFORMED = ("blank", "one_field", "empty_id")
 UNSAFE_ID = "unsafe_id"
@@ -53,4 +53,4 @@ def read_edge_list(spark: SparkSession, path: str, on_malformed: str = "fail") -
 
 def write_edge_list(edges: DataFrame, path: str) -> None:
     """Write one `src<TAB>dst` line per edge into a new folder."""
-    edges.select(edge_line(F.col("src"), F.col("dst"))).write.text(path)
+    write_lines(edges.select(edge_line(F.col("src"), F.col("dst"))), path)

@@ -13,7 +13,7 @@ from linkloom.functions.lines import (
     state_rank_text,
 )
 from linkloom.functions.values import usable_links, usable_rank
-from linkloom.sources.text import Screened, read_lines
+from linkloom.sources.text import Screened, read_lines, write_lines
 
 
 def screen_state_lines(lines: DataFrame) -> Screened:
@@ -54,7 +54,7 @@ def write_graph_state(state: DataFrame, path: str) -> None:
     problem = F.format_string("the id or a link of '%s' does not fit a graph-state line", "id")
     links = links_text(usable_links(F.col("links")))
     line = state_line(F.col("id"), usable_rank(F.col("rank")), links)
-    state.select(F.when(_is_writable(), line).otherwise(F.raise_error(problem))).write.text(path)
+    write_lines(state.select(F.when(_is_writable(), line).otherwise(F.raise_error(problem))), path)
 
 
 def _is_writable() -> Column:

@@ -13,7 +13,7 @@ time.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -37,6 +37,11 @@ class Version:
     number: int
     path: str
 
+    @property
+    def name(self) -> str:
+        """The name of the version's folder and of its marker."""
+        return self.path.rpartition("/")[2]
+
     def folder(self, name: str) -> str:
         """The path of one of this version's parts."""
         return f"{self.path}/{name}"
@@ -95,18 +100,23 @@ class Output:
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Hand out a new version to fill, and publish it if the block ends without an error."""
+        """Hand out a new version to fill. It is published when the block ends, or freed on errors."""
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 0
         name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield Version(self.spark, number, f"{self.root}/{name}")
+        try:
+            yield Version(self.spark, number, f"{self.root}/{name}")
+        except Exception:
+            remove_own_path(self.spark, f"{self.root}/{name}")
+            raise
         write_note(self.spark, f"{self.root}/{MARKERS}/{name}")
         self._own_names[number] = name
 
-    def discard_own_versions(self, before: int) -> None:
+    def discard_own_versions(self, before: int, keep: Container[str] = ()) -> None:
         """Free the older versions that this very object published. Those of other runs stay."""
-        for number in [number for number in self._own_names if number < before]:
-            name = self._own_names.pop(number)
-            remove_own_path(self.spark, f"{self.root}/{MARKERS}/{name}")
-            remove_own_path(self.spark, f"{self.root}/{name}")
+        for number, name in list(self._own_names.items()):
+            if number < before and name not in keep:
+                del self._own_names[number]
+                remove_own_path(self.spark, f"{self.root}/{MARKERS}/{name}")
+                remove_own_path(self.spark, f"{self.root}/{name}")

@@ -5,10 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.plans.ordering import ROW_INDEX_MASK
 from linkloom.session import scoped_settings
 from linkloom.sources.folders import make_folder
 from linkloom.sources.outputs import OPEN_SNAPSHOT_FILES
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 class Screened(NamedTuple):
     """An input divided into the rows to go on with and the rows to set aside."""
@@ -47,8 +50,7 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
             (F.sum("lines").over(in_file) - F.col("last_row")).alias("_to_line_no"),
         )
     )
-    # Spark keeps the list of splits in one process to plan the scan, so it is small enough.
-    return lines.join(F.broadcast(shifts), split).select(
+    return lines.join(shifts, split).select(
         "file_name",
         (F.col("_row") + F.col("_to_line_no")).alias("line_no"),
         (F.col("_row") + F.col("_to_position")).alias("position"),
@@ -56,6 +58,17 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a frame's only column as the lines of a new folder.
+
+    Readers take U+FEFF at the start of a file for a byte-order mark, so there it is written twice.
+    """
+    line = F.col("line")
+    opens_file = F.monotonically_increasing_id().bitwiseAND(ROW_INDEX_MASK) == 0
+    mark = F.when(opens_file & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    lines.toDF("line").select(F.concat(mark, line)).write.text(path)
+
+
 def write_line_snapshots(lines: DataFrame, path: str, by: str, numbers: range) -> None:
     """Write the column `line` in one pass to a folder `<by>=<number>` for each of the numbers."""
     spark = lines.sparkSession

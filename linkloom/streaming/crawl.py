@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.operators.graph import degrees, screen_edges
+from linkloom.plans.loops import cached
 from linkloom.sources.edge_lists import screen_edge_lines
 from linkloom.sources.tables import FILES_PER_BATCH
 from linkloom.streaming.running import start_stream
@@ -24,9 +25,10 @@ def ingest_edges(lines: DataFrame, folder: str, every: str | None = None) -> Str
     quarantine = quarantine_table(lines.sparkSession, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = screen_edge_lines(batch)
-        quarantine.write(rejected, batch_id)
-        edges.write(accepted, batch_id)
+        with cached(batch):
+            accepted, rejected = screen_edge_lines(batch)
+            quarantine.write(rejected, batch_id)
+            edges.write(accepted, batch_id)
 
     return start_stream(lines, folder, write_batch, every)
 

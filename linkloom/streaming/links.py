@@ -9,7 +9,7 @@ from linkloom.operators.changes import LINK, apply_latest, latest_changes, scree
 from linkloom.operators.graph import screen_edges
 from linkloom.operators.ranking import rank_vertices
 from linkloom.parameters import DEFAULT_DAMPING, DEFAULT_ITERATIONS, check_ranking
-from linkloom.plans.scratch import store_table
+from linkloom.plans.loops import cached
 from linkloom.streaming.running import start_stream
 from linkloom.streaming.sinks import BatchTable, UpsertTable, quarantine_table
 
@@ -45,7 +45,7 @@ def refresh_ranks(
         if not ranking.has(batch_id):
             merged = apply_latest(screen_edges(table).accepted, read_links(spark, folder))
             # In the stream's own session, the loop's settings disturb no other query.
-            edges = batch.sparkSession.read.parquet(store_table(merged).folder)
+            edges = batch.select(LINK).limit(0).union(merged.select(LINK))
             ranking.write(rank_vertices(edges, iterations, damping), batch_id)
 
     return start_stream(changes, folder, write_batch, every)
@@ -64,7 +64,8 @@ def _link_writer(spark: SparkSession, folder: str) -> Callable[[DataFrame, int],
     links, quarantine = _link_table(spark, folder), quarantine_table(spark, folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        quarantine.write(screen_changes(batch).rejected, batch_id)
-        links.write(latest_changes(batch), batch_id)
+        with cached(batch):
+            quarantine.write(screen_changes(batch).rejected, batch_id)
+            links.write(latest_changes(batch), batch_id)
 
     return write_batch

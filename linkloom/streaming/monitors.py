@@ -10,14 +10,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.values import period_number
 from linkloom.operators.changes import LINK, is_valid_change, short_lived_links
+from linkloom.plans.loops import cached
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup, lookup_ends
 from linkloom.streaming.running import start_stream
-from linkloom.streaming.sinks import AppendTable, UpsertTable
+from linkloom.streaming.sinks import PERIOD, AppendTable, PeriodLog, UpsertTable
 
 LATE_AFTER = "10 minutes"
 BURST_WINDOW = "1 hour"
 BURST_WINDOW_STEP = "15 minutes"
+# The log of changes is cut into periods of this many matching intervals.
+INTERVALS_PER_PERIOD = 24
 
 
 def track_churn(
@@ -105,13 +108,15 @@ def track_short_lived_links(
     instead matched against the stored changes of the same links at about the same time.
     """
     spark = changes.sparkSession
-    log, matches = AppendTable(spark, f"{folder}/log"), _match_table(spark, folder)
+    log, matches = PeriodLog(spark, f"{folder}/changes"), _match_table(spark, folder)
+    period = period_number(F.col("changed_at"), seconds * INTERVALS_PER_PERIOD)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
-        if not matches.has(batch_id):
-            nearby = _changes_near(log.read(), batch, seconds) if batch_id else log.read()
-            matches.write(short_lived_links(nearby, seconds), batch_id)
+        with cached(batch):
+            log.write(batch.withColumn(PERIOD, period), batch_id)
+            if not matches.has(batch_id):
+                nearby = _changes_near(log, batch, seconds) if batch_id else batch
+                matches.write(short_lived_links(nearby, seconds), batch_id)
 
     return start_stream(changes.where(is_valid_change()), folder, write_batch, every)
 
@@ -131,17 +136,14 @@ def _each_change_once(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id", "changed_at"])
 
 
-def _changes_near(log: DataFrame, batch: DataFrame, seconds: int) -> DataFrame:
-    """The logged changes of the batch's links in the same or an adjacent period of that length."""
-    time = F.col("changed_at")
-    period = period_number(time, seconds)
-    around = F.explode(F.sequence(period - 1, period + 1)).alias("period")
+def _changes_near(log: PeriodLog, batch: DataFrame, seconds: int) -> DataFrame:
+    """The logged changes of the batch's links in the same or an adjacent interval of that length."""
+    interval = period_number(F.col("changed_at"), seconds)
+    around = F.explode(F.sequence(interval - 1, interval + 1)).alias("interval")
     touched = save(batch.select(*LINK, around).distinct())
-    bounds = touched.agg(F.min("period"), F.max("period") + 1).first()
-    start, end = (F.timestamp_seconds(F.lit(bound).cast("long") * seconds) for bound in bounds)
-    # The bounds reach the scan, which skips the files of other times.
-    recent = log.where((time >= start) & (time < end)).withColumn("period", period)
-    return save(lookup(recent, touched, [*LINK, "period"], "left_semi"))
+    periods = touched.select(F.floor(F.col("interval") / INTERVALS_PER_PERIOD)).distinct()
+    recent = log.read(period for (period,) in periods.collect()).withColumn("interval", interval)
+    return save(lookup(recent, touched, [*LINK, "interval"], "left_semi"))
 
 
 def _churn_table(spark: SparkSession, folder: str) -> UpsertTable:

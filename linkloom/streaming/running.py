@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.plans.scratch import scratch_scope
+from linkloom.session import scoped_settings
+
+# Stream state grows with the graph, so it belongs on disk rather than on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_stream(
@@ -21,10 +30,13 @@ def start_stream(
             write_batch(batch, batch_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    return (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(write_and_tidy)
-        .trigger(**trigger)
-        .start()
-    )
+    spark = rows.sparkSession
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
+    with scoped_settings(spark, settings):
+        return (
+            rows.writeStream.outputMode("update")
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .foreachBatch(write_and_tidy)
+            .trigger(**trigger)
+            .start()
+        )

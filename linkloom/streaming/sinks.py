@@ -4,7 +4,7 @@ A batch is published as the version with the batch's number. A batch that was cu
 visible, and one that Spark replays after a stop is recognized by its number and skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ from linkloom.sources.outputs import Output
 ROWS = "rows"
 BATCH = "_batch"
 BATCHES_PER_SNAPSHOT = 16
+PERIOD = "period"
+MANIFEST = "manifest"
+PARTS_PER_PERIOD = 8
 
 
 class BatchTable:
@@ -106,6 +109,45 @@ class UpsertTable(BatchTable):
         return rows.groupBy(self._key).agg(winner).select("winner.*")
 
 
+class PeriodLog:
+    """A log with an integer column `period`, of which single periods can be read at a fixed cost.
+
+    Each batch publishes a manifest that names the versions holding each period. A batch that adds
+    to a period with `PARTS_PER_PERIOD` parts merges them into its own.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._output = Output(spark, folder)
+        self._latest = self._output.latest()
+        self._parts = self._latest.read_json(MANIFEST) if self._latest else {}
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Take a batch, unless it is a replay."""
+        if self._latest and batch_id <= self._latest.number:
+            return
+        touched = [str(period) for (period,) in rows.select(PERIOD).distinct().collect()]
+        full = [p for p in touched if len(self._parts.get(p, ())) >= PARTS_PER_PERIOD]
+        parts = self._parts | dict.fromkeys(full, [])
+        with self._output.publish(batch_id) as version:
+            merged = rows.unionByName(self.read(full)) if full else rows
+            version.write(ROWS, merged.hint("rebalance", PERIOD), PERIOD)
+            parts |= {period: [*parts.get(period, ()), version.name] for period in touched}
+            version.write_json(MANIFEST, parts)
+        self._latest, self._parts = version, parts
+        self._output.discard_own_versions(before=batch_id, keep=set().union(*parts.values()))
+
+    def read(self, periods: Iterable[int | str]) -> DataFrame:
+        """The rows of some periods. At least one batch must have been written."""
+        folders = [
+            f"{self._output.root}/{name}/{ROWS}/{PERIOD}={period}"
+            for period in periods
+            for name in self._parts.get(str(period), ())
+        ]
+        rows = self._output.spark.read.schema(self._latest.schema(ROWS)).parquet(*folders)
+        period = F.regexp_extract("_metadata.file_path", rf"{PERIOD}=(-?\d+)/[^/]+$", 1)
+        return rows.withColumn(PERIOD, period.cast("long"))
+
+
 def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
     """Where the stream that runs in a folder sets rows aside."""
     return AppendTable(spark, f"{folder}/quarantine")

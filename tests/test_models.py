@@ -96,6 +96,28 @@ def test_a_graph_too_small_to_learn_from_still_gets_suggestions(spark):
     assert {row[:2] for row in suggested.collect()} == {("A", "C"), ("B", "A")}
 
 
+def test_suggestions_are_the_best_of_all_pairs_on_a_graph_with_hubs(spark, as_if_large):
+    chance = random.Random(2)
+    links = {(int(chance.paretovariate(0.5)) % 150, chance.randrange(150)) for _ in range(900)}
+    links |= {(n, 1) for n in range(0, 150, 2)} | {(500, n) for n in range(600, 660)}
+    links = {(src, dst) for src, dst in links if src != dst} | {(n, 999) for n in range(600, 660)}
+    ahead, behind = brute_force.targets(links), brute_force.sources(links)
+
+    def score(src, dst):
+        spreads = [len(ahead[src]) * len(ahead[via]) for via in ahead[src] & behind[dst]]
+        reasons = [0.5 + 4 * spread**-0.5 for spread in spreads]
+        reasons += [2 + 3 * len(ahead[dst]) ** -0.5] if src in ahead[dst] else []
+        return np.log1p(len(behind[dst])) + max(reasons, default=0)
+
+    expected = set()
+    for src in {src for src, _ in links}:
+        eligible = [dst for dst in brute_force.endpoints(links) if dst not in {src, *ahead[src]}]
+        best = sorted((-score(src, dst), dst) for dst in eligible)[:10]
+        expected |= {(src, dst, place) for place, (_, dst) in enumerate(best, 1)}
+    suggested = suggest_links(edges_of(spark, links), weights=[1, 2, 3, 0.5, 4])
+    assert bag(suggested.drop("score")) == Counter(expected) and (500, 999, 1) in expected
+
+
 def test_roles_are_tight_clusters(spark, data_dir):
     rows = np.array(estimates.vertex_roles(spark, data_dir).collect())
     points, (_, cluster) = np.log1p(rows[:, 1:4]), np.unique(rows[:, 4], return_inverse=True)

@@ -118,6 +118,19 @@ def test_a_watermark_frees_state_but_keeps_the_stored_hours(spark, tmp_path):
     assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [1, 1]
 
 
+def test_the_files_of_a_period_do_not_grow_with_the_batches(spark, tmp_path):
+    log, expected = sinks.PeriodLog(spark, str(tmp_path)), Counter()
+    for batch_id in range(40):
+        rows = [(batch_id, -1), (batch_id, batch_id // 10)] * (batch_id != 5)
+        log.write(frame(spark, rows, "value INT, period BIGINT"), batch_id)
+        if batch_id == 20:
+            log = sinks.PeriodLog(spark, str(tmp_path))
+            log.write(frame(spark, rows, "value INT, period BIGINT"), batch_id)
+        expected.update(rows)
+        assert len(log.read([-1]).inputFiles()) <= sinks.PARTS_PER_PERIOD
+    assert bag(log.read(range(-2, 6))) == expected and log.read([]).isEmpty()
+
+
 def test_an_upsert_table_compacts_and_frees_only_its_own_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
     expected = {}

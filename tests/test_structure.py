@@ -5,8 +5,10 @@ from collections import Counter
 from itertools import combinations, pairwise, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkloom.operators import cohesion, communities, components, similarity, topics
+from linkloom.operators.graph import both_ways, neighbour_pairs
 from linkloom.plans import skew
 from linkloom.queries import structure
 from linkloom.queries.inputs import crawl_edges
@@ -104,21 +106,46 @@ def test_communities_of_the_sample_graph_are_modular_and_within_its_pieces(spark
     assert communities.modularity(crawl_edges(spark, data_dir), found) == pytest.approx(score)
 
 
-@pytest.mark.parametrize("crowd", [1000, 3], ids=["ordinary targets", "crowded targets"])
-def test_similar_link_sets_among_few_targets(spark, monkeypatch, crowd):
-    monkeypatch.setattr(similarity, "CROWDED_TARGET_SETS", crowd)
-    monkeypatch.setattr(skew, "ROWS_PER_BLOCK", crowd)
+def test_one_more_level_gains_no_modularity(spark):
+    edges = edges_of(spark, tangle() + cycle(range(1000, 1100)))
+    labels = communities.link_communities(edges).selectExpr("id", "community AS label")
+    merged = components.relabel(both_ways(neighbour_pairs(edges)), labels).groupBy("src", "dst")
+    assert communities._move_vertices(merged.count().toDF("src", "dst", "weight"), 0.001) is None
+
+
+def similar_pairs(sets, threshold, min_links):
+    return Counter(
+        (a, b, shared, score)
+        for a, b in combinations([src for src in sets if len(sets[src]) >= min_links], 2)
+        if (shared := len(sets[a] & sets[b])) >= threshold * len(sets[a])
+        and (score := shared / len(sets[a] | sets[b])) >= threshold
+    )
+
+
+@pytest.mark.parametrize("block, threshold, min_links", [(1000, 0.8, 5), (3, 0.8, 5), (3, 0.3, 1)])
+def test_similar_link_sets_among_few_targets(spark, monkeypatch, block, threshold, min_links):
+    monkeypatch.setattr(skew, "ROWS_PER_BLOCK", block)
     chance = random.Random(5)
-    sets = {src: set(chance.sample(range(11), chance.randint(4, 10))) for src in range(100, 170)}
+    sets = {src: set(chance.sample(range(11), chance.randint(1, 10))) for src in range(100, 190)}
     sets |= {src: set(range(5)) for src in range(200, 210)}
+    sets |= {src: set(chance.sample(range(72), chance.randint(56, 70))) for src in range(300, 330)}
     pairs = [(src, dst) for src in sets for dst in [*sets[src], src, min(sets[src])]]
-    expected = {
-        (a, b, len(sets[a] & sets[b]), score)
-        for a, b in combinations([src for src in sets if len(sets[src]) >= 5], 2)
-        if (score := len(sets[a] & sets[b]) / len(sets[a] | sets[b])) >= 0.8
-    }
-    found = bag(similarity.similar_link_sets(edges_of(spark, pairs)))
-    missed = expected - found.keys()
-    assert found <= Counter(expected)
-    assert len(missed) <= (0 if crowd == 1000 else 0.05 * len(expected))
-    assert all(score < 1 for *_, score in missed)
+    found = similarity.similar_link_sets(edges_of(spark, pairs), threshold, min_links)
+    assert bag(found) == similar_pairs(sets, threshold, min_links)
+
+
+def test_no_pair_of_mirrors_is_missed_at_crowded_targets(spark):
+    chance = random.Random(1)
+    drawn = list(dict.fromkeys(frozenset(chance.sample(range(20), 9)) for _ in range(4000)))
+    mirrors = [{0, 1, 2, 6, 8, other, 15, 16, 19} for other in (10, 11)] * 49
+    sets = dict(enumerate(drawn + mirrors, 100))
+    edges = edges_of(spark, [(src, dst) for src in sets for dst in sets[src]])
+    assert bag(similarity.similar_link_sets(edges)) == similar_pairs(sets, 0.8, 5)
+
+
+def test_equal_fingerprints_are_not_taken_for_equal_sets(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "_fingerprint", lambda: F.lit(0))
+    sets = {100: {*range(9)}, 101: {*range(9)}, 102: {*range(1, 10)}, 103: {*range(1, 10)}}
+    sets[104] = {*range(20, 29)}
+    edges = edges_of(spark, [(src, dst) for src in sets for dst in sets[src]])
+    assert bag(similarity.similar_link_sets(edges)) == similar_pairs(sets, 0.8, 5)

@@ -111,3 +111,10 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         rows = read_numbered_lines(spark, folder).select("position", "line_no", "line").collect()
     in_order = [entry for lines in files for entry in enumerate(lines, 1)]
     assert sorted(rows) == [(position, *entry) for position, entry in enumerate(in_order, 1)]
+
+
+def test_an_id_that_looks_like_a_byte_order_mark_survives_at_the_start_of_a_file(spark, tmp_path):
+    rows = [("﻿a", 1.0, []), ("﻿b", 2.0, [])]
+    state = frame(spark, rows, "id STRING, rank DOUBLE, links ARRAY<STRING>")
+    linkloom.write_graph_state(state.repartition(1), f"{tmp_path}/state")
+    assert sorted(linkloom.read_graph_state(spark, f"{tmp_path}/state").collect()) == rows
