@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by inner product, over learned partitions.
 
-A classifier puts every vector into one partition and sends each query to its most probable ones.
-There, bounded blocks of queries and of vectors meet in tiles and are ranked exactly. How many
-partitions to visit is measured against brute force.
+A classifier puts every vector into one part. Parts that are still large get classifiers of their
+own, so the number of parts grows with the table. A query visits the parts that these classifiers
+find probable enough, and is ranked exactly against their vectors. How probable is enough is
+measured against brute force.
+
+A `part` is the list of choices that leads to it, and the whole table is the empty list.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,121 +17,130 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from linkloom.llm.arrays import as_lists, as_numpy, offsets_of, places
-from linkloom.llm.router import fit_router, route
-from linkloom.plans.scratch import save
-from linkloom.plans.skew import every_piece
+from linkloom.llm.arrays import as_numpy, offsets_of, places, row_sums
+from linkloom.llm.corpus import freeing_shuffles
+from linkloom.llm.router import fit_router, log_chances
+from linkloom.plans.ordering import number_within
+from linkloom.plans.scratch import keeps_only_result, save, store_table
+from linkloom.plans.skew import every_piece, lookup
 
 VECTORS_PER_TILE = 4096
 QUERIES_PER_TILE = 512
-MATCH_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE, part BIGINT"
+# A part that keeps more than this share of the one it was cut from cannot be told apart further.
+MAX_SHARE_OF_PARENT = 0.9
+THRESHOLDS_TRIED = 200
+MATCH_SCHEMA = "query_id BIGINT, vec_id BIGINT, score DOUBLE, part ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector with its `part`, the size of each part, and the classifier's weights."""
+    """Every usable vector with its `part`, and level by level the classifiers that lead there.
 
-    rows: DataFrame
-    sizes: np.ndarray
-    weights: np.ndarray
+    `copy` numbers the rows with equal vectors by id. A router has its `part`, its `weights`, and
+    the `sizes` of the parts that it chooses from, in distinct vectors.
+    """
 
-    @property
-    def dimensions(self) -> int:
-        """The length of the indexed vectors."""
-        return len(self.weights) - 1
+    rows: DataFrame
+    routers: list[DataFrame]
+    dimensions: int
 
 
 def build_index(
-    vectors: DataFrame, sample_rows: int = 10_000, parts: int | None = None
+    vectors: DataFrame, sample_rows: int = 10_000, max_part_rows: int = 16_384
 ) -> VectorIndex:
-    """Index all rows (`vec_id`, `embedding`) by partitions learned from at most `sample_rows`.
+    """Index all rows (`vec_id`, `embedding`), cutting parts again while above `max_part_rows`.
 
-    `parts` defaults to half the square root of the sample. Rows take no part if their id is null,
-    or if their vector is null, zero, holds a null or non-finite value, or has another length than
-    most. Of rows with one id, that with the greatest vector counts. Other columns are ignored.
+    Each cut is learned from at most `sample_rows` distinct vectors, and makes half the square root
+    of that many parts. Rows take no part if their id is null, or if their vector is null, zero,
+    holds a null or non-finite value, or has another length than most. Of rows with one id, that
+    with the greatest vector counts. Other columns are ignored.
     """
-    usable = save(_usable(vectors))
-    dimensions = usable.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
-    usable = usable.where(F.size("vector") == dimensions)
-
-    def fit(sample: pa.Table) -> pa.Table:
-        matrix = _matrix(sample.sort_by("draw")["vector"], dimensions)
-        count = min(len(matrix), parts or math.ceil(math.sqrt(len(matrix)) / 2))
-        return pa.table({"weights": [fit_router(matrix, count).tolist()]})
-
-    sample = _sample(usable, sample_rows).groupBy()
-    fitted = sample.applyInArrow(fit, "weights ARRAY<ARRAY<DOUBLE>>").first()
-    weights = np.array(fitted.weights) if fitted else np.zeros((1, 1))
-
-    @F.arrow_udf("bigint")
-    def part_of(batch: pa.Array) -> pa.Array:
-        return pa.array(route(_matrix(batch, dimensions), weights)[:, 0])
-
-    rows = save(usable.withColumn("part", part_of("vector")))
-    return VectorIndex(rows, _part_sizes(rows, weights.shape[1]), weights)
-
-
+    with freeing_shuffles(vectors.sparkSession):
+        stored = store_table(_usable(vectors).withColumn("content", F.xxhash64("vector")))
+        dimensions = stored.frame.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
+        rows = _at_root(stored.frame, dimensions, needed=1)
+        rows = number_within(rows, "content", "vec_id", "copy").drop("content")
+        earlier, stored = stored, store_table(rows)
+        crowded, levels = save(_part_sizes(stored.frame)), []
+        while not crowded.isEmpty():
+            earlier.discard()
+            routers = save(_fit_routers(stored.frame, crowded, sample_rows))
+            earlier, stored = stored, store_table(_descend(stored.frame, routers, math.inf))
+            children = save(_children_of(crowded, _part_sizes(stored.frame)))
+            sizes = F.map_from_entries(F.collect_list(F.struct("child", "child_size")))
+            by_router = children.groupBy("part").agg(sizes.alias("sizes"))
+            levels.append(save(routers.join(by_router, "part")))
+            large = F.col("child_size").between(
+                max_part_rows + 1, MAX_SHARE_OF_PARENT * F.col("size")
+            )
+            crowded = children.where(large).selectExpr("child_part AS part", "child_size AS size")
+        earlier.discard()
+    return VectorIndex(stored.frame.select("vec_id", "vector", "copy", "part"), levels, dimensions)
+
+
+@keeps_only_result
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95, probes: int | None = None
+    index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.95
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and exact `score` of each query's `k` best matches found.
 
     Queries have the columns of the indexed rows and are screened like them. A query never matches
-    its own id, ties go to the smaller id, and with fewer than `k` candidates all are returned. Each
-    query visits `probes` partitions, by default as many as a sample needs to reach `recall`.
+    its own id, ties go to the smaller id, and with fewer than `k` candidates all are returned.
+    Queries visit as many parts as a sample of them needs to reach `recall`; at 1, they visit all.
     """
-    if k < 1:
-        raise ValueError("k must be positive")
-    asked = save(_usable(queries).where(F.size("vector") == index.dimensions))
-    probes = probes or _choose_probes(index, asked, k, recall)
-    weights, sizes, dimensions = index.weights, index.sizes, index.dimensions
-
-    @F.arrow_udf("array<bigint>")
-    def parts_to_visit(batch: pa.Array) -> pa.Array:
-        order = route(_matrix(batch, dimensions), weights)
-        rows_before = sizes[order].cumsum(axis=1) - sizes[order]
-        visits = ((np.arange(len(sizes)) < probes) | (rows_before <= k)) & (sizes[order] > 0)
-        return as_lists(order[visits], offsets_of(visits.sum(axis=1)))
-
-    visits = save(asked.withColumn("parts", parts_to_visit("vector")))
-    visits = visits.select("vec_id", "vector", F.explode("parts").alias("part"))
-    query_blocks = _blocks_by_part(_part_sizes(visits, len(sizes)), QUERIES_PER_TILE)
-    row_blocks = _blocks_by_part(sizes, VECTORS_PER_TILE)
-    left = visits.withColumn("i", F.pmod(F.hash("vec_id"), query_blocks))
-    right = index.rows.withColumn("j", F.pmod(F.hash("vec_id"), row_blocks))
-    left = left.withColumn("j", every_piece(row_blocks)).groupBy("part", "i", "j")
-    right = right.withColumn("i", every_piece(query_blocks)).groupBy("part", "i", "j")
-    matches = left.cogroup(right).applyInArrow(
-        lambda some, rows: _best_matches(some, rows, dimensions, k), MATCH_SCHEMA
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be positive, and recall above 0 and at most 1")
+    matches = _in_tiles(
+        route_queries(index, queries, k, recall).select("vec_id", "vector", "part"),
+        _contenders(index, k),
+        QUERIES_PER_TILE,
+        lambda some, rows: _best_matches(some, rows, k),
+        MATCH_SCHEMA,
     )
     return _top(matches, k).select("query_id", "rank", "vec_id", "score")
 
 
-def _choose_probes(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> int:
-    """The fewest probes whose recall, less two standard errors, suffices on one tile of queries."""
-    sample, dimensions = _sample(queries, QUERIES_PER_TILE).toArrow(), index.dimensions
-    sample, parts = sample.sort_by("vec_id"), len(index.sizes)
+@keeps_only_result
+def route_queries(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> DataFrame:
+    """One row for each query and `part` that it visits. These hold `k` other rows, if any do."""
+    visits = save(_at_root(_usable(queries), index.dimensions, needed=k + 1))
+    threshold = _choose_threshold(index, visits, k, recall) if recall < 1 else -math.inf
+    for routers in index.routers:
+        visits = save(_descend(visits, routers, threshold))
+    return visits
+
+
+def _choose_threshold(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> float:
+    """The highest log-probability whose recall, less two standard errors, suffices on a sample."""
+    drawn = queries.where(_is_drawn(QUERIES_PER_TILE, F.lit(queries.count())))
+    visits = save(drawn.orderBy(_draw(), "vec_id").limit(QUERIES_PER_TILE))
+    sample = visits.select("vec_id", "vector").toArrow()
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in pa.table(batch).to_batches(VECTORS_PER_TILE):
-                yield from _best_matches(sample, rows, dimensions, k).to_batches()
-
-    truth = _top(index.rows.mapInArrow(brute_force, MATCH_SCHEMA), k).toArrow()
-    if not len(truth):
-        return parts
-    query = np.searchsorted(as_numpy(sample["vec_id"]), as_numpy(truth["query_id"]))
-    visited_as = route(_matrix(sample["vector"], dimensions), index.weights).argsort(axis=1)
-    cells = query * parts + visited_as[query, as_numpy(truth["part"])]
-    found = np.bincount(cells, minlength=visited_as.size).reshape(-1, parts).cumsum(axis=1)
-    missed = (found[:, -1:] - found) / np.maximum(found[:, -1:], 1)
-    assured = 1 - missed.mean(axis=0) - 2 * missed.std(axis=0) / math.sqrt(len(sample))
-    return 1 + int(np.argmax(assured >= min(recall, 1)))
+                yield from _best_matches(sample, rows, k).to_batches()
+
+    nearest = _top(_contenders(index, k).mapInArrow(brute_force, MATCH_SCHEMA), k)
+    goals = save(nearest.selectExpr("query_id AS vec_id", "part"))
+    for depth, routers in enumerate(index.routers, 1):
+        on_the_way = goals.withColumn("part", F.slice("part", 1, depth))
+        visits = save(_descend(visits, routers, -math.inf).join(on_the_way, goals.columns, "semi"))
+    reached = goals.join(visits, goals.columns).select("vec_id", "log_chance").toArrow()
+    if not len(reached):
+        return -math.inf
+    query, chances = map(as_numpy, reached.sort_by("vec_id").columns)
+    counts = np.unique_counts(query).counts
+    thresholds = np.quantile(chances, np.linspace(1, 0, THRESHOLDS_TRIED), method="lower") - 1e-9
+    found = row_sums(chances[:, None] >= thresholds, offsets_of(counts)) / counts[:, None]
+    assured = found.mean(axis=0) - 2 * found.std(axis=0) / math.sqrt(len(counts))
+    return float(thresholds[np.argmax(assured >= recall)])
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
+    vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return (
         vectors.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda value: value != 0))
@@ -137,21 +149,102 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _sample(rows: DataFrame, limit: int) -> DataFrame:
-    """The `limit` rows whose ids hash lowest. A filter first leaves about twice as many."""
-    drawn = rows.withColumn("draw", F.xxhash64("vec_id") / 2.0**64 + 0.5)
-    share = (2 * limit + 100) / max(rows.count(), 1)
-    return drawn.where(F.col("draw") <= share).orderBy("draw", "vec_id").limit(limit)
+def _at_root(rows: DataFrame, dimensions: int, needed: int) -> DataFrame:
+    """Rows that are about to be routed to parts with at least `needed` vectors in all."""
+    return rows.where(F.size("vector") == dimensions).selectExpr(
+        "*", "CAST(array() AS ARRAY<BIGINT>) AS part", "0D AS log_chance", f"{needed}L AS needed"
+    )
+
+
+def _contenders(index: VectorIndex, k: int) -> DataFrame:
+    """Of equal vectors, only the `k + 1` with the smallest ids can be among anyone's best."""
+    return index.rows.where(F.col("copy") <= k).drop("copy")
 
 
-def _part_sizes(rows: DataFrame, parts: int) -> np.ndarray:
-    counts = dict(rows.groupBy("part").count().collect())
-    return np.array([counts.get(part, 0) for part in range(parts)])
+def _part_sizes(rows: DataFrame) -> DataFrame:
+    return rows.where("copy = 0").groupBy("part").agg(F.count("*").alias("size"))
 
 
-def _blocks_by_part(sizes: np.ndarray, per_block: int) -> Column:
-    counts = ", ".join(str(max(1, math.ceil(size / per_block))) for size in sizes)
-    return F.expr(f"array({counts})[int(part)]")
+def _children_of(parents: DataFrame, sizes: DataFrame) -> DataFrame:
+    return sizes.selectExpr(
+        "part AS child_part",
+        "element_at(part, -1) AS child",
+        "size AS child_size",
+        "slice(part, 1, size(part) - 1) AS part",
+    ).join(parents, "part")
+
+
+def _draw() -> Column:
+    return F.xxhash64("vec_id") / 2.0**64 + 0.5
+
+
+def _is_drawn(limit: int, size: Column) -> Column:
+    """True for about twice `limit` of so many rows, those with the lowest draws."""
+    return _draw() * size <= 2 * limit + 100
+
+
+def _fit_routers(rows: DataFrame, crowded: DataFrame, sample_rows: int) -> DataFrame:
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = _matrix(drawn.sort_by("draw").slice(0, sample_rows))
+        weights = fit_router(sample, math.ceil(math.sqrt(len(sample)) / 2))
+        return pa.table({"part": drawn["part"][:1], "weights": [weights.tolist()]})
+
+    return (
+        lookup(rows.where("copy = 0"), crowded, "part")
+        .where(_is_drawn(sample_rows, F.col("size")))
+        .select("part", "vector", _draw().alias("draw"))
+        .groupBy("part")
+        .applyInArrow(fit, "part ARRAY<BIGINT>, weights ARRAY<ARRAY<DOUBLE>>")
+    )
+
+
+def _descend(visits: DataFrame, routers: DataFrame, threshold: float) -> DataFrame:
+    """Send rows whose part has a router on: to the parts above the threshold, and those needed."""
+
+    def choose(some: pa.Table, router: pa.Table) -> pa.Table:
+        (own,) = router.to_pylist()
+        weights = np.array(own["weights"])
+        chances = log_chances(_matrix(some).reshape(len(some), len(weights) - 1), weights)
+        order, sizes = np.argsort(-chances, axis=1, kind="stable"), np.ones(chances.shape[1], int)
+        if "sizes" in own:
+            sizes = np.bincount(*zip(*own["sizes"]), len(sizes)).astype(int)
+        chances = np.take_along_axis(chances, order, 1) + as_numpy(some["log_chance"])[:, None]
+        needed = as_numpy(some["needed"])[:, None] - sizes[order].cumsum(axis=1) + sizes[order]
+        goes = ((chances >= threshold) | (needed > 0)) & (sizes[order] > 0)
+        moved = dict(zip(some.column_names, some.take(np.nonzero(goes)[0]).columns))
+        changed = {"log_chance": chances[goes], "needed": needed[goes], "child": order[goes]}
+        return pa.table(moved | changed)
+
+    schema = visits.withColumn("child", F.lit(None).cast("long")).schema
+    moved = _in_tiles(visits, routers, VECTORS_PER_TILE, choose, schema)
+    arrived = lookup(visits, routers.select("part"), "part", "left_anti")
+    deeper = moved.withColumn("part", F.array_append("part", F.col("child")))
+    return deeper.drop("child").unionByName(arrived)
+
+
+def _in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    left_per_tile: int,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
+) -> DataFrame:
+    """Within each part, apply a function to every bounded block of one side with one of the other."""
+
+    def blocks(rows: DataFrame, per_block: int, name: str) -> DataFrame:
+        return rows.groupBy("part").agg(F.ceil(F.count("*") / per_block).cast("int").alias(name))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.hash("vec_id" if "vec_id" in rows.columns else "part"), F.col(own))
+        placed = lookup(rows, counts, "part").withColumn(own, block)
+        return placed.withColumn(other, every_piece(F.col(other)))
+
+    counts = blocks(left, left_per_tile, "i").join(blocks(right, VECTORS_PER_TILE, "j"), "part")
+    counts, tile = save(counts), ["part", "i", "j"]
+    sides = dealt(left, "i", "j").groupBy(tile), dealt(right, "j", "i").groupBy(tile)
+    return sides[0].cogroup(sides[1]).applyInArrow(
+        lambda some, others: function(some.drop(["i", "j"]), others), schema
+    )
 
 
 def _top(matches: DataFrame, k: int) -> DataFrame:
@@ -159,17 +252,16 @@ def _top(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return as_numpy(pc.list_flatten(vectors)).reshape(len(vectors), dimensions)
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    values = as_numpy(pc.list_flatten(rows["vector"])).astype(float)
+    return values.reshape(len(rows), len(values) // max(len(rows), 1))
 
 
-def _best_matches(
-    queries: pa.Table, rows: pa.Table | pa.RecordBatch, dimensions: int, k: int
-) -> pa.Table:
-    left, right = (_matrix(side["vector"], dimensions) for side in (queries, rows))
+def _best_matches(queries: pa.Table, rows: pa.Table | pa.RecordBatch, k: int) -> pa.Table:
+    left, right = _matrix(queries), _matrix(rows)
     query_ids, ids = as_numpy(queries["vec_id"]), as_numpy(rows["vec_id"])
     allowed = query_ids[:, None] != ids
-    if len(ids) > k:
+    if len(query_ids) and len(ids) > k:
         rough = np.where(allowed, left @ right.T, -np.inf)
         rounding = 1e-12 * np.abs(left).sum(axis=1) * np.abs(right).max()
         allowed &= ~(rough < (np.partition(rough, -k)[:, -k] - rounding)[:, None])

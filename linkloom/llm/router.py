@@ -27,9 +27,11 @@ def fit_router(sample: np.ndarray, parts: int) -> np.ndarray:
     return _fit_softmax(directions, targets.astype(np.float32) / neighbours.shape[1])
 
 
-def route(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each vector's parts, the most probable first."""
-    return np.argsort(-(_directions(vectors) @ weights[:-1] + weights[-1]), axis=1, kind="stable")
+def log_chances(vectors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each vector, the log-probability of each part."""
+    logits = _directions(vectors) @ weights[:-1] + weights[-1]
+    logits -= logits.max(axis=1, keepdims=True)
+    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
 def partition_graph(neighbours: np.ndarray, labels: np.ndarray, parts: int) -> np.ndarray:

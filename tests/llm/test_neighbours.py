@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from linkloom.llm import neighbours, router
-from linkloom.llm.neighbours import build_index, nearest_neighbours
+from linkloom.llm.neighbours import build_index, nearest_neighbours, route_queries
 from tests.llm.texts import documents
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
@@ -40,17 +40,27 @@ def test_the_partition_is_balanced_and_cuts_few_edges():
     assert (labels[graph] == labels[:, None]).mean() > 0.85
 
 
-def test_a_sample_indexes_all_rows_and_few_probes_suffice(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "VECTORS_PER_TILE", 150)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 60)
+def test_large_parts_are_cut_again_and_few_of_them_suffice(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(neighbours, "VECTORS_PER_TILE", 30)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_TILE", 100)
     vectors = clustered(3000)
     vectors[2000:] = vectors[5]
     rows = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
-    index, queries = build_index(rows, sample_rows=1000), rows.where("vec_id % 15 = 0")
-    assert index.sizes.sum() == 3000 and len(index.sizes) == 16
+    index = build_index(rows, sample_rows=400, max_part_rows=150)
+    queries, sizes = rows.where("vec_id % 15 = 0"), index.rows.groupBy("part").count()
+    assert sorted(row.vec_id for row in index.rows.collect()) == list(range(3000))
+    assert len(index.routers) > 1 and sizes.where("count > 150").count() == 1
+    assert route_queries(index, queries, 10, 0.95).count() < 200 * sizes.count() / 4
     assert recall_of(nearest_neighbours(index, queries, 10), vectors, 10) >= 0.9
-    assert recall_of(nearest_neighbours(index, queries, 10, probes=4), vectors, 10) >= 0.9
-    assert recall_of(nearest_neighbours(index, queries, 10, probes=16), vectors, 10) == 1
+    assert recall_of(nearest_neighbours(index, queries, 10, recall=1), vectors, 10) == 1
+
+
+def test_vectors_of_one_direction_end_in_one_part(spark):
+    vectors = np.outer(2.0 ** np.arange(60), [1, 2, 3])
+    rows = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    index = build_index(rows, max_part_rows=10)
+    assert len(index.routers) == 1
+    assert recall_of(nearest_neighbours(index, rows, 3), vectors, 3) == 1
 
 
 def test_odd_rows(spark):
