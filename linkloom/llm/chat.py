@@ -1,8 +1,8 @@
 """Format conversations as training windows that fit a token budget.
 
-Running totals of turn tokens are taken over all turns at once. They cut every conversation into
-segments of bounded length, so that even an endless one is formatted by many tasks, and within a
-segment they choose where each window begins and ends.
+Prefix sums of turn tokens choose where each window begins and ends. The turns of a conversation meet
+in one shuffle. A very long one is first cut into segments of bounded length, by a running total that
+many tasks share, so that even an endless conversation is formatted in parallel.
 """
 
 import re
@@ -43,16 +43,19 @@ def format_chats(
     exceed the budget, so does `n_tokens`.
 
     Null roles and texts are empty, null turn numbers come last, and null ids form one conversation.
-    Rows with one turn number all stay, ordered by role and then by how their texts begin. Other
-    columns are ignored.
+    Rows with one turn number all stay, ordered by how their rendered lines begin. Other columns are
+    ignored, and no turns give no windows.
     """
     if not 0 <= history < budget:
         raise ValueError("history must be at least 0 and less than the budget")
-    segments = (
-        _segment_entries(_placed_turns(turns, vocabulary_path), budget, history)
-        .groupBy("chat", "segment")
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    )
+    lines = _rendered(turns)
+    # A token holds at least one byte, so every other conversation fits into one segment.
+    is_long = F.sum(F.octet_length("line")) > budget * BUDGETS_PER_SEGMENT
+    long = save(lines.groupBy("chat").agg(is_long.alias("is_long")).where("is_long"))
+    segments = _whole_chats(_counted(lookup(lines, long, "chat", "left_anti"), vocabulary_path))
+    if not long.isEmpty():
+        placed = _placed(_counted(lookup(lines, long, "chat", "left_semi"), vocabulary_path))
+        segments = segments.unionByName(_segments(placed, budget, history))
     schema = StructType.fromDDL(
         f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, position BIGINT, text STRING,"
         " n_tokens BIGINT, n_repeated INT, loss_spans ARRAY<STRUCT<start: INT, end: INT>>"
@@ -64,7 +67,7 @@ def format_chats(
             segment["chat"].as_py() | window
             for batch in batches
             for segment in batch.to_struct_array()
-            for window in _windows(segment["entries"].as_py(), budget, history)
+            for window in _windows(segment.as_py(), budget, history)
         )
         for some in batched(windows, WINDOWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
@@ -88,24 +91,41 @@ def parse_window(text: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(said)) for role, said in turns]
 
 
-def _placed_turns(turns: DataFrame, vocabulary_path: str) -> DataFrame:
-    """Rendered turns with their `position` in their `chat`, and its opening `system` turn."""
-    role, text = text_of("role"), text_of("text")
-    line = F.concat(F.lit(OPEN), escape(role), F.lit(SAY), escape(text), F.lit(CLOSE))
-    order = {
-        "chat": F.struct("conv_id"),
+def _rendered(turns: DataFrame) -> DataFrame:
+    role = text_of("role")
+    line = F.concat(F.lit(OPEN), escape(role), F.lit(SAY), escape(text_of()), F.lit(CLOSE))
+    return turns.select(F.struct("conv_id"), "turn", role, line).toDF("chat", "turn", "role", "line")
+
+
+def _counted(lines: DataFrame, vocabulary_path: str) -> DataFrame:
+    encoded = encode(spread(lines), vocabulary_path, "line")
+    return encoded.withColumn("tokens", F.size("ids")).drop("ids")
+
+
+def _turn_order() -> dict[str, Column]:
+    return {
         "unnumbered": F.isnull("turn"),
         "turn": F.col("turn"),
-        "role": role,
-        "beginning": F.substring(text, 1, TIE_BREAK_CHARS),
-        "text_hash": F.xxhash64(text),
-        "row": F.monotonically_increasing_id(),
+        "beginning": F.substring("line", 1, TIE_BREAK_CHARS),
+        "line_hash": F.xxhash64("line"),
     }
-    rendered = spread(turns.select("conv_id", "turn", "role", "text")).select(
-        *(value.alias(name) for name, value in order.items()), line.alias("line")
-    )
-    counted = encode(rendered, vocabulary_path, "line").withColumn("tokens", F.size("ids"))
-    summed = total_before(save(counted.drop("ids")), list(order), "tokens", "before")
+
+
+def _turns_by(*order: Column | str) -> Column:
+    said = F.struct("role", "line", "tokens").alias("said")
+    return F.sort_array(F.collect_list(F.struct(*order, said)))["said"].alias("turns")
+
+
+def _whole_chats(counted: DataFrame) -> DataFrame:
+    """Each conversation as one of `_segments`."""
+    whole = counted.repartition("chat").groupBy("chat").agg(_turns_by(*_turn_order().values()))
+    return whole.selectExpr("*", "0L AS n_copied", "0L AS position", "true AS has_opening")
+
+
+def _placed(counted: DataFrame) -> DataFrame:
+    """Turns with their `position` in their `chat`, and the turn that opens it if that is `system`."""
+    order = _turn_order() | {"row": F.monotonically_increasing_id()}
+    summed = total_before(save(counted.withColumns(order)), ["chat", *order], "tokens", "before")
     openings = summed.groupBy("chat").agg(
         F.min("before").alias("origin"),
         F.expr("min_by(if(role = 'system', struct(role, line, tokens), NULL), before) AS system"),
@@ -114,17 +134,20 @@ def _placed_turns(turns: DataFrame, vocabulary_path: str) -> DataFrame:
     return placed.withColumn("position", F.col("before") - F.col("origin"))
 
 
-def _segment_entries(placed: DataFrame, budget: int, history: int) -> DataFrame:
-    """Each turn in the segment where it starts, and the copies that a later segment may repeat."""
+def _segments(placed: DataFrame, budget: int, history: int) -> DataFrame:
+    """The `turns` that start in each segment, from `position` on, after `n_copied` earlier ones.
+
+    `has_opening` says whether the first of them all is the first of the conversation.
+    """
     span = budget * BUDGETS_PER_SEGMENT
 
     def entry(segment: str, position: str, turn: str, new: bool) -> str:
-        fields = f"bigint({position}) AS position, {turn} AS turn, {new} AS new"
-        return f"struct({segment} AS segment, struct({fields}) AS entry)"
+        fields = f"bigint({position}) AS position, {turn} AS said, {new} AS new"
+        return f"struct({segment} AS segment, {fields})"
 
     own, following = f"position div {span}", f"(position + tokens) div {span}"
     turn, near_end = "struct(role, line, tokens)", f"position % {span} >= {span - history}"
-    return placed.selectExpr(
+    entries = placed.selectExpr(
         "chat",
         f"""inline(array_compact(array(
             {entry(own, "position", turn, True)},
@@ -132,21 +155,32 @@ def _segment_entries(placed: DataFrame, budget: int, history: int) -> DataFrame:
             if({following} > {own} AND system IS NOT NULL,
                 {entry(following, "0", "system", False)}, NULL))))""",
     )
+    return (
+        entries.select("*", "said.*")
+        .groupBy("chat", "segment")
+        .agg(
+            _turns_by("position"),
+            F.expr("count_if(NOT new) AS n_copied"),
+            F.expr("min(position) FILTER (WHERE new) AS position"),
+            F.expr("min(position) = 0 AS has_opening"),
+        )
+        .drop("segment")
+    )
 
 
-def _windows(entries: list[dict], budget: int, history: int) -> Iterator[dict]:
-    turns = [entry["turn"] for entry in entries]
+def _windows(segment: dict, budget: int, history: int) -> Iterator[dict]:
+    turns, start = segment["turns"], segment["n_copied"]
     before = list(accumulate((turn["tokens"] for turn in turns), initial=0))
-    pinned = int(entries[0]["position"] == 0 and turns[0]["role"] == "system")
+    pinned = int(segment["has_opening"] and turns[0]["role"] == "system")
     room = budget - before[pinned]
-    start = sum(not entry["new"] for entry in entries)
     while start < len(turns):
         required = min(max(start, pinned) + 1, len(turns))
         earliest = max(before[start] - history, before[required] - room)
         first = bisect_left(before, earliest, pinned, max(start, pinned))
         stop = max(required, bisect_right(before, before[first] + room) - 1)
         shown = turns[:pinned] + turns[first:stop]
-        yield _window(shown, len(shown) - (stop - start)) | {"position": entries[start]["position"]}
+        position = segment["position"] + before[start] - before[segment["n_copied"]]
+        yield _window(shown, len(shown) - (stop - start)) | {"position": position}
         start = stop
 
 
