@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import as_numpy, as_structs, owners, row_sums, unpack
+from linkloom.llm.arrays import as_numpy, as_structs, owners, places, row_sums, run_starts, unpack
 from linkloom.llm.corpus import spread, text_of
 from linkloom.llm.words import Words, extend_hashes, split_words, text_blocks, window_hashes
 from linkloom.plans.scratch import keeps_only_result, save
@@ -30,6 +30,7 @@ COUNTS = (
     "n_lines",
     "n_dup_lines",
     "n_repeat_words",
+    "n_echo_words",
     "n_upper_words",
     "n_letterless_words",
 )
@@ -39,6 +40,7 @@ RULES = {
     "symbols": ("n_symbols", "word_chars"),
     "repeated_lines": ("n_dup_lines", "n_lines"),
     "repeated_words": ("n_repeat_words", "n_words"),
+    "echoes": ("n_echo_words", "n_words"),
     "upper_case": ("n_upper_words", "n_words"),
     "letterless": ("n_letterless_words", "n_words"),
     "long_words": ("word_chars - n_words", "word_chars"),
@@ -187,6 +189,7 @@ def _count_block(texts: pa.Array) -> pa.StructArray:
         [line for line in text.split(b"\n") if line.strip()]
         for text in as_numpy(texts.cast(pa.large_binary()))
     ]
+    echoes = ~run_starts(words.codes) & (places(words.offsets) > 0)
     return as_structs(
         n_words=np.diff(words.offsets),
         word_chars=total(as_numpy(pc.utf8_length(words.vocabulary))),
@@ -194,6 +197,7 @@ def _count_block(texts: pa.Array) -> pa.StructArray:
         n_lines=[len(own) for own in lines],
         n_dup_lines=[len(own) - len(set(own)) for own in lines],
         n_repeat_words=row_sums(_in_repeated_window(words), words.offsets),
+        n_echo_words=row_sums(echoes, words.offsets),
         n_upper_words=total(as_numpy(pc.utf8_is_upper(words.vocabulary))),
         n_letterless_words=total(~as_numpy(pc.match_substring_regex(words.vocabulary, r"\pL"))),
     )

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from linkloom.llm import quality
@@ -42,6 +43,11 @@ def test_counts_match_brute_force_and_base_rules_decide_without_labels(spark, da
     assert quality.judge_quality(docs.limit(0), frame(spark, [(1, 1)], LABELS)).collect() == []
 
 
+def test_a_word_echoes_only_the_one_before_it_in_its_own_text():
+    counts = quality._count_block(pa.array(["a a a b a", "", "a b\nb"]))
+    assert counts.field("n_echo_words").to_pylist() == [2, 0, 1]
+
+
 @pytest.mark.parametrize("failures, trials", [(0, 1), (0, 90), (3, 200), (40, 1000)])
 def test_p_values_are_exact(failures, trials):
     terms = (math.comb(trials, k) * 0.05**k * 0.95 ** (trials - k) for k in range(failures + 1))
