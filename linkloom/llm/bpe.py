@@ -1,13 +1,13 @@
 """Byte-level BPE encoding and decoding, with the work on shared word prefixes done once.
 
 Taking the last token off an encoding leaves the encoding of the remaining prefix. So a prefix needs
-only one state, its last token, and that follows from the states of the shorter prefixes. Each task
+only one state, its last token, and that follows from the states of the shorter prefixes. Each worker
 puts the words that it has not met yet into a trie and propagates these states depth first.
 """
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from pathlib import Path
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from linkloom.llm.arrays import as_numpy, offsets_of, pack, unpack
-from linkloom.llm.corpus import text_of
+from linkloom.llm.corpus import per_worker, text_of
 from linkloom.llm.words import WordMemo, Words, is_space, slice_words, text_blocks
 
 WORDS_PER_TRIE = 20_000
@@ -37,14 +37,17 @@ def encode(
     A null or empty text has no ids. The spelling of a special token in a text gives its id, and no
     token is added. Every row stays, and nothing is shuffled.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(_read_vocabulary(vocabulary_path))
+
+    def build(definition: str) -> Callable[[pa.Array], pa.Array]:
+        encoder = TrieEncoder(json.loads(definition))
+        memo = WordMemo(encoder.encode_chunks)
+        return lambda texts: memo.encode(encoder.split_chunks(texts))
+
+    block_encoder = per_worker(rows.sparkSession, _read_vocabulary(vocabulary_path), build)
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TrieEncoder(json.loads(shared.value))
-        memo = WordMemo(encoder.encode_chunks)
-        for texts in text_blocks(batches):
-            yield memo.encode(encoder.split_chunks(texts))
+        return map(block_encoder(), text_blocks(batches))
 
     return rows.withColumn(into, encode_texts(text_of(text)))
 

@@ -1,7 +1,7 @@
 """Column expressions and plan helpers that the text operators share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,6 +56,22 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if fits_bytes(rows, cores * SMALL_BYTES_PER_CORE) else rows
 
 
+def per_worker[T](
+    spark: SparkSession, definition: str, build: Callable[[str], T]
+) -> Callable[[], T]:
+    """A function that gives tasks `build(definition)`, which each Python worker runs only once."""
+    shared = spark.sparkContext.broadcast({"definition": definition})
+
+    def built() -> T:
+        # A worker keeps its copy of a broadcast value from task to task.
+        own = shared.value
+        if "built" not in own:
+            own["built"] = build(own["definition"])
+        return own["built"]
+
+    return built
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within a block whose jobs store their results, free each job's shuffle files as it ends."""

@@ -93,7 +93,9 @@ class WordMemo:
 
     def encode(self, words: Words) -> pa.ListArray:
         """The ids of each text."""
-        slots = as_numpy(pc.index_in(words.vocabulary, self._words).fill_null(-1)).copy()
+        codes = as_numpy(pc.index_in(self._words, words.vocabulary).fill_null(-1))
+        slots = np.full(len(words.vocabulary), -1)
+        slots[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         unseen = words.vocabulary.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(unseen))
         encoded = pa.array(self._encode_words(as_numpy(unseen).tolist()), self._ids.type)
