@@ -47,9 +47,13 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     upward = lookup_ends(pairs.where(different), counts).selectExpr(
         "if(src_neighbours <= dst_neighbours, src, dst) AS first",
         "if(src_neighbours <= dst_neighbours, dst, src) AS second",
+        "greatest(src_neighbours, dst_neighbours) AS degree",
     )
-    lists = save(upward.groupBy("first").agg(F.collect_list("second").alias("above_first")))
-    sides = lists.where("size(above_first) > 1").withColumn("second", F.explode("above_first"))
+    ascending = F.sort_array(F.collect_list(F.struct("degree", "second")))["second"]
+    lists = save(upward.groupBy("first").agg(ascending.alias("above")))
+    # The third corner lies above the second, so only the rest of the list travels with a pair.
+    sides = lists.selectExpr("*", "posexplode(slice(above, 1, size(above) - 1)) AS (place, second)")
+    sides = sides.selectExpr("first", "second", "slice(above, place + 2, size(above)) above_first")
     thirds = F.explode(F.array_intersect("above_first", "above_second"))
     corners = (
         lookup(sides, lists.toDF("second", "above_second"), "second")
