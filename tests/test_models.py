@@ -146,3 +146,13 @@ def test_embeddings_tell_hidden_links_from_random_pairs(spark):
     linked = [np.dot(vectors[a], vectors[b]) for a, b in hidden]
     unrelated = [np.dot(*(vectors[v] for v in chance.sample(range(400), 2))) for _ in range(500)]
     assert brute_force.area_under_roc(linked, unrelated) >= 0.85
+
+
+def test_embeddings_of_the_sample_graph_favour_its_hidden_links(spark, data_dir):
+    pairs = sorted({tuple(sorted(pair)) for pair in crawl_pairs(data_dir) if pair[0] != pair[1]})
+    chance = random.Random(5)
+    hidden = set(chance.sample(pairs, len(pairs) // 10))
+    vectors = by_id(vertex_embeddings(edges_of(spark, set(pairs) - hidden)), "embedding")
+    linked = [np.dot(vectors[a], vectors[b]) for a, b in hidden if {a, b} <= vectors.keys()]
+    unrelated = [np.dot(*map(vectors.get, chance.sample(sorted(vectors), 2))) for _ in range(1000)]
+    assert brute_force.area_under_roc(linked, unrelated) >= 0.6

@@ -1,4 +1,4 @@
-"""Every query that SQL can state, against that SQL."""
+"""Every query that SQL can state, against that SQL and its promised columns."""
 
 import inspect
 
@@ -6,6 +6,7 @@ import pytest
 
 from linkloom.queries import rankings
 from linkloom.queries.catalog import all_queries
+from tests.column_types import assert_columns
 from tests.support import assert_matches_sql
 
 WITH_SQL = [
@@ -17,7 +18,9 @@ WITH_SQL = [
 
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
 def test_on_sample_tables(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+    result = query(spark, data_dir)
+    assert_columns(query.__name__, result)
+    assert_matches_sql(result, sql, data_dir)
 
 
 @pytest.mark.parametrize(("query", "sql"), WITH_SQL)
@@ -27,6 +30,7 @@ def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, as_if_large, query,
 
 def test_main_ranking_is_right_and_numbered_in_order(spark, data_dir):
     ranking = rankings.rank_edge_table(spark, data_dir)
+    assert_columns("rank_edge_table", ranking)
     assert_matches_sql(ranking.drop("position"), rankings.PRUNED_RANKS_SQL, data_dir)
     rows = sorted(ranking.collect(), key=lambda row: (row.rank, row.id))
     assert [row.position for row in rows] == list(range(1, len(rows) + 1))
