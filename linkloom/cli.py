@@ -7,7 +7,7 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.jobs import conversions, models, restartable, tables, text_ranking, upserts
+from linkloom.jobs import conversions, handover, models, restartable, tables, text_ranking, upserts
 from linkloom.jobs.publishing import job_output
 from linkloom.queries.catalog import all_queries
 from linkloom.session import build_session
@@ -37,6 +37,8 @@ JOBS = (
     text_ranking.build_graph_state,
     text_ranking.resume_ranking,
     text_ranking.export_ranking,
+    handover.publish_ranking_run,
+    handover.verify_ranking,
     tables.rank_edge_table,
     restartable.rank_restartably,
     tables.snapshot_pruning,

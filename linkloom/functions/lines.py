@@ -16,8 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LINK_SEPARATOR = "#"
-# A whole graph-state line: id, rank with an exponent of at most two digits, links.
-STATE_LINE_PATTERN = r"\A[^ \t#]++ [0-9]++\.[0-9]++(?:E-?[0-9]{1,2})?\t[^ \t]*+\z"
+# A rank, with an exponent of at most two digits, and whole graph-state and ranking lines.
+RANK_PATTERN = r"[0-9]++\.[0-9]++(?:E-?[0-9]{1,2})?"
+STATE_LINE_PATTERN = rf"\A[^ \t#]++ {RANK_PATTERN}\t[^ \t]*+\z"
+RANKING_LINE_PATTERN = rf"\A{RANK_PATTERN}\t[^\t]++\z"
 MAX_EXPONENT = 99
 # The characters that an id cannot hold in each written format.
 STATE_DELIMITERS = " \t#\r\n"
@@ -52,6 +54,16 @@ def ranking_line(rank: Column, vertex: Column) -> Column:
     return F.concat(_field(rank), F.lit("\t"), _field(vertex))
 
 
+def ranking_rank(line: Column) -> Column:
+    """The rank of a ranking line."""
+    return F.substring_index(line, "\t", 1).cast("double")
+
+
+def ranking_id(line: Column) -> Column:
+    """The id of a ranking line."""
+    return F.substring_index(line, "\t", -1)
+
+
 def fits_state_line(vertex: Column) -> Column:
     """Whether an id can stand in a graph-state line."""
     return _is_writable(vertex, STATE_DELIMITERS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.lines import edge_line, links_text, state_id, state_line, state_rank_text
 from linkloom.jobs.publishing import admit, job_output
-from linkloom.operators.adjacency import adjacency, init_graph_state
+from linkloom.operators.adjacency import adjacency, adjacency_to_edges, init_graph_state
 from linkloom.operators.pruning import dead_ends, drop_dead_ends, edges_by_round
 from linkloom.operators.ranking import rank_history, state_rank_history
 from linkloom.parameters import (
@@ -19,7 +19,7 @@ from linkloom.parameters import (
     check_ranking,
 )
 from linkloom.plans.scratch import save
-from linkloom.plans.skew import lookup
+from linkloom.plans.skew import PIECE, find_hot_keys, lookup
 from linkloom.sources.edge_lists import screen_edge_lines
 from linkloom.sources.graph_states import parse_state_lines, screen_state_lines, write_graph_state
 from linkloom.sources.outputs import Version
@@ -41,15 +41,22 @@ def rank_edge_list(
     """
     check_ranking(prune_rounds, iterations, damping)
     with job_output(spark, output) as version:
-        lines = read_lines(spark, edge_lists)
-        edges = save(admit(screen_edge_lines(lines, for_state=True), version))
-        edges = drop_dead_ends(edges, _write_pruning(edges, version, prune_rounds))
-        history = rank_history(edges, iterations, damping)
-        _write_states(history, adjacency(edges), version, range(iterations + 1))
-        write_ranking(history.where(F.col("iteration") == iterations), version.folder("ranking"))
+        write_run(edge_lists, version, iterations, damping, prune_rounds, _after_each(prune_rounds))
     return version
 
 
+def write_run(
+    edge_lists: str, version: Version, iterations: int, damping: float, rounds: int, kept: range
+) -> None:
+    """Fill a version as `rank_edge_list` does, with the edges after the `kept` rounds of pruning."""
+    lines = read_lines(version.spark, edge_lists)
+    edges = save(admit(screen_edge_lines(lines, for_state=True), version))
+    edges = drop_dead_ends(edges, _write_pruning(edges, version, rounds, kept))
+    history = rank_history(edges, iterations, damping)
+    _write_states(history, adjacency(edges), edges, version, range(iterations + 1))
+    write_ranking(history.where(F.col("iteration") == iterations), version.folder("ranking"))
+
+
 def clean_edge_list(
     spark: SparkSession, edge_lists: str, output: str, prune_rounds: int = DEFAULT_PRUNE_ROUNDS
 ) -> Version:
@@ -60,7 +67,7 @@ def clean_edge_list(
     check_count("prune_rounds", prune_rounds)
     with job_output(spark, output) as version:
         edges = save(admit(screen_edge_lines(read_lines(spark, edge_lists)), version))
-        _write_pruning(edges, version, prune_rounds)
+        _write_pruning(edges, version, prune_rounds, _after_each(prune_rounds))
     return version
 
 
@@ -93,11 +100,12 @@ def resume_ranking(
         raise ValueError(f"iteration {iterations} does not come after {saved_iteration}")
     check_ranking(None, updates, damping)
     with job_output(spark, output) as version:
-        state = parse_state_lines(admit(_one_line_per_id(read_lines(spark, state_files)), version))
+        state = parse_state_lines(admit(one_line_per_id(read_lines(spark, state_files)), version))
         history = state_rank_history(state, updates, damping)
         iteration = F.col("iteration")
         later = history.where(iteration > 0).withColumn("iteration", iteration + saved_iteration)
-        _write_states(later, state, version, range(saved_iteration + 1, iterations + 1))
+        numbers = range(saved_iteration + 1, iterations + 1)
+        _write_states(later, state, adjacency_to_edges(state), version, numbers)
     return version
 
 
@@ -116,24 +124,7 @@ def export_ranking(
     return version
 
 
-def _write_pruning(edges: DataFrame, version: Version, rounds: int) -> DataFrame:
-    """Write the rounds from 1 on, or only round 0 if there are none, and return the dead ends."""
-    dead = dead_ends(edges, rounds)
-    numbers = range(min(1, rounds), rounds + 1)
-    lines = edges.select("dst", edge_line(F.col("src"), F.col("dst")).alias("line"))
-    snapshots = edges_by_round(lines, dead, numbers)
-    write_line_snapshots(snapshots, version.folder("edges"), "round", numbers)
-    return dead
-
-
-def _write_states(history: DataFrame, lists: DataFrame, version: Version, numbers: range) -> None:
-    rendered = lists.select("id", links_text(F.col("links")).alias("links"))
-    line = state_line(F.col("id"), F.col("rank"), F.coalesce("links", F.lit("")))
-    snapshots = history.join(rendered, "id", "left").withColumn("line", line)
-    write_line_snapshots(snapshots, version.folder("state"), "iteration", numbers)
-
-
-def _one_line_per_id(lines: DataFrame) -> Screened:
+def one_line_per_id(lines: DataFrame) -> Screened:
     """Accept each id's greatest valid line, and reject the others with their `copies`."""
     counted = save(lines.groupBy("line").agg(F.count("*").alias("copies")))
     valid, invalid = screen_state_lines(counted)
@@ -144,3 +135,32 @@ def _one_line_per_id(lines: DataFrame) -> Screened:
     )
     rejected = invalid.unionByName(superseded.where("copies > 0"))
     return Screened(winners.selectExpr("winner AS line"), rejected)
+
+
+def _after_each(rounds: int) -> range:
+    """The rounds from 1 on, or only round 0 if there are none."""
+    return range(min(1, rounds), rounds + 1)
+
+
+def _write_pruning(edges: DataFrame, version: Version, rounds: int, numbers: range) -> DataFrame:
+    """Write the edges that are left after some of the rounds, and return the dead ends of all."""
+    dead = dead_ends(edges, rounds)
+    lines = edges.select("dst", edge_line(F.col("src"), F.col("dst")).alias("line"))
+    snapshots = edges_by_round(lines, dead, numbers)
+    write_line_snapshots(snapshots, version.folder("edges"), "round", numbers)
+    return dead
+
+
+def _write_states(
+    history: DataFrame, lists: DataFrame, edges: DataFrame, version: Version, numbers: range
+) -> None:
+    rendered, key = lists.select("id", links_text(F.col("links")).alias("links")), ["id"]
+    if hubs := find_hot_keys(edges, "src"):
+        # Each snapshot of a hub's line is written by a task of its own.
+        is_hub = hubs.pieces("id") > 1
+        pieces = F.when(is_hub, F.lit(list(numbers))).otherwise(F.lit([0]))
+        rendered, key = rendered.withColumn(PIECE, F.explode(pieces)), ["id", PIECE]
+        history = history.withColumn(PIECE, F.when(is_hub, F.col("iteration")).otherwise(0))
+    line = state_line(F.col("id"), F.col("rank"), F.coalesce("links", F.lit("")))
+    snapshots = history.join(rendered, key, "left").withColumn("line", line)
+    write_line_snapshots(snapshots, version.folder("state"), "iteration", numbers)

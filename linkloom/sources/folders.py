@@ -16,6 +16,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, folder)
@@ -42,6 +48,13 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move_own_path(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder that the caller created earlier in this run a name that is still free."""
+    (system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def remove_own_path(spark: SparkSession, path: str) -> None:
     """Remove a uniquely named file or folder that the caller created earlier in this run."""
     system, location = _locate(spark, path)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.lines import ranking_line
+from linkloom.functions.lines import RANKING_LINE_PATTERN, ranking_id, ranking_line, ranking_rank
 from linkloom.operators.ranking import sort_by_rank
-from linkloom.sources.text import read_numbered_lines
+from linkloom.sources.text import Screened, read_numbered_lines
 
 
 def write_ranking(ranks: DataFrame, path: str, as_text: bool = False) -> None:
@@ -16,8 +16,15 @@ def write_ranking(ranks: DataFrame, path: str, as_text: bool = False) -> None:
 
 def read_ranking(spark: SparkSession, path: str) -> DataFrame:
     """Read `position` (from 1), `rank` and `id`."""
-    return read_numbered_lines(spark, path).select(
-        "position",
-        F.substring_index("line", "\t", 1).cast("double").alias("rank"),
-        F.substring_index("line", "\t", -1).alias("id"),
-    )
+    return _parsed(read_numbered_lines(spark, path)).select("position", "rank", "id")
+
+
+def screen_ranking_lines(lines: DataFrame) -> Screened:
+    """Divide lines into the `rank` and `id` of the valid ones, and the invalid ones unchanged."""
+    valid = F.col("line").rlike(RANKING_LINE_PATTERN)
+    rejected = lines.where(~valid).withColumn("problem", F.lit("invalid"))
+    return Screened(_parsed(lines.where(valid)).select("rank", "id"), rejected)
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({"rank": ranking_rank(F.col("line")), "id": ranking_id(F.col("line"))})

@@ -43,6 +43,15 @@ def test_main_job_keeps_the_snapshots_of_every_stage(spark, tmp_path):
     assert [float(rank) for rank, _ in ranking] == pytest.approx([0.15, 0.575, 1.19125, 2.08375])
 
 
+def test_a_hub_has_its_whole_line_in_every_snapshot(spark, tmp_path, as_if_large):
+    links = "#".join(map(str, range(40)))
+    files = write_files(tmp_path / "in", [f"hub 1.0\t{links}", "0 1.0\t1"])
+    version = text_ranking.resume_ranking(spark, files, f"{tmp_path}/out", 3, 5)
+    for number in (4, 5):
+        lines = lines_in(version.folder(f"state/iteration={number}"))
+        assert len(lines) == 41 and f"hub 0.85\t{links}" in lines
+
+
 def test_the_stages_run_alone_feed_each_other(spark, tmp_path):
     folder = write_files(tmp_path / "in", GRAPH_LINES)
     stages = [
