@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.models.features import link_counts
+from linkloom.models.training import MAX_PASSES, check_converged
 from linkloom.plans.scratch import save
 
 COUNTS = ["in_links", "out_links", "mutual_links"]
@@ -28,6 +29,7 @@ def vertex_roles(edges: DataFrame, clusters: int = 8, seed: int = 0) -> DataFram
     rows = F.ceil(F.col("count") / max(1, mean_count / ROWS_PER_POINT)).cast("int")
     weighted = points.withColumn("weight", F.explode(F.array_repeat(F.col("count") / rows, rows)))
     point = array_to_vector(F.array(*(F.log1p(name) for name in COUNTS)))
-    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", maxIter=40, seed=seed)
-    model = k_means.fit(weighted.withColumn("features", point))
+    k_means = KMeans(k=clusters, weightCol="weight", predictionCol="cluster", seed=seed)
+    model = k_means.setMaxIter(MAX_PASSES).fit(weighted.withColumn("features", point))
+    check_converged("clustering", model.summary.numIter)
     return model.transform(counts.withColumn("features", point)).drop("features")

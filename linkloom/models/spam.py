@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.models.features import feature_vector, vertex_features
-from linkloom.models.training import Trained, logistic_regression, with_roles
+from linkloom.models.training import Trained, check_converged, logistic_regression, with_roles
 from linkloom.plans.scratch import save
 
 UNDECIDED_SCORE = 0.5
@@ -31,6 +31,7 @@ def train_spam_model(edges: DataFrame, verdicts: DataFrame, held_out_fold: int =
     if has_both_classes("train"):
         stages = [feature_vector(), logistic_regression(penalty=0.001)]
         model = Pipeline(stages=stages).fit(rows.where("role = 'train'"))
+        check_converged("spam model", model.stages[-1].summary.numIterations)
     scored = score_spam(model, rows)
     quality = {
         "held_out_spam": counts.get(("held_out", 1.0), 0),
