@@ -27,7 +27,9 @@ from linkloom.sources.rankings import screen_ranking_lines
 from linkloom.sources.text import read_lines
 
 MANIFEST = "_manifest.jsonl"
-MANIFEST_SCHEMA = "suffix STRING, line_count LONG, edge_count LONG, rank_sum DOUBLE, max_rank DOUBLE"
+MANIFEST_SCHEMA = (
+    "suffix STRING, line_count BIGINT, edge_count BIGINT, rank_sum DOUBLE, max_rank DOUBLE"
+)
 RANKING_QUARANTINE = "ranking_quarantine"
 
 
@@ -40,7 +42,7 @@ def publish_ranking_run(
 ) -> None:
     """Rank edge lists into folders whose names are known in advance, and list them in a manifest.
 
-    After the prefix, `_cleaning_<k>` holds the edges that pruning round k starts with, `_result_<k>`
+    After the prefix, `_cleaning_k` holds the edges that pruning round k starts with, `_result_k`
     the state after k updates, `_total` the ranking and `_quarantine` the skipped lines.
     `_manifest.jsonl` appears last, so whoever sees it finds all its folders complete. A prefix that
     holds another run's output is refused, as no run removes what it has not written.
@@ -64,7 +66,7 @@ def publish_ranking_run(
 
 
 def read_manifest(spark: SparkSession, prefix: str) -> DataFrame:
-    """Per folder of a published run: its `suffix`, lines, edges, and the sum and maximum of ranks."""
+    """Per folder of a published run: its `suffix`, lines and edges, and figures on its ranks."""
     return spark.read.schema(MANIFEST_SCHEMA).json(prefix + MANIFEST)
 
 
@@ -100,7 +102,8 @@ def _describe(staged: Version, parts: dict[str, str]) -> str:
     folder = F.regexp_extract("_metadata.file_path", r"(\w+/\w+=\d+|ranking)/[^/]+$", 1)
     is_state, is_ranking = part.startswith("state"), part == "ranking"
     edges = F.when(is_state, F.size(state_links(line))).when(~is_ranking, 1)
-    rank = F.when(is_state, state_rank_text(line).cast("double")).when(is_ranking, ranking_rank(line))
+    saved_rank = state_rank_text(line).cast("double")
+    rank = F.when(is_state, saved_rank).when(is_ranking, ranking_rank(line))
     lines = staged.spark.read.text(list(map(staged.folder, parts))).withColumn("part", folder)
     totals = lines.groupBy("part").agg(F.count("*"), F.sum(edges), F.sum(rank), F.max(rank))
     figures = {name: (0, None if name == "ranking" else 0, None, None) for name in parts}

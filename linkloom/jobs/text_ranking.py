@@ -48,7 +48,7 @@ def rank_edge_list(
 def write_run(
     edge_lists: str, version: Version, iterations: int, damping: float, rounds: int, kept: range
 ) -> None:
-    """Fill a version as `rank_edge_list` does, with the edges after the `kept` rounds of pruning."""
+    """Fill a version as `rank_edge_list` does, with the edges after the `kept` pruning rounds."""
     lines = read_lines(version.spark, edge_lists)
     edges = save(admit(screen_edge_lines(lines, for_state=True), version))
     edges = drop_dead_ends(edges, _write_pruning(edges, version, rounds, kept))

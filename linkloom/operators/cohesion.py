@@ -74,7 +74,7 @@ def dense_core(edges: DataFrame, min_neighbours: int = 5) -> DataFrame:
     """`id` and `core_neighbours` in the largest set where each has that many neighbours inside.
 
     Vertices that fall short leave, and only they notify their neighbours. If that goes on for long,
-    whole chains of vertices are removed at once, and the rest goes on without the links that are gone.
+    whole chains of vertices are removed at once, and the rest goes on without their links.
     """
     leaving = F.col("core_neighbours") < min_neighbours
     lost = F.expr("sum(weight) AS lost")

@@ -31,7 +31,8 @@ def breadth_first(index: LinkIndex, start: DataFrame, origins: int = 1) -> DataF
         steps = frontier_steps(state.figures["frontier"], vertex_count)
         latest, newly_reached = state.frame, deepest >= state.steps * origins
         if state.steps >= steps_per_index(start.sparkSession):
-            return spread_minima(index.edges(), latest.withColumn("changed", newly_reached), origins)
+            unfinished = latest.withColumn("changed", newly_reached)
+            return spread_minima(index.edges(), unfinished, origins)
         for _ in range(steps):
             visited = index.gather(latest.where(newly_reached), *best, into=state.frame)
             latest = visited.select("id", *reached)
@@ -44,9 +45,9 @@ def breadth_first(index: LinkIndex, start: DataFrame, origins: int = 1) -> DataF
 def spread_minima(links: DataFrame, rows: DataFrame, per_hop: int) -> DataFrame:
     """Finish lowering every value to the least that a source offers: its own plus `per_hop`.
 
-    `rows` has `id`, value columns, and `changed` where a vertex has yet to make its offers. No value
-    falls below the least of those, so vertices that are already that low are set aside with their
-    links from time to time. Runs of vertices with one source each are bridged by shortcuts.
+    `rows` has `id`, value columns, and `changed` where a vertex has yet to make its offers. No
+    value falls below the least of those, so vertices that are already that low are set aside with
+    their links from time to time. Runs of vertices with one source each are bridged by shortcuts.
     """
     names = [name for name in rows.columns if name not in ("id", "changed")]
     offers = [F.expr(f"min({name} + length * {per_hop}) AS via_{name}") for name in names]

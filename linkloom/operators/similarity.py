@@ -96,7 +96,7 @@ def _pair_keys(items: DataFrame, threshold: float) -> DataFrame:
         .where(_reaches(F.col("rest"), threshold * size))
         .groupBy("set_id", "size", "tier", F.pmod(F.xxhash64("dst"), classes))
         .agg(F.sort_array(F.collect_list(F.struct("place", "dst", "rest"))).alias("targets"))
-        .select("set_id", "size", "tier", "targets", F.posexplode("targets").alias("number", "last"))
+        .selectExpr("set_id", "size", "tier", "targets", "posexplode(targets) AS (number, last)")
         .withColumn("first", F.explode(F.slice("targets.dst", 1, partners)))
         .select(
             F.xxhash64("tier", "first", "last.dst").alias("key"),

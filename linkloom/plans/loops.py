@@ -95,7 +95,7 @@ class LinkIndex:
     def follow(self, senders: DataFrame, many_per_vertex: bool = False) -> DataFrame:
         """Pair each row of `senders` with every link that leaves its `id`.
 
-        Partitions are sized for a hash table of one row per vertex. More are sorted, which can spill.
+        Partitions are sized for a hash table of one row per vertex. More are sorted instead.
         """
         if self._every_piece is not None:
             senders = senders.withColumn(PIECE, self._every_piece)

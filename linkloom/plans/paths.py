@@ -14,7 +14,7 @@ from linkloom.plans.skew import lookup
 
 @keeps_only_result
 def path_ends(pointers: DataFrame) -> DataFrame:
-    """`id`, the `end` without a pointer that it leads to, and `length`; no row if it meets a cycle."""
+    """`id`, the `end` without a pointer that it leads to, and `length`; no row for a cycle."""
     rows = save(pointers.select("id", "next", "length", F.lit(False).alias("ended")))
     before, underway = None, rows.count()
     while underway not in (0, before):

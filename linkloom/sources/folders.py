@@ -49,7 +49,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def move_own_path(spark: SparkSession, path: str, target: str) -> None:
-    """Give a file or folder that the caller created earlier in this run a name that is still free."""
+    """Give a file or folder that the caller created earlier in this run a free name."""
     (system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"cannot move {path} to {target}")

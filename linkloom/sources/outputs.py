@@ -100,7 +100,7 @@ class Output:
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
-        """Hand out a new version to fill. It is published when the block ends, or freed on errors."""
+        """Hand out a new version to fill. It is published after the block, or freed on an error."""
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 0

@@ -137,7 +137,7 @@ def _each_change_once(changes: DataFrame) -> DataFrame:
 
 
 def _changes_near(log: PeriodLog, batch: DataFrame, seconds: int) -> DataFrame:
-    """The logged changes of the batch's links in the same or an adjacent interval of that length."""
+    """The logged changes of the batch's links in the same or an adjacent such interval."""
     interval = period_number(F.col("changed_at"), seconds)
     around = F.explode(F.sequence(interval - 1, interval + 1)).alias("interval")
     touched = save(batch.select(*LINK, around).distinct())

@@ -1,4 +1,4 @@
-"""Queries on graphs so small that their results, and their column types, were worked out by hand."""
+"""Queries on graphs so small that their results and column types were worked out by hand."""
 
 from datetime import UTC
 

@@ -42,7 +42,8 @@ def test_pruning_a_long_tail_off_the_sample_graph(spark, data_dir, scans):
     left, expected, this_round = pairs, {}, 1
     while len(kept := brute_force.prune(left, 1)) < len(left):
         gone = set(brute_force.endpoints(left)) - set(brute_force.endpoints(kept))
-        left, expected, this_round = kept, expected | dict.fromkeys(gone, this_round), this_round + 1
+        expected |= dict.fromkeys(gone, this_round)
+        left, this_round = kept, this_round + 1
     assert by_id(pruning.removed_vertices(edges_of(spark, pairs)), "removed_in") == expected
     assert this_round > 1000 and len(scans) < 30 and sum(scans) < 8 * len(pairs)
 
