@@ -61,14 +61,18 @@ STAGES = [
 ]
 
 
-@keeps_only_result
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`, storing each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
     with freeing_shuffles(spark):
-        for _, stage in STAGES[:-1]:
-            docs = keeps_only_result(stage)(spark, docs, sf_dir)
-    return STAGES[-1][1](spark, docs, sf_dir)
+        return _result_of(STAGES, spark, sf_dir)
+
+
+@keeps_only_result
+def _result_of(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the last of some stages gives. Once that is stored, its input is freed."""
+    *earlier, (_, last) = stages
+    docs = _result_of(earlier, spark, sf_dir) if earlier else read_corpus_table(spark, sf_dir)
+    return last(spark, docs, sf_dir)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
