@@ -1,8 +1,8 @@
 """Byte-level BPE encoding and decoding, with the work on shared word prefixes done once.
 
 Taking the last token off an encoding leaves the encoding of the remaining prefix. So a prefix needs
-only one state, its last token, and that follows from the states of the shorter prefixes. Each worker
-puts the words that it has not met yet into a trie and propagates these states depth first.
+only one state, its last token, and that follows from the states of the shorter prefixes. Each
+worker puts the words that it has not met yet into a trie and propagates these states depth first.
 """
 
 import json

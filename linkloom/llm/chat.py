@@ -1,8 +1,8 @@
 """Format conversations as training windows that fit a token budget.
 
-Prefix sums of turn tokens choose where each window begins and ends. The turns of a conversation meet
-in one shuffle. A very long one is first cut into segments of bounded length, by a running total that
-many tasks share, so that even an endless conversation is formatted in parallel.
+Prefix sums of turn tokens choose where each window begins and ends. The turns of a conversation
+meet in one shuffle. A very long one is first cut into segments of bounded length, by a running
+total that many tasks share, so that even an endless conversation is formatted in parallel.
 """
 
 import re
@@ -37,10 +37,10 @@ def format_chats(
 
     A window holds whole turns of at most `budget` tokens. Each later window of a conversation first
     repeats its opening system turn and up to `history` tokens of the latest turns. `loss_spans`
-    (code points, end excluded) cover the assistant texts that are not repeated, so each counts once.
-    Also gives `conv_id`, `position` (the conversation's tokens before the first new turn), `text`,
-    `n_tokens` and `n_repeated` (turns). No turn is ever cut: where the system turn and one more
-    exceed the budget, so does `n_tokens`.
+    (code points, end excluded) cover the assistant texts that are not repeated, so each counts
+    once. Also gives `conv_id`, `position` (the conversation's tokens before the first new turn),
+    `text`, `n_tokens` and `n_repeated` (turns). No turn is ever cut: where the system turn and one
+    more exceed the budget, so does `n_tokens`.
 
     Null roles and texts are empty, null turn numbers come last, and null ids form one conversation.
     Rows with one turn number all stay, ordered by how their rendered lines begin. Other columns are
@@ -92,9 +92,9 @@ def parse_window(text: str) -> list[tuple[str, str]]:
 
 
 def _rendered(turns: DataFrame) -> DataFrame:
-    role = text_of("role")
+    chat, role = F.struct("conv_id"), text_of("role")
     line = F.concat(F.lit(OPEN), escape(role), F.lit(SAY), escape(text_of()), F.lit(CLOSE))
-    return turns.select(F.struct("conv_id"), "turn", role, line).toDF("chat", "turn", "role", "line")
+    return turns.select(chat.alias("chat"), "turn", role.alias("role"), line.alias("line"))
 
 
 def _counted(lines: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -123,7 +123,7 @@ def _whole_chats(counted: DataFrame) -> DataFrame:
 
 
 def _placed(counted: DataFrame) -> DataFrame:
-    """Turns with their `position` in their `chat`, and the turn that opens it if that is `system`."""
+    """Turns with their `position` in their `chat`, and its opening `system` turn, if any."""
     order = _turn_order() | {"row": F.monotonically_increasing_id()}
     summed = total_before(save(counted.withColumns(order)), ["chat", *order], "tokens", "before")
     openings = summed.groupBy("chat").agg(

@@ -229,7 +229,7 @@ def _in_tiles(
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
-    """Within each part, apply a function to every bounded block of one side with one of the other."""
+    """Within each part, apply a function to every pair of a left and a right block of rows."""
 
     def blocks(rows: DataFrame, per_block: int, name: str) -> DataFrame:
         return rows.groupBy("part").agg(F.ceil(F.count("*") / per_block).cast("int").alias(name))

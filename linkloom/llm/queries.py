@@ -79,7 +79,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of a document lies in the packed sequences, with a checksum of its ids."""
     return pack_pieces(checked_pieces(read_corpus_table(spark, data_dir)).drop("ids"))
 
 
