@@ -5,13 +5,14 @@ many pairs as lines, however many documents share one. A document is aligned wit
 patience diff, starting with the partner that the rarest line points to: that is the likeliest
 source. Frequent lines get their own alignment only if they are still there by then.
 
-All of this runs on line hashes. Texts are read once to hash them and once to rewrite them.
+All of this runs on line hashes, and a partner sends only the pages of them that a block around the
+shared line could reach. Texts are read once to hash them and once to rewrite them.
 """
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched, groupby, pairwise
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from linkloom.plans.skew import lookup
 
 DEFAULT_MIN_CHARS = 40
 BLANKS = " \t\r\v\f"
+LINES_PER_PAGE = 32
 LINES_PER_REALIGNMENT = 200
 RESULTS_PER_BATCH = 1000
 BLOCK_TYPE = "STRUCT<first_line: INT, last_line: INT, source_id: BIGINT>"
@@ -36,8 +38,8 @@ def remove_copied_lines(docs: DataFrame, min_chars: int = DEFAULT_MIN_CHARS) ->
 
     A block is a run of lines that also follow each other in a document with a smaller `doc_id`, and
     that hold at least `min_chars` characters; shorter ones recur by chance. It is listed with its
-    `first_line` and `last_line`, counted from 0, and that document's `source_id`. Lines are compared
-    without surrounding blanks. Empty lines never break a block, and go only from inside one.
+    `first_line` and `last_line`, counted from 0, and that document's `source_id`. Lines are
+    compared without surrounding blanks. Empty lines never break a block, and go only from within.
 
     Every row stays with its other columns; a null text stays null and a full copy becomes blank.
     Rows equal in id and text are one document and get one result. Null ids come last, and different
@@ -108,22 +110,22 @@ def _find_blocks(docs: DataFrame, min_chars: int) -> DataFrame:
     """Each `document` with copied blocks, and a struct of `blocks` and the per-line `stays`."""
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
     hashed = save(
-        docs.select(document_key().alias("document"), lines.alias("lines")).selectExpr(
+        docs.select(document_key().alias("document"), lines.alias("lines"))
+        .selectExpr(
             "document",
             "transform(lines, line -> xxhash64(line)) AS hashes",
             "transform(lines, line -> length(line)) AS sizes",
         )
+        .dropDuplicates(["document"])
     )
-    pairs = save(_find_pairs(hashed, min_chars))
-    sources = hashed.selectExpr(
-        "document AS source", "filter(hashes, (hash, line) -> sizes[line] > 0) AS hashes"
-    )
-    own_lines = hashed.join(pairs, "document", "left_semi").dropDuplicates(["document"])
+    wanted = save(_wanted_pages(_repeated_lines(hashed, min_chars)))
+    partners = lookup(wanted, _pages(hashed), ["source", "page"])
     # A document's own lines have no rarity, so they arrive once, ahead of its partners.
     work = (
-        own_lines.unionByName(lookup(pairs, sources.distinct(), "source"), allowMissingColumns=True)
+        hashed.join(wanted, "document", "left_semi")
+        .unionByName(partners, allowMissingColumns=True)
         .repartition("document")
-        .sortWithinPartitions("document", "holders", "source")
+        .sortWithinPartitions("document", "holders", "source", "page")
     )
     key_type = hashed.schema["document"].dataType.simpleString()
     schema = StructType.fromDDL(
@@ -144,34 +146,73 @@ def _find_blocks(docs: DataFrame, min_chars: int) -> DataFrame:
     return work.mapInArrow(align, schema)
 
 
-def _find_pairs(hashed: DataFrame, min_chars: int) -> DataFrame:
-    """`document`, `source`, the `lines` that point there, and the `holders` of their rarest."""
-    lines = hashed.selectExpr(
-        "document",
-        """posexplode(filter(
-            transform(hashes, (hash, line) -> struct(hash, line, sizes[line] AS size)),
-            item -> item.size > 0)) AS (place, item)""",
-    ).select("document", "place", "item.*")
-    origins = lines.groupBy("hash").agg(F.min("document").alias("source"), F.count("*").alias("n"))
-    repeats = lookup(lines, save(origins.where("n > 1")), "hash").where("source < document")
-    in_order = Window.partitionBy("document").orderBy("place")
-    runs = repeats.distinct().withColumn("run", F.col("place") - F.row_number().over(in_order))
+def _pages(hashed: DataFrame) -> DataFrame:
+    """The hashes of each `source`'s non-empty lines, cut into numbered pages."""
+    filled = "filter(hashes, (hash, line) -> sizes[line] > 0) AS hashes"
+    return hashed.selectExpr("document AS source", filled).selectExpr(
+        "source",
+        f"""posexplode(transform(sequence(0, size(hashes), {LINES_PER_PAGE}),
+            start -> slice(hashes, start + 1, {LINES_PER_PAGE}))) AS (page, hashes)""",
+    )
+
+
+def _repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """Lines with an `origin` in an earlier document, and the `run` of such lines around each."""
+    filled = """filter(
+        transform(hashes, (hash, line) -> struct(hash, line, sizes[line] AS size)),
+        item -> item.size > 0) AS items"""
+    lines = (
+        hashed.selectExpr("document", filled)
+        .selectExpr("document", "size(items) - 1 AS last", "items")
+        .selectExpr("document", "last", "posexplode(items) AS (place, item)")
+        .select("document", "last", "place", "item.*")
+    )
+    origin = F.min(F.struct("document", "place", "last")).alias("origin")
+    origins = lines.groupBy("hash").agg(origin, F.count("*").alias("holders"))
+    repeats = lookup(lines, save(origins.where("holders > 1")), "hash")
+    skipped = F.col("place") - F.row_number().over(Window.partitionBy("document").orderBy("place"))
+    run = {"first": F.min("place"), "last": F.max("place"), "chars": F.sum("size")}
+    whole_run = Window.partitionBy("document", "skipped")
     # A block lies within a run of repeated lines, so short runs need no alignment.
-    run_chars = F.sum("size").over(Window.partitionBy("document", "run"))
     return (
-        runs.withColumn("run_chars", run_chars)
-        .where(F.col("run_chars") >= min_chars)
+        repeats.where("origin.document < document")
+        .withColumn("skipped", skipped)
+        .withColumn("run", F.struct(*(c.over(whole_run).alias(name) for name, c in run.items())))
+        .where(F.col("run.chars") >= min_chars)
+    )
+
+
+def _wanted_pages(repeats: DataFrame) -> DataFrame:
+    """Each `page` of a `source` that a `document` needs, with the `holders` of their rarest line.
+
+    A pair's first page also lists the `lines` that point to that source.
+    """
+    reach = repeats.selectExpr(
+        "document",
+        "origin.document AS source",
+        "line",
+        "holders",
+        f"int(greatest(origin.place - place + run.first, 0) div {LINES_PER_PAGE}) AS low",
+        f"int(least(origin.place - place + run.last, origin.last) div {LINES_PER_PAGE}) AS high",
+    )
+    ascending = Window.partitionBy("document", "source").orderBy("low", "line")
+    covered = F.max("high").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
+    pages = "sort_array(flatten(collect_list(if(low <= high, sequence(low, high), NULL)))) AS pages"
+    return (
+        reach.withColumn("low", F.greatest("low", covered + 1))
         .groupBy("document", "source")
-        .agg(F.collect_list("line").alias("lines"), F.min("n").alias("holders"))
+        .agg(*map(F.expr, ("collect_list(line) AS lines", "min(holders) AS holders", pages)))
+        .select("document", "source", "holders", F.inline(F.arrays_zip("pages", F.array("lines"))))
+        .toDF("document", "source", "holders", "page", "lines")
     )
 
 
 class _Lines:
-    """The hashes of a document's non-empty lines, and where each of them stands."""
+    """The hashes of non-empty lines by their place in a document, and the places of each hash."""
 
-    def __init__(self, hashes: list[int]):
-        self.hashes, self._places = hashes, defaultdict(list)
-        for place, line in enumerate(hashes):
+    def __init__(self, hashes: Iterable[tuple[int, int]]):
+        self.hashes, self._places = dict(hashes), defaultdict(list)
+        for place, line in self.hashes.items():
             self._places[line].append(place)
 
     def places_of(self, hashes: Iterable[int]) -> list[int]:
@@ -187,16 +228,18 @@ class _LaterDocument:
     def __init__(self, row: dict, min_chars: int):
         self._sizes, self._min_chars = row["sizes"], min_chars
         self._numbers = [number for number, size in enumerate(self._sizes) if size]
-        self._lines = _Lines([row["hashes"][number] for number in self._numbers])
+        self._lines = _Lines(enumerate(row["hashes"][number] for number in self._numbers))
         self._stays, self._blocks = [True] * len(self._sizes), []
 
     def without(self, partners: Iterator[dict]) -> dict:
         """The `blocks` that go, and for each line whether it `stays`."""
-        for partner in partners:
-            if not any(self._stays[number] for number in partner["lines"]):
+        for partner, (first, *further) in groupby(partners, itemgetter("source")):
+            if not any(self._stays[number] for number in first["lines"]):
                 continue
-            earlier, source = _Lines(partner["hashes"]), partner["source"]["doc_id"]
-            unaligned = self._delete(self._lines.places_of(earlier.hashes), earlier, source)
+            pages = (enumerate(p["hashes"], p["page"] * LINES_PER_PAGE) for p in (first, *further))
+            earlier, source = _Lines(chain.from_iterable(pages)), partner["doc_id"]
+            shared = self._lines.places_of(earlier.hashes.values())
+            unaligned = self._delete(shared, earlier, source)
             # A diff keeps the order of lines, so moved and repeated blocks need further ones.
             for places in batched(unaligned, LINES_PER_REALIGNMENT):
                 while len(rest := self._delete(places, earlier, source)) < len(places):

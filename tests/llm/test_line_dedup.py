@@ -6,6 +6,7 @@ from itertools import pairwise
 from hypothesis import given
 from hypothesis import strategies as st
 
+from linkloom.llm import line_dedup
 from linkloom.llm.line_dedup import patience_diff, remove_copied_lines
 from tests.llm.texts import LONG_TEXT, ODD_ROWS, documents, prose
 from tests.support import bag
@@ -60,6 +61,22 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_if_large)
     assert bag(result.select("doc_id", "text")) == Counter(expected)
 
 
+def test_a_long_source_sends_only_the_pages_around_a_shared_block(spark, monkeypatch):
+    asked, wanted_pages = [], line_dedup._wanted_pages
+
+    def counting(repeats):
+        asked.append(wanted_pages(repeats).count())
+        return wanted_pages(repeats)
+
+    monkeypatch.setattr(line_dedup, "_wanted_pages", counting)
+    book = [prose(n, 3) for n in range(5000)]
+    quoting = [(n, "\n".join([f"own {n}", *book[n * 45 : n * 45 + 5]])) for n in range(1, 101)]
+    result = remove_copied_lines(documents(spark, [(0, "\n".join(book)), *quoting]))
+    expected = [(0, "\n".join(book)), *((n, f"own {n}") for n, _ in quoting)]
+    assert bag(result.select("doc_id", "text")) == Counter(expected)
+    assert asked[0] <= 2 * len(quoting)
+
+
 def test_odd_rows(spark):
     copies = [(907, LONG_TEXT + "\nnew"), (907, LONG_TEXT + "\nnew"), (None, LONG_TEXT)]
     docs = documents(spark, ODD_ROWS + copies)
