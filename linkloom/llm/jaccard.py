@@ -6,11 +6,12 @@ small without losing a link (Bayardo, Ma and Srikant, 2007):
 - Columns with one entry go, and so do rows that are left with less than the required share.
 - Linked rows share one of their rarest few shingles, their prefix. Rows with overlapping prefixes
   are gathered into families, which are cut into blocks of bounded size.
-- Two blocks are multiplied only if their families share a prefix shingle between rows whose sizes
-  allow a link. A pair stays if its overlap reaches the bound for its two sizes.
+- Two blocks are multiplied only if their families share a prefix shingle between rows that have
+  enough shingles left after it for their sizes (Xiao et al., 2008). A pair stays if its overlap
+  reaches the bound for its two sizes.
 
-A set holds the distinct runs of `width` words (split at ASCII white space, A-Z lowered), or the whole
-text if that is shorter. A null text, or one without words, is linked with nothing.
+A set holds the distinct runs of `width` words (split at ASCII white space, A-Z lowered), or the
+whole text if that is shorter. A null text, or one without words, is linked with nothing.
 """
 
 from functools import partial
@@ -95,9 +96,9 @@ def drop_near_duplicates(
     """Keep one row, with the smallest `doc_id` and all its columns, of each of `similar_groups`."""
     key = unused_name(docs, "document")
     leaders = _leaders(docs, width, percent).where("document = leader")
-    keyed = docs.withColumn(key, document_key())
-    kept = keyed.join(leaders.select(F.col("document").alias(key)), key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # Repeated rows are folded before the shuffle, whose partitioning the join then reuses.
+    keyed = docs.withColumn(key, document_key()).dropDuplicates([key])
+    return keyed.join(leaders.select(F.col("document").alias(key)), key, "left_semi").drop(key)
 
 
 @keeps_only_result
@@ -130,11 +131,11 @@ def _matrix_rows(docs: DataFrame, width: int, percent: int) -> DataFrame:
         holders = count_keys(blocks, partial(_count_holders, width))
     schema = (
         f"row BIGINT, document {tagged.schema['tag'].dataType.simpleString()}, size BIGINT,"
-        " shingles BINARY, prefix ARRAY<BIGINT>, rarest BIGINT"
+        " shared BIGINT, shingles BINARY, prefix ARRAY<BIGINT>, typical BIGINT"
     )
     rows = map_counted(blocks, [holders], partial(_shared_rows, width, percent), schema)
     # Only a set without any shingle of its own can equal another.
-    content = "if(rarest > 1, md5(shingles), string(row)) AS content"
+    content = "if(size > 0 AND shared = size, md5(shingles), string(row)) AS content"
     return rows.selectExpr("*", content)
 
 
@@ -165,26 +166,29 @@ def _shared_rows(width: int, percent: int, block: Block, counts: list[np.ndarray
     holders = counts[0][column]
     shared = row_sums(holders > 1, offsets_of(sizes))
     # A link needs this share of a set, so it cannot miss all of the rarest `spare + 1` shingles.
-    spare = shared - (sizes * percent + 99) // 100
+    required = (sizes * percent + 99) // 100
+    spare = shared - required
     kept = np.flatnonzero((holders > 1) & (spare >= 0)[document])
     kept = kept[np.lexsort((holders[kept], document[kept]))]
     offsets = offsets_of(shared * (spare >= 0))
     values, rank = shingles[column[kept]].view(np.int64), places(offsets)
     in_prefix = rank <= spare[document[kept]]
+    typical = row_sums(np.log2(holders[kept]) * in_prefix, offsets) / (sizes - required + 1)
     return pa.table(
         {
             "row": block.first_row + np.arange(len(sizes)),
             "document": block.tags,
             "size": sizes,
+            "shared": shared,
             "shingles": pack(values, offsets),
             "prefix": as_lists(values[in_prefix], offsets_of(row_sums(in_prefix, offsets))),
-            "rarest": np.where(shared < sizes, 1, row_sums(holders[kept] * (rank == 0), offsets)),
+            "typical": (typical * 2**24).astype(np.int64),
         }
     )
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
-    alike = [F.first(name).alias(name) for name in ("size", "shingles", "prefix", "rarest")]
+    alike = [F.first(c).alias(c) for c in ("size", "shared", "shingles", "prefix", "typical")]
     own = map(F.expr, ("min(row) AS id", "min(document) AS first", "count(*) AS copies"))
     return save(rows.where("size(prefix) > 0").groupBy("content").agg(*own, *alike))
 
@@ -192,29 +196,29 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
 def _anchored(sets: DataFrame) -> DataFrame:
     """The sets whose `prefix` meets another, each with the most typical set met as its `anchor`.
 
-    Typical means that even its rarest shingle is common, as it is for the original of many copies.
+    Typical means that even its rarest shingles are common, as they are for the original of many
+    copies, or for the plainest of many pages made from one template.
     """
-    typical = "shiftleft(least(rarest, 1000000000), 32) + hash(id) AS typical"
-    postings = sets.selectExpr("id", typical, "explode(prefix) AS shingle")
+    typical = "shiftleft(typical, 32) + hash(id) AS typical"
+    postings = sets.selectExpr("id", typical, "posexplode(prefix) AS (rank, shingle)")
     best = map(F.expr, ("max_by(id, typical) AS anchor", "max(typical) AS typical"))
     columns = postings.groupBy("shingle").agg(*best, F.count("*").alias("sets"))
     meeting = save(columns.where("sets > 1").drop("sets"))
-    anchors = (
-        lookup(postings.drop("typical"), meeting, "shingle")
-        .groupBy("id")
-        .agg(F.expr("max_by(anchor, typical) AS anchor"), F.collect_list("shingle").alias("prefix"))
-    )
-    entries = F.least(F.length("shingles") / 8 / ENTRIES_PER_BLOCK, F.lit(1.0))
+    met = ("max_by(anchor, typical) AS anchor", "collect_list(struct(shingle, rank)) AS prefix")
+    meetings = lookup(postings.drop("typical"), meeting, "shingle")
+    anchors = meetings.groupBy("id").agg(*map(F.expr, met))
+    entries = F.least(F.col("shared") / ENTRIES_PER_BLOCK, F.lit(1.0))
     load = F.greatest(entries, F.lit(1 / ROWS_PER_BLOCK)).alias("load")
-    return save(sets.select("id", "size", "shingles", load).join(anchors, "id"))
+    return save(sets.select("id", "size", "shared", "shingles", load).join(anchors, "id"))
 
 
 def _links_to_crowded_anchors(members: DataFrame, percent: int) -> DataFrame:
     """Where an anchor's rows fill several blocks, the links from these rows to the anchor."""
     crowded = save(_block_counts(members, "anchor").where("blocks > 1"))
     anchors = members.selectExpr("id AS anchor", "array(struct(id, size, shingles)) AS right")
-    tiles = _blocks(members, crowded, "anchor").join(anchors.join(crowded, "anchor"), "anchor")
-    return _multiply(tiles.repartition("anchor", "block"), percent, spanning=False)
+    repeated = anchors.join(crowded, "anchor").withColumn("block", every_piece(F.col("blocks")))
+    tiles = _blocks(members, crowded, "anchor").join(repeated, ["anchor", "block"])
+    return _multiply(tiles, percent, spanning=False)
 
 
 def _block_counts(members: DataFrame, group: str) -> DataFrame:
@@ -232,21 +236,23 @@ def _blocks(members: DataFrame, counts: DataFrame, group: str) -> DataFrame:
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
     """The pairs of blocks, `left` and `right`, that may hold a link; each pair once."""
     counts = save(_block_counts(members, "family"))
+    # The largest partner that a row can have if this is the first shingle that they share.
+    most = F.expr(f"{100 + percent} * (shared - rank) div {percent} - size")
     reach = (
-        members.select("family", "size", F.explode("prefix").alias("shingle"))
+        members.select("family", "size", "shared", F.inline("prefix"))
         .groupBy("shingle", "family")
-        .agg(F.min("size").alias("least"), F.max("size").alias("most"))
+        .agg(F.min("size").alias("least"), F.max(most).alias("most"), F.count("*").alias("rows"))
     )
-    side = F.struct("family", "blocks", "least", "most").alias("a")
+    side = F.struct("family", "blocks", "least", "most", "rows").alias("a")
     sides = save(lookup(reach, counts, "family").select("shingle", side))
-    between = block_join(sides, sides.toDF("shingle", "b"), ["shingle"]).where(
-        f"a.family < b.family AND 100 * a.most >= {percent} * b.least"
-        f" AND 100 * b.most >= {percent} * a.least"
-    )
-    within = counts.where("NOT family.settled").select("family", "blocks", "family", "blocks")
-    pairs = between.select("a.family", "a.blocks", "b.family", "b.blocks").union(within)
+    # The smaller row of a pair allows partners of its own size.
+    pairs = block_join(sides.where("a.least <= a.most"), sides.toDF("shingle", "b"), ["shingle"])
     tiles = save(
-        pairs.toDF("a", "a_blocks", "b", "b_blocks")
+        pairs.where("a.least <= b.most AND b.least <= a.most")
+        .where("a.family != b.family OR (a.rows > 1 AND NOT a.family.settled)")
+        .selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        .select("a.family", "a.blocks", "b.family", "b.blocks")
+        .toDF("a", "a_blocks", "b", "b_blocks")
         .distinct()
         .withColumn("i", every_piece(F.col("a_blocks")))
         .withColumn("j", every_piece(F.col("b_blocks")))

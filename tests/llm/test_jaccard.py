@@ -91,18 +91,26 @@ def test_pairs_lose_no_link(spark, small_blocks):
     }
 
 
-def test_near_copies_of_one_text_cost_no_more_tiles_than_blocks(spark, small_blocks, monkeypatch):
-    tiles, multiply = [], jaccard._multiply
+@pytest.fixture
+def tiles(monkeypatch):
+    """The number of tiles in each product."""
+    counts, multiply = [], jaccard._multiply
 
     def counting(rows, *args, **options):
-        tiles.append(rows.count())
+        counts.append(rows.count())
         return multiply(rows, *args, **options)
 
     monkeypatch.setattr(jaccard, "_multiply", counting)
-    words = prose(0, 100).split()
-    copies = [" ".join([*words[: n % 100], f"x{n}", *words[n % 100 + 1 :]]) for n in range(800)]
-    docs = documents(spark, list(enumerate([*copies, " ".join(words)])))
-    assert bag(jaccard.similar_groups(docs, 3, 90).select("component_id")) == {(0,): 801}
+    return counts
+
+
+def test_near_copies_and_templates_cost_no_more_tiles_than_blocks(spark, small_blocks, tiles):
+    words, template = prose(0, 100).split(), prose(1, 100)
+    copies = [" ".join([*words[: n % 100], f"x{n}", *words[n % 100 + 1 :]]) for n in range(400)]
+    # Most of these pages fall just short of a link with any other.
+    pages = [f"{template} {prose(n + 2, (4, 6, 7, 8, 9)[n % 5])}" for n in range(400)]
+    rows = list(enumerate([*copies, " ".join(words), *pages]))
+    assert bag(jaccard.similar_groups(documents(spark, rows), 3, 90)) == groups_of(rows, 3, 90)
     assert sum(tiles) <= 101
 
 
