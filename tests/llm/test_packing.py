@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkloom.llm.corpus import tokenizer_file
-from linkloom.llm.packing import assemble_sequences, cut_documents, pack_pieces
+from linkloom.llm.packing import WORD_DIVIDER, assemble_sequences, cut_documents, pack_pieces
 from linkloom.llm.packing_plan import fit_repeats, full_combinations, plan_layouts
 from linkloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from tests.llm.texts import ODD_ROWS, documents, prose
@@ -66,6 +66,7 @@ def test_sequences_hold_every_id_exactly_once(spark, name, by_word):
     path, window = tokenizer_file(name), 64
     rows = [(n, prose(n, n % 40)) for n in range(150)] + ODD_ROWS + [(-1, "")] * 200
     rows.append((-2, "It's J̌  ́e<|endoftext|>x　ΟΔΟΣ 12"))
+    rows.append((-3, f"2 {WORD_DIVIDER} 3{WORD_DIVIDER}"))
     library, expected = Tokenizer.from_file(path), Counter()
     for doc_id, text in rows:
         ids = (*library.encode(text or "", add_special_tokens=False).ids, 1)
