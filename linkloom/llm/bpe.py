@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from linkloom.llm.arrays import as_numpy, offsets_of, pack, unpack
+from linkloom.llm.arrays import as_numpy, as_structs, offsets_of, pack, unpack
 from linkloom.llm.corpus import per_worker, text_of
 from linkloom.llm.words import WordMemo, Words, is_space, slice_words, text_blocks
 
@@ -37,13 +37,7 @@ def encode(
     A null or empty text has no ids. The spelling of a special token in a text gives its id, and no
     token is added. Every row stays, and nothing is shuffled.
     """
-
-    def build(definition: str) -> Callable[[pa.Array], pa.Array]:
-        encoder = TrieEncoder(json.loads(definition))
-        memo = WordMemo(encoder.encode_chunks)
-        return lambda texts: memo.encode(encoder.split_chunks(texts))
-
-    block_encoder = per_worker(rows.sparkSession, _read_vocabulary(vocabulary_path), build)
+    block_encoder = per_worker(rows.sparkSession, _read_vocabulary(vocabulary_path), _block_encoder)
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -60,19 +54,34 @@ def decode(
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not valid
     UTF-8 become U+FFFD.
     """
-    spellings = _token_bytes(json.loads(_read_vocabulary(vocabulary_path)))
-    shared = rows.sparkSession.sparkContext.broadcast(spellings)
+    spellings = per_worker(rows.sparkSession, _read_vocabulary(vocabulary_path), _token_bytes)
 
     @F.arrow_udf("string")
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = pa.array([*shared.value, b""], pa.binary())
         for batch in batches:
             for start in range(0, len(batch), TEXTS_PER_DECODE):
-                yield _spell(batch.slice(start, TEXTS_PER_DECODE), table)
+                yield _spell(batch.slice(start, TEXTS_PER_DECODE), spellings())
 
     return rows.withColumn(into, decode_ids(ids))
 
 
+def round_trip(rows: DataFrame, vocabulary_path: str, into: str = "round_trip") -> DataFrame:
+    """Add a struct of the `ids` that `encode` gives and the `text` that `decode` makes of them.
+
+    This takes one Python worker for each task, where the two calls in a row would take two.
+    """
+    definition = _read_vocabulary(vocabulary_path)
+    block_encoder = per_worker(rows.sparkSession, definition, _block_encoder)
+    spellings = per_worker(rows.sparkSession, definition, _token_bytes)
+
+    @F.arrow_udf("ids ARRAY<INT>, text STRING")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in map(block_encoder(), text_blocks(batches)):
+            yield as_structs(ids=ids, text=_spell(ids, spellings()))
+
+    return rows.withColumn(into, there_and_back(text_of()))
+
+
 class TrieEncoder:
     """Encodes distinct words. Tokens are numbered by age: the bytes, then one for each merge."""
 
@@ -199,11 +208,19 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
 
 
-def _token_bytes(vocabulary: dict) -> list[bytes]:
+def _block_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
+    encoder = TrieEncoder(json.loads(definition))
+    memo = WordMemo(encoder.encode_chunks)
+    return lambda texts: memo.encode(encoder.split_chunks(texts))
+
+
+def _token_bytes(definition: str) -> pa.Array:
+    """The bytes of each id, followed by an empty entry."""
+    vocabulary = json.loads(definition)
     alphabet, tokens = _byte_alphabet(), vocabulary["model"]["vocab"]
     spelled = {number: bytes(map(alphabet.get, token)) for token, number in tokens.items()}
     spelled |= {token["id"]: token["content"].encode() for token in vocabulary["added_tokens"]}
-    return [spelled.get(number, b"") for number in range(max(spelled) + 1)]
+    return pa.array([spelled.get(number, b"") for number in range(max(spelled) + 2)], pa.binary())
 
 
 def _spell(lists: pa.ListArray, table: pa.Array) -> pa.Array:

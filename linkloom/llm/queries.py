@@ -38,9 +38,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text they decode to."""
-    vocabulary = tokenizer_file(BYTE_VOCABULARY)
-    encoded = bpe.encode(spread(read_corpus_table(spark, data_dir)), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    docs = spread(read_corpus_table(spark, data_dir))
+    coded = bpe.round_trip(docs, tokenizer_file(BYTE_VOCABULARY))
+    return coded.select("doc_id", "round_trip.*").selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",
