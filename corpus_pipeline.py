@@ -2,6 +2,8 @@
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables. All
 but the last return the columns of `documents`, so a run can be stored and resumed between any two.
+In every stage, any value may be null, texts are taken whole whatever their length, extra columns
+are dropped, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,31 +26,44 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop texts that are not mostly in one learned language, such as null and letterless ones.
 
     The languages are learned from the documents' own labels, and `lang` becomes the predicted one.
+    Without any label, only the texts without a letter go. Repeated rows share their verdict.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
-    identified = identify_languages(docs, learn_languages(docs))
+    profiles = learn_languages(docs)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    identified = identify_languages(docs, profiles)
     kept = identified.where(F.col("language.score") >= MIN_LANGUAGE_SCORE)
     return kept.withColumn("lang", F.col("language.lang")).select(DOCUMENT_COLUMNS)
 
 
 def delete_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete blocks of lines that an earlier document has, and drop the texts that this empties."""
+    """Delete blocks of lines that an earlier document has, and drop the texts that this empties.
+
+    Texts that were null or blank before stay, and so does every copy of a repeated row.
+    """
     cleaned = remove_copied_lines(docs.select(DOCUMENT_COLUMNS))
     return _recounted(cleaned.where((F.size("removed_blocks") == 0) | F.col("text").rlike(r"\S")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    Texts that are null or without words link with nothing. Of a repeated row, one copy stays.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), width=5, percent=80)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags. Every row stays."""
+    """Replace personal data by tags. Every row stays, repeated or not, as does a null text."""
     return _recounted(redact_pii(docs.select(DOCUMENT_COLUMNS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every row, with its place in a sequence of 2,048 tokens."""
+    """The token ids of every piece of every row, with its place in a sequence of 2,048 tokens.
+
+    A null or empty text gives one piece with the end token, and a repeated row is packed again.
+    """
     return pack_pieces(checked_pieces(docs))
 
 
