@@ -2,6 +2,7 @@
 
 Nothing else in the library imports this package. Unless an operator says otherwise, it reads the
 columns `doc_id` and `text`, and a column that it adds replaces an input column of the same name.
+Texts are taken whole whatever their length, and an empty table gives an empty result.
 """
 
 import sys

@@ -35,7 +35,8 @@ def encode(
     """Add the token ids of each whole text, by a byte-level BPE file of the tokenizers library.
 
     A null or empty text has no ids. The spelling of a special token in a text gives its id, and no
-    token is added. Every row stays, and nothing is shuffled.
+    token is added. Every row stays with its other columns, repeated or not, and nothing is
+    shuffled. A column named `into` is replaced, and no rows give no rows.
     """
     block_encoder = per_worker(rows.sparkSession, _read_vocabulary(vocabulary_path), _block_encoder)
 

@@ -83,7 +83,8 @@ def similar_groups(
 
     Links between rows that are known to be connected are not computed, so the near copies of one
     text cost in proportion to their number. Repeated rows each get a result, a null id counts as
-    larger than any other, and other columns are ignored.
+    larger than any other, and other columns are ignored. A null or wordless text has no shingles
+    and is a group of its own. No rows give no rows.
     """
     return _leaders(docs, width, percent).selectExpr(
         "document.doc_id", "size AS n_shingles", "leader.doc_id AS component_id"

@@ -112,6 +112,9 @@ def identify_languages(
     language uses is `und`. `lang` is the learned language with the most letters, ties going to the
     first by name. `score` is its share of all letters times its probability on its own words. A
     null text, one without letters, and any text if nothing was learned, is `und` with score 0.
+
+    Every row stays with its other columns, repeated or not. An earlier `language` is replaced, and
+    no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(profiles))
     block_bytes = BLOCK_BYTES // (1 + len(profiles.languages) // LANGUAGES_PER_FULL_BLOCK)

@@ -43,7 +43,8 @@ def remove_copied_lines(docs: DataFrame, min_chars: int = DEFAULT_MIN_CHARS) ->
 
     Every row stays with its other columns; a null text stays null and a full copy becomes blank.
     Rows equal in id and text are one document and get one result. Null ids come last, and different
-    texts under one id are ordered by their hash.
+    texts under one id are ordered by their hash. An earlier `removed_blocks` is replaced, and no
+    rows give no rows.
     """
     found = unused_name(docs, "copied")
     marked = attach(docs, _find_blocks(docs, min_chars).toDF("document", found), found)

@@ -49,7 +49,7 @@ def score_documents(
     `pseudo_count` to the count of every token, and `score` by the whole model.
 
     There is one result per row. Repeated rows count each time, ids may be null, and other columns
-    are ignored. Without training rows, all scores are 0.
+    are ignored. Without training rows, all scores are 0, and no rows give no rows.
     """
     if order < 1 or pseudo_count <= 0:
         raise ValueError("order and pseudo_count must be positive")

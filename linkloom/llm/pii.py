@@ -44,7 +44,8 @@ def find_pii(docs: DataFrame, min_confidence: float = 0.6) -> DataFrame:
     overlaps no seed, and is marked wherever its value occurs.
 
     Every row stays with its other columns. A null or empty text has no findings. Ids may be null or
-    repeat, and repeating a row or a sentence adds no confidence.
+    repeat, and repeating a row or a sentence adds no confidence. An earlier `pii` is replaced, and
+    no rows give no rows.
     """
     span = F.struct("kind", "start", "end", "confidence").alias("span")
     ordered = F.struct(F.array_position(F.lit(KINDS), F.col("kind")), "start", span)

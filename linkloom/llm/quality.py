@@ -129,7 +129,12 @@ def judge_quality(
     risk: float = 0.05,
     doubt: float = 0.05,
 ) -> DataFrame:
-    """Measure every document, calibrate on all labels, and apply the cutoffs; one scan of texts."""
+    """Measure every document, calibrate on all labels, and apply the cutoffs; one scan of texts.
+
+    Gives the columns of `measure_quality` and `apply_cutoffs`, once for each row, repeated or not.
+    Null and empty texts fail, a value right at a cutoff passes, and a null id has no label. Without
+    labels the base rules decide, and no documents give no rows.
+    """
     measured = save(measure_quality(docs, stratum))
     return apply_cutoffs(measured, calibrate_cutoffs(measured, labels, risk, doubt))
 
