@@ -16,13 +16,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import as_lists, as_numpy, offsets_of, pack, run_starts, unpack
+from linkloom.llm.arrays import as_lists, as_numpy, offsets_of, pack, row_sums, run_starts, unpack
 from linkloom.llm.corpus import spread
 from linkloom.llm.words import hash_words, split_words, text_blocks
 from linkloom.plans.ordering import union_all
 from linkloom.plans.scratch import store_table
 
 KEYS_PER_SHARD = 1_000_000
+# Nearly all counts are small, so each travels as one byte. Those from this value on follow in full.
+LARGE_COUNT = 255
+COUNT_COLUMNS = "small BINARY, large BINARY"
 # A row can hold megabytes, so the writer must check the size of a row group after every row.
 WIDE_ROWS = {
     "compression": "zstd",
@@ -43,7 +46,7 @@ class Block:
 
 
 def store_blocks(docs: DataFrame) -> DataFrame:
-    """Store each row's non-null `text` as hashed words, A-Z lowered, along with its struct `tag`."""
+    """Store each row's non-null `text` as hashed words, A-Z lowered, with its struct `tag`."""
 
     def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -88,8 +91,8 @@ def count_keys(
                 block = _read_block(batch, row)
                 yield _requests(block.first_row, *keys_of(block), shards)
 
-    requests = blocks.mapInArrow(ask, "block BIGINT, shard BIGINT, keys BINARY, counts BINARY")
-    schema = "block BIGINT, shard BIGINT, totals BINARY, distinct BIGINT"
+    requests = blocks.mapInArrow(ask, f"block BIGINT, shard BIGINT, keys BINARY, {COUNT_COLUMNS}")
+    schema = f"block BIGINT, shard BIGINT, distinct BIGINT, {COUNT_COLUMNS}"
     return store_table(requests.groupBy("shard").applyInArrow(_answer, schema), WIDE_ROWS).frame
 
 
@@ -105,10 +108,10 @@ def map_counted(
     def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
         answers = answers.sort_by("shard")
         parts = (answers.filter(pc.field("part") == part) for part in numbers)
-        return function(_read_block(stored, 0), [unpack(p["totals"], np.int64)[0] for p in parts])
+        return function(_read_block(stored, 0), list(map(_unpack_counts, parts)))
 
     answers = union_all(
-        totals.select("block", "shard", "totals", F.lit(part).alias("part"))
+        totals.drop("distinct").withColumn("part", F.lit(part))
         for part, totals in enumerate(counted)
     )
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
@@ -131,7 +134,7 @@ def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) ->
             "block": np.full(len(starts), block),
             "shard": owner[starts],
             "keys": pack(keys, offsets),
-            "counts": pack(counts.astype(np.int32), offsets),
+            **_pack_counts(counts, offsets),
         }
     )
 
@@ -139,14 +142,28 @@ def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) ->
 def _answer(requests: pa.Table) -> pa.Table:
     keys, offsets = unpack(requests["keys"], np.uint64)
     slots, _ = pd.factorize(keys)
-    totals = np.bincount(slots, unpack(requests["counts"], np.int32)[0]).astype(np.int64)
+    totals = np.bincount(slots, _unpack_counts(requests)).astype(np.int64)
     distinct = np.zeros(len(requests), np.int64)
     distinct[0] = np.count_nonzero(totals)
     return pa.table(
         {
             "block": requests["block"],
             "shard": requests["shard"],
-            "totals": pack(totals[slots], offsets),
             "distinct": distinct,
+            **_pack_counts(totals[slots], offsets),
         }
     )
+
+
+def _pack_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    large = counts >= LARGE_COUNT
+    return {
+        "small": pack(np.minimum(counts, LARGE_COUNT).astype(np.uint8), offsets),
+        "large": pack(counts[large].astype(np.int64), offsets_of(row_sums(large, offsets))),
+    }
+
+
+def _unpack_counts(rows: pa.Table) -> np.ndarray:
+    counts = unpack(rows["small"], np.uint8)[0].astype(np.int64)
+    counts[counts == LARGE_COUNT] = unpack(rows["large"], np.int64)[0]
+    return counts
