@@ -1,9 +1,10 @@
 """Delete the blocks of lines that a document has taken over from earlier documents.
 
-Each repeated line pairs its document with the earliest one that holds it, so there are at most as
-many pairs as lines, however many documents share one. A document is aligned with its partners by
-patience diff, starting with the partner that the rarest line points to: that is the likeliest
-source. Frequent lines get their own alignment only if they are still there by then.
+A seed is a shortest run of lines that is long enough to be a block, and the seeds within a block
+cover it. Each repeated seed pairs its document with the earliest one that holds it, so there are at
+most two pairs for each line, however many documents share one. A document is aligned with its
+partners by patience diff, starting with the partner that the rarest seed points to: that is the
+likeliest source. What the diff leaves of a partner's seeds goes as well, so no block stays.
 
 All of this runs on line hashes, and a partner sends only the pages of them that a block around the
 shared line could reach. Texts are read once to hash them and once to rewrite them.
@@ -15,7 +16,9 @@ from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,7 +32,7 @@ DEFAULT_MIN_CHARS = 40
 BLANKS = " \t\r\v\f"
 LINES_PER_PAGE = 32
 LINES_PER_REALIGNMENT = 200
-RESULTS_PER_BATCH = 1000
+DOCUMENTS_PER_BATCH = 1000
 BLOCK_TYPE = "STRUCT<first_line: INT, last_line: INT, source_id: BIGINT>"
 
 
@@ -40,6 +43,7 @@ def remove_copied_lines(docs: DataFrame, min_chars: int = DEFAULT_MIN_CHARS) ->
     that hold at least `min_chars` characters; shorter ones recur by chance. It is listed with its
     `first_line` and `last_line`, counted from 0, and that document's `source_id`. Lines are
     compared without surrounding blanks. Empty lines never break a block, and go only from within.
+    Where blocks overlap, each line is listed once, so a listed part can be under `min_chars`.
 
     Every row stays with its other columns; a null text stays null and a full copy becomes blank.
     Rows equal in id and text are one document and get one result. Null ids come last, and different
@@ -119,7 +123,7 @@ def _find_blocks(docs: DataFrame, min_chars: int) -> DataFrame:
         )
         .dropDuplicates(["document"])
     )
-    wanted = save(_wanted_pages(_repeated_lines(hashed, min_chars)))
+    wanted = save(_wanted_pages(_repeated_seeds(hashed, min_chars)))
     partners = lookup(wanted, _pages(hashed), ["source", "page"])
     # A document's own lines have no rarity, so they arrive once, ahead of its partners.
     work = (
@@ -141,7 +145,7 @@ def _find_blocks(docs: DataFrame, min_chars: int) -> DataFrame:
             for document, group in groupby(rows, itemgetter("document"))
             if (copied := _LaterDocument(next(group), min_chars).without(group))["blocks"]
         )
-        for some in batched(results, RESULTS_PER_BATCH):
+        for some in batched(results, DOCUMENTS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     return work.mapInArrow(align, schema)
@@ -157,54 +161,98 @@ def _pages(hashed: DataFrame) -> DataFrame:
     )
 
 
-def _repeated_lines(hashed: DataFrame, min_chars: int) -> DataFrame:
-    """Lines with an `origin` in an earlier document, and the `run` of such lines around each."""
-    filled = """filter(
-        transform(hashes, (hash, line) -> struct(hash, line, sizes[line] AS size)),
-        item -> item.size > 0) AS items"""
-    lines = (
-        hashed.selectExpr("document", filled)
-        .selectExpr("document", "size(items) - 1 AS last", "items")
-        .selectExpr("document", "last", "posexplode(items) AS (place, item)")
-        .select("document", "last", "place", "item.*")
+def _seed_bounds(sizes: np.ndarray, min_chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last index of each seed among non-empty lines of the given sizes.
+
+    A seed starts at each line and one ends at each: a line too near a block's end to start one
+    there lies in the seed that ends the block. The one that starts at a line takes in the next
+    line at least, so that empty lines between the two are covered too.
+    """
+    places, ends = np.arange(len(sizes)), np.cumsum(sizes, dtype=np.int64)
+    starts = ends - sizes
+    ahead = np.maximum(np.searchsorted(ends, starts + min_chars), places + 1)
+    behind = np.minimum(np.searchsorted(starts, ends - min_chars, "right") - 1, places)
+    starting, ending = ahead < len(sizes), (behind >= 0) & (ahead[behind] != places)
+    return np.r_[places[starting], behind[ending]], np.r_[ahead[starting], places[ending]]
+
+
+def _seed_columns(docs: pa.RecordBatch, min_chars: int) -> list:
+    counts = docs["sizes"].value_lengths().fill_null(0).to_numpy()
+    sizes = docs["sizes"].flatten().to_numpy()
+    lines = np.flatnonzero(sizes)
+    owners = np.repeat(np.arange(len(docs)), counts)[lines]
+    first, last = _seed_bounds(sizes[lines], min_chars)
+    within = owners[first] == owners[last]
+    first, last = first[within], last[within]
+    line_hashes = docs["hashes"].flatten().to_numpy()[lines]
+    hashes, several = line_hashes[first], first < last
+    hashes.view(np.uint64)[several] = np.fromiter(
+        (
+            xxhash.xxh64_intdigest(line_hashes[a : b + 1])
+            for a, b in zip(first[several].tolist(), last[several].tolist())
+        ),
+        np.uint64,
     )
+    offsets, owner = np.searchsorted(owners, np.arange(len(docs) + 1)), owners[first]
+    places = (index - offsets[owner] for index in (first, last, offsets[owner + 1] - 1))
+    return [docs["document"].take(owner), hashes, *(place.astype(np.int32) for place in places)]
+
+
+def _seeds(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """Each seed's `hash`, and its `place` and `end` among non-empty lines from 0 to `last`."""
+    key_type = hashed.schema["document"].dataType.simpleString()
+    schema = StructType.fromDDL(f"document {key_type}, hash BIGINT, place INT, end INT, last INT")
+    arrow_schema = to_arrow_schema(schema)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), DOCUMENTS_PER_BATCH):
+                columns = _seed_columns(batch.slice(start, DOCUMENTS_PER_BATCH), min_chars)
+                yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
+
+    return hashed.mapInArrow(cut, schema)
+
+
+def _repeated_seeds(hashed: DataFrame, min_chars: int) -> DataFrame:
+    """Seeds with an `origin` in an earlier document, and the `run` of such seeds around each."""
+    seeds = _seeds(hashed, min_chars)
     origin = F.min(F.struct("document", "place", "last")).alias("origin")
-    origins = lines.groupBy("hash").agg(origin, F.count("*").alias("holders"))
-    repeats = lookup(lines, save(origins.where("holders > 1")), "hash")
-    skipped = F.col("place") - F.row_number().over(Window.partitionBy("document").orderBy("place"))
-    run = {"first": F.min("place"), "last": F.max("place"), "chars": F.sum("size")}
-    whole_run = Window.partitionBy("document", "skipped")
-    # A block lies within a run of repeated lines, so short runs need no alignment.
+    origins = seeds.groupBy("hash").agg(origin, F.count("*").alias("holders"))
+    repeats = lookup(seeds, save(origins.where("holders > 1")), "hash")
+    ascending = Window.partitionBy("document").orderBy("place", "end")
+    apart = F.col("place") > F.lag("end").over(ascending) + 1
+    run = {"first": F.min("place"), "last": F.max("end")}
+    whole_run = Window.partitionBy("document", "breaks")
     return (
         repeats.where("origin.document < document")
-        .withColumn("skipped", skipped)
+        .withColumn("apart", apart)
+        .withColumn("breaks", F.count_if("apart").over(ascending))
         .withColumn("run", F.struct(*(c.over(whole_run).alias(name) for name, c in run.items())))
-        .where(F.col("run.chars") >= min_chars)
     )
 
 
 def _wanted_pages(repeats: DataFrame) -> DataFrame:
-    """Each `page` of a `source` that a `document` needs, with the `holders` of their rarest line.
+    """Each `page` of a `source` that a `document` needs, with the `holders` of their rarest seed.
 
-    A pair's first page also lists the `lines` that point to that source.
+    A pair's first page also lists the `seeds` that point to that source.
     """
     reach = repeats.selectExpr(
         "document",
         "origin.document AS source",
-        "line",
+        "struct(place, end) AS seed",
         "holders",
         f"int(greatest(origin.place - place + run.first, 0) div {LINES_PER_PAGE}) AS low",
         f"int(least(origin.place - place + run.last, origin.last) div {LINES_PER_PAGE}) AS high",
     )
-    ascending = Window.partitionBy("document", "source").orderBy("low", "line")
+    ascending = Window.partitionBy("document", "source").orderBy("low", "seed")
     covered = F.max("high").over(ascending.rowsBetween(Window.unboundedPreceding, -1))
     pages = "sort_array(flatten(collect_list(if(low <= high, sequence(low, high), NULL)))) AS pages"
     return (
         reach.withColumn("low", F.greatest("low", covered + 1))
         .groupBy("document", "source")
-        .agg(*map(F.expr, ("collect_list(line) AS lines", "min(holders) AS holders", pages)))
-        .select("document", "source", "holders", F.inline(F.arrays_zip("pages", F.array("lines"))))
-        .toDF("document", "source", "holders", "page", "lines")
+        .agg(*map(F.expr, ("collect_list(seed) AS seeds", "min(holders) AS holders", pages)))
+        .select("document", "source", "holders", F.inline(F.arrays_zip("pages", F.array("seeds"))))
+        .toDF("document", "source", "holders", "page", "seeds")
     )
 
 
@@ -235,7 +283,8 @@ class _LaterDocument:
     def without(self, partners: Iterator[dict]) -> dict:
         """The `blocks` that go, and for each line whether it `stays`."""
         for partner, (first, *further) in groupby(partners, itemgetter("source")):
-            if not any(self._stays[number] for number in first["lines"]):
+            seeds = [(seed["place"], seed["end"]) for seed in first["seeds"]]
+            if not any(self._stays[number] for seed in seeds for number in self._span(*seed)):
                 continue
             pages = (enumerate(p["hashes"], p["page"] * LINES_PER_PAGE) for p in (first, *further))
             earlier, source = _Lines(chain.from_iterable(pages)), partner["doc_id"]
@@ -245,6 +294,8 @@ class _LaterDocument:
             for places in batched(unaligned, LINES_PER_REALIGNMENT):
                 while len(rest := self._delete(places, earlier, source)) < len(places):
                     places = rest
+            for seed in sorted(seeds):
+                self._remove(self._span(*seed), source)
         return {"blocks": sorted(self._blocks), "stays": self._stays}
 
     def _delete(self, places: Sequence[int], earlier: _Lines, source: int) -> list[int]:
@@ -255,12 +306,23 @@ class _LaterDocument:
         matches = patience_diff([earlier.hashes[place] for place in theirs], own)
         steps = ((theirs[i] - n, places[j] - n, places[j]) for n, (i, j) in enumerate(matches))
         for _, run in groupby(steps, itemgetter(0, 1)):
-            numbers = [self._numbers[place] for *_, place in run]
-            first, stop = numbers[0], numbers[-1] + 1
-            if sum(self._sizes[first:stop]) >= self._min_chars:
-                self._stays[first:stop] = [False] * (stop - first)
-                self._blocks.append((first, stop - 1, source))
+            matched = [place for *_, place in run]
+            span = self._span(matched[0], matched[-1])
+            if sum(self._sizes[span.start : span.stop]) >= self._min_chars:
+                self._remove(span, source)
         return self._remaining(places)
 
+    def _span(self, first: int, last: int) -> range:
+        """The numbers of all lines from one place to another, empty ones included."""
+        return range(self._numbers[first], self._numbers[last] + 1)
+
+    def _remove(self, span: range, source: int) -> None:
+        """Delete and list the parts of a block that no other block has taken."""
+        for stays, part in groupby(span, self._stays.__getitem__):
+            if stays:
+                numbers = list(part)
+                self._blocks.append((numbers[0], numbers[-1], source))
+        self._stays[span.start : span.stop] = [False] * len(span)
+
     def _remaining(self, places: Sequence[int]) -> list[int]:
         return [place for place in places if self._stays[self._numbers[place]]]

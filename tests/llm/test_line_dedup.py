@@ -1,8 +1,10 @@
 """Patience diff, and the blocks that it removes."""
 
+import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -17,6 +19,15 @@ def text_of(letters):
     return "\n".join({"}": "}", "_": ""}.get(letter, prose(letter, 12)) for letter in letters)
 
 
+def blocks_of(text, min_chars):
+    """Every run of non-empty lines with enough characters, and the line numbers that it spans."""
+    filled = [(n, line.strip()) for n, line in enumerate(text.split("\n")) if line.strip()]
+    for start, stop in combinations(range(len(filled) + 1), 2):
+        numbers, lines = zip(*filled[start:stop])
+        if sum(map(len, lines)) >= min_chars:
+            yield lines, range(numbers[0], numbers[-1] + 1)
+
+
 @given(st.text("abcdef"), st.text("abcdef"))
 def test_a_diff_pairs_equal_items_in_order(earlier, later):
     matches = patience_diff(earlier, later)
@@ -77,6 +88,34 @@ def test_a_long_source_sends_only_the_pages_around_a_shared_block(spark, monkeyp
     assert asked[0] <= 2 * len(quoting)
 
 
+def test_a_block_goes_even_if_its_lines_first_occurred_apart(spark):
+    lines = [prose(n, 3) for n in range(20)]
+    menu = "\n".join(lines)
+    result = remove_copied_lines(documents(spark, [*enumerate(lines), (100, menu), (200, menu)]))
+    expected = [*enumerate(lines), (100, menu), (200, "")]
+    assert bag(result.select("doc_id", "text")) == Counter(expected)
+
+
+@pytest.mark.parametrize("min_chars", [1, 40, 90])
+def test_the_lines_that_go_are_those_of_a_brute_force_search(spark, as_if_large, min_chars):
+    draw = random.Random(min_chars)
+    sizes = [1, 1, 5, 13, 19, 20, 20, 21, 39, 40, 41, 95]
+    pool = ["", " ", *(letter * size for letter, size in zip("abcdefghijkl", sizes))]
+    texts = ["\n".join(draw.choices(pool, k=draw.randrange(25))) for _ in range(150)]
+    result = remove_copied_lines(documents(spark, list(enumerate(texts))), min_chars)
+    seen = set()
+    for text, row in zip(texts, result.orderBy("doc_id").collect(), strict=True):
+        lines, blocks = text.split("\n"), list(blocks_of(text, min_chars))
+        gone = {n for block, span in blocks if block in seen for n in span}
+        seen.update(block for block, _ in blocks)
+        assert row.text == "\n".join(line for n, line in enumerate(lines) if n not in gone)
+        assert [n for a, b, _ in row.removed_blocks for n in range(a, b + 1)] == sorted(gone)
+        for first, last, source in row.removed_blocks:
+            part = tuple(filter(str.strip, lines[first : last + 1]))
+            assert source < row.doc_id
+            assert not part or part in dict(blocks_of(texts[source], 1))
+
+
 def test_odd_rows(spark):
     copies = [(907, LONG_TEXT + "\nnew"), (907, LONG_TEXT + "\nnew"), (None, LONG_TEXT)]
     docs = documents(spark, ODD_ROWS + copies)
