@@ -7,7 +7,8 @@ partners by patience diff, starting with the partner that the rarest seed points
 likeliest source. What the diff leaves of a partner's seeds goes as well, so no block stays.
 
 All of this runs on line hashes, and a partner sends only the pages of them that a block around the
-shared line could reach. Texts are read once to hash them and once to rewrite them.
+shared seed could reach. They lie where the partner holds the whole seed, wherever else it has the
+single lines. Texts are read once to hash them and once to rewrite them.
 """
 
 from bisect import bisect_left

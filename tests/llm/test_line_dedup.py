@@ -96,6 +96,16 @@ def test_a_block_goes_even_if_its_lines_first_occurred_apart(spark):
     assert bag(result.select("doc_id", "text")) == Counter(expected)
 
 
+def test_a_block_goes_even_if_its_source_has_the_lines_on_an_earlier_page(spark):
+    a, b = "a" * 25, "b" * 25
+    book = [prose(n, 3) for n in range(120)]
+    book[0], book[5], book[100:102] = b, a, [a, b]
+    rows = [(1, "\n".join(book)), (2, f"own\n{a}\n{b}")]
+    result = remove_copied_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [row.text for row in result] == [rows[0][1], "own"]
+    assert [tuple(block) for block in result[1].removed_blocks] == [(1, 2, 1)]
+
+
 @pytest.mark.parametrize("min_chars", [1, 40, 90])
 def test_the_lines_that_go_are_those_of_a_brute_force_search(spark, as_if_large, min_chars):
     draw = random.Random(min_chars)
