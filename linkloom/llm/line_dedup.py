@@ -32,7 +32,6 @@ from linkloom.plans.skew import lookup
 DEFAULT_MIN_CHARS = 40
 BLANKS = " \t\r\v\f"
 LINES_PER_PAGE = 32
-LINES_PER_REALIGNMENT = 200
 DOCUMENTS_PER_BATCH = 1000
 BLOCK_TYPE = "STRUCT<first_line: INT, last_line: INT, source_id: BIGINT>"
 
@@ -240,7 +239,7 @@ def _wanted_pages(repeats: DataFrame) -> DataFrame:
     reach = repeats.selectExpr(
         "document",
         "origin.document AS source",
-        "struct(place, end) AS seed",
+        "struct(place, end, origin.place - place AS shift) AS seed",
         "holders",
         f"int(greatest(origin.place - place + run.first, 0) div {LINES_PER_PAGE}) AS low",
         f"int(least(origin.place - place + run.last, origin.last) div {LINES_PER_PAGE}) AS high",
@@ -257,6 +256,16 @@ def _wanted_pages(repeats: DataFrame) -> DataFrame:
     )
 
 
+def _joined(seeds: list[dict]) -> list[tuple[int, int]]:
+    """The first and last place of each chain of seeds that touch in both documents."""
+    chains = []
+    for shift, place, end in sorted(map(itemgetter("shift", "place", "end"), seeds)):
+        if chains and chains[-1][0] == shift and place <= chains[-1][2] + 1:
+            place = chains.pop()[1]
+        chains.append((shift, place, end))
+    return sorted((place, end) for _, place, end in chains)
+
+
 class _Lines:
     """The hashes of non-empty lines by their place in a document, and the places of each hash."""
 
@@ -284,23 +293,20 @@ class _LaterDocument:
     def without(self, partners: Iterator[dict]) -> dict:
         """The `blocks` that go, and for each line whether it `stays`."""
         for partner, (first, *further) in groupby(partners, itemgetter("source")):
-            seeds = [(seed["place"], seed["end"]) for seed in first["seeds"]]
-            if not any(self._stays[number] for seed in seeds for number in self._span(*seed)):
+            spans = [self._span(*block) for block in _joined(first["seeds"])]
+            if not any(self._stays[number] for span in spans for number in span):
                 continue
             pages = (enumerate(p["hashes"], p["page"] * LINES_PER_PAGE) for p in (first, *further))
             earlier, source = _Lines(chain.from_iterable(pages)), partner["doc_id"]
             shared = self._lines.places_of(earlier.hashes.values())
-            unaligned = self._delete(shared, earlier, source)
-            # A diff keeps the order of lines, so moved and repeated blocks need further ones.
-            for places in batched(unaligned, LINES_PER_REALIGNMENT):
-                while len(rest := self._delete(places, earlier, source)) < len(places):
-                    places = rest
-            for seed in sorted(seeds):
-                self._remove(self._span(*seed), source)
+            self._delete(shared, earlier, source)
+            # A diff keeps the order of lines, so moved and repeated blocks go by their seeds.
+            for span in spans:
+                self._remove(span, source)
         return {"blocks": sorted(self._blocks), "stays": self._stays}
 
-    def _delete(self, places: Sequence[int], earlier: _Lines, source: int) -> list[int]:
-        """Delete the aligned blocks among some lines, and return the places that are left."""
+    def _delete(self, places: Sequence[int], earlier: _Lines, source: int) -> None:
+        """Delete the aligned blocks among some lines."""
         places = self._remaining(places)
         own = [self._lines.hashes[place] for place in places]
         theirs = earlier.places_of(own)
@@ -311,7 +317,6 @@ class _LaterDocument:
             span = self._span(matched[0], matched[-1])
             if sum(self._sizes[span.start : span.stop]) >= self._min_chars:
                 self._remove(span, source)
-        return self._remaining(places)
 
     def _span(self, first: int, last: int) -> range:
         """The numbers of all lines from one place to another, empty ones included."""

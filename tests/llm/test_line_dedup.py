@@ -106,6 +106,14 @@ def test_a_block_goes_even_if_its_source_has_the_lines_on_an_earlier_page(spark)
     assert [tuple(block) for block in result[1].removed_blocks] == [(1, 2, 1)]
 
 
+def test_each_of_many_moved_blocks_goes_whole(spark):
+    blocks = ["\n".join(f"verse {n:03} line {k}" for k in range(3)) for n in range(150)]
+    rows = [(1, "\n".join(blocks)), (2, "\n".join(reversed(blocks)))]
+    first, second = remove_copied_lines(documents(spark, rows)).orderBy("doc_id").collect()
+    assert (first.text, second.text) == (rows[0][1], "")
+    assert list(map(tuple, second.removed_blocks)) == [(n, n + 2, 1) for n in range(0, 450, 3)]
+
+
 @pytest.mark.parametrize("min_chars", [1, 40, 90])
 def test_the_lines_that_go_are_those_of_a_brute_force_search(spark, as_if_large, min_chars):
     draw = random.Random(min_chars)
