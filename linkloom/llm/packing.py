@@ -4,28 +4,23 @@ Only the histogram of piece lengths leaves the executors. Pieces are numbered in
 and a plan, whose size depends on the window alone, maps each number to its place.
 """
 
-import os
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import accumulate, batched, pairwise
-from pathlib import Path
+from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from linkloom.llm.arrays import as_lists, as_numpy, offsets_of, owners, pack, places, unpack
-from linkloom.llm.corpus import per_worker, spread, text_of, unused_name
+from linkloom.llm.corpus import spread, text_of, unused_name
 from linkloom.llm.packing_plan import plan_layouts
-from linkloom.llm.words import WordMemo, split_words, text_blocks
+from linkloom.llm.tokenizing import shared_encoder
+from linkloom.llm.words import text_blocks
 from linkloom.plans.ordering import number_rows
 from linkloom.plans.scratch import keeps_only_result, save
 
 DEFAULT_WINDOW = 2048
-TEXTS_PER_CALL = 200
-WORD_DIVIDER = "^"
 TOKEN_ID = np.dtype("<u4")
 
 
@@ -44,8 +39,7 @@ def cut_documents(
 
     Set `by_word` if the tokenizer drops white space; each worker then encodes a word only once.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    encoder = per_worker(docs.sparkSession, definition, partial(_block_encoder, by_word=by_word))
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, by_word)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -91,38 +85,6 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = DEFAULT_WIN
     )
 
 
-def _block_encoder(definition: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    # A task has one core, and every further thread would only keep a cache of its own.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    if not by_word:
-        return lambda texts: pa.array(_token_ids(tokenizer, as_numpy(texts)), pa.list_(pa.int32()))
-    memo = WordMemo(lambda words: list(_word_ids(tokenizer, words)))
-    return lambda texts: memo.encode(split_words(texts))
-
-
-def _token_ids(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
-    return [
-        encoding.ids
-        for some in batched(texts, TEXTS_PER_CALL)
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)
-    ]
-
-
-def _word_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[list[int]]:
-    """Words are cheaper to encode as one text with dividers, unless one holds a divider itself."""
-    (divider,) = _token_ids(tokenizer, [WORD_DIVIDER])
-    for some in batched(words, TEXTS_PER_CALL):
-        (ids,) = _token_ids(tokenizer, [f" {WORD_DIVIDER} ".join([*some, ""])])
-        ends = [place for place, token in enumerate(ids) if token in divider]
-        if len(ends) == len(some):
-            yield from (ids[before + 1 : end] for before, end in pairwise([-1, *ends]))
-        else:
-            yield from _token_ids(tokenizer, some)
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, end_id: int, window: int) -> pa.RecordBatch:
     bounds = as_numpy(ids.offsets).astype(np.int64)
     tokens = np.insert(as_numpy(ids.values), bounds[1:], end_id).astype(TOKEN_ID)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from linkloom.llm.corpus import tokenizer_file
-from linkloom.llm.packing import WORD_DIVIDER, assemble_sequences, cut_documents, pack_pieces
+from linkloom.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from linkloom.llm.packing_plan import fit_repeats, full_combinations, plan_layouts
 from linkloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
+from linkloom.llm.tokenizing import WORD_DIVIDER
 from tests.llm.texts import ODD_ROWS, documents, prose
 from tests.support import frame
 
