@@ -43,10 +43,10 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def split_words(texts: pa.Array) -> Words:
-    """The runs of characters other than ASCII white space."""
+def split_words(texts: pa.Array, divides: Callable[[np.ndarray], np.ndarray] = is_space) -> Words:
+    """The runs of characters between the ASCII bytes that `divides` marks."""
     data, bounds = unpack(texts, np.uint8)
-    solid = ~is_space(data)
+    solid = ~divides(data)
     opens = run_starts(solid)
     opens[bounds[bounds < len(data)]] = True
     opens &= solid
