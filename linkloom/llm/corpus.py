@@ -1,16 +1,21 @@
 """Column expressions and plan helpers that the text operators share."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from linkloom.plans.skew import fits_bytes
 from linkloom.session import scoped_settings
 
 SMALL_BYTES_PER_CORE = 4 << 20
+ROWS_PER_BATCH = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -56,6 +61,20 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if fits_bytes(rows, cores * SMALL_BYTES_PER_CORE) else rows
 
 
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows through a generator of rows, in Arrow batches both ways."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for some in batched(function(given), ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
 def per_worker[T](
     spark: SparkSession, definition: str, build: Callable[[str], T]
 ) -> Callable[[], T]:

@@ -4,6 +4,7 @@ Each takes a session and the folder. Vocabulary files are read from the folder i
 """
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
@@ -16,7 +17,9 @@ from pyspark.sql.types import StructType
 
 from linkloom.llm import bpe
 from linkloom.llm.chat import format_chats, parse_window, unescape
-from linkloom.llm.corpus import spread, tokenizer_file
+from linkloom.llm.chat_repair import FAULTS, repair_conversations
+from linkloom.llm.corpus import map_rows, spread, tokenizer_file
+from linkloom.llm.divergence import audit_sources
 from linkloom.llm.jaccard import similar_groups
 from linkloom.llm.language import identify_languages, learn_languages
 from linkloom.llm.line_dedup import remove_copied_lines
@@ -25,10 +28,13 @@ from linkloom.llm.neighbours import build_index, nearest_neighbours
 from linkloom.llm.packing import cut_documents, pack_pieces
 from linkloom.llm.pii import LEARNED, SEED_PATTERNS, find_pii
 from linkloom.llm.quality import judge_quality
+from linkloom.llm.token_files import read_token_files, write_token_files
+from linkloom.plans.scratch import new_folder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+REPAIR_COUNTS = [*FAULTS, "cost"]
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -127,6 +133,79 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_corpus_table(spark, data_dir), width=3, percent=90)
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as token files, and read back each one's place and checksum."""
+    docs, folder = read_corpus_table(spark, data_dir), new_folder(spark, "tokens")
+    write_token_files(docs, folder, tokenizer_file(WORD_VOCABULARY), END_OF_DOCUMENT, by_word=True)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the 50 terms that it overuses."""
+    return audit_sources(read_corpus_table(spark, data_dir))
+
+
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS row, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+used AS (
+    SELECT row, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs),
+kept AS (
+    SELECT lang, term, count(*) AS lang_count FROM used
+    GROUP BY ALL HAVING count(DISTINCT row) >= 30),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, lang_count::HUGEINT AS lang_count, count(row)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN used USING (lang, source, term) GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, n, 1 + 1000000000 * (n + 5) // sum(n + 5) OVER own AS p,
+           1 + 1000000000 * (lang_count + 5) // sum(lang_count + 5) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN distances USING (lang, source, item) WHERE source != item
+    UNION ALL
+    SELECT lang, source, 'term', term, p - q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 50"""
+
+
+def repair_digests(turns: DataFrame, expected: DataFrame) -> DataFrame:
+    """Per conversation, its faults, the cost and audit of its repair, and a digest of the result.
+
+    A `conv_id` of `expected` that has no turns is reported as an empty conversation. A digest is
+    sequential, so the sections of a long conversation stream through one task, in order.
+    """
+    lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
+    sections = repair_conversations(turns).withColumn("text", F.array_join(lines, "\n"))
+    counts = ", ".join(f"{name} BIGINT" for name in REPAIR_COUNTS)
+    parts = sections.where("NOT whole").drop("turns").repartition("conv_id")
+    long = map_rows(
+        parts.sortWithinPartitions("conv_id", "section"),
+        _joined_sections,
+        f"conv_id BIGINT, {counts}, audit STRING, repaired_sha256 STRING",
+    )
+    short = sections.where("whole").withColumn("repaired_sha256", F.sha2("text", 256))
+    reports = short.select(long.columns).unionByName(long)
+    chat = F.struct("conv_id").alias("chat")
+    empty = {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    return (
+        reports.select(chat, *reports.columns[1:])
+        .join(expected.select(chat).distinct(), "chat", "full")
+        .select("chat.conv_id", *reports.columns[1:])
+        .fillna(dict.fromkeys(REPAIR_COUNTS, 0) | empty)
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, then digest the turns and training targets read back from the windows.
 
@@ -153,6 +232,19 @@ def in_holdout(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == 0, F.lit(False))
 
 
+def _joined_sections(sections: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, own in groupby(sections, itemgetter("conv_id")):
+        totals, audits, digest, divider = Counter(), [], hashlib.sha256(), b""
+        for section in own:
+            totals.update({name: section[name] for name in REPAIR_COUNTS})
+            audits.append(section["audit"])
+            if section["text"]:
+                digest.update(divider + section["text"].encode())
+                divider = b"\n"
+        described = {"audit": "".join(audits), "repaired_sha256": digest.hexdigest()}
+        yield {"conv_id": conv_id, **totals, **described}
+
+
 def _read_back(windows: Iterable[dict]) -> tuple:
     turns, targets = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = n_windows = 0
