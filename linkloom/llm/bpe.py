@@ -3,18 +3,20 @@
 Taking the last token off an encoding leaves the encoding of the remaining prefix. So a prefix needs
 only one state, its last token, and that follows from the states of the shorter prefixes. Each
 worker puts the words that it has not met yet into a trie and propagates these states depth first.
+The trie has nodes only where words part or end, so a text without spaces costs no node per byte.
 """
 
 import json
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -24,7 +26,11 @@ from linkloom.llm.words import WordMemo, Words, is_space, slice_words, text_bloc
 
 WORDS_PER_TRIE = 20_000
 TEXTS_PER_DECODE = 1000
-WORD_END = ""
+WORD_END = -1
+# The splitter takes dozens of bytes for each one of its input, so it is shown this much at a time.
+CHARS_PER_SPLIT = 1 << 16
+# No word's end depends on anything this many characters after it.
+SPLIT_MARGIN = 8
 # In UTF-8, all white space outside ASCII begins with one of these bytes.
 SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -53,7 +59,8 @@ def decode(
     """Add the text that each list of ids spells, special tokens included.
 
     A null list gives the empty text, null and unknown ids are skipped, and bytes that are not valid
-    UTF-8 become U+FFFD.
+    UTF-8 become U+FFFD. Every row stays with its other columns, repeated or not. A column named
+    `into` is replaced, and no rows give no rows.
     """
     spellings = per_worker(rows.sparkSession, _read_vocabulary(vocabulary_path), _token_bytes)
 
@@ -83,16 +90,23 @@ def round_trip(rows: DataFrame, vocabulary_path: str, into: str = "round_trip")
     return rows.withColumn(into, there_and_back(text_of()))
 
 
+def token_counter(spark: SparkSession, vocabulary_path: str) -> Callable[[str], int]:
+    """A function with which tasks count the ids of a single text."""
+    definition = _read_vocabulary(vocabulary_path)
+    encoder = per_worker(spark, definition, lambda content: TrieEncoder(json.loads(content)))
+    return lambda text: len(encoder().encode_chunks([text])[0])
+
+
 class TrieEncoder:
     """Encodes distinct words. Tokens are numbered by age: the bytes, then one for each merge."""
 
     def __init__(self, vocabulary: dict):
         model = vocabulary["model"]
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        alphabet = list(_byte_alphabet())
+        alphabet = _byte_alphabet()
         spellings = [*alphabet, *(left + right for left, right in merges)]
         age = {spelling: number for number, spelling in enumerate(spellings)}
-        self._bytes = {letter: age[letter] for letter in alphabet}
+        self._bytes = {byte: age[letter] for letter, byte in alphabet.items()}
         self._ids = [model["vocab"][spelling] for spelling in spellings]
         self._lengths = [len(spelling) for spelling in spellings]
         self._right_parts = [-1] * len(alphabet) + [age[right] for _, right in merges]
@@ -128,30 +142,45 @@ class TrieEncoder:
                 ids[chunk] = [number for word in words for number in encoded[word]]
         return [ids[chunk] for chunk in chunks]
 
-    def _words_of(self, chunk: str) -> list[str | int]:
-        """Words with one letter for each byte, and special tokens as their ids."""
+    def _words_of(self, chunk: str) -> list[bytes | int]:
+        """Words as their bytes, and special tokens as their ids."""
         words = []
         for part in self._special_pattern.split(chunk):
             if part in self._special:
                 words.append(self._special[part])
             else:
-                words += [word for word, _ in self._split(part)]
+                words += [part[start:end].encode() for start, end in pairwise(self._cuts(part))]
         return words
 
-    def _traverse(self, trie: dict) -> Iterator[tuple[str, list[int]]]:
+    def _cuts(self, text: str) -> list[int]:
+        """Where the words of a text begin and end.
+
+        The splitter goes on from the last sure cut. If that lies far back, a long run of characters
+        of one kind follows it, and the splitter goes on from within that run.
+        """
+        cuts, start, sure = [0], 0, CHARS_PER_SPLIT - SPLIT_MARGIN
+        while len(text) - start > CHARS_PER_SPLIT:
+            words = self._split(text[start : start + CHARS_PER_SPLIT])
+            cuts += [start + end for _, (_, end) in words if end <= sure]
+            within_run = start + sure - SPLIT_MARGIN
+            start = within_run if cuts[-1] < within_run - SPLIT_MARGIN else cuts[-1]
+        return cuts + [start + end for _, (_, end) in self._split(text[start:])]
+
+    def _traverse(self, trie: dict) -> Iterator[tuple[bytes, array]]:
         """Each word with its ids. `last[n]` is the last token of the path's first `n` bytes."""
-        last = {0: -1}
-        pending = [(1, letter, child) for letter, child in trie.items()]
+        last, pending = [-1], [(0, *edge) for edge in trie.values()]
         while pending:
-            depth, letter, node = pending.pop()
-            last[depth] = self._last_token(last, depth, self._bytes[letter])
-            for letter, child in node.items():
-                if letter == WORD_END:
-                    yield child, self._read_ids(last, depth)
+            depth, label, node = pending.pop()
+            del last[depth + 1 :]
+            for depth, byte in enumerate(label, len(last)):
+                last.append(self._last_token(last, depth, self._bytes[byte]))
+            for byte, edge in node.items():
+                if byte == WORD_END:
+                    yield edge, self._read_ids(last, depth)
                 else:
-                    pending.append((depth + 1, letter, child))
+                    pending.append((depth, *edge))
 
-    def _last_token(self, last: dict[int, int], depth: int, token: int) -> int:
+    def _last_token(self, last: list[int], depth: int, token: int) -> int:
         """Grow a prefix's final byte leftwards, by the merges that BPE would apply to it.
 
         The tokens that stood left of it over time are the right parts of the shorter prefix's last
@@ -169,20 +198,29 @@ class TrieEncoder:
             token = grown
         return token
 
-    def _read_ids(self, last: dict[int, int], depth: int) -> list[int]:
-        ids = []
+    def _read_ids(self, last: list[int], depth: int) -> array:
+        ids = array("i")
         while depth:
             ids.append(self._ids[last[depth]])
             depth -= self._lengths[last[depth]]
         return ids[::-1]
 
 
-def _trie_of(words: Iterable[str]) -> dict:
+def _trie_of(words: Iterable[bytes]) -> dict:
+    """A node maps the first byte of each edge to the edge's bytes and the node below it."""
     root: dict = {}
     for word in words:
-        node = root
-        for letter in word:
-            node = node.get(letter) or node.setdefault(letter, {})
+        node, depth = root, 0
+        while depth < len(word):
+            first = word[depth]
+            label, child = node.get(first) or node.setdefault(first, (word[depth:], {}))
+            if not word.startswith(label, depth):
+                shared = 1
+                while depth + shared < len(word) and label[shared] == word[depth + shared]:
+                    shared += 1
+                label, child = label[:shared], {label[shared]: (label[shared:], child)}
+                node[first] = label, child
+            node, depth = child, depth + len(label)
         node[WORD_END] = word
     return root
 
