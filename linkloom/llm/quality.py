@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import as_numpy, as_structs, owners, places, row_sums, run_starts, unpack
-from linkloom.llm.corpus import spread, text_of
+from linkloom.llm.corpus import spread, text_of, unused_name
 from linkloom.llm.words import Words, extend_hashes, split_words, text_blocks, window_hashes
 from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import lookup
@@ -112,13 +112,19 @@ def calibrate_cutoffs(
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Add `broken_rules` (comma-joined) and `kept`. Without cutoffs, the base rules decide."""
-    broken = [F.when(_thousandths(rule) > F.col("cutoffs")[rule], rule) for rule in RULES]
+    """Add `broken_rules` (comma-joined), `kept`, and whether the stratum is `certified`.
+
+    In a stratum without cutoffs, the base rules decide. A value right at a cutoff passes. Every row
+    stays with its other columns, whatever their names, and no rows give no rows.
+    """
+    own = unused_name(measured, "cutoffs")
+    broken = [F.when(_thousandths(rule) > F.col(own)[rule], rule) for rule in RULES]
     return (
-        lookup(measured, cutoffs.select("stratum", "cutoffs"), "stratum", "left")
+        lookup(measured, cutoffs.select("stratum", F.col("cutoffs").alias(own)), "stratum", "left")
         .withColumn("broken_rules", F.concat_ws(",", *broken))
         .withColumn("kept", F.expr("NOT base_failed AND broken_rules = ''"))
-        .drop("cutoffs")
+        .withColumn("certified", F.isnotnull(own))
+        .drop(own)
     )
 
 

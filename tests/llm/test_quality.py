@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -80,3 +81,61 @@ def test_each_stratum_gets_its_own_cutoffs(spark, as_if_large):
     assert min(kept["prose", True], kept["", True]) >= 0.95
     assert max(kept["prose", False], kept["", False]) <= 0.05
     assert kept["rare", False] == 1
+    assert set(unseen[unseen.certified].stratum) == {"prose", ""}
+
+
+def thousandths(row):
+    shares = {
+        "symbols": (row.n_symbols, row.word_chars),
+        "repeated_lines": (row.n_dup_lines, row.n_lines),
+        "repeated_words": (row.n_repeat_words, row.n_words),
+        "echoes": (row.n_echo_words, row.n_words),
+        "upper_case": (row.n_upper_words, row.n_words),
+        "letterless": (row.n_letterless_words, row.n_words),
+        "long_words": (row.word_chars - row.n_words, row.word_chars),
+        "short_words": (row.n_words, row.word_chars),
+    }
+    return np.array([1000 * shares[rule][0] // shares[rule][1] for rule in quality.RULES])
+
+
+def best_certified_cutoffs(rows, level):
+    """Try every rung on every holdout document."""
+    tuning = np.array([thousandths(row) for row in rows if row.tuning and row.quality])
+    holdout = [row for row in rows if not row.tuning]
+    trials, errors = sum(row.quality for row in holdout), {}
+    for rung in quality.LADDER:
+        cutoffs = tuning.mean(axis=0) + rung * tuning.std(axis=0).clip(quality.MIN_SPREAD)
+        rejected = Counter(row.quality for row in holdout if (thousandths(row) > cutoffs).any())
+        terms = (math.comb(trials, k) * 0.05**k * 0.95 ** (trials - k) for k in range(trials))
+        if sum(islice(terms, rejected[1] + 1)) <= level:
+            errors[tuple(cutoffs)] = rejected[1] - rejected[0]
+    best = [cutoffs for cutoffs, count in errors.items() if count == min(errors.values())]
+    return best[len(best) // 2]
+
+
+def test_cutoffs_and_verdicts_match_a_trial_of_every_rung(spark):
+    draw, rows = random.Random(1), []
+    for doc_id in range(2000):
+        share = draw.expovariate(20 if doc_id % 5 else 3) + doc_id % 2 / 10
+        words = [word + "#" * (draw.random() < share) for word in prose(doc_id, 60).split()]
+        rows.append((doc_id, " ".join(words), "ab"[doc_id % 2]))
+    measured = quality.measure_quality(documents(spark, rows, DOCS)).selectExpr(
+        "*", "int(doc_id % 5 > 0) AS quality", "pmod(xxhash64(doc_id), 100) < 30 AS tuning"
+    )
+    cutoffs = quality.calibrate_cutoffs(measured.drop("quality", "tuning"), measured)
+    judged = quality.apply_cutoffs(measured, cutoffs).collect()
+    for lang, found in zip("ab", cutoffs.orderBy("stratum").collect(), strict=True):
+        own = [row for row in judged if row.stratum == lang]
+        expected = best_certified_cutoffs(own, level=0.05 / 2)
+        assert tuple(found.cutoffs) == pytest.approx(expected)
+        assert [row.kept for row in own] == [(thousandths(row) <= expected).all() for row in own]
+        assert 50 < sum(not row.kept for row in own) < 300
+
+
+def test_a_value_at_its_cutoff_passes_and_a_column_of_that_name_stays(spark):
+    rows = [(n, "#" * n + " ".join(f"w{k:03}" for k in range(25))[n:], "en") for n in (2, 3)]
+    measured = quality.measure_quality(documents(spark, rows, DOCS)).selectExpr("*", "7 AS cutoffs")
+    limits = ", ".join(f"{20 if rule == 'symbols' else 1000}D AS {rule}" for rule in quality.RULES)
+    cutoffs = spark.sql(f"SELECT 'en' AS stratum, struct({limits}) AS cutoffs")
+    judged = quality.apply_cutoffs(measured, cutoffs).select("doc_id", "broken_rules", "cutoffs")
+    assert bag(judged) == Counter([(2, "", 7), (3, "symbols", 7)])
