@@ -1,100 +1,76 @@
 """Format conversations as training windows that fit a token budget.
 
 Prefix sums of turn tokens choose where each window begins and ends. The turns of a conversation
-meet in one shuffle. A very long one is first cut into segments of bounded length, by a running
-total that many tasks share, so that even an endless conversation is formatted in parallel.
+meet in one shuffle. A very long one is dealt out in segments, by a running total that many tasks
+share. From its token counts alone, a segment reports where its last window would end for each place
+at which its first could start. These reports are chained, and each segment then fills the windows
+that start in it. So segments change the plan, but never a window.
 """
 
-import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from itertools import accumulate, batched
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import accumulate, groupby
+from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from linkloom.llm.bpe import encode
-from linkloom.llm.corpus import spread, text_of
+from linkloom.llm.bpe import encode, token_counter
+from linkloom.llm.chat_template import CLOSE, cut_line, render, text_start
+from linkloom.llm.corpus import map_rows, spread, text_of
 from linkloom.plans.ordering import total_before
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup
 
-OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>\n"
-# What follows the `<` of a control string or of a tokenizer's special token.
-CONTROL_TAIL = r"\\*(?:/?turn>|say>|\|)"
 BUDGETS_PER_SEGMENT = 64
 TIE_BREAK_CHARS = 100
-WINDOWS_PER_BATCH = 500
+# A quarter of this still holds the control strings and one character.
+MIN_BUDGET = 64
+TURN_FIELDS = ["role", "line", "tokens"]
 
 
 def format_chats(
     turns: DataFrame, vocabulary_path: str, budget: int = 2048, history: int = 512
 ) -> DataFrame:
-    """Render the rows (`conv_id`, `turn`, `role`, `text`) as `<turn>role<say>text</turn>` lines.
+    """Render the rows (`conv_id`, `turn`, `role`, `text`) as windows of at most `budget` tokens.
 
-    A window holds whole turns of at most `budget` tokens. Each later window of a conversation first
-    repeats its opening system turn and up to `history` tokens of the latest turns. `loss_spans`
-    (code points, end excluded) cover the assistant texts that are not repeated, so each counts
-    once. Also gives `conv_id`, `position` (the conversation's tokens before the first new turn),
-    `text`, `n_tokens` and `n_repeated` (turns). No turn is ever cut: where the system turn and one
-    more exceed the budget, so does `n_tokens`.
+    A window takes as many whole turns as fit. Each later one first repeats the opening system turn,
+    if that takes no more than half the budget, and up to `history` tokens of the latest turns. A
+    turn that no window can hold is continued over several, each of which repeats that context.
+    `loss_spans` (code points, end excluded) cover the assistant texts that are not repeated, so
+    each counts once. Also gives `conv_id`, `text`, `n_tokens` and `n_repeated` (turns). Windows are
+    in order by `position` (the conversation's tokens before the first new turn) and `part` (of a
+    continued turn). Those marked `whole` also arrive in that order, next to each other.
 
     Null roles and texts are empty, null turn numbers come last, and null ids form one conversation.
-    Rows with one turn number all stay, ordered by how their rendered lines begin. Other columns are
-    ignored, and no turns give no windows.
+    Rows with one turn number all stay, ordered by how their rendered lines begin. A role is never
+    cut, even if it exceeds the budget. Other columns are ignored, and no turns give no windows.
     """
-    if not 0 <= history < budget:
-        raise ValueError("history must be at least 0 and less than the budget")
+    if budget < MIN_BUDGET or not 0 <= history < budget:
+        raise ValueError(f"budget must be at least {MIN_BUDGET}, and history from 0 to below it")
     lines = _rendered(turns)
+    rule = _Windowing(budget, history, token_counter(turns.sparkSession, vocabulary_path))
+    schema = (
+        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, position BIGINT, part INT,"
+        " text STRING, n_tokens BIGINT, n_repeated INT,"
+        " loss_spans ARRAY<STRUCT<start: INT, end: INT>>"
+    )
     # A token holds at least one byte, so every other conversation fits into one segment.
-    is_long = F.sum(F.octet_length("line")) > budget * BUDGETS_PER_SEGMENT
+    is_long = F.sum(F.octet_length("line")) > rule.span
     long = save(lines.groupBy("chat").agg(is_long.alias("is_long")).where("is_long"))
-    segments = _whole_chats(_counted(lookup(lines, long, "chat", "left_anti"), vocabulary_path))
-    if not long.isEmpty():
-        placed = _placed(_counted(lookup(lines, long, "chat", "left_semi"), vocabulary_path))
-        segments = segments.unionByName(_segments(placed, budget, history))
-    schema = StructType.fromDDL(
-        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, position BIGINT, text STRING,"
-        " n_tokens BIGINT, n_repeated INT, loss_spans ARRAY<STRUCT<start: INT, end: INT>>"
-    )
-    arrow_schema = to_arrow_schema(schema)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = (
-            segment["chat"].as_py() | window
-            for batch in batches
-            for segment in batch.to_struct_array()
-            for window in _windows(segment.as_py(), budget, history)
-        )
-        for some in batched(windows, WINDOWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
-    return segments.mapInArrow(cut, schema)
-
-
-def escape(text: Column) -> Column:
-    """Put one more backslash after the `<` of anything that resembles a control string."""
-    return F.regexp_replace(text, f"<(?={CONTROL_TAIL})", r"<\\")
-
-
-def unescape(text: str) -> str:
-    """The inverse of `escape`."""
-    return re.sub(rf"<\\(?={CONTROL_TAIL})", "<", text)
-
-
-def parse_window(text: str) -> list[tuple[str, str]]:
-    """The original role and text of each turn in a window."""
-    turns = (turn.removeprefix(OPEN).split(SAY) for turn in text.split(CLOSE)[:-1])
-    return [(unescape(role), unescape(said)) for role, said in turns]
+    short = _whole_chats(_counted(lookup(lines, long, "chat", "left_anti"), vocabulary_path))
+    windows = map_rows(short, rule.fill_chats, schema).withColumn("whole", F.lit(True))
+    if long.isEmpty():
+        return windows
+    placed = _placed(_counted(lookup(lines, long, "chat", "left_semi"), vocabulary_path))
+    further = map_rows(_chained_segments(placed, rule), rule.fill_segments, schema)
+    return windows.unionByName(further.withColumn("whole", F.lit(False)))
 
 
 def _rendered(turns: DataFrame) -> DataFrame:
-    chat, role = F.struct("conv_id"), text_of("role")
-    line = F.concat(F.lit(OPEN), escape(role), F.lit(SAY), escape(text_of()), F.lit(CLOSE))
-    return turns.select(chat.alias("chat"), "turn", role.alias("role"), line.alias("line"))
+    chat, role = F.struct("conv_id").alias("chat"), text_of("role")
+    return turns.select(chat, "turn", role.alias("role"), render(role, text_of()).alias("line"))
 
 
 def _counted(lines: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -111,77 +87,121 @@ def _turn_order() -> dict[str, Column]:
     }
 
 
-def _turns_by(*order: Column | str) -> Column:
-    said = F.struct("role", "line", "tokens").alias("said")
-    return F.sort_array(F.collect_list(F.struct(*order, said)))["said"].alias("turns")
-
-
 def _whole_chats(counted: DataFrame) -> DataFrame:
-    """Each conversation as one of `_segments`."""
-    whole = counted.repartition("chat").groupBy("chat").agg(_turns_by(*_turn_order().values()))
-    return whole.selectExpr("*", "0L AS n_copied", "0L AS position", "true AS has_opening")
+    entry = F.struct(*_turn_order().values(), F.struct(TURN_FIELDS).alias("said"))
+    turns = F.sort_array(F.collect_list(entry))["said"].alias("turns")
+    return counted.repartition("chat").groupBy("chat").agg(turns)
 
 
 def _placed(counted: DataFrame) -> DataFrame:
-    """Turns with their `position` in their `chat`, and its opening `system` turn, if any."""
+    """The turns with their `position` in their `chat`."""
     order = _turn_order() | {"row": F.monotonically_increasing_id()}
     summed = total_before(save(counted.withColumns(order)), ["chat", *order], "tokens", "before")
-    openings = summed.groupBy("chat").agg(
-        F.min("before").alias("origin"),
-        F.expr("min_by(if(role = 'system', struct(role, line, tokens), NULL), before) AS system"),
-    )
-    placed = lookup(summed.select("chat", "before", "role", "line", "tokens"), openings, "chat")
-    return placed.withColumn("position", F.col("before") - F.col("origin"))
-
-
-def _segments(placed: DataFrame, budget: int, history: int) -> DataFrame:
-    """The `turns` that start in each segment, from `position` on, after `n_copied` earlier ones.
-
-    `has_opening` says whether the first of them all is the first of the conversation.
-    """
-    span = budget * BUDGETS_PER_SEGMENT
-
-    def entry(segment: str, position: str, turn: str, new: bool) -> str:
-        fields = f"bigint({position}) AS position, {turn} AS said, {new} AS new"
-        return f"struct({segment} AS segment, {fields})"
-
-    own, following = f"position div {span}", f"(position + tokens) div {span}"
-    turn, near_end = "struct(role, line, tokens)", f"position % {span} >= {span - history}"
-    entries = placed.selectExpr(
-        "chat",
-        f"""inline(array_compact(array(
-            {entry(own, "position", turn, True)},
-            if({near_end}, {entry(f"{own} + 1", "position", turn, False)}, NULL),
-            if({following} > {own} AND system IS NOT NULL,
-                {entry(following, "0", "system", False)}, NULL))))""",
-    )
-    return (
-        entries.select("*", "said.*")
-        .groupBy("chat", "segment")
-        .agg(
-            _turns_by("position"),
-            F.expr("count_if(NOT new) AS n_copied"),
-            F.expr("min(position) FILTER (WHERE new) AS position"),
-            F.expr("min(position) = 0 AS has_opening"),
-        )
-        .drop("segment")
-    )
-
-
-def _windows(segment: dict, budget: int, history: int) -> Iterator[dict]:
-    turns, start = segment["turns"], segment["n_copied"]
-    before = list(accumulate((turn["tokens"] for turn in turns), initial=0))
-    pinned = int(segment["has_opening"] and turns[0]["role"] == "system")
-    room = budget - before[pinned]
-    while start < len(turns):
-        required = min(max(start, pinned) + 1, len(turns))
-        earliest = max(before[start] - history, before[required] - room)
-        first = bisect_left(before, earliest, pinned, max(start, pinned))
-        stop = max(required, bisect_right(before, before[first] + room) - 1)
-        shown = turns[:pinned] + turns[first:stop]
-        position = segment["position"] + before[start] - before[segment["n_copied"]]
-        yield _window(shown, len(shown) - (stop - start)) | {"position": position}
-        start = stop
+    origins = save(summed.groupBy("chat").agg(F.min("before").alias("origin")))
+    shifted = lookup(summed.select("chat", "before", *TURN_FIELDS), origins, "chat")
+    return save(shifted.selectExpr("chat", "before - origin AS position", *TURN_FIELDS))
+
+
+def _chained_segments(placed: DataFrame, rule: "_Windowing") -> DataFrame:
+    """Each `segment` in which a window starts: its `turns`, `opening` turn and first `entry`."""
+    key, offset = ["chat", "segment"], f"position % {rule.span}"
+    # Short turns near a border also serve the windows on its other side.
+    served = f"""array_compact(array(
+        own,
+        if({offset} >= {rule.span - rule.history} AND tokens <= {rule.history}, own + 1, NULL),
+        if({offset} + tokens <= {rule.budget} AND own > 0, own - 1, NULL)))"""
+    dealt = placed.withColumn("own", F.expr(f"position div {rule.span}"))
+    dealt = dealt.withColumn("segment", F.explode(F.expr(served)))
+    openings = placed.where(f"position = 0 AND tokens <= {rule.budget}")
+
+    def segments(*fields: str) -> DataFrame:
+        turns = F.sort_array(F.collect_list(F.struct("position", *fields))).alias("turns")
+        first = openings.select("chat", F.struct(*fields).alias("opening"))
+        return lookup(dealt.groupBy(key).agg(turns), first, "chat", "left", keys_like=placed)
+
+    keyed = f"chat {placed.schema['chat'].dataType.simpleString()}, segment BIGINT"
+    exits = map_rows(segments("role", "tokens"), rule.exits, f"{keyed}, exits MAP<BIGINT, BIGINT>")
+    in_order = exits.repartition("chat").sortWithinPartitions(key)
+    return segments(*TURN_FIELDS).join(map_rows(in_order, _chain, f"{keyed}, entry BIGINT"), key)
+
+
+def _chain(reports: Iterable[dict]) -> Iterator[dict]:
+    for chat, own in groupby(reports, itemgetter("chat")):
+        entry = 0
+        for report in own:
+            if entry in (exits := dict(report["exits"])):
+                yield {"chat": chat, "segment": report["segment"], "entry": entry}
+                entry = exits[entry]
+
+
+def _end(turn: dict) -> int:
+    return turn["position"] + turn["tokens"]
+
+
+@dataclass(frozen=True)
+class _Windowing:
+    """The rule that cuts turns into windows. `count` gives the tokens of a line."""
+
+    budget: int
+    history: int
+    count: Callable[[str], int]
+
+    @property
+    def span(self) -> int:
+        """The tokens of a segment."""
+        return self.budget * BUDGETS_PER_SEGMENT
+
+    def fill_chats(self, chats: Iterable[dict]) -> Iterator[dict]:
+        """All windows of each conversation."""
+        for chat in chats:
+            position, turns = 0, chat["turns"]
+            for turn in turns:
+                turn["position"], position = position, position + turn["tokens"]
+            yield from self._windows(chat | {"opening": turns[0]}, range(position))
+
+    def fill_segments(self, segments: Iterable[dict]) -> Iterator[dict]:
+        """The windows that start in each segment."""
+        for segment in segments:
+            starts = range(segment["entry"], (segment["segment"] + 1) * self.span)
+            yield from self._windows(segment, starts)
+
+    def exits(self, segments: Iterable[dict]) -> Iterator[dict]:
+        """Where a segment's last window ends, for each position at which its first could start."""
+        for segment in segments:
+            turns, exits = segment["turns"], {}
+            for start, turn in reversed(list(enumerate(turns))):
+                if turn["position"] // self.span == segment["segment"]:
+                    end = _end(turns[self._context_and_stop(segment, start)[1] - 1])
+                    exits[turn["position"]] = exits.get(end, end)
+            latest = min(exits, default=0) + self.budget
+            early = [(entry, end) for entry, end in exits.items() if entry <= latest]
+            yield {"chat": segment["chat"], "segment": segment["segment"], "exits": early}
+
+    def _context_and_stop(self, segment: dict, start: int) -> tuple[list[dict], int]:
+        """The turns that a window repeats ahead of the one at `start`, and where its turns stop."""
+        turns, opening, new = segment["turns"], segment["opening"], segment["turns"][start]
+        is_system = opening and opening["role"] == "system" and 2 * opening["tokens"] <= self.budget
+        pinned = opening["tokens"] if is_system and new["position"] else 0
+        room = self.budget - pinned
+        spare = room - new["tokens"] if new["tokens"] <= room else room // 2
+        earliest = max(new["position"] - min(self.history, spare), pinned)
+        first = bisect_left(turns, earliest, key=itemgetter("position"))
+        stop = bisect_right(turns, turns[first]["position"] + room, lo=start + 1, key=_end)
+        return [opening] * bool(pinned) + turns[first:start], stop
+
+    def _windows(self, segment: dict, starts: range) -> Iterator[dict]:
+        turns = segment["turns"]
+        start = bisect_left(turns, starts.start, key=itemgetter("position"))
+        while start < len(turns) and (turn := turns[start])["position"] in starts:
+            context, stop = self._context_and_stop(segment, start)
+            room, parts = self.budget - sum(map(itemgetter("tokens"), context)), [turns[start:stop]]
+            if turn["tokens"] > room:
+                cuts = cut_line(turn["line"], room, self.count)
+                parts = ([turn | {"line": line, "tokens": tokens}] for line, tokens in cuts)
+            for part, new in enumerate(parts):
+                place = segment["chat"] | {"position": turn["position"], "part": part}
+                yield place | _window(context + new, len(context))
+            start = stop
 
 
 def _window(turns: list[dict], repeated: int) -> dict:
@@ -191,7 +211,7 @@ def _window(turns: list[dict], repeated: int) -> dict:
         "n_tokens": sum(turn["tokens"] for turn in turns),
         "n_repeated": repeated,
         "loss_spans": [
-            (starts[n] + turn["line"].index(SAY) + len(SAY), starts[n + 1] - len(CLOSE))
+            (starts[n] + text_start(turn["line"]), starts[n + 1] - len(CLOSE))
             for n, turn in enumerate(turns)
             if n >= repeated and turn["role"] == "assistant"
         ],

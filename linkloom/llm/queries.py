@@ -6,18 +6,16 @@ Each takes a session and the folder. Vocabulary files are read from the folder i
 import hashlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from linkloom.llm import bpe
-from linkloom.llm.chat import format_chats, parse_window, unescape
+from linkloom.llm.chat import format_chats
 from linkloom.llm.chat_repair import FAULTS, repair_conversations
+from linkloom.llm.chat_template import parse_window, unescape
 from linkloom.llm.corpus import map_rows, spread, tokenizer_file
 from linkloom.llm.divergence import audit_sources
 from linkloom.llm.jaccard import similar_groups
@@ -106,7 +104,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels")
     verdicts = judge_quality(read_corpus_table(spark, data_dir), labels)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return verdicts.select("doc_id", *counts, "base_failed", "kept", "broken_rules")
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "broken_rules", "certified")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,20 +209,14 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
     A digest is sequential, so the windows of a conversation stream through one task, in order.
     """
-    schema = StructType.fromDDL(
+    schema = (
         "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT,"
         " loss_sha256 STRING, formatted_chars BIGINT, n_windows BIGINT"
     )
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        chats = ((chat, *_read_back(own)) for chat, own in groupby(windows, itemgetter("conv_id")))
-        for some in batched(chats, 10_000):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
-
-    windows = format_chats(turns, tokenizer_file(BYTE_VOCABULARY)).repartition("conv_id")
-    return windows.sortWithinPartitions("conv_id", "position").mapInArrow(digest, schema)
+    windows = format_chats(turns, tokenizer_file(BYTE_VOCABULARY))
+    scattered = windows.where("NOT whole").repartition("conv_id")
+    gathered = scattered.sortWithinPartitions("conv_id", "position", "part")
+    return map_rows(windows.where("whole").unionByName(gathered), _read_back, schema)
 
 
 def in_holdout(folds: int) -> Column:
@@ -245,17 +237,20 @@ def _joined_sections(sections: Iterable[dict]) -> Iterator[dict]:
         yield {"conv_id": conv_id, **totals, **described}
 
 
-def _read_back(windows: Iterable[dict]) -> tuple:
-    turns, targets = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = n_windows = 0
-    for window in windows:
-        for role, said in parse_window(window["text"])[window["n_repeated"] :]:
-            turns.update(f"{role}\n{said}\n".encode())
-            n_turns += 1
-        for span in window["loss_spans"]:
-            target = unescape(window["text"][span["start"] : span["end"]])
-            targets.update(target.encode())
-            loss_chars += len(target)
-        formatted_chars += len(window["text"])
-        n_windows += 1
-    return n_turns, turns.hexdigest(), loss_chars, targets.hexdigest(), formatted_chars, n_windows
+def _read_back(windows: Iterable[dict]) -> Iterator[dict]:
+    for conv_id, own in groupby(windows, itemgetter("conv_id")):
+        turns, targets, totals = hashlib.sha256(), hashlib.sha256(), Counter(loss_chars=0)
+        for window in own:
+            for role, said in parse_window(window["text"])[window["n_repeated"] :]:
+                if role is not None:
+                    turns.update(b"\n" * bool(totals["n_turns"]) + f"{role}\n".encode())
+                    totals["n_turns"] += 1
+                turns.update(said.encode())
+            for span in window["loss_spans"]:
+                target = unescape(window["text"][span["start"] : span["end"]])
+                targets.update(target.encode())
+                totals["loss_chars"] += len(target)
+            totals.update(formatted_chars=len(window["text"]), n_windows=1)
+        turns.update(b"\n")
+        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": targets.hexdigest()}
+        yield {"conv_id": conv_id, **totals, **digests}

@@ -1,28 +1,62 @@
 """Chat windows, read back and counted by the tokenizers library. All turns are made up."""
 
+import hashlib
 import random
 from itertools import groupby
 
+import pytest
 from tokenizers import Tokenizer
 
-from linkloom.llm.chat import format_chats, parse_window, unescape
+from linkloom.llm import chat as chat_module
+from linkloom.llm.chat import format_chats
+from linkloom.llm.chat_template import parse_window, unescape
 from linkloom.llm.corpus import tokenizer_file
-from linkloom.llm.queries import BYTE_VOCABULARY
+from linkloom.llm.queries import BYTE_VOCABULARY, chat_digests
 from tests.llm.texts import LONG_TEXT, documents, prose
 
 VOCABULARY = tokenizer_file(BYTE_VOCABULARY)
 SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 FRAGMENTS = ["<turn>", "</turn>\n", "<say>", "<|endoftext|>", "<", "\\", "turn>", "\n", "é", " a"]
+FRAGMENTS += ["<more>", "\N{GRINNING FACE}"]
+LIBRARY = Tokenizer.from_file(VOCABULARY)
 
 
 def windows_by_chat(spark, rows, **budgets):
     windows = format_chats(documents(spark, rows, SCHEMA), VOCABULARY, **budgets)
-    ordered = windows.orderBy("conv_id", "position").collect()
+    ordered = windows.orderBy("conv_id", "position", "part").collect()
     return {chat: list(own) for chat, own in groupby(ordered, lambda window: window.conv_id)}
 
 
 def new_turns(windows):
-    return [turn for window in windows for turn in parse_window(window.text)[window.n_repeated :]]
+    turns = []
+    for role, text in (turn for w in windows for turn in parse_window(w.text)[w.n_repeated :]):
+        role, earlier = turns.pop() if role is None else (role, "")
+        turns.append((role, earlier + text))
+    return turns
+
+
+def tokens(turns):
+    return sum(len(LIBRARY.encode(f"<turn>{role}<say>{text}</turn>\n")) for role, text in turns)
+
+
+def sequential_windows(turns, budget, history):
+    """The repeated and the new turns of each window, found one turn at a time."""
+    system = [turn for turn in turns[:1] if turn[0] == "system" and 2 * tokens([turn]) <= budget]
+    done = 0
+    while done < len(turns):
+        pinned, recent, new = system if done else [], [], [turns[done]]
+        room = budget - tokens(pinned)
+        spare = room - tokens(new) if tokens(new) <= room else room // 2
+        for turn in reversed(turns[len(system) : done]):
+            if tokens([turn, *recent]) > min(history, spare):
+                break
+            recent.insert(0, turn)
+        for turn in turns[done + 1 :]:
+            if tokens([*recent, *new, turn]) > room:
+                break
+            new.append(turn)
+        yield pinned + recent, new
+        done += len(new)
 
 
 def targets(windows):
@@ -34,18 +68,13 @@ def test_windows_keep_the_budget_the_system_turn_and_recent_history(spark, as_if
     chats = {1: [("system", "Be brief."), *said], 2: said[:40], 3: [("system", "Alone.")]}
     rows = [(chat, n, *turn) for chat, turns in chats.items() for n, turn in enumerate(turns)]
     result = windows_by_chat(spark, rows[::-1], budget=120, history=45)
-    library = Tokenizer.from_file(VOCABULARY)
-
-    def tokens(turns):
-        return sum(len(library.encode(f"<turn>{r}<say>{text}</turn>\n")) for r, text in turns)
-
     for chat, turns in chats.items():
         assert new_turns(result[chat]) == turns
         assert targets(result[chat]) == [text for role, text in turns if role == "assistant"]
         system, done = [turn for turn in turns if turn[0] == "system"], 0
         for window in result[chat]:
             shown = parse_window(window.text)
-            assert window.n_tokens == len(library.encode(window.text)) <= 120
+            assert window.n_tokens == len(LIBRARY.encode(window.text)) <= 120
             assert shown[: len(system)] == system
             if done:
                 recent = shown[len(system) : window.n_repeated]
@@ -54,6 +83,44 @@ def test_windows_keep_the_budget_the_system_turn_and_recent_history(spark, as_if
             done += len(shown) - window.n_repeated
 
 
+@pytest.mark.parametrize(("per_segment", "history"), [(1, 99), (3, 40), (2, 0), (10_000, 40)])
+def test_windows_are_those_of_a_sequential_loop(spark, monkeypatch, per_segment, history):
+    monkeypatch.setattr(chat_module, "BUDGETS_PER_SEGMENT", per_segment)
+    sizes = random.Random(history).choices([0, 1, 2, 3, 5, 8, 20, 130], [9] * 6 + [3, 1], k=500)
+    said = [(("user", "assistant")[n % 2], prose(n, size)) for n, size in enumerate(sizes)]
+    chats = {n: [("system", prose(n, n)), *said[: 500 // n]] for n in (1, 18, 60)} | {0: said}
+    rows = [(chat, n, *turn) for chat, turns in chats.items() for n, turn in enumerate(turns)]
+    result = windows_by_chat(spark, rows[::-1], budget=100, history=history)
+    for chat, turns in chats.items():
+        found = [list(parts) for _, parts in groupby(result[chat], lambda window: window.position)]
+        expected = sequential_windows(turns, 100, history)
+        for parts, (context, new) in zip(found, expected, strict=True):
+            assert new_turns(parts) == new
+            assert all(parse_window(w.text)[: w.n_repeated] == context for w in parts)
+            assert all(w.n_tokens == len(LIBRARY.encode(w.text)) <= 100 for w in parts)
+
+
+def test_a_long_answer_is_continued_with_its_question(spark):
+    answer = "".join(random.Random(0).choices(FRAGMENTS, k=3000))
+    turns = [("system", "Be long."), ("user", "Why?"), ("assistant", answer)]
+    rows = [(1, n, *turn) for n, turn in enumerate(turns)]
+    windows = windows_by_chat(spark, rows, budget=80, history=30)[1]
+    assert new_turns(windows) == turns and "".join(targets(windows)) == answer
+    assert all(parse_window(w.text)[:2] == turns[:2] and w.n_tokens <= 80 for w in windows)
+    assert sum(window.n_tokens for window in windows) > 70 * len(windows)
+
+
+def test_digests_span_segments_and_continued_turns(spark, monkeypatch):
+    monkeypatch.setattr(chat_module, "BUDGETS_PER_SEGMENT", 1)
+    texts = [prose(n, 2000 if n == 7 else 40) for n in range(100)]
+    rows = [(1, n, "assistant", text) for n, text in enumerate(texts)] + [(2, 0, "user", "")]
+    long, short = chat_digests(documents(spark, rows, SCHEMA)).orderBy("conv_id").collect()
+    whole = "".join(f"assistant\n{text}\n" for text in texts)
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (whole, "".join(texts))]
+    assert [long.n_turns, long.turns_sha256, long.loss_sha256] == [100, *digests]
+    assert (short.n_turns, short.loss_chars) == (1, 0)
+
+
 def test_control_strings_inside_texts_and_roles_are_escaped_reversibly(spark):
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(8))) for _ in range(300)]
@@ -77,6 +144,7 @@ def test_odd_rows(spark):
     result = windows_by_chat(spark, ordered[::-1])
     expected = [(role or "", text or "") for *_, role, text in ordered]
     assert new_turns(result[1]) + new_turns(result[None]) == expected
-    assert targets(result[1]) == ["a", "a", "b", LONG_TEXT]
-    assert [window.n_tokens > 2048 for window in result[1]] == [False, True, False]
+    assert targets(result[1][:1]) == ["a", "a", "b"]
+    assert "".join(targets(result[1][1:])) == LONG_TEXT
+    assert all(window.n_tokens <= 2048 for window in result[1])
     assert windows_by_chat(spark, []) == {}
