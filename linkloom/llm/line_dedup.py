@@ -4,7 +4,9 @@ A seed is a shortest run of lines that is long enough to be a block, and the see
 cover it. Each repeated seed pairs its document with the earliest one that holds it, so there are at
 most two pairs for each line, however many documents share one. A document is aligned with its
 partners by patience diff, starting with the partner that the rarest seed points to: that is the
-likeliest source. What the diff leaves of a partner's seeds goes as well, so no block stays.
+likeliest source. A diff keeps the order of lines and uses each once, so it passes over moved and
+repeated blocks. Every stretch of seeds that it leaves is therefore aligned again, with the part of
+the partner that these seeds point to. Seeds only say where to look; no line goes unless aligned.
 
 All of this runs on line hashes, and a partner sends only the pages of them that a block around the
 shared seed could reach. They lie where the partner holds the whole seed, wherever else it has the
@@ -256,14 +258,14 @@ def _wanted_pages(repeats: DataFrame) -> DataFrame:
     )
 
 
-def _joined(seeds: list[dict]) -> list[tuple[int, int]]:
-    """The first and last place of each chain of seeds that touch in both documents."""
+def _joined(seeds: list[dict]) -> list[tuple[int, int, int]]:
+    """The first place, last place and shift of each chain of seeds that touch in both documents."""
     chains = []
     for shift, place, end in sorted(map(itemgetter("shift", "place", "end"), seeds)):
-        if chains and chains[-1][0] == shift and place <= chains[-1][2] + 1:
-            place = chains.pop()[1]
-        chains.append((shift, place, end))
-    return sorted((place, end) for _, place, end in chains)
+        if chains and chains[-1][2] == shift and place <= chains[-1][1] + 1:
+            place = chains.pop()[0]
+        chains.append((place, end, shift))
+    return sorted(chains)
 
 
 class _Lines:
@@ -293,23 +295,35 @@ class _LaterDocument:
     def without(self, partners: Iterator[dict]) -> dict:
         """The `blocks` that go, and for each line whether it `stays`."""
         for partner, (first, *further) in groupby(partners, itemgetter("source")):
-            spans = [self._span(*block) for block in _joined(first["seeds"])]
-            if not any(self._stays[number] for span in spans for number in span):
+            stretches = _joined(first["seeds"])
+            if not any(self._has_lines_left(start, end) for start, end, _ in stretches):
                 continue
             pages = (enumerate(p["hashes"], p["page"] * LINES_PER_PAGE) for p in (first, *further))
             earlier, source = _Lines(chain.from_iterable(pages)), partner["doc_id"]
-            shared = self._lines.places_of(earlier.hashes.values())
-            self._delete(shared, earlier, source)
-            # A diff keeps the order of lines, so moved and repeated blocks go by their seeds.
-            for span in spans:
-                self._remove(span, source)
+            places = self._remaining(self._lines.places_of(earlier.hashes.values()))
+            theirs = earlier.places_of(self._lines.hashes[place] for place in places)
+            self._delete_aligned(places, theirs, earlier, source)
+            for start, end, shift in stretches:
+                if self._has_lines_left(start, end):
+                    # The block may reach beyond these seeds, into those of other partners.
+                    around = range(2 * start - end - 1, 2 * end - start + 2)
+                    places = [n for n in around if n in self._lines.hashes]
+                    theirs = [n + shift for n in around if n + shift in earlier.hashes]
+                    self._delete_aligned(places, theirs, earlier, source)
+                if self._has_lines_left(start, end):
+                    # Lines nearby have drawn the diff away from the stretch.
+                    theirs = range(start + shift, end + shift + 1)
+                    self._delete_aligned(range(start, end + 1), theirs, earlier, source)
         return {"blocks": sorted(self._blocks), "stays": self._stays}
 
-    def _delete(self, places: Sequence[int], earlier: _Lines, source: int) -> None:
-        """Delete the aligned blocks among some lines."""
-        places = self._remaining(places)
+    def _has_lines_left(self, first: int, last: int) -> bool:
+        return any(self._stays[number] for number in self._span(first, last))
+
+    def _delete_aligned(
+        self, places: Sequence[int], theirs: Sequence[int], earlier: _Lines, source: int
+    ) -> None:
+        """Align some own lines with some of a partner's, and delete the common blocks."""
         own = [self._lines.hashes[place] for place in places]
-        theirs = earlier.places_of(own)
         matches = patience_diff([earlier.hashes[place] for place in theirs], own)
         steps = ((theirs[i] - n, places[j] - n, places[j]) for n, (i, j) in enumerate(matches))
         for _, run in groupby(steps, itemgetter(0, 1)):

@@ -64,6 +64,13 @@ def test_blocks_go_even_if_they_are_moved_or_repeated(spark):
     assert bag(result.select("doc_id", "text")) == Counter(expected)
 
 
+def test_no_line_goes_unless_the_diff_aligns_it(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "patience_diff", lambda earlier, later: [])
+    rows = [(1, text_of("abcde")), (2, text_of("abcde")), (3, text_of("dexabcab"))]
+    result = remove_copied_lines(documents(spark, rows))
+    assert bag(result.select("doc_id", "text")) == Counter(rows)
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_if_large):
     passage = "\n".join(prose(0, 60).split())
     rows = [(n, f"{prose(n + 1, 9)}\n{passage} \r\n{prose(n + 999, 9)}") for n in range(300)]
