@@ -5,7 +5,8 @@ own, so the number of parts grows with the table. A query visits the parts that
 find probable enough, and is ranked exactly against their vectors. How probable is enough is
 measured against brute force.
 
-A `part` is the list of choices that leads to it, and the whole table is the empty list.
+A `part` is the list of choices that leads to it. The first is the length of its vectors, as only
+vectors of one length have an inner product.
 """
 
 import math
@@ -44,7 +45,6 @@ class VectorIndex:
 
     rows: DataFrame
     routers: list[DataFrame]
-    dimensions: int
 
 
 def build_index(
@@ -53,14 +53,13 @@ def build_index(
     """Index all rows (`vec_id`, `embedding`), cutting parts again while above `max_part_rows`.
 
     Each cut is learned from at most `sample_rows` distinct vectors, and makes half the square root
-    of that many parts. Rows take no part if their id is null, or if their vector is null, zero,
-    holds a null or non-finite value, or has another length than most. Of rows with one id, that
-    with the greatest vector counts. Other columns are ignored.
+    of that many parts. Rows take no part if their id is null, or if their vector is null, zero or
+    holds a null or non-finite value. Vectors of every length are indexed. Of rows with one id, that
+    with the greatest vector counts. Other columns are ignored, and no rows give an empty index.
     """
     with freeing_shuffles(vectors.sparkSession):
         stored = store_table(_usable(vectors).withColumn("content", F.xxhash64("vector")))
-        dimensions = stored.frame.agg(F.mode(F.size("vector"), deterministic=True)).first()[0] or 0
-        rows = _at_root(stored.frame, dimensions, needed=1)
+        rows = _at_root(stored.frame, needed=1)
         rows = number_within(rows, "content", "vec_id", "copy").drop("content")
         earlier, stored = stored, store_table(rows)
         crowded, levels = save(_part_sizes(stored.frame)), []
@@ -77,7 +76,7 @@ def build_index(
             )
             crowded = children.where(large).selectExpr("child_part AS part", "child_size AS size")
         earlier.discard()
-    return VectorIndex(stored.frame.select("vec_id", "vector", "copy", "part"), levels, dimensions)
+    return VectorIndex(stored.frame.select("vec_id", "vector", "copy", "part"), levels)
 
 
 @keeps_only_result
@@ -86,9 +85,10 @@ def nearest_neighbours(
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and exact `score` of each query's `k` best matches found.
 
-    Queries have the columns of the indexed rows and are screened like them. A query never matches
-    its own id, ties go to the smaller id, and with fewer than `k` candidates all are returned.
-    Queries visit as many parts as a sample of them needs to reach `recall`; at 1, they visit all.
+    Queries have the columns of the indexed rows and are screened like them. A query's candidates
+    are the other ids with vectors of its length. Ties go to the smaller id, and with fewer than `k`
+    candidates all are returned, so an empty index or no queries give no rows. Queries visit as many
+    parts as a sample of them needs to reach `recall`; at 1, they visit all.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be positive, and recall above 0 and at most 1")
@@ -105,7 +105,7 @@ def nearest_neighbours(
 @keeps_only_result
 def route_queries(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> DataFrame:
     """One row for each query and `part` that it visits. These hold `k` other rows, if any do."""
-    visits = save(_at_root(_usable(queries), index.dimensions, needed=k + 1))
+    visits = save(_at_root(_usable(queries), needed=k + 1))
     threshold = _choose_threshold(index, visits, k, recall) if recall < 1 else -math.inf
     for routers in index.routers:
         visits = save(_descend(visits, routers, threshold))
@@ -116,16 +116,18 @@ def _choose_threshold(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     """The highest log-probability whose recall, less two standard errors, suffices on a sample."""
     drawn = queries.where(_is_drawn(QUERIES_PER_TILE, F.lit(queries.count())))
     visits = save(drawn.orderBy(_draw(), "vec_id").limit(QUERIES_PER_TILE))
-    sample = visits.select("vec_id", "vector").toArrow()
+    samples = _by_length(visits.select("vec_id", "vector").toArrow())
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in pa.table(batch).to_batches(VECTORS_PER_TILE):
-                yield from _best_matches(sample, rows, k).to_batches()
+            candidates = _by_length(pa.table(batch))
+            for length in candidates.keys() & samples.keys():
+                for rows in candidates[length].to_batches(VECTORS_PER_TILE):
+                    yield from _best_matches(samples[length], rows, k).to_batches()
 
     nearest = _top(_contenders(index, k).mapInArrow(brute_force, MATCH_SCHEMA), k)
     goals = save(nearest.selectExpr("query_id AS vec_id", "part"))
-    for depth, routers in enumerate(index.routers, 1):
+    for depth, routers in enumerate(index.routers, 2):
         on_the_way = goals.withColumn("part", F.slice("part", 1, depth))
         visits = save(_descend(visits, routers, -math.inf).join(on_the_way, goals.columns, "semi"))
     reached = goals.join(visits, goals.columns).select("vec_id", "log_chance").toArrow()
@@ -149,11 +151,15 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _at_root(rows: DataFrame, dimensions: int, needed: int) -> DataFrame:
+def _at_root(rows: DataFrame, needed: int) -> DataFrame:
     """Rows that are about to be routed to parts with at least `needed` vectors in all."""
-    return rows.where(F.size("vector") == dimensions).selectExpr(
-        "*", "CAST(array() AS ARRAY<BIGINT>) AS part", "0D AS log_chance", f"{needed}L AS needed"
-    )
+    root = "array(bigint(size(vector))) AS part"
+    return rows.selectExpr("*", root, "0D AS log_chance", f"{needed}L AS needed")
+
+
+def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
+    lengths = as_numpy(pc.list_value_length(rows["vector"]))
+    return {length: rows.filter(lengths == length) for length in np.unique(lengths).tolist()}
 
 
 def _contenders(index: VectorIndex, k: int) -> DataFrame:

@@ -63,6 +63,26 @@ def test_vectors_of_one_direction_end_in_one_part(spark):
     assert recall_of(nearest_neighbours(index, rows, 3), vectors, 3) == 1
 
 
+def test_each_length_of_vector_is_searched_on_its_own(spark):
+    draw = np.random.default_rng(0)
+    long, short = draw.normal(size=(60, 8)), draw.normal(size=(40, 4))
+    rows = documents(spark, list(enumerate(long.tolist() + short.tolist())), SCHEMA)
+    result = nearest_neighbours(build_index(rows), rows.where("vec_id % 20 = 0"), 20)
+    assert {row.query_id for row in result.collect()} == {0, 20, 40, 60, 80}
+    shifted = {name: result[name] - 60 for name in ("query_id", "vec_id")}
+    assert recall_of(result.where("query_id < 60"), long, 20) >= 0.9
+    assert recall_of(result.where("query_id >= 60").withColumns(shifted), short, 20) >= 0.9
+
+
+def test_recall_holds_where_norms_differ_widely(spark):
+    vectors = clustered(3000) * np.random.default_rng(1).lognormal(0, 1, (3000, 1))
+    rows = documents(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    index, queries = build_index(rows), rows.where("vec_id % 15 = 0")
+    assert recall_of(nearest_neighbours(index, queries, 10), vectors, 10) >= 0.9
+    scored = route_queries(index, queries, 10, 0.95).join(index.rows.select("part"), "part")
+    assert scored.count() < 200 * 3000 / 2
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [2.0, -9.0]), (3, [2.0, -1.0])]
