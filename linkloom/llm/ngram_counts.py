@@ -2,17 +2,25 @@
 
 A block sends its distinct n-gram hashes, already counted, to the shards that own them, and gets the
 totals back in the same order (the batched requests of Brants et al., 2007). Shards own equal ranges
-of hashes and grow in number with the corpus, and even the commonest n-gram costs one entry a block.
+of hashes and grow in number with the corpus.
+
+If every block wrote to every shard, the requests would grow with the square of the corpus. So no
+sender has more than `MAX_FAN_OUT` receivers. Beyond that, requests pass through levels of relays: a
+relay sums one range of keys for a bounded group of senders, and splits it into finer ranges. The
+totals return along the same route. Rows then grow in proportion to the corpus at each level, and no
+task gets more of them in a larger corpus, even if it owns the commonest n-gram.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +28,17 @@ from linkloom.llm.arrays import as_lists, as_numpy, offsets_of, pack, row_sums,
 from linkloom.llm.corpus import spread
 from linkloom.llm.words import hash_words, split_words, text_blocks
 from linkloom.plans.ordering import union_all
-from linkloom.plans.scratch import store_table
+from linkloom.plans.scratch import Stored, store_table
 
 KEYS_PER_SHARD = 1_000_000
+# A request then holds several hundred keys. Two levels serve 4 million shards, and three 8 billion.
+MAX_FAN_OUT = 2048
 # Nearly all counts are small, so each travels as one byte. Those from this value on follow in full.
 LARGE_COUNT = 255
 COUNT_COLUMNS = "small BINARY, large BINARY"
+REQUEST_SCHEMA = f"sender BIGINT, node BIGINT, keys BINARY, {COUNT_COLUMNS}"
+ANSWER_SCHEMA = f"sender BIGINT, node BIGINT, distinct BIGINT, {COUNT_COLUMNS}"
+ROUTE_COLUMNS = "senders BINARY, offsets BINARY, slots BINARY"
 # A row can hold megabytes, so the writer must check the size of a row group after every row.
 WIDE_ROWS = {
     "compression": "zstd",
@@ -83,17 +96,16 @@ def count_keys(
     """
     words = blocks.agg(F.sum("n_words")).first()[0] or 0
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    shards = max(cores, math.ceil(words / KEYS_PER_SHARD))
+    level = _Level.first(shards=max(cores, math.ceil(words / KEYS_PER_SHARD)))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 block = _read_block(batch, row)
-                yield _requests(block.first_row, *keys_of(block), shards)
+                group = xxhash.xxh64_intdigest(block.first_row.to_bytes(8))
+                yield level.requests(block.first_row, group, *keys_of(block))
 
-    requests = blocks.mapInArrow(ask, f"block BIGINT, shard BIGINT, keys BINARY, {COUNT_COLUMNS}")
-    schema = f"block BIGINT, shard BIGINT, distinct BIGINT, {COUNT_COLUMNS}"
-    return store_table(requests.groupBy("shard").applyInArrow(_answer, schema), WIDE_ROWS).frame
+    return _exchange(blocks.mapInArrow(ask, REQUEST_SCHEMA), level).frame
 
 
 def map_counted(
@@ -106,7 +118,7 @@ def map_counted(
     numbers = range(len(counted))
 
     def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        answers = answers.sort_by("shard")
+        answers = answers.sort_by("node")
         parts = (answers.filter(pc.field("part") == part) for part in numbers)
         return function(_read_block(stored, 0), list(map(_unpack_counts, parts)))
 
@@ -114,7 +126,7 @@ def map_counted(
         totals.drop("distinct").withColumn("part", F.lit(part))
         for part, totals in enumerate(counted)
     )
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(apply, schema)
 
 
 def _read_block(stored: pa.Table | pa.RecordBatch, row: int) -> Block:
@@ -125,32 +137,108 @@ def _read_block(stored: pa.Table | pa.RecordBatch, row: int) -> Block:
     return Block(stored["block"][row].as_py(), tags, vocabulary[codes], offsets)
 
 
-def _requests(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    owner = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    starts = np.flatnonzero(run_starts(owner))
-    offsets = np.append(starts, len(keys))
-    return pa.record_batch(
-        {
-            "block": np.full(len(starts), block),
-            "shard": owner[starts],
-            "keys": pack(keys, offsets),
-            **_pack_counts(counts, offsets),
-        }
-    )
+@dataclass(frozen=True)
+class _Level:
+    """One node for each of `ranges` ranges of keys and each of `groups` groups of senders."""
+
+    fan_out: int
+    ranges: int
+    groups: int
+
+    @classmethod
+    def first(cls, shards: int) -> "_Level":
+        """The first of the fewest levels that end in at least so many shards."""
+        levels = next(n for n in count(1) if MAX_FAN_OUT**n >= shards)
+        fan_out = next(n for n in count(1) if n**levels >= shards)
+        return cls(fan_out, fan_out, fan_out ** (levels - 1))
+
+    def following(self) -> "_Level":
+        """The level with finer ranges and larger groups. The last one has a single group."""
+        return _Level(self.fan_out, self.ranges * self.fan_out, self.groups // self.fan_out)
+
+    def requests(
+        self, sender: int, group: int, keys: np.ndarray, counts: np.ndarray
+    ) -> pa.RecordBatch:
+        """A sender's ascending keys, cut into one row for each node of its group."""
+        owner = (keys >> np.uint64(32)) * np.uint64(self.ranges) >> np.uint64(32)
+        starts = np.flatnonzero(run_starts(owner))
+        offsets = np.append(starts, len(keys))
+        return pa.record_batch(
+            {
+                "sender": np.full(len(starts), sender),
+                "node": owner[starts].astype(np.int64) * self.groups + group % self.groups,
+                "keys": pack(keys, offsets),
+                **_pack_counts(counts, offsets),
+            }
+        )
+
+
+def _exchange(requests: DataFrame, level: _Level) -> Stored:
+    """Answer each request to a level's nodes with the totals of its keys."""
+    nodes = requests.groupBy("node")
+    if level.groups == 1:
+        return store_table(nodes.applyInArrow(_answer, ANSWER_SCHEMA), WIDE_ROWS)
+    schema, following = f"node BIGINT, keys BINARY, {COUNT_COLUMNS}", level.following()
+    relays = store_table(nodes.applyInArrow(_sum_up, f"{schema}, {ROUTE_COLUMNS}"), WIDE_ROWS)
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, node in enumerate(batch["node"].to_pylist()):
+                relay = batch.slice(row, 1)
+                keys = unpack(relay["keys"], np.uint64)[0]
+                yield following.requests(node, node, keys, _unpack_counts(relay))
+
+    sums = relays.frame.select("node", "keys", "small", "large")
+    totals = _exchange(sums.mapInArrow(pass_on, REQUEST_SCHEMA), following)
+    routes = relays.frame.select("node", "senders", "offsets", "slots").groupBy("node")
+    returning = routes.cogroup(totals.frame.groupBy("sender"))
+    answers = store_table(returning.applyInArrow(_pass_back, ANSWER_SCHEMA), WIDE_ROWS)
+    relays.discard()
+    totals.discard()
+    return answers
 
 
 def _answer(requests: pa.Table) -> pa.Table:
     keys, offsets = unpack(requests["keys"], np.uint64)
     slots, _ = pd.factorize(keys)
     totals = np.bincount(slots, _unpack_counts(requests)).astype(np.int64)
-    distinct = np.zeros(len(requests), np.int64)
-    distinct[0] = np.count_nonzero(totals)
+    node, senders = requests["node"][0], as_numpy(requests["sender"])
+    return _answers(node, senders, totals[slots], offsets, np.count_nonzero(totals))
+
+
+def _sum_up(requests: pa.Table) -> pa.Table:
+    """A relay's distinct keys with their sums, and the slot among these of every requested key."""
+    keys, offsets = unpack(requests["keys"], np.uint64)
+    keys, slots = np.unique_inverse(keys)
+    sums = np.bincount(slots, _unpack_counts(requests)).astype(np.int64)
+    return pa.table(
+        {
+            "node": requests["node"][:1],
+            "keys": [keys.tobytes()],
+            **_pack_counts(sums, np.array([0, len(keys)])),
+            "senders": [as_numpy(requests["sender"]).tobytes()],
+            "offsets": [offsets.tobytes()],
+            "slots": [slots.astype(np.int32).tobytes()],
+        }
+    )
+
+
+def _pass_back(route: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = _unpack_counts(answers.sort_by("node"))[unpack(route["slots"], np.int32)[0]]
+    senders, offsets = (unpack(route[name], np.int64)[0] for name in ("senders", "offsets"))
+    return _answers(route["node"][0], senders, totals, offsets, pc.sum(answers["distinct"]).as_py())
+
+
+def _answers(
+    node: pa.Scalar, senders: np.ndarray, totals: np.ndarray, offsets: np.ndarray, distinct: int
+) -> pa.Table:
+    """One row for each sender. The first also carries a number of keys that no other row counts."""
     return pa.table(
         {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "distinct": distinct,
-            **_pack_counts(totals[slots], offsets),
+            "sender": senders,
+            "node": pa.repeat(node, len(senders)),
+            "distinct": np.where(np.arange(len(senders)) == 0, distinct, 0),
+            **_pack_counts(totals, offsets),
         }
     )
 

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import lm_scoring, ngram_counts
 from linkloom.llm.lm_scoring import score_documents
-from tests.llm.texts import ODD_ROWS, documents, words_of
+from tests.llm.texts import ODD_ROWS, documents, prose, words_of
 
 TRUST = np.random.default_rng(0).uniform(0.1, 0.9, (4, lm_scoring.FREQUENCY_CLASSES))
 
@@ -26,7 +26,28 @@ def grams_of(text, order):
     return [tokens[max(0, end - order) : end] for end in range(2, len(tokens) + 1)]
 
 
-def brute_force(rows, order):
+def fitted_trust(rows, order):
+    """Leave each training token out in turn, and try every weight on each class of histories."""
+    grams = [g for n, text in rows if n is not None and n % 4 for g in grams_of(text, order)]
+    counts = Counter(gram[n:] for gram in grams for n in range(len(gram)))
+    histories = Counter(gram[:-1] for gram in counts.elements())
+    ratios, distinct = defaultdict(list), sum(len(gram) == 1 for gram in counts)
+    for gram in grams:
+        lower = (counts[gram[-1:]] - 1 + 0.1) / (len(grams) + 0.1 * (distinct + 1))
+        for ending in (gram[-n:] for n in range(2, len(gram) + 1)):
+            if others := histories[ending[:-1]] - 1:
+                observed = (counts[ending] - 1) / others
+                quarter_doublings = round(4 * math.log2(max(observed / lower, 2**-40)))
+                ratios[len(ending) - 1, others.bit_length()].append(2 ** (quarter_doublings / 4))
+                lower = (lower + observed) / 2
+    trust = np.full_like(TRUST, 0.01)
+    for cell, own in ratios.items():
+        gains = {w: np.log(1 - w + w * np.array(own)).sum() for w in np.arange(1, 100) / 100}
+        trust[cell] = max(gains, key=gains.get)
+    return trust
+
+
+def brute_force(rows, order, weights=TRUST):
     grams = [g for n, text in rows if n is not None and n % 4 for g in grams_of(text, order)]
     counts = Counter(gram[n:] for gram in grams for n in range(len(gram)))
     histories = Counter(gram[:-1] for gram in counts.elements())
@@ -36,7 +57,7 @@ def brute_force(rows, order):
         if len(gram) == 1:
             return (counts[gram] + 0.1) / (len(grams) + 0.1 * (distinct + 1))
         seen = histories[gram[:-1]]
-        trust = TRUST[len(gram) - 1, seen.bit_length()] if seen else 0
+        trust = weights[len(gram) - 1, seen.bit_length()] if seen else 0
         return trust * counts[gram] / max(seen, 1) + (1 - trust) * chance(gram[1:])
 
     for doc_id, text in rows:
@@ -56,6 +77,17 @@ def test_scores_match_brute_force(spark, monkeypatch, order):
     np.testing.assert_allclose(found, sorted(brute_force(rows, order)), rtol=1e-10)
 
 
+def test_fitted_trigrams_match_brute_force_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "KEYS_PER_SHARD", 1000)
+    monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", 5)
+    rows = [(n, f"{chain_text(n, n)} {prose(n, 100, 'ab')}") for n in range(90)]
+    trust = fitted_trust(rows, 3)
+    scored = score_documents(documents(spark, rows), F.expr("doc_id % 4 > 0"))
+    found = sorted(map(tuple, scored.drop("held_out").collect()))
+    np.testing.assert_allclose(found, sorted(brute_force(rows, 3, trust)), rtol=1e-10)
+    assert len(np.unique(trust)) > 5
+
+
 def test_held_out_order_is_told_from_disorder(spark):
     shuffled = " ".join(random.Random(0).sample(chain_text(-1, 200).split(), 200))
     rows = [(n, chain_text(n, 200)) for n in range(-1, 60) if n != 1] + [(-2, shuffled)]
