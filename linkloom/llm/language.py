@@ -6,7 +6,7 @@ character n-grams, and a Viterbi search labels all words of a text, paying for e
 
 import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -62,6 +62,7 @@ MAX_WORD_EVIDENCE = 8.0
 # Bounds the model, which is broadcast, at 64 MB.
 MAX_LANGUAGES = 256
 LANGUAGES_PER_FULL_BLOCK = 8
+WORDS_PER_LANE = 500
 RESULT_TYPE = (
     "lang STRING, score DOUBLE, spans ARRAY<STRUCT<lang: STRING, start: BIGINT, end: BIGINT>>"
 )
@@ -129,23 +130,40 @@ def identify_languages(
 
 
 def viterbi(scores: np.ndarray, offsets: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The best label for each word, given its scores by label. All texts advance together."""
-    lengths = np.diff(offsets)
-    starts = offsets[np.argsort(-lengths, kind="stable")]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    behind = np.empty_like(scores)
-    state = np.zeros((len(lengths), scores.shape[1]), scores.dtype)
-    for step, texts in enumerate(running):
-        at = starts[:texts] + step
-        state = np.maximum(state[:texts], -switch_penalty) + scores[at]
-        state -= state.max(axis=1, keepdims=True)
-        behind[at] = state
-    labels, stays = behind.argmax(axis=1), behind >= -switch_penalty
-    for step in range(len(running) - 1, 0, -1):
-        at = starts[: running[step]] + (step - 1)
-        following = labels[at + 1]
-        labels[at] = np.where(stays[at, following], following, labels[at])
-    return labels
+    """The best label for each word, given its scores by label."""
+
+    def extended(at: np.ndarray, before: np.ndarray) -> np.ndarray:
+        state = np.maximum(before, -switch_penalty) + scores[at]
+        return state - state.max(axis=1, keepdims=True)
+
+    behind = _scan(scores - scores.max(axis=1, keepdims=True), offsets, extended)[::-1]
+    best, stays = behind.argmax(axis=1), behind >= -switch_penalty
+
+    def traced(at: np.ndarray, following: np.ndarray) -> np.ndarray:
+        return np.where(stays[at, following], following, best[at])
+
+    return _scan(best.copy(), len(scores) - offsets, traced)[::-1]
+
+
+def _scan(states: np.ndarray, offsets: np.ndarray, advance: Callable) -> np.ndarray:
+    """Set the state of each word but a text's first to `advance(place, the state before it)`.
+
+    The words are cut into lanes that advance together, so a long text takes no step per word. Each
+    lane starts as if it opened a text. A correction then runs on from there for as long as it
+    changes anything, which leaves exactly the states of a plain loop.
+    """
+    opens = np.zeros(len(states) + 1, bool)
+    opens[offsets] = True
+    lanes = opens | (np.arange(len(opens)) % WORDS_PER_LANE == 0)
+    at = np.flatnonzero(lanes[:-1]) + 1
+    while len(at := at[~lanes[at]]):
+        states[at] = advance(at, states[at - 1])
+        at += 1
+    at = np.flatnonzero(lanes)
+    while len(at := at[~opens[at]]):
+        guessed, states[at] = states[at], advance(at, states[at - 1])
+        at = at[(states[at] != guessed).reshape(len(at), -1).any(axis=1)] + 1
+    return states
 
 
 def _script_of(point: int) -> int:

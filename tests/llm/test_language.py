@@ -1,10 +1,14 @@
 """The Viterbi search against brute force, and languages made up from different letters."""
 
-from itertools import pairwise, product
+import math
+import random
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
 
+from linkloom.llm import language
 from linkloom.llm.arrays import offsets_of
 from linkloom.llm.language import identify_languages, learn_languages, viterbi
 from tests.llm.texts import ODD_ROWS, documents, prose
@@ -39,6 +43,70 @@ def test_viterbi_finds_the_best_labels():
         assert tuple(labels[start:stop]) == max(worth, key=worth.get)
 
 
+@pytest.mark.parametrize("scale", [0, 0.01, 1])
+def test_lanes_give_the_labels_of_a_plain_loop(monkeypatch, scale):
+    draw = np.random.default_rng(0)
+    offsets = offsets_of(np.array([0, 900, 1, 7, 0, 300]))
+    scores = (scale * draw.normal(size=(offsets[-1], 3))).astype(np.float32)
+    scores[[0, 500], [1, 2]] = 2
+    monkeypatch.setattr(language, "WORDS_PER_LANE", 10_000)
+    plain = viterbi(scores, offsets, 1.5)
+    monkeypatch.setattr(language, "WORDS_PER_LANE", 7)
+    assert viterbi(scores, offsets, 1.5).tolist() == plain.tolist()
+
+
+def test_labels_spans_and_scores_match_a_search_over_all_labellings(spark, monkeypatch):
+    # So many buckets keep these few n-grams apart, as the plain counts below do.
+    monkeypatch.setattr(language, "BUCKET_BITS", 21)
+    monkeypatch.setattr(language, "BUCKETS", 1 << 21)
+    letters, draw = {"aa": "aabc", "bb": "bccd", "ru": "бв"}, random.Random(0)
+    examples = {lang: prose(1, 300, own) for lang, own in letters.items()}
+
+    def grams(word):
+        padded = f" {word}  "
+        for n in range(1, len(word) + 1):
+            yield from (padded[n], *(padded[n - 1 : n + reach] for reach in (1, 2, 3)))
+
+    def log_chance(word, lang):
+        counts = Counter(gram for known in examples[lang].split() for gram in grams(known))
+        return sum(math.log(0.98 * counts[g] / counts.total() + 0.02 / 2**21) for g in grams(word))
+
+    def scores_of(word):
+        same_script = [lang for lang in letters if letters[lang].isascii() == word.isascii()]
+        raw = {lang: log_chance(word, lang) / 4 for lang in same_script}
+        clipped = {lang: max(score - max(raw.values()), -8) for lang, score in raw.items()}
+        return dict.fromkeys(letters, -math.inf) | clipped
+
+    alphabets = [draw.choices([*letters.values(), "bc"], k=6) for _ in range(30)]
+    texts = [" ".join(prose(draw.random(), 1, own) for own in some) for some in alphabets]
+    learned = learn_languages(documents(spark, [row[::-1] for row in examples.items()], SCHEMA))
+    found = identify_languages(documents(spark, list(enumerate(texts))), learned, math.pi)
+    for row in found.collect():
+        words = row.text.split()
+        scores = list(map(scores_of, words))
+        best = max(
+            product(letters, repeat=6),
+            key=lambda path: sum(map(dict.get, scores, path)) - math.pi * len(list(groupby(path))),
+        )
+        runs = groupby(zip(best, words), lambda labelled: labelled[0])
+        spans = [(lang, " ".join(word for _, word in run)) for lang, run in runs]
+        won = {lang: sum(len(w) for b, w in zip(best, words) if b == lang) for lang in letters}
+        winner = max(won, key=won.get)
+        own = [score for lang, score in zip(best, scores) if lang == winner]
+        odds = {lang: math.exp(sum(score[lang] for score in own)) for lang in letters}
+        score = odds[winner] / sum(odds.values()) * won[winner] / sum(won.values())
+        assert row.language[:2] == (winner, pytest.approx(score, rel=1e-4))
+        assert [(s.lang, row.text[s.start : s.end]) for s in row.language.spans] == spans
+
+
+def test_ties_go_to_the_first_name_and_too_many_languages_are_refused(spark, profiles, monkeypatch):
+    tied = identify(spark, profiles, ["абвгд abcde", "abcde абвгд"])
+    assert [result.lang for result in tied] == ["aa", "aa"]
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
+    with pytest.raises(ValueError, match="languages"):
+        learn_languages(documents(spark, [("a", "aa"), ("b", "bb")], SCHEMA))
+
+
 def test_mixed_text_is_split_into_spans(spark, profiles):
     parts = [(lang, prose(77, n, LETTERS[lang])) for lang, n in [("bb", 9), ("aa", 40), ("ru", 1)]]
     parts.append(("und", "ελληνικά"))
