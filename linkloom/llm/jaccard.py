@@ -51,7 +51,11 @@ class SimilarPairs(NamedTuple):
 def similar_pairs(
     docs: DataFrame, width: int = DEFAULT_WIDTH, percent: int = DEFAULT_PERCENT
 ) -> SimilarPairs:
-    """All links between sets whose intersection is at least `percent` of their union."""
+    """All links between sets whose intersection is at least `percent` of their union.
+
+    Null and wordless texts link with nothing. Every row is a member, repeated or not, and null ids
+    come last within a class. Other columns are ignored, and no rows give two empty tables.
+    """
     rows = _matrix_rows(docs, width, percent)
     sets = _distinct_sets(rows)
     members = _anchored(sets).withColumn("family", F.expr("struct(anchor, false AS settled)"))

@@ -35,7 +35,7 @@ def cut_documents(
 
     Gives each piece's `doc_id`, `start`, `length`, `doc_tokens` and `ids` (little-endian 32-bit
     integers), and no other column. A null or empty text is one piece that holds `end_id`. Every row
-    is cut on its own, whether or not its id is null or repeats.
+    is cut on its own, whether or not its id is null or repeats, and no rows give no pieces.
 
     Set `by_word` if the tokenizer drops white space; each worker then encodes a word only once.
     """
@@ -68,6 +68,8 @@ def assemble_sequences(placed: DataFrame, pad_id: int, window: int = DEFAULT_WIN
     """One row per `sequence_id` with its padded `input_ids`.
 
     `pieces` lists the `offset`, `length`, `doc_id` and `start` of its parts, for attention masks.
+    `placed` is a result of `pack_pieces`; null and repeated ids are listed like any other. Other
+    columns are ignored, and no pieces give no rows.
     """
 
     @F.arrow_udf("array<int>")

@@ -6,6 +6,7 @@ window, never on the number of pieces.
 
 import math
 from bisect import bisect_right
+import warnings
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -72,6 +73,8 @@ def fit_repeats(combinations: np.ndarray, demand: np.ndarray) -> np.ndarray:
             repeats = np.delete(repeats + reach[out] * (best - repeats), out)
             chosen, inverse = np.delete(chosen, out), _without(inverse, out)
         repeats = best
+    else:
+        warnings.warn("the fit has not converged, so more pieces are packed greedily", stacklevel=2)
     return np.bincount(chosen, repeats, len(combinations))
 
 

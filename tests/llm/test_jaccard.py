@@ -91,6 +91,16 @@ def test_pairs_lose_no_link(spark, small_blocks):
     }
 
 
+def test_pairs_of_odd_rows(spark):
+    text = prose(0, 104)
+    rows = [(None, text), (2, text), (2, text), (3, f"{text} more"), (4, None), (5, " ")]
+    members, pairs = jaccard.similar_pairs(documents(spark, rows))
+    linked = [(None, 100, 2, 3), (2, 100, 2, 3), (2, 100, 2, 3), (3, 101, 3, 3)]
+    assert bag(members) == Counter([*linked, (4, 0, 4, 0), (5, 0, 5, 0)])
+    assert bag(pairs) == Counter([(2, 3, 100 / 101)])
+    assert [table.count() for table in jaccard.similar_pairs(documents(spark, []))] == [0, 0]
+
+
 @pytest.fixture
 def tiles(monkeypatch):
     """The number of tiles in each product."""

@@ -55,6 +55,27 @@ def test_least_squares_finds_what_the_longest_first_would_miss():
     assert layouts == [(Counter({40: 1, 30: 2}), 1000)]
 
 
+def fewest_windows(lengths, window, loads=()):
+    """Try each piece in every window that has room, and in a new one."""
+    if not lengths:
+        return len(loads)
+    options = {
+        tuple(sorted((*loads[:n], load + lengths[0], *loads[n + 1 :])))
+        for n, load in enumerate((*loads, 0))
+        if load + lengths[0] <= window
+    }
+    return min(fewest_windows(lengths[1:], window, option) for option in options)
+
+
+def test_plans_come_close_to_an_exhaustive_packing():
+    draw, excess = random.Random(0), []
+    for _ in range(200):
+        lengths = sorted(draw.choices(range(4, 30), k=9), reverse=True)
+        planned = sum(repeats for _, repeats in plan_layouts(Counter(lengths), 40))
+        excess.append(planned - fewest_windows(lengths, 40))
+    assert set(excess) <= {0, 1} and sum(excess) <= 20
+
+
 def test_typical_lengths_leave_little_padding():
     draw = random.Random(0)
     histogram = Counter(int(draw.lognormvariate(6.4, 1)) % 2048 + 1 for _ in range(100_000))
@@ -90,5 +111,6 @@ def test_sequences_hold_every_id_exactly_once(spark, name, by_word):
 def test_no_pieces_give_no_rows_and_long_ones_are_refused(spark):
     pieces = cut_documents(documents(spark, []), tokenizer_file(WORD_VOCABULARY), 1)
     assert pack_pieces(pieces).collect() == []
+    assert assemble_sequences(pack_pieces(pieces), pad_id=0).collect() == []
     with pytest.raises(ValueError, match="length"):
         pack_pieces(frame(spark, [(1, 0, 9)], "doc_id BIGINT, start BIGINT, length BIGINT"), 8)

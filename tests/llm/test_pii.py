@@ -2,7 +2,9 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+
+import pytest
 
 from linkloom.llm.pii import LEARNED, find_pii, redact_pii
 from tests.llm.texts import ODD_ROWS, documents
@@ -69,6 +71,38 @@ def test_contexts_lead_from_seeds_to_unseen_forms_and_on(spark):
     assert "just 555-0101" in learned
 
 
+def bootstrapped(values_by_context, seeds):
+    """Score every context against every value, until a pass finds no new value."""
+    known, size = {value: (1, kind, "") for value, kind in seeds.items()}, 0
+    while len(known) > size:
+        size, before = len(known), dict(known)
+        for context, values in values_by_context.items():
+            support = Counter()
+            for confidence, kind, via in (before[value] for value in values & before.keys()):
+                support[kind] += confidence * (via != context)
+            for kind, total in support.items():
+                if (confidence := total / (len(values) + 2)) >= 0.6:
+                    offer = (confidence, kind, context)
+                    known |= {value: max(known.get(value, offer), offer) for value in values}
+    return {value: known[value][0] for value in known.keys() - seeds.keys()}
+
+
+def test_learned_spans_and_confidences_match_a_plain_bootstrap(spark):
+    draw, values_by_context = random.Random(0), defaultdict(set)
+    seeds = {f"192.0.2.{n}": "ip" for n in range(40)}
+    seeds |= {f"user{n}@example.com": "email" for n in range(4)}
+    for step, cue in enumerate("abcdefghijklmnopqrstuvwx"):
+        unknown = [f"id-{n:04}" for n in range(2 * step, 2 * step + 10)]
+        values_by_context[cue].update(draw.sample(list(seeds), draw.randrange(4, 20)))
+        values_by_context[cue].update(draw.sample(unknown, 6))
+    texts = [f"{cue} {value}" for cue, values in values_by_context.items() for value in values]
+    results = find_pii(documents(spark, list(enumerate(texts)))).collect()
+    found = {r.text: tuple(s)[1:] for r in results for s in r.pii if s.kind == LEARNED}
+    learned = bootstrapped(values_by_context, seeds)
+    expected = {t: (2, len(t), pytest.approx(learned[t[2:]])) for t in texts if t[2:] in learned}
+    assert found == expected and 20 < len(learned) < len({t[2:] for t in texts} - seeds.keys())
+
+
 def test_redaction_changes_only_the_findings(spark):
     changed = {
         "\N{GRINNING FACE} ann@example.com, é 192.0.2.1": "\N{GRINNING FACE} [EMAIL], é [IP]",
