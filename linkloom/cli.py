@@ -38,6 +38,8 @@ JOBS = (
     text_ranking.resume_ranking,
     text_ranking.export_ranking,
     handover.publish_ranking_run,
+    handover.finish_ranking_run,
+    handover.restore_ranking_run,
     handover.verify_ranking,
     tables.rank_edge_table,
     restartable.rank_restartably,

@@ -1,7 +1,6 @@
 """Exchanging rankings with other systems: delivering a whole run, and checking a delivered one."""
 
-import json
-import uuid
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,13 +19,12 @@ from linkloom.parameters import (
     jump_chance,
 )
 from linkloom.plans.scratch import scratch_scope
-from linkloom.sources.folders import matching_paths, move_own_path, remove_own_path, write_note
+from linkloom.sources.deliveries import MANIFEST, Delivery
 from linkloom.sources.graph_states import parse_state_lines
 from linkloom.sources.outputs import Version
 from linkloom.sources.rankings import screen_ranking_lines
 from linkloom.sources.text import read_lines
 
-MANIFEST = "_manifest.jsonl"
 MANIFEST_SCHEMA = (
     "suffix STRING, line_count BIGINT, edge_count BIGINT, rank_sum DOUBLE, max_rank DOUBLE"
 )
@@ -44,30 +42,43 @@ def publish_ranking_run(
 
     After the prefix, `_cleaning_k` holds the edges that pruning round k starts with, `_result_k`
     the state after k updates, `_total` the ranking and `_quarantine` the skipped lines.
-    `_manifest.jsonl` appears last, so whoever sees it finds all its folders complete. A prefix that
-    holds another run's output is refused, as no run removes what it has not written.
+    `_manifest.jsonl` exists only while all its folders are complete and from one run.
+
+    A rerun takes over the names. The earlier run, with any surplus folders, is kept under `_runs`
+    and can be restored. A publication that was interrupted is finished first.
     """
     check_ranking(None, iterations, damping)
-    ours = f"{{_cleaning_*,_result_*,_total,_{QUARANTINE},{MANIFEST}}}"
-    if taken := matching_paths(spark, prefix + ours):
-        raise FileExistsError(f"{taken[0]} belongs to an earlier run; use another prefix")
-    staged, rounds = Version(spark, 0, f"{prefix}-{uuid.uuid4().hex}"), range(DEFAULT_PRUNE_ROUNDS)
-    parts = {f"edges/round={k}": f"_cleaning_{k + 1}" for k in rounds}
-    parts |= {f"state/iteration={k}": f"_result_{k}" for k in range(iterations + 1)}
-    parts |= {"ranking": "_total"}
-    try:
-        with scratch_scope():
-            write_run(edge_lists, staged, iterations, damping, len(rounds), rounds)
-        write_note(spark, staged.folder("manifest"), _describe(staged, parts))
-        for part, suffix in (parts | {QUARANTINE: f"_{QUARANTINE}", "manifest": MANIFEST}).items():
-            move_own_path(spark, staged.folder(part), prefix + suffix)
-    finally:
-        remove_own_path(spark, staged.path)
+    delivery, rounds = Delivery(spark, prefix), range(DEFAULT_PRUNE_ROUNDS)
+    listed = {f"edges/round={k}": f"cleaning_{k + 1}" for k in rounds}
+    listed |= {f"state/iteration={k}": f"result_{k}" for k in range(iterations + 1)}
+    listed |= {"ranking": "total"}
+    names = listed | {QUARANTINE: QUARANTINE}
+    delivery.check_names(names.values())
+    # An interrupted run that has lost files since cannot be shown, and this one replaces it.
+    with suppress(FileNotFoundError):
+        delivery.finish()
+    with scratch_scope(), delivery.draft() as draft:
+        write_run(edge_lists, draft, iterations, damping, len(rounds), rounds)
+        delivery.commit(draft, names, _describe(draft, listed))
+    delivery.finish()
+
+
+def finish_ranking_run(spark: SparkSession, prefix: str) -> None:
+    """Complete an interrupted publication without ranking again. Does nothing to a complete one."""
+    Delivery(spark, prefix).finish()
+
+
+def restore_ranking_run(spark: SparkSession, prefix: str, run: str | None = None) -> None:
+    """Put a kept run back under the fixed names, by default the one that held them before."""
+    delivery = Delivery(spark, prefix)
+    if run is None and len(delivery.runs()) < 2:
+        raise FileNotFoundError(f"{prefix} has no earlier run")
+    delivery.restore(run or delivery.runs()[-2])
 
 
 def read_manifest(spark: SparkSession, prefix: str) -> DataFrame:
     """Per folder of a published run: its `suffix`, lines and edges, and figures on its ranks."""
-    return spark.read.schema(MANIFEST_SCHEMA).json(prefix + MANIFEST)
+    return spark.read.schema(MANIFEST_SCHEMA).json(Delivery(spark, prefix).path(MANIFEST))
 
 
 def verify_ranking(
@@ -96,8 +107,8 @@ def verify_ranking(
     return version
 
 
-def _describe(staged: Version, parts: dict[str, str]) -> str:
-    """One line of JSON for each folder, measured by reading all of them back in one scan."""
+def _describe(staged: Version, parts: dict[str, str]) -> list[dict]:
+    """The manifest's entry for each folder, measured by reading all of them back in one scan."""
     line, part = F.col("value"), F.col("part")
     folder = F.regexp_extract("_metadata.file_path", r"(\w+/\w+=\d+|ranking)/[^/]+$", 1)
     is_state, is_ranking = part.startswith("state"), part == "ranking"
@@ -109,8 +120,7 @@ def _describe(staged: Version, parts: dict[str, str]) -> str:
     figures = {name: (0, None if name == "ranking" else 0, None, None) for name in parts}
     figures |= {name: values for name, *values in totals.collect()}
     fields = [field.split()[0] for field in MANIFEST_SCHEMA.split(",")]
-    entries = (dict(zip(fields, (suffix, *figures[name]))) for name, suffix in parts.items())
-    return "".join(f"{json.dumps(entry)}\n" for entry in entries)
+    return [dict(zip(fields, (f"_{fixed}", *figures[name]))) for name, fixed in parts.items()]
 
 
 def _compare(expected: DataFrame, listed: DataFrame) -> DataFrame:

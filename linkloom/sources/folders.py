@@ -22,10 +22,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The existing paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return sorted(entry.getPath().toString() for entry in system.globStatus(location) or ())
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is no folder."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -54,9 +54,10 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def move_own_path(spark: SparkSession, path: str, target: str) -> None:
-    """Give a file or folder that the caller created earlier in this run a free name."""
+def rename_path(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that is still free, so that nothing is overwritten."""
     (system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    system.mkdirs(system.makeQualified(destination).getParent())
     if system.exists(destination) or not system.rename(location, destination):
         raise OSError(f"cannot move {path} to {target}")
 

@@ -1,15 +1,57 @@
 """Delivering and checking rankings. The broken lines are made up for the tests."""
 
+import json
 from collections import Counter
+from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
 
 import pytest
 
 from linkloom.jobs import handover, text_ranking
+from linkloom.sources import deliveries
+from linkloom.sources.deliveries import Delivery
+from linkloom.sources.folders import rename_path, write_note
 from tests.support import bag, by_id, lines_in, write_files
 from tests.test_jobs import fail
 
 
-def test_a_run_lies_under_fixed_names_and_is_never_overwritten(spark, tmp_path):
+def files_under(folder):
+    """How often each content occurs, whatever its file is called."""
+    return Counter(file.read_bytes() for file in folder.rglob("[!.]*") if file.is_file())
+
+
+def commit(delivery, text, names):
+    """A small run whose folders each hold one file with the text."""
+    with delivery.draft() as draft:
+        for name in names:
+            write_note(delivery.spark, f"{draft.folder(name)}/part-0", text)
+        delivery.commit(draft, dict(zip(names, names)), [{"name": name} for name in names])
+
+
+def on_show(delivery):
+    """The text under each fixed name, after checking that a manifest lists just those."""
+    folder = Path(delivery.path("")).parent
+    shown = {file.parent.name[4:]: file.read_text() for file in folder.glob("run_?/part-0")}
+    lines = Path(delivery.path(deliveries.MANIFEST)).read_text().splitlines()
+    assert sorted(shown) == [json.loads(line)["name"] for line in lines]
+    return shown
+
+
+@contextmanager
+def stopping_at(number, when=lambda target: True):
+    """Expect a block to be stopped by the failure of one of its renames."""
+    calls = count(1)
+
+    def rename(spark, source, target):
+        (fail if when(target) and next(calls) == number else rename_path)(spark, source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(deliveries, "rename_path", rename)
+        yield
+
+
+def test_a_rerun_takes_the_fixed_names_and_keeps_the_earlier_run(spark, tmp_path):
     files, prefix = write_files(tmp_path / "in", ["A B", "B A", "B C", "D"]), f"{tmp_path}/out/run"
     handover.publish_ranking_run(spark, files, prefix, iterations=1)
     expected = [("_cleaning_1", 3, 3, None, None), ("_total", 2, None, 2.0, 1.0)]
@@ -17,10 +59,80 @@ def test_a_run_lies_under_fixed_names_and_is_never_overwritten(spark, tmp_path):
     expected += [(f"_result_{k}", 2, 2, 2.0, 1.0) for k in (0, 1)]
     assert bag(handover.read_manifest(spark, prefix)) == Counter(expected)
     assert bag(spark.read.parquet(f"{prefix}_quarantine")) == Counter([("D", "one_field")])
-    with pytest.raises(FileExistsError):
-        handover.publish_ranking_run(spark, files, prefix)
+    assert len(list(tmp_path.glob("out/run*"))) == len(expected) + 3
+    first_run = files_under(tmp_path / "out")
+
+    handover.publish_ranking_run(spark, write_files(tmp_path / "next", ["E E"]), prefix, 0)
+    assert lines_in(f"{prefix}_total") == ["1.0\tE"] and not Path(f"{prefix}_result_1").exists()
+    assert handover.read_manifest(spark, prefix).count() == len(expected) - 1
+    assert first_run < files_under(tmp_path / "out")
+
+    handover.restore_ranking_run(spark, prefix)
+    assert bag(handover.read_manifest(spark, prefix)) == Counter(expected)
     assert lines_in(f"{prefix}_total") == ["1.0\tA", "1.0\tB"]
-    assert len(list(tmp_path.glob("out/run*"))) == len(expected) + 2
+
+
+@pytest.mark.parametrize("ranks_again", [False, True])
+def test_a_retry_completes_a_run_whose_third_folder_did_not_arrive(spark, tmp_path, ranks_again):
+    files, prefix = write_files(tmp_path / "in", ["A A"]), f"{tmp_path}/out/run"
+    with stopping_at(3, when=lambda target: target.startswith(f"{prefix}_cleaning")):
+        handover.publish_ranking_run(spark, files, prefix, iterations=0)
+    assert not Path(f"{prefix}_manifest.jsonl").exists()
+    if ranks_again:
+        handover.publish_ranking_run(spark, files, prefix, iterations=0)
+    else:
+        handover.finish_ranking_run(spark, prefix)
+    manifest = handover.read_manifest(spark, prefix).collect()
+    assert [len(lines_in(prefix + row.suffix)) for row in manifest] == [1] * 12
+
+
+@pytest.mark.parametrize("failing", range(1, 8))
+def test_a_switch_can_stop_at_any_rename_and_go_on_or_back(spark, tmp_path, failing):
+    delivery = Delivery(spark, f"{tmp_path}/[a]*/run")
+    commit(delivery, "old", "abc")
+    delivery.finish()
+    commit(delivery, "new", "ad")
+    assert on_show(delivery) == dict.fromkeys("abc", "old")
+    with stopping_at(failing):
+        delivery.finish()
+    assert Path(delivery.path(deliveries.MANIFEST)).exists() == (failing == 1)
+    delivery.finish()
+    assert on_show(delivery) == dict.fromkeys("ad", "new")
+    (old, new), everything = delivery.runs(), files_under(tmp_path)
+    with stopping_at(failing):
+        delivery.restore(old)
+    delivery.restore(new)
+    assert on_show(delivery) == dict.fromkeys("ad", "new") and everything < files_under(tmp_path)
+
+
+@pytest.mark.parametrize("foreign", ["run_total/notes.txt", "run_total", "run_manifest.jsonl"])
+def test_foreign_paths_are_refused_before_any_work(spark, tmp_path, foreign):
+    write_note(spark, f"{tmp_path}/{foreign}", "someone else's")
+    before = sorted(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        handover.publish_ranking_run(spark, "unread", f"{tmp_path}/run")
+    assert sorted(tmp_path.rglob("*")) == before
+
+
+def test_a_longer_prefix_is_left_alone(spark, tmp_path):
+    own, other = Delivery(spark, f"{tmp_path}/run"), Delivery(spark, f"{tmp_path}/run_other")
+    for delivery in (other, own, own):
+        commit(delivery, "text", "a")
+        delivery.finish()
+    assert Path(other.path("a/part-0")).exists() and Path(other.path(deliveries.MANIFEST)).exists()
+
+
+def test_a_run_that_has_lost_a_file_is_not_restored(spark, tmp_path):
+    delivery = Delivery(spark, f"{tmp_path}/run")
+    for text in ("old", "new"):
+        commit(delivery, text, "ab")
+        delivery.finish()
+    runs = delivery.runs()
+    Path(delivery.path(f"runs/{runs[0]}/b/part-0")).unlink()
+    for run in (runs[0], "unknown"):
+        with pytest.raises(FileNotFoundError):
+            delivery.restore(run)
+    assert on_show(delivery) == dict.fromkeys("ab", "new") and delivery.runs() == runs
 
 
 def test_a_failed_run_leaves_nothing(spark, tmp_path, monkeypatch):
