@@ -3,48 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import (
-    degrees,
-    edge_ends,
-    neighbour_pairs,
-    reversed_edges,
-    simple_links,
-    unit_weights,
-)
+from linkloom.operators.graph import degrees, reversed_edges, simple_links, unit_weights
+from linkloom.operators.labels import name_groups, relabel, weak_labels
 from linkloom.operators.search import breadth_first, spread_minima
 from linkloom.plans.loops import LoopState, indexed, steps_per_index
 from linkloom.plans.ordering import union_all
-from linkloom.plans.scratch import keeps_only_result, save, store_table
+from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import lookup, lookup_ends
 
 
-def name_groups(labels: DataFrame, name: str) -> DataFrame:
-    """Turn `id` and any `label` into `id`, the group's smallest id as `name`, and `<name>_size`."""
-    size = f"{name}_size"
-    groups = labels.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(size))
-    return lookup(labels, groups, "label").select("id", name, size)
-
-
-def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both endpoints by their `label`. An endpoint without one stays as it is."""
-    renamed = {end: F.coalesce(f"{end}_label", end) for end in ("src", "dst")}
-    labelled = lookup_ends(edges, labels.select("id", "label"), "left")
-    return labelled.withColumns(renamed).select(edges.columns)
-
-
-def compose_labels(levels: list[DataFrame]) -> DataFrame:
-    """Follow labels through all levels. The ids of a level are the labels of the one before."""
-    labels = levels[-1].select("id", "label")
-    for level in reversed(levels[:-1]):
-        followed = lookup(level, labels.toDF("label", "final"), "label", "left")
-        labels = followed.select("id", F.coalesce("final", "label").alias("label"))
-    return save(labels)
-
-
 @keeps_only_result
 def weak_components(edges: DataFrame) -> DataFrame:
     """`id`, `component` (its smallest id) and `component_size`, ignoring direction."""
-    return name_groups(_weak_labels(edges), "component")
+    return name_groups(weak_labels(edges), "component")
 
 
 @keeps_only_result
@@ -90,7 +61,7 @@ def bow_tie(edges: DataFrame) -> DataFrame:
         sides = _sides_of(edges, pivot)
     centre = F.lit(pivot).cast(sides.schema["id"].dataType)
     attached = sides.where("side != 'apart'").select("id", centre.alias("label"))
-    pieces = _weak_labels(save(relabel(edges.select("src", "dst"), attached).distinct()))
+    pieces = weak_labels(save(relabel(edges.select("src", "dst"), attached).distinct()))
     main_piece = pieces.where(F.col("id") == centre).select("label")
     tendrils = lookup(pieces, main_piece, "label", "left_semi")
     region = (
@@ -101,33 +72,6 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     return sides.join(tendrils, "id", "left").select("id", region.alias("region"))
 
 
-def _weak_labels(edges: DataFrame) -> DataFrame:
-    """Label weak components by randomized contraction (Łącki, Mirrokni and Włodarczyk, 2018).
-
-    In a fresh random order, every vertex finds its first neighbour, and merges into that one or
-    into that one's first neighbour, whichever comes earlier. This removes a constant share of the
-    vertices, so the levels are logarithmically few even for a long path, and ever smaller.
-    """
-    levels: list[DataFrame] = []
-    pairs, stored = edges.select("src", "dst"), None
-    while True:
-        levels.append(_merge_targets(pairs, seed=len(levels)))
-        earlier, stored = stored, store_table(neighbour_pairs(relabel(pairs, levels[-1])))
-        pairs = stored.frame
-        if earlier is not None:
-            earlier.discard()
-        if pairs.isEmpty():
-            return compose_labels(levels)
-
-
-def _merge_targets(pairs: DataFrame, seed: int) -> DataFrame:
-    neighbours = edge_ends(pairs).selectExpr("id", "if(outgoing, dst, src) AS near")
-    earliest = F.expr(f"min_by(near, xxhash64(near, {seed})) AS near")
-    first = save(neighbours.groupBy("id").agg(earliest))
-    earlier = f"if(xxhash64(near, {seed}) < xxhash64(far, {seed}), near, far) AS label"
-    return save(lookup(first, first.toDF("near", "far"), "near").selectExpr("id", earlier))
-
-
 def _busiest_vertex(edges: DataFrame):
     """A vertex with many links both ways, and so very likely in the giant strong component."""
     busiest = F.max_by("id", F.least("in_degree", "out_degree"))

@@ -5,7 +5,8 @@ ends. The edges are not rewritten per round. Each vertex counts down its out-edg
 the newly dead vertices notify their sources. One join at the end applies all rounds to the edges.
 
 Full pruning that goes on for long continues on a small graph: without the vertices that are sure to
-survive, and with every run of vertices that have a single way out collapsed into one link.
+survive, with every run of vertices that have a single way out collapsed into one link, and with the
+narrow parts of what then remains contracted.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import reversed_edges, unit_weights
 from linkloom.parameters import DEFAULT_PRUNE_ROUNDS, check_count
+from linkloom.plans.contraction import shallow_dependencies
 from linkloom.plans.loops import LinkIndex, LoopState, frontier_steps, indexed, steps_per_index
 from linkloom.plans.ordering import total_before
 from linkloom.plans.paths import path_ends
@@ -140,22 +142,28 @@ def _late_deaths(backlinks: LinkIndex, remaining: DataFrame) -> DataFrame:
     suspects = save(exits.join(held, "id", "left_anti"))
     runs = path_ends(suspects.where("ways = 1"))
     forks = lookup(links, suspects.where("ways > 1").selectExpr("id AS src"), "src", "left_semi")
+    newly_dead = remaining.selectExpr("id", "dead_in AS late").dropna()
+    # They have all died in the same round, so one of them can send the notices of all.
+    speaker = F.lit(newly_dead.agg(F.min("id")).first()[0]).cast(remaining.schema["id"].dataType)
+    ways = lookup(forks, runs.withColumnRenamed("id", "dst"), "dst", "left").selectExpr(
+        "coalesce(end, dst) AS id", "src AS fork", "1 + coalesce(length, 0) AS length"
+    )
     notices = (
-        lookup(forks, runs.withColumnRenamed("id", "dst"), "dst", "left")
-        .groupBy(F.coalesce("end", "dst"), "src")
-        .agg(F.expr("max(1 + coalesce(length, 0))"))
-        .toDF("src", "dst", "delay")
+        lookup(save(ways), save(newly_dead), "id", "left")
+        .groupBy(F.when(F.isnull("late"), F.col("id")).otherwise(speaker), "fork")
+        .agg(F.max("length"))
+        .toDF("src", "dst", "length")
     )
-    dead = _pass_on_deaths(save(notices), remaining.selectExpr("id", "dead_in AS late").dropna())
+    dead = _pass_on_deaths(shallow_dependencies(save(notices)), newly_dead)
     in_runs = lookup(runs, dead.toDF("end", "late"), "end").selectExpr("id", "late + length")
     return dead.union(in_runs)
 
 
 def _pass_on_deaths(notices: DataFrame, dead: DataFrame) -> DataFrame:
-    """A vertex dies once all its notices have come, each `delay` rounds after its sender died."""
+    """A vertex dies once all its notices have come, each `length` rounds after its sender died."""
     waiting = notices.groupBy(F.col("dst").alias("id")).agg(F.count("*").alias("awaited"))
     start = dead.selectExpr("*", "0L AS awaited", "true AS fresh").unionByName(waiting, True)
-    arrivals = [F.count("*").alias("arrived"), F.expr("max(late + delay) AS due")]
+    arrivals = [F.count("*").alias("arrived"), F.expr("int(max(late + length)) AS due")]
     counted_down = [
         "greatest(late, due) AS late",
         "awaited - coalesce(arrived, 0) AS awaited",

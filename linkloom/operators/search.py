@@ -6,12 +6,13 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import simple_links
+from linkloom.operators.graph import simple_links, vertices
+from linkloom.operators.labels import weak_labels
+from linkloom.plans.contraction import crossing_steps, with_shortcuts
 from linkloom.plans.loops import LinkIndex, LoopState, frontier_steps, indexed, steps_per_index
 from linkloom.plans.ordering import union_all
-from linkloom.plans.paths import doubled_pointers
 from linkloom.plans.scratch import keeps_only_result, save
-from linkloom.plans.skew import lookup_ends
+from linkloom.plans.skew import lookup, lookup_ends
 
 
 def breadth_first(index: LinkIndex, start: DataFrame, origins: int = 1) -> DataFrame:
@@ -47,7 +48,8 @@ def spread_minima(links: DataFrame, rows: DataFrame, per_hop: int) -> DataFrame:
 
     `rows` has `id`, value columns, and `changed` where a vertex has yet to make its offers. No
     value falls below the least of those, so vertices that are already that low are set aside with
-    their links from time to time. Runs of vertices with one source each are bridged by shortcuts.
+    their links from time to time, as are the pieces that hold no changed vertex. The narrow parts
+    of the rest are bridged by shortcuts.
     """
     names = [name for name in rows.columns if name not in ("id", "changed")]
     offers = [F.expr(f"min({name} + length * {per_hop}) AS via_{name}") for name in names]
@@ -58,12 +60,15 @@ def spread_minima(links: DataFrame, rows: DataFrame, per_hop: int) -> DataFrame:
         least = rows.where("changed").agg(*map(F.min, names)).first()
         above = [f"({n} > {low}) IS NOT false" for n, low in zip(names, least) if low is not None]
         active = F.expr(" OR ".join(["changed IS true", *above]))
-        settled.append(rows.where(~active))
-        rows = save(rows.where(active))
-        links = save(simple_links(lookup_ends(links, rows.select("id"), "left_semi")))
-        with indexed(_with_shortcuts(links)) as index:
-            state = LoopState(rows.repartition("id"), changes=changes)
-            while state.figures["changes"] and state.steps < steps_per_index(rows.sparkSession):
+        links = _links_in_play(links, rows.where(active).select("id", "changed"))
+        if not (link_count := links.count()):
+            return union_all([*settled, rows]).drop("changed")
+        in_play = save(vertices(links))
+        settled.append(rows.join(in_play, "id", "left_anti"))
+        last_step = steps_per_index(rows.sparkSession) + crossing_steps(link_count)
+        with indexed(with_shortcuts(links.withColumn("length", F.lit(1)))) as index:
+            state = LoopState(rows.join(in_play, "id").repartition("id"), changes=changes)
+            while state.figures["changes"] and state.steps < last_step:
                 offered = index.gather(state.frame.where("changed"), *offers, into=state.frame)
                 stepped = offered.select("id", *lowered, changed.alias("changed"))
                 state.advance(stepped, changes=changes)
@@ -72,9 +77,11 @@ def spread_minima(links: DataFrame, rows: DataFrame, per_hop: int) -> DataFrame:
             return union_all([*settled, rows]).drop("changed")
 
 
-def _with_shortcuts(links: DataFrame) -> DataFrame:
-    sources = links.groupBy("dst").agg(F.min("src").alias("next"), F.count("*").alias("length"))
-    single = sources.where("length = 1").withColumnRenamed("dst", "id")
-    shortcuts = [level.toDF("dst", "src", "length") for level in doubled_pointers(single)]
-    ways = union_all([links.selectExpr("*", "1L AS length"), *shortcuts])
-    return save(ways.groupBy("src", "dst").agg(F.min("length").alias("length")))
+@keeps_only_result
+def _links_in_play(links: DataFrame, active: DataFrame) -> DataFrame:
+    """The links among the active vertices, in the pieces where one of these has `changed`."""
+    links = save(simple_links(lookup_ends(links, save(active.select("id")), "left_semi")))
+    pieces = weak_labels(links)
+    stirred = pieces.join(active.where("changed"), "id").select("label").distinct()
+    senders = lookup(pieces, save(stirred), "label", "left_semi").selectExpr("id AS src")
+    return lookup(links, save(senders), "src", "left_semi")

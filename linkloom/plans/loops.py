@@ -116,10 +116,14 @@ class LinkIndex:
 
 
 @contextmanager
-def indexed(links: DataFrame) -> Iterator[LinkIndex]:
-    """Run a loop over `links`: `src`, `dst` and one or more weights that add up over copies."""
+def indexed(links: DataFrame, width: int = 1) -> Iterator[LinkIndex]:
+    """Run a loop over `links`: `src`, `dst` and one or more weights that add up over copies.
+
+    A loop whose vertex rows are `width` times as large as a few numbers gets as many times the
+    partitions.
+    """
     profile = profile_keys(links, "src")
-    with loop_partitions(links.sparkSession, profile.rows) as partitions:
+    with loop_partitions(links.sparkSession, profile.rows * width) as partitions:
         index = LinkIndex(links, profile.hot_keys(partitions), partitions)
         with cached(index.links):
             yield index

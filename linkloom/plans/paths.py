@@ -3,8 +3,6 @@
 `pointers` has at most one row per `id`: the `next` vertex, and the `length` of the way there.
 """
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +26,3 @@ def path_ends(pointers: DataFrame) -> DataFrame:
         rows = save(jumped)
         before, underway = underway, rows.where("NOT ended").count()
     return rows.where("ended").selectExpr("id", "next AS end", "length")
-
-
-def doubled_pointers(pointers: DataFrame) -> Iterator[DataFrame]:
-    """The pointers that span 2, 4, 8 and more of the given ones, while a path may be that long."""
-    rows, span = save(pointers.select("id", "next", "length")), 1
-    while rows.count() > span:
-        jumped = lookup(rows, rows.toDF("next", "beyond", "further"), "next")
-        rows = save(jumped.selectExpr("id", "beyond AS next", "length + further AS length"))
-        span *= 2
-        yield rows

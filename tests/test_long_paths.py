@@ -7,26 +7,41 @@ from itertools import pairwise
 import pytest
 
 from linkloom.operators import cohesion, components, pruning, topics
-from linkloom.plans import loops
-from linkloom.session import scoped_settings
+from linkloom.plans import contraction
 from tests import brute_force
 from tests.support import bag, by_id, crawl_pairs, edges_of, frame
 
 
 @pytest.fixture
-def scans(spark, monkeypatch):
-    """The number of links that each step reads, with indexes that last four steps."""
-    sizes, by_index, receive = [], {}, loops.LinkIndex.receive
+def levels(monkeypatch):
+    """One entry for each level of contraction."""
+    taken, bypass = [], contraction._bypass
+    monkeypatch.setattr(contraction, "_bypass", lambda *args: taken.append(1) or bypass(*args))
+    return taken
 
-    def counting(index, *args):
-        if index not in by_index:
-            by_index[index] = index.links.count()
-        sizes.append(by_index[index])
-        return receive(index, *args)
 
-    monkeypatch.setattr(loops.LinkIndex, "receive", counting)
-    with scoped_settings(spark, {loops.STEPS_PER_INDEX_SETTING: "4"}):
-        yield sizes
+def band(length, strides):
+    """Each vertex links to those that are one of the strides away."""
+    return [(n, n + step) for n in range(length) for step in strides if 0 <= n + step < length]
+
+
+def removal_rounds(pairs):
+    left, rounds, this_round = pairs, {}, 1
+    while len(kept := brute_force.prune(left, 1)) < len(left):
+        gone = set(brute_force.endpoints(left)) - set(brute_force.endpoints(kept))
+        rounds |= dict.fromkeys(gone, this_round)
+        left, this_round = kept, this_round + 1
+    return rounds
+
+
+def assert_distances(spark, pairs, members):
+    best = {}
+    for topic, member in members:
+        for vertex, hops in brute_force.distances(brute_force.targets(pairs), member).items():
+            best[topic, vertex] = min(best.get((topic, vertex), (hops, member)), (hops, member))
+    listed = frame(spark, members, "topic STRING, id BIGINT")
+    found = topics.topic_distance(edges_of(spark, pairs), listed)
+    assert bag(found) == Counter((*place, *path) for place, path in best.items())
 
 
 def braid(length):
@@ -39,26 +54,15 @@ def braid(length):
 def test_pruning_a_long_tail_off_the_sample_graph(spark, data_dir, scans):
     pairs = crawl_pairs(data_dir)
     pairs += [(pairs[0][0], -1), *((-1 - src, -1 - dst) for src, dst in braid(1000))]
-    left, expected, this_round = pairs, {}, 1
-    while len(kept := brute_force.prune(left, 1)) < len(left):
-        gone = set(brute_force.endpoints(left)) - set(brute_force.endpoints(kept))
-        expected |= dict.fromkeys(gone, this_round)
-        left, this_round = kept, this_round + 1
+    expected = removal_rounds(pairs)
     assert by_id(pruning.removed_vertices(edges_of(spark, pairs)), "removed_in") == expected
-    assert this_round > 1000 and len(scans) < 30 and sum(scans) < 8 * len(pairs)
+    assert max(expected.values()) >= 1000 and len(scans) < 30 and sum(scans) < 8 * len(pairs)
 
 
 def test_searching_along_a_long_path(spark, data_dir, scans):
     pairs = crawl_pairs(data_dir)
     pairs += [(pairs[0][0], -1), *((-1 - src, -1 - dst) for src, dst in braid(500))]
-    members = [("a", pairs[0][0]), ("a", -40), ("b", -300)]
-    best = {}
-    for topic, member in members:
-        for vertex, hops in brute_force.distances(brute_force.targets(pairs), member).items():
-            best[topic, vertex] = min(best.get((topic, vertex), (hops, member)), (hops, member))
-    listed = frame(spark, members, "topic STRING, id BIGINT")
-    found = topics.topic_distance(edges_of(spark, pairs), listed)
-    assert bag(found) == Counter((*place, *path) for place, path in best.items())
+    assert_distances(spark, pairs, [("a", pairs[0][0]), ("a", -40), ("b", -300)])
     assert len(scans) < 50
 
 
@@ -73,3 +77,40 @@ def test_peeling_a_long_path(spark, scans):
     pairs = [*pairwise(range(500)), (0, 2), *pairwise([*range(1000, 1020), 1000])]
     core = by_id(cohesion.dense_core(edges_of(spark, pairs), 2), "core_neighbours")
     assert core == brute_force.dense_core(pairs, 2) and len(scans) < 10
+
+
+def test_pruning_a_ladder(spark, scans, levels):
+    pairs = band(1000, [1, 2])
+    found = pruning.removed_vertices(edges_of(spark, pairs))
+    assert by_id(found, "removed_in") == removal_rounds(pairs)
+    assert dict(found.dtypes)["removed_in"] == "int" and len(scans) + len(levels) < 60
+
+
+def test_pruning_a_ragged_band_with_loops_and_side_tails(spark, scans, levels):
+    chance = random.Random(0)
+    pairs = [*band(600, [1]), *chance.sample(band(600, [2, 3]), 600), (140, 137), (60, 60)]
+    # The tails all die when the contraction begins.
+    pairs += [link for n in range(600) for link in pairwise(range(n, 6000, 1000))]
+    pairs = [(f"page {src}", f"page {dst}") for src, dst in pairs]
+    found = pruning.removed_vertices(edges_of(spark, pairs))
+    assert by_id(found, "removed_in") == removal_rounds(pairs) and len(scans) + len(levels) < 60
+
+
+@pytest.mark.parametrize("strides", [[-1, 1], [1, 2], [-2, -1, 1, 3]])
+def test_searching_through_pagination(spark, scans, levels, strides):
+    back_home = [(page, 0) for page in range(1000)]
+    assert_distances(spark, band(1000, strides) + back_home, [("a", 0), ("b", 300), ("b", 702)])
+    assert len(scans) + len(levels) < 70
+
+
+def test_pieces_that_a_search_cannot_reach_are_set_aside(spark, data_dir, scans):
+    pairs = [*crawl_pairs(data_dir), *((-1 - src, -1 - dst) for src, dst in band(60, [-1, 1]))]
+    assert_distances(spark, pairs, [("a", -1)])
+    assert max(scans[4:]) < 300
+
+
+def test_strong_components_of_a_two_way_chain(spark, scans, levels):
+    pairs = [*band(1000, [-1, 1]), (2000, 0), (999, 3000)]
+    expected = dict.fromkeys(range(1000), 0) | {2000: 2000, 3000: 3000}
+    assert by_id(components.strong_components(edges_of(spark, pairs)), "component") == expected
+    assert len(scans) + len(levels) < 100
