@@ -112,3 +112,27 @@ def settled_ranks(pairs, damping=0.85):
 def area_under_roc(positives, negatives):
     lead = np.subtract.outer(positives, negatives)
     return (lead > 0).mean() + (lead == 0).mean() / 2
+
+
+def harmonic_centrality(pairs):
+    behind = sources(pairs)
+    return {v: sum(1 / d for d in distances(behind, v).values() if d) for v in endpoints(pairs)}
+
+
+def betweenness(pairs):
+    """By the definition: v has paths[s, v] * paths[v, t] of the shortest paths that it lies on."""
+    ids, ahead = endpoints(pairs), targets(pairs)
+    number, n = {vertex: index for index, vertex in enumerate(ids)}, len(ids)
+    hops, paths = np.full((n, n), np.nan, np.float32), np.eye(n)
+    for s, start in enumerate(ids):
+        reached = distances(ahead, start)
+        for vertex, distance in reached.items():
+            hops[s, number[vertex]] = distance or np.nan
+            for other in ahead[vertex]:
+                if reached[other] == distance + 1:
+                    paths[s, number[other]] += paths[s, number[vertex]]
+    shares = {}
+    for v, vertex in enumerate(ids):
+        s, t = np.nonzero(hops[:, [v]] + hops[v] == hops)
+        shares[vertex] = (paths[s, v] * paths[v, t] / paths[s, t]).sum() / max(1, n * (n - 1))
+    return shares
