@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import cohesion, communities, components, similarity, topics
 from linkloom.operators.graph import both_ways, neighbour_pairs
+from linkloom.operators.labels import relabel
 from linkloom.plans import skew
 from linkloom.queries import structure
 from linkloom.queries.inputs import crawl_edges
@@ -106,10 +107,27 @@ def test_communities_of_the_sample_graph_are_modular_and_within_its_pieces(spark
     assert communities.modularity(crawl_edges(spark, data_dir), found) == pytest.approx(score)
 
 
+def test_late_moves_read_few_links_and_the_running_score_is_exact(spark, monkeypatch):
+    draw, apply_moves, asked = random.Random(0), communities._apply_moves, []
+    pairs = {(n, n // 30 * 30 + draw.randrange(33)) for n in range(600) for _ in range(5)}
+    links = [(v, w) for v, near in brute_force.neighbours(pairs).items() for w in near]
+
+    def watched(index, chosen):
+        state = {row.id: row for row in apply_moves(index, chosen).collect()}
+        inside = sum(state[v].label == state[w].label for v, w in links)
+        assert sum(row.gained for row in state.values()) == inside
+        asked.append(sum(state[v].active for v, _ in links) / len(links))
+        return apply_moves(index, chosen)
+
+    monkeypatch.setattr(communities, "_apply_moves", watched)
+    communities._move_vertices(edges_of(spark, links).selectExpr("*", "1 AS weight"), 0.001)
+    assert asked[0] > 0.9 and asked[-1] < 0.2
+
+
 def test_one_more_level_gains_no_modularity(spark):
     edges = edges_of(spark, tangle() + cycle(range(1000, 1100)))
     labels = communities.link_communities(edges).selectExpr("id", "community AS label")
-    merged = components.relabel(both_ways(neighbour_pairs(edges)), labels).groupBy("src", "dst")
+    merged = relabel(both_ways(neighbour_pairs(edges)), labels).groupBy("src", "dst")
     assert communities._move_vertices(merged.count().toDF("src", "dst", "weight"), 0.001) is None
 
 
