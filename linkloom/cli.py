@@ -48,6 +48,9 @@ JOBS = (
     tables.backfill_weekly_ranks,
     tables.index_backlinks,
     tables.encode_vertex_ids,
+    tables.partition_graph,
+    tables.sample_graph,
+    conversions.extract_page_links,
     conversions.ingest_edge_list,
     conversions.validate_edge_list,
     conversions.export_edge_list,

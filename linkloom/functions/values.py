@@ -1,5 +1,7 @@
 """Expressions for ranks, link lists and times."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,3 +44,8 @@ def week_start(time: Column) -> Column:
     """The Monday that starts a time's week in UTC, whatever the session's time zone."""
     day = period_number(time, SECONDS_PER_DAY).cast("int")
     return F.date_from_unix_date(day - F.pmod(day + EPOCH_DAYS_AFTER_MONDAY, F.lit(7)))
+
+
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

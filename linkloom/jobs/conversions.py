@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.jobs.publishing import admit, job_output
 from linkloom.operators.audits import audit_state_lines, validate_edge_lines
 from linkloom.operators.graph import screen_edges
+from linkloom.operators.pages import page_links, screen_pages
+from linkloom.plans.scratch import save
 from linkloom.sources.edge_lists import read_edge_list, screen_edge_lines, write_edge_list
 from linkloom.sources.graph_states import (
     parse_state_lines,
@@ -46,6 +48,18 @@ def export_edge_list(table: DataFrame, output: str, src: str = "src", dst: str =
     return version
 
 
+def extract_page_links(pages: DataFrame, output: str) -> Version:
+    """Turn crawled pages into the edge-list folder `edges`, with one line for each link.
+
+    The table `links` has each page's distinct targets: `page_id`, `src`, `dst` and `copies`.
+    """
+    with job_output(pages.sparkSession, output) as version:
+        links = save(page_links(admit(screen_pages(pages), version)))
+        write_edge_list(links, version.folder("edges"))
+        version.write("links", links.groupBy(links.columns).count().toDF(*links.columns, "copies"))
+    return version
+
+
 def load_graph_state(spark: SparkSession, state_files: str, output: str) -> Version:
     """Load graph-state files into the table `state`, one row per valid line."""
     with job_output(spark, output) as version:

@@ -9,6 +9,8 @@ from linkloom.operators.encoding import encode_edges, id_dictionary
 from linkloom.operators.graph import reversed_edges, screen_edges
 from linkloom.operators.pruning import prune_history
 from linkloom.operators.ranking import rank_history, rank_pruned, with_positions
+from linkloom.operators.sampling import sample_edges
+from linkloom.operators.shards import assign_shards
 from linkloom.parameters import (
     DEFAULT_DAMPING,
     DEFAULT_ITERATIONS,
@@ -16,6 +18,7 @@ from linkloom.parameters import (
     check_ranking,
 )
 from linkloom.plans.scratch import save
+from linkloom.plans.skew import lookup
 from linkloom.sources.outputs import Version
 
 
@@ -94,3 +97,25 @@ def encode_vertex_ids(table: DataFrame, output: str) -> Version:
         version.write("dictionary", id_dictionary(edges))
         version.write("edges", encode_edges(edges, version.read("dictionary")))
     return version
+
+
+def partition_graph(
+    table: DataFrame, output: str, shards: int = 16, imbalance: float = 0.1
+) -> Version:
+    """Split a graph into evenly loaded shards with few edges between them.
+
+    Writes the table `assignment`, and the table `edges`, partitioned by the `shard` of the source.
+    """
+    with job_output(table.sparkSession, output) as version:
+        edges = admit(screen_edges(table), version)
+        version.write("assignment", assign_shards(edges, shards, imbalance))
+        owners = version.read("assignment").selectExpr("id AS src", "shard")
+        version.write("edges", lookup(edges, owners, "src"), "shard")
+    return version
+
+
+def sample_graph(table: DataFrame, output: str, share: float = 0.1, seed: int = 0) -> Version:
+    """Draw a smaller graph that resembles the whole into the edge table `edges`."""
+    with job_output(table.sparkSession, output) as version:
+        version.write("edges", sample_edges(admit(screen_edges(table), version), share, seed))
+    return version

@@ -15,7 +15,7 @@ from linkloom.parameters import (
     check_ranking,
 )
 from linkloom.plans.loops import indexed
-from linkloom.plans.ordering import total_before
+from linkloom.plans.ordering import number_rows, total_before
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup, lookup_ends
 
@@ -180,3 +180,38 @@ def _standings(rows: DataFrame, value: str) -> DataFrame:
     """Each distinct value with the number of rows that equal it (`ties`) and lie `below` it."""
     counts = rows.groupBy(value).agg(F.count("*").alias("ties"))
     return total_before(counts, [value], "ties", "below")
+
+
+def evaluate_ranking(ranks: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """How well the top 10, 100, 1000, ... of the finite ranks keep spam out; ties go by id.
+
+    `verdicts` has `is_spam` for distinct values of `id`. Per `cutoff`, through the first that
+    covers all: the `vertex_count`, `spam_count` and `honest_count`, and `honest_above`, the exact
+    share of the pairs of an honest and a spam vertex in which the honest one ranks higher. Equal
+    ranks count half. No pair is formed: each is charged, by running totals, to its later vertex.
+    """
+    placed = number_rows(finite_ranks(ranks).selectExpr("id", "-rank AS key"), ["key", "id"], "n")
+    # The cutoff 10^band is the first to hold a vertex.
+    ties = save(
+        placed.join(verdicts.select("id", "is_spam"), "id", "left")
+        .groupBy("key", F.expr("length(string(n)) AS band"))
+        .agg(F.count("*"), F.count_if("is_spam"), F.count_if(~F.col("is_spam")))
+        .toDF("key", "band", "vertex", "spam", "honest")
+    )
+    earlier = "OVER (PARTITION BY key ORDER BY band)"
+    summed = total_before(ties, ["key", "band"], "honest", "honest_before").selectExpr(
+        "*", f"sum(honest) {earlier} AS tied_honest", f"sum(spam) {earlier} AS tied_spam"
+    )
+    half_points = """CAST(spam AS DECIMAL(18, 0)) * (2 * honest_before + honest - tied_honest)
+        + CAST(honest AS DECIMAL(18, 0)) * tied_spam"""
+    sums = {f"{name}_count": name for name in ("vertex", "spam", "honest")} | {"won": half_points}
+    # There are at most 18 bands.
+    totals = [F.expr(f"sum(sum({v})) OVER (ORDER BY band) AS {name}") for name, v in sums.items()]
+    bands = summed.groupBy("band").agg(*totals)
+    return bands.selectExpr(
+        "bigint('1' || repeat('0', band)) AS cutoff",
+        "vertex_count",
+        "spam_count",
+        "honest_count",
+        "try_divide(double(won), 2D * spam_count * honest_count) AS honest_above",
+    )

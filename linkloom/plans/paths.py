@@ -6,15 +6,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.scratch import keeps_only_result, save
+from linkloom.plans.scratch import keeps_only_result, store_table
 from linkloom.plans.skew import lookup
 
 
 @keeps_only_result
 def path_ends(pointers: DataFrame) -> DataFrame:
     """`id`, the `end` without a pointer that it leads to, and `length`; no row for a cycle."""
-    rows = save(pointers.select("id", "next", "length", F.lit(False).alias("ended")))
-    before, underway = None, rows.count()
+    stored = store_table(pointers.select("id", "next", "length", F.lit(False).alias("ended")))
+    rows, before, underway = stored.frame, None, stored.frame.count()
     while underway not in (0, before):
         onward = rows.toDF("next", "beyond", "further", "ends_there")
         jumped = lookup(rows, onward, "next", "left").selectExpr(
@@ -23,6 +23,7 @@ def path_ends(pointers: DataFrame) -> DataFrame:
             "length + coalesce(further, 0) AS length",
             "coalesce(ends_there, true) AS ended",
         )
-        rows = save(jumped)
-        before, underway = underway, rows.where("NOT ended").count()
+        earlier, stored = stored, store_table(jumped)
+        earlier.discard()
+        rows, before, underway = stored.frame, underway, stored.frame.where("NOT ended").count()
     return rows.where("ended").selectExpr("id", "next AS end", "length")

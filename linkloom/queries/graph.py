@@ -158,3 +158,21 @@ SELECT id, max(round) + 1 AS removed_in, in_degree AS lost_in_edges,
        removed_in <= 10 AS within_default
 FROM seen JOIN degrees USING (id)
 WHERE id NOT IN (SELECT src FROM kept) GROUP BY id, in_degree"""
+
+
+def extract_page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crawled page's distinct targets, which are written as an edge list on the way."""
+    pages = read_table(spark, data_dir, "pages")
+    return conversions.extract_page_links(pages, new_folder(spark, "page-links")).read("links")
+
+
+def partition_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex's place among 16 evenly loaded shards, which are written on the way."""
+    table = read_table(spark, data_dir, "link_edges")
+    return tables.partition_graph(table, new_folder(spark, "shards")).read("assignment")
+
+
+def sample_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A graph of a tenth the size with like density and degrees, for cheap trial runs."""
+    table = read_table(spark, data_dir, "link_edges")
+    return graph.edge_copies(tables.sample_graph(table, new_folder(spark, "sample")).read("edges"))

@@ -198,3 +198,25 @@ SELECT site, (row_number() OVER (PARTITION BY site ORDER BY rank DESC, id))::INT
        sum(rank) OVER (PARTITION BY site) AS site_rank
 FROM published_ranks JOIN vertex_info USING (id)
 WHERE isfinite(rank) AND site IS NOT NULL QUALIFY place <= 3"""
+
+
+def evaluate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much spam reaches the top of the published ranking, and how often honest vertices win."""
+    published = read_table(spark, data_dir, "published_ranks")
+    return rank_reports.evaluate_ranking(published, read_table(spark, data_dir, "spam_labels"))
+
+
+EVALUATE_RANKING_SQL = """
+WITH placed AS (
+  SELECT rank, is_spam, row_number() OVER (ORDER BY rank DESC, id) AS place
+  FROM published_ranks LEFT JOIN spam_labels USING (id) WHERE isfinite(rank)),
+cutoffs AS (
+  SELECT (10 ** k)::BIGINT AS cutoff FROM range(1, 16) t(k)
+  WHERE k = 1 OR 10 ** (k - 1) < (SELECT count(*) FROM placed)),
+tops AS (SELECT * FROM cutoffs JOIN placed ON place <= cutoff),
+duels AS (
+  SELECT cutoff, avg((h.rank > s.rank)::INT + (h.rank >= s.rank)::INT) / 2 AS honest_above
+  FROM tops h JOIN tops s USING (cutoff) WHERE NOT h.is_spam AND s.is_spam GROUP BY cutoff)
+SELECT cutoff, count(*) AS vertex_count, count(*) FILTER (is_spam) AS spam_count,
+       count(*) FILTER (NOT is_spam) AS honest_count, honest_above
+FROM tops LEFT JOIN duels USING (cutoff) GROUP BY ALL"""

@@ -17,6 +17,7 @@ SCHEMAS = {
     "saved_state": "id STRING, rank DOUBLE, links ARRAY<STRING>",
     "retired_ids": "id STRING",
     "state_lines": "file_name STRING, line_no BIGINT, line STRING",
+    "pages": "page_id BIGINT, url STRING, html STRING",
 }
 FILES_PER_BATCH = 1000
 

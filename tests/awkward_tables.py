@@ -98,6 +98,7 @@ def write_awkward_tables(folder):
         "saved_state": saved_state(chance),
         "retired_ids": [("21",), ("21",), ("7",), ("\u00e9",), ("",), ("unknown",), (None,)],
         "state_lines": in_files(state_lines(chance)),
+        "pages": [(1, "http://a.example", "<a href=b><a href>"), (2, None, ""), (3, "/c", None)],
     }
     for name, rows in tables.items():
         write_table(f"{folder}/{name}.parquet", name, rows)

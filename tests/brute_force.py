@@ -136,3 +136,17 @@ def betweenness(pairs):
         s, t = np.nonzero(hops[:, [v]] + hops[v] == hops)
         shares[vertex] = (paths[s, v] * paths[v, t] / paths[s, t]).sum() / max(1, n * (n - 1))
     return shares
+
+
+def cut_vertices(pairs):
+    """Remove each vertex in turn, and search from its neighbours."""
+    links, cuts = neighbours(pairs), []
+    for vertex in list(links):
+        near, links[vertex], pieces = links[vertex], set(), []
+        for start in near:
+            if not any(start in piece for piece in pieces):
+                pieces.append(distances(links, start).keys() - {vertex})
+        links[vertex], sizes = near, list(map(len, pieces))
+        if len(sizes) > 1:
+            cuts.append((vertex, len(sizes), sum(sizes) - max(sizes), sum(sizes) + 1))
+    return Counter(cuts)
