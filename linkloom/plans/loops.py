@@ -41,9 +41,8 @@ def loop_partitions(spark: SparkSession, rows: int) -> Iterator[int]:
 
     The count grows with the rows, which bounds the hash table that a task builds for a join.
     """
-    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(2, math.ceil(rows / rows_per_task), min(cores, rows // MIN_ROWS_PER_TASK))
+    cores, needed = spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task(spark))
+    partitions = max(2, needed, min(cores, rows // MIN_ROWS_PER_TASK))
     if partitions > cores:
         partitions = cores * math.ceil(partitions / cores)
     with scoped_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
@@ -168,6 +167,11 @@ class LoopState:
             earlier.discard()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most links that a partition of a loop should hold."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def steps_per_index(spark: SparkSession) -> int:
     """After this many steps, a loop of unknown length goes on with only the links still in play."""
     return max(1, int(spark.conf.get(STEPS_PER_INDEX_SETTING, str(DEFAULT_STEPS_PER_INDEX))))
