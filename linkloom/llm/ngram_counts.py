@@ -4,11 +4,11 @@ A block sends its distinct n-gram hashes, already counted, to the shards that ow
 totals back in the same order (the batched requests of Brants et al., 2007). Shards own equal ranges
 of hashes and grow in number with the corpus.
 
-If every block wrote to every shard, the requests would grow with the square of the corpus. So no
-sender has more than `MAX_FAN_OUT` receivers. Beyond that, requests pass through levels of relays: a
-relay sums one range of keys for a bounded group of senders, and splits it into finer ranges. The
-totals return along the same route. Rows then grow in proportion to the corpus at each level, and no
-task gets more of them in a larger corpus, even if it owns the commonest n-gram.
+If every block wrote to every shard, the requests would grow with the square of the corpus. So a
+sender has only as many receivers as it can fill requests for. Beyond that, requests pass through
+levels of relays: a relay sums one range of keys for a bounded group of senders, and splits it into
+finer ranges. The totals return along the same route. Rows then grow in proportion to the corpus at
+each level, and no task gets more of them in a larger corpus, even if it owns the commonest n-gram.
 """
 
 import math
@@ -31,8 +31,8 @@ from linkloom.plans.ordering import union_all
 from linkloom.plans.scratch import Stored, store_table
 
 KEYS_PER_SHARD = 1_000_000
-# A request then holds several hundred keys. Two levels serve 4 million shards, and three 8 billion.
-MAX_FAN_OUT = 2048
+# This allows 2,000 receivers for a sender. Two levels serve 4 million shards, and three 8 billion.
+KEYS_PER_REQUEST = 500
 # Nearly all counts are small, so each travels as one byte. Those from this value on follow in full.
 LARGE_COUNT = 255
 COUNT_COLUMNS = "small BINARY, large BINARY"
@@ -148,7 +148,8 @@ class _Level:
     @classmethod
     def first(cls, shards: int) -> "_Level":
         """The first of the fewest levels that end in at least so many shards."""
-        levels = next(n for n in count(1) if MAX_FAN_OUT**n >= shards)
+        widest = max(2, KEYS_PER_SHARD // KEYS_PER_REQUEST)
+        levels = next(n for n in count(1) if widest**n >= shards)
         fan_out = next(n for n in count(1) if n**levels >= shards)
         return cls(fan_out, fan_out, fan_out ** (levels - 1))
 

@@ -79,7 +79,7 @@ def test_scores_match_brute_force(spark, monkeypatch, order):
 
 def test_fitted_trigrams_match_brute_force_through_relays(spark, monkeypatch):
     monkeypatch.setattr(ngram_counts, "KEYS_PER_SHARD", 1000)
-    monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", 5)
+    monkeypatch.setattr(ngram_counts, "KEYS_PER_REQUEST", 200)
     rows = [(n, f"{chain_text(n, n)} {prose(n, 100, 'ab')}") for n in range(90)]
     trust = fitted_trust(rows, 3)
     scored = score_documents(documents(spark, rows), F.expr("doc_id % 4 > 0"))

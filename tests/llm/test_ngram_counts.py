@@ -29,7 +29,7 @@ def exchange(spark, monkeypatch):
         return pa.table({"n": block.tags.field("n"), "totals": [own]})
 
     def run(blocks, fan_out):
-        monkeypatch.setattr(ngram_counts, "MAX_FAN_OUT", fan_out)
+        monkeypatch.setattr(ngram_counts, "KEYS_PER_REQUEST", 600 // fan_out)
         levels.clear()
         texts = ["the " * 300 + prose(n, 300, "abc") for n in range(blocks)]
         docs = frame(spark, enumerate(texts), "n INT, text STRING")
