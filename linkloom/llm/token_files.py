@@ -2,7 +2,7 @@
 
 One range shuffle puts the texts in order, and each task streams its range into files of bounded
 size. A file gets its name once it is complete, and a repeated task writes the same bytes. The table
-`catalogue` comes last and lists the files, so a folder without it was never finished.
+`catalogue` lists the files, and the marker `_complete` comes last of all.
 
 Tasks open the files through `pyarrow.fs`: on a shared mount, HDFS, S3, GCS or Azure.
 """
@@ -27,9 +27,10 @@ from linkloom.llm.tokenizing import shared_encoder
 from linkloom.llm.words import text_blocks
 from linkloom.plans.ordering import sort_evenly, total_before
 from linkloom.plans.scratch import save, scratch_scope
-from linkloom.sources.folders import list_names, make_folder, qualified_uri
+from linkloom.sources.folders import is_file, list_names, make_folder, qualified_uri, write_note
 
 CATALOGUE = "catalogue"
+COMPLETE = "_complete"
 FILE_SCHEMA = "file STRING, n_documents BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>"
 DOCUMENT_SCHEMA = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY"
 DOCUMENTS_PER_FILE = 100_000
@@ -83,11 +84,12 @@ def write_token_files(
         files = save(ordered.mapInArrow(write, FILE_SCHEMA))
         starts = total_before(files.select("file", "n_tokens"), ["file"], "n_tokens", "start")
         files.join(starts.drop("n_tokens"), "file").write.parquet(f"{folder}/{CATALOGUE}")
+    write_note(spark, f"{folder}/{COMPLETE}")
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Each `file` with its `n_documents`, `n_tokens`, distinct `doc_ids`, and `start` in ids."""
-    if "_SUCCESS" not in list_names(spark, f"{folder}/{CATALOGUE}"):
+    if not is_file(spark, f"{folder}/{COMPLETE}"):
         raise FileNotFoundError(f"{folder} holds no finished set of token files")
     return spark.read.schema(f"{FILE_SCHEMA}, start BIGINT").parquet(f"{folder}/{CATALOGUE}")
 
