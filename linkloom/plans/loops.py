@@ -159,7 +159,7 @@ class LoopState:
             self._stored, self._estimate_power = store_table(rows), 1
             values = self.frame.agg(*figures.values()).first() if figures else ()
         elif figures:
-            self._stored, values = _checkpoint_and_measure(rows, list(figures.values()))
+            self._stored, values = checkpoint_and_measure(rows, list(figures.values()))
         else:
             self._stored, values = store_checkpoint(rows), ()
         self.figures = dict(zip(figures, values))
@@ -186,7 +186,8 @@ def frontier_steps(frontier: int, vertices: int) -> int:
     return CHAINED_FRONTIER_STEPS if frontier <= SMALL_FRONTIER_SHARE * vertices else 1
 
 
-def _checkpoint_and_measure(rows: DataFrame, figures: list[Column]) -> tuple[Stored, list]:
+def checkpoint_and_measure(rows: DataFrame, figures: list[Column]) -> tuple[Stored, list]:
+    """Store rows as a checkpoint, and take some aggregates of them in the same pass."""
     observed = rows.observe("figures", *figures)
     stored = store_checkpoint(observed)
     # An `Observation` would wait for a listener event, which a busy cluster may drop, and it leaves

@@ -6,6 +6,7 @@ are taken for hot.
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,6 +141,16 @@ def lookup(
     return rows.withColumn(PIECE, salt).join(repeated, [*key, PIECE], how).drop(PIECE)
 
 
+def lookup_for(table: DataFrame) -> Callable[[DataFrame, DataFrame, str], DataFrame]:
+    """An inner `lookup` for a loop whose tables are all no larger than this stored one.
+
+    The optimizer loses track of sizes in a loop, so the size is checked once, here.
+    """
+    if fits_broadcast(table):
+        return lambda rows, like, on: rows.join(F.broadcast(like), on)
+    return lookup
+
+
 def lookup_ends(edges: DataFrame, vertices: DataFrame, how: str = "inner") -> DataFrame:
     """`lookup` both endpoints by `id`. A column `x` of the vertices becomes `src_x` and `dst_x`."""
     joined = edges

@@ -112,12 +112,12 @@ def test_late_moves_read_few_links_and_the_running_score_is_exact(spark, monkeyp
     pairs = {(n, n // 30 * 30 + draw.randrange(33)) for n in range(600) for _ in range(5)}
     links = [(v, w) for v, near in brute_force.neighbours(pairs).items() for w in near]
 
-    def watched(index, chosen):
-        state = {row.id: row for row in apply_moves(index, chosen).collect()}
+    def watched(*args):
+        state = {row.id: row for row in apply_moves(*args).collect()}
         inside = sum(state[v].label == state[w].label for v, w in links)
         assert sum(row.gained for row in state.values()) == inside
         asked.append(sum(state[v].active for v, _ in links) / len(links))
-        return apply_moves(index, chosen)
+        return apply_moves(*args)
 
     monkeypatch.setattr(communities, "_apply_moves", watched)
     communities._move_vertices(edges_of(spark, links).selectExpr("*", "1 AS weight"), 0.001)
