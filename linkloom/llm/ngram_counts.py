@@ -31,8 +31,9 @@ from linkloom.plans.ordering import union_all
 from linkloom.plans.scratch import Stored, store_table
 
 KEYS_PER_SHARD = 1_000_000
-# This allows 2,000 receivers for a sender. Two levels serve 4 million shards, and three 8 billion.
-KEYS_PER_REQUEST = 500
+# A row's own overhead is then about a tenth, far less than a further level would cost. One level
+# serves 10,000 shards, and two serve 100 million.
+KEYS_PER_REQUEST = 100
 # Nearly all counts are small, so each travels as one byte. Those from this value on follow in full.
 LARGE_COUNT = 255
 COUNT_COLUMNS = "small BINARY, large BINARY"
