@@ -18,7 +18,7 @@ from linkloom.operators.graph import unit_weights
 from linkloom.operators.ranking import with_start_ranks
 from linkloom.parameters import DEFAULT_DAMPING, DEFAULT_ITERATIONS
 from linkloom.plans.loops import indexed
-from linkloom.plans.ordering import union_all
+from linkloom.plans.ordering import few_values, union_all
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup
 from linkloom.sources.text import Screened
@@ -26,6 +26,7 @@ from linkloom.sources.text import Screened
 LINK = ["src", "dst"]
 SLICE_SECONDS = 60
 WEEKS_PER_LOOP = 8
+MAX_WEEKS = 10_000
 
 
 def is_valid_change() -> Column:
@@ -141,10 +142,11 @@ def weekly_ranks(
 ) -> DataFrame:
     """`week_start`, `id`, `rank`: the ranking at the end of every week that has a change.
 
-    Weeks share nearly all their links, so several are ranked in one loop, as columns.
+    Weeks share nearly all their links, so several are ranked in one loop, as columns. A log with
+    more than `MAX_WEEKS` weeks, nearly two centuries, has broken times and raises an error.
     """
     dated = changes.where(is_valid_change()).withColumn("week", week_start(F.col("changed_at")))
-    weeks = sorted(row.week for row in dated.select("week").distinct().collect())
+    weeks = few_values(dated, "week", MAX_WEEKS)
     if not weeks:
         return dated.selectExpr("week AS week_start", "src AS id", "double(NULL) AS rank")
     return union_all(

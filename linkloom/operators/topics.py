@@ -1,6 +1,7 @@
 """The graph seen from topics. `members` lists each `topic` with the `id` of its vertices.
 
 Several topics share one loop as columns. Null topics, and ids that are no vertices, are ignored.
+Each topic adds a score to every vertex, and more than `MAX_TOPICS` raise an error.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,10 +15,11 @@ from linkloom.operators.graph import unit_weights
 from linkloom.operators.search import breadth_first
 from linkloom.parameters import DEFAULT_ITERATIONS, TEXTBOOK_DAMPING
 from linkloom.plans.loops import LinkIndex, LoopState, indexed
-from linkloom.plans.ordering import number_rows, union_all
+from linkloom.plans.ordering import few_values, number_rows, union_all
 from linkloom.plans.skew import lookup
 
 TOPICS_PER_LOOP = 16
+MAX_TOPICS = 10_000
 
 
 def topic_rank(
@@ -61,7 +63,7 @@ def topic_distance(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 def _topic_batches(members: DataFrame) -> Iterator[dict[str, str | None]]:
     """Topics by column name. Without any topic, one empty column keeps the result's schema."""
-    topics = sorted(row.topic for row in members.select("topic").dropna().distinct().collect())
+    topics = few_values(members, "topic", MAX_TOPICS)
     for batch in batched(topics or [None], TOPICS_PER_LOOP):
         yield {f"topic_{number}": topic for number, topic in enumerate(batch)}
 

@@ -20,6 +20,14 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda rows, more: rows.unionByName(more, fill_missing), frames)
 
 
+def few_values(rows: DataFrame, column: str, limit: int) -> list:
+    """A column's distinct non-null values in order. More than `limit` are refused, not fetched."""
+    values = [value for (value,) in rows.select(column).dropna().distinct().take(limit + 1)]
+    if len(values) > limit:
+        raise ValueError(f"{column} has more than {limit} distinct values")
+    return sorted(values)
+
+
 def sort_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:
     """A total sort in which a range boundary can also fall between many rows with equal keys."""
     tagged = rows.withColumn("_origin", F.spark_partition_id())

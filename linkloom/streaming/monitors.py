@@ -4,17 +4,18 @@ By default a change counts however late it comes, so state is never dropped. Whe
 known to be bounded, `max_lateness` (such as "7 days") sets a watermark that bounds the state too.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.values import period_number
 from linkloom.operators.changes import LINK, is_valid_change, short_lived_links
 from linkloom.plans.loops import cached
+from linkloom.plans.ordering import few_values
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup, lookup_ends
 from linkloom.streaming.running import start_stream
-from linkloom.streaming.sinks import PERIOD, AppendTable, PeriodLog, UpsertTable
+from linkloom.streaming.sinks import MAX_PERIODS, PERIOD, AppendTable, PeriodLog, UpsertTable
 
 LATE_AFTER = "10 minutes"
 BURST_WINDOW = "1 hour"
@@ -109,7 +110,7 @@ def track_short_lived_links(
     """
     spark = changes.sparkSession
     log, matches = PeriodLog(spark, f"{folder}/changes"), _match_table(spark, folder)
-    period = period_number(F.col("changed_at"), seconds * INTERVALS_PER_PERIOD)
+    period = _period_of(period_number(F.col("changed_at"), seconds))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -136,13 +137,18 @@ def _each_change_once(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_id", "changed_at"])
 
 
+def _period_of(interval: Column) -> Column:
+    """Periods wrap around, so that even wildly wrong times fill only a bounded number of them."""
+    return F.pmod(F.floor(interval / INTERVALS_PER_PERIOD), F.lit(MAX_PERIODS))
+
+
 def _changes_near(log: PeriodLog, batch: DataFrame, seconds: int) -> DataFrame:
     """The logged changes of the batch's links in the same or an adjacent such interval."""
     interval = period_number(F.col("changed_at"), seconds)
     around = F.explode(F.sequence(interval - 1, interval + 1)).alias("interval")
     touched = save(batch.select(*LINK, around).distinct())
-    periods = touched.select(F.floor(F.col("interval") / INTERVALS_PER_PERIOD)).distinct()
-    recent = log.read(period for (period,) in periods.collect()).withColumn("interval", interval)
+    periods = touched.select(_period_of(F.col("interval")).alias(PERIOD))
+    recent = log.read(few_values(periods, PERIOD, MAX_PERIODS)).withColumn("interval", interval)
     return save(lookup(recent, touched, [*LINK, "interval"], "left_semi"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.plans.ordering import union_all
+from linkloom.plans.ordering import few_values, union_all
 from linkloom.sources.outputs import Output
 
 ROWS = "rows"
@@ -18,6 +18,7 @@ BATCHES_PER_SNAPSHOT = 16
 PERIOD = "period"
 MANIFEST = "manifest"
 PARTS_PER_PERIOD = 8
+MAX_PERIODS = 2**15
 
 
 class BatchTable:
@@ -113,7 +114,8 @@ class PeriodLog:
     """A log with an integer column `period`, of which single periods can be read at a fixed cost.
 
     Each batch publishes a manifest that names the versions holding each period. A batch that adds
-    to a period with `PARTS_PER_PERIOD` parts merges them into its own.
+    to a period with `PARTS_PER_PERIOD` parts merges them into its own. One that touches more than
+    `MAX_PERIODS` periods is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -125,7 +127,7 @@ class PeriodLog:
         """Take a batch, unless it is a replay."""
         if self._latest and batch_id <= self._latest.number:
             return
-        touched = [str(period) for (period,) in rows.select(PERIOD).distinct().collect()]
+        touched = [str(period) for period in few_values(rows, PERIOD, MAX_PERIODS)]
         full = [p for p in touched if len(self._parts.get(p, ())) >= PARTS_PER_PERIOD]
         parts = self._parts | dict.fromkeys(full, [])
         with self._output.publish(batch_id) as version:

@@ -106,6 +106,20 @@ def test_a_late_older_change_loses_and_an_invalid_one_is_set_aside(spark, tmp_pa
     assert [row.op for row in sinks.read_quarantine(spark, folder).collect()] == ["touch"]
 
 
+def test_changes_match_across_the_wrap_of_periods_but_not_within_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(monitors, "MAX_PERIODS", 2)
+    folder, midnights = f"{tmp_path}/out", [1440 * day for day in (-40_000, 0, 1, 2, 3)]
+    added = [(n, n, 9, "add", at(time - 5), at(0)) for n, time in enumerate([*midnights, 0])]
+    gone = [(9 + n, n, 9, "remove", at(time + 5), at(0)) for n, time in enumerate([*midnights, 2880])]
+    for number, rows in enumerate([gone, added]):
+        write_table(tmp_path / f"in/{number}.parquet", "link_changes", rows)
+        changes = stream_folder(spark, f"{tmp_path}/in", "link_changes")
+        monitors.track_short_lived_links(changes, folder).awaitTermination()
+    matched = monitors.read_short_lived_links(spark, folder).collect()
+    assert sorted(row.change_id for row in matched) == list(range(len(midnights)))
+    assert {path.name for path in tmp_path.rglob("period=*")} == {"period=0", "period=1"}
+
+
 def test_a_watermark_frees_state_but_keeps_the_stored_hours(spark, tmp_path):
     folder = f"{tmp_path}/out"
     for number, minute in enumerate([0, 600, 1]):
