@@ -109,8 +109,8 @@ def test_a_late_older_change_loses_and_an_invalid_one_is_set_aside(spark, tmp_pa
 def test_changes_match_across_the_wrap_of_periods_but_not_within_it(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(monitors, "MAX_PERIODS", 2)
     folder, midnights = f"{tmp_path}/out", [1440 * day for day in (-40_000, 0, 1, 2, 3)]
-    added = [(n, n, 9, "add", at(time - 5), at(0)) for n, time in enumerate([*midnights, 0])]
-    gone = [(9 + n, n, 9, "remove", at(time + 5), at(0)) for n, time in enumerate([*midnights, 2880])]
+    added = [(n, n, 9, "add", at(t - 5), at(0)) for n, t in enumerate([*midnights, 0])]
+    gone = [(9 + n, n, 9, "remove", at(t + 5), at(0)) for n, t in enumerate([*midnights, 2880])]
     for number, rows in enumerate([gone, added]):
         write_table(tmp_path / f"in/{number}.parquet", "link_changes", rows)
         changes = stream_folder(spark, f"{tmp_path}/in", "link_changes")
