@@ -3,6 +3,9 @@
 Vertices start in a random order that is cut into equal loads. In each round, they ask to move to
 the shard that holds most of their neighbours, and a shard admits those who gain most for their load
 while it has room. Room that others leave counts only in the next round, so it is never overloaded.
+
+Few vertices move in a round. So each keeps a tally of its ties to every shard, and only the movers
+send word along their links.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +22,10 @@ MOVING_PERCENT = 70
 # Requests are ordered in classes: so many for each doubling of the gain, each split again by lot.
 CLASSES_PER_DOUBLING = 4
 LOTS = 256
+# A tally is a column. With more shards than this, ties are counted afresh in every round.
+MAX_TALLIES = 32
+# So many tallies take as much room in a task as a plain vertex row.
+TALLIES_PER_WIDTH = 4
 
 
 @keeps_only_result
@@ -39,8 +46,10 @@ def assign_shards(
         "id", "load", "dice", f"int(before * {shards} div {total}) AS shard"
     )
     ties = both_ways(edges.where("src != dst")).groupBy("src", "dst").count()
-    with indexed(save(ties.toDF("src", "dst", "weight"))) as index:
-        placed = _improve(index, start, (1 + imbalance) * total / shards, min_gain)
+    tallies = [f"ties_{shard}" for shard in range(shards)] if shards <= MAX_TALLIES else []
+    width = 1 + len(tallies) // TALLIES_PER_WIDTH
+    with indexed(save(ties.toDF("src", "dst", "weight")), width) as index:
+        placed = _improve(index, start, tallies, (1 + imbalance) * total / shards, min_gain)
     ends = lookup_ends(edges.select("src", "dst"), placed.select("id", "shard"))
     cuts = ends.where("src_shard != dst_shard").groupBy("src").count().toDF("id", "cut_edges")
     return placed.join(cuts, "id", "left").selectExpr(
@@ -48,24 +57,61 @@ def assign_shards(
     )
 
 
-def _improve(index: LinkIndex, start: DataFrame, capacity: float, min_gain: float) -> DataFrame:
-    inside = F.expr("coalesce(sum(held) / sum(strength), 1D)")
-    state, before = LoopState(_with_wishes(index, save(start)), inside=inside), -min_gain
+def _improve(
+    index: LinkIndex, start: DataFrame, tallies: list[str], capacity: float, min_gain: float
+) -> DataFrame:
+    inside = F.expr("coalesce(try_divide(sum(held), sum(strength)), 1D)")
+    arriving = save(start).selectExpr("*", "-1 AS former", *(f"0L AS {name}" for name in tallies))
+    state, before = LoopState(_with_wishes(index, arriving, tallies), inside=inside), -min_gain
     while state.figures["inside"] >= before + min_gain:
         before, bars = state.figures["inside"], store_table(_bars(state.frame, capacity))
         moved = lookup(state.frame, bars.frame, "wish", "left").selectExpr(
-            "id", "load", "xxhash64(dice) AS dice", "if(claim >= bar, wish, shard) AS shard"
+            *("id", "load", "xxhash64(dice) AS dice", *tallies),
+            "if(claim >= bar, wish, shard) AS shard",
+            "shard AS former",
         )
-        state.advance(_with_wishes(index, moved), inside=inside)
+        state.advance(_with_wishes(index, moved, tallies), inside=inside)
         bars.discard()
     return save(state.frame.select("id", "shard", "load"))
 
 
-def _with_wishes(index: LinkIndex, placed: DataFrame) -> DataFrame:
+def _with_wishes(index: LinkIndex, placed: DataFrame, tallies: list[str]) -> DataFrame:
     """Add the ties `held` in a vertex's shard and in all, its `wish`, and its `claim` to move."""
+    wishes = _tallied(index, placed, tallies) if tallies else _recounted(index, placed)
+    merit = f"floor({CLASSES_PER_DOUBLING} * log2((offered - held + 0.01D) / load))"
+    moves = f"wish != shard AND pmod(dice, 100) < {MOVING_PERCENT}"
+    claim = F.expr(f"if({moves}, {merit} * {LOTS} + pmod(hash(dice), {LOTS}), NULL)")
+    return wishes.withColumn("claim", claim).drop("offered", "former")
+
+
+def _tallied(index: LinkIndex, placed: DataFrame, tallies: list[str]) -> DataFrame:
+    """Like `_recounted`, from the links of the vertices that have left their `former` shard."""
+    changes = [
+        F.expr(f"sum(if(shard = {n}, weight, if(former = {n}, -weight, 0))) AS new_{name}")
+        for n, name in enumerate(tallies)
+    ]
+    updated = [f"{c} + coalesce(new_{c}, 0) AS {c}" if c in tallies else c for c in placed.columns]
+    appeals = ", ".join(f"{name} + hash({n}, dice) / 1e10" for n, name in enumerate(tallies))
+    return (
+        index.gather(placed.where("shard != former"), *changes, into=placed)
+        .selectExpr(updated)
+        .selectExpr("*", f"array({', '.join(tallies)}) AS ties", f"array({appeals}) AS appeals")
+        .selectExpr("*", "int(array_position(appeals, array_max(appeals))) - 1 AS favourite")
+        .selectExpr(
+            *placed.columns,
+            "if(ties[favourite] > 0, favourite, NULL) AS wish",
+            "ties[favourite] AS offered",
+            "ties[shard] AS held",
+            f"{' + '.join(tallies)} AS strength",
+        )
+    )
+
+
+def _recounted(index: LinkIndex, placed: DataFrame) -> DataFrame:
+    """Add a vertex's `wish`, its ties `offered` there and `held` at home, and its `strength`."""
     favourite = F.expr("max_by(near, ties + hash(near, dice) / 1e10) AS wish")
     ties = index.follow(placed.select("id", "shard")).groupBy("dst", "shard").sum("weight")
-    wishes = (
+    return (
         ties.toDF("id", "near", "ties")
         .join(placed.hint("shuffle_hash"), "id", "right")
         .groupBy(placed.columns)
@@ -76,10 +122,6 @@ def _with_wishes(index: LinkIndex, placed: DataFrame) -> DataFrame:
             F.expr("sum(ties) AS strength"),
         )
     )
-    merit = f"floor({CLASSES_PER_DOUBLING} * log2((offered - held + 0.01D) / load))"
-    moves = f"wish != shard AND pmod(dice, 100) < {MOVING_PERCENT}"
-    claim = F.expr(f"if({moves}, {merit} * {LOTS} + pmod(hash(dice), {LOTS}), NULL)")
-    return wishes.withColumn("claim", claim).drop("offered")
 
 
 def _bars(wishes: DataFrame, capacity: float) -> DataFrame:

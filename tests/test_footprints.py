@@ -90,3 +90,12 @@ def test_end_points_that_nobody_can_favour_are_not_pushed(spark, monkeypatch):
     found = walks.related_vertices(edges_of(spark, pairs))
     assert pushed == [{99: 99}]
     assert by_id(found, "score") == pytest.approx({0: 0.85**2} | dict.fromkeys(range(1, 21), 0.85))
+
+
+def test_only_movers_send_word_and_the_shards_are_those_of_a_recount(spark, monkeypatch):
+    edges, options = edges_of(spark, with_hub(90) + [(99, 99)]), {"shards": 3, "min_gain": 0.05}
+    senders = watch(monkeypatch, loops.LinkIndex, "follow", lambda _, rows: rows.count())
+    tallied = bag(shards.assign_shards(edges, **options))
+    assert senders[0] == 91 and 0 < max(senders[1:]) < 30
+    monkeypatch.setattr(shards, "MAX_TALLIES", 0)
+    assert bag(shards.assign_shards(edges, **options)) == tallied
