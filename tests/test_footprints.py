@@ -92,6 +92,12 @@ def test_end_points_that_nobody_can_favour_are_not_pushed(spark, monkeypatch):
     assert by_id(found, "score") == pytest.approx({0: 0.85**2} | dict.fromkeys(range(1, 21), 0.85))
 
 
+def test_embeddings_hold_the_messages_of_one_mix_at_a_time(spark, monkeypatch):
+    plans = watch(monkeypatch, loops.LoopState, "advance", lambda _, rows: physical_plan(rows))
+    embeddings.vertex_embeddings(ring(spark, 10), dimensions=2, epochs=1)
+    assert [plan.count("ShuffledHashJoin") for plan in plans] == [0, 1, 1, 1]
+
+
 def test_only_movers_send_word_and_the_shards_are_those_of_a_recount(spark, monkeypatch):
     edges, options = edges_of(spark, with_hub(90) + [(99, 99)]), {"shards": 3, "min_gain": 0.05}
     senders = watch(monkeypatch, loops.LinkIndex, "follow", lambda _, rows: rows.count())
