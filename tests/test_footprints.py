@@ -92,6 +92,24 @@ def test_end_points_that_nobody_can_favour_are_not_pushed(spark, monkeypatch):
     assert by_id(found, "score") == pytest.approx({0: 0.85**2} | dict.fromkeys(range(1, 21), 0.85))
 
 
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    with loops.loop_partitions(spark, 100):
+        rows = graph.vertices(ring(spark, 100))
+        state = loops.LoopState(rows)
+    assert not new_shuffle_files(spark, before)
+    assert state.frame.count() == 100
+
+
+def test_sketches_that_are_sent_in_parts_all_arrive(spark, as_if_large, monkeypatch):
+    pairs = [(n, n // 4) for n in range(20)] + [(19, n) for n in range(18)]
+    parts = watch(monkeypatch, floods, "store_checkpoint", lambda rows: rows.count())
+    with tasks_of(spark, 90):
+        found = by_id(centrality.harmonic_centrality(edges_of(spark, pairs)), "centrality")
+    assert found == pytest.approx(brute_force.harmonic_centrality(pairs))
+    assert sum(parts[:2]) == 18 > max(parts)
+
+
 def test_embeddings_hold_the_messages_of_one_mix_at_a_time(spark, monkeypatch):
     plans = watch(monkeypatch, loops.LoopState, "advance", lambda _, rows: physical_plan(rows))
     embeddings.vertex_embeddings(ring(spark, 10), dimensions=2, epochs=1)
