@@ -116,6 +116,19 @@ def test_embeddings_hold_the_messages_of_one_mix_at_a_time(spark, monkeypatch):
     assert [plan.count("ShuffledHashJoin") for plan in plans] == [0, 1, 1, 1]
 
 
+def test_nearby_communities_are_counted_without_sorting_the_links(spark, as_if_large):
+    ties = [(v, w) for v, near in brute_force.neighbours(with_hub(40)).items() for w in near]
+    expected = Counter((v, w % 5) for v, w in ties)
+    with loops.indexed(graph.unit_weights(edges_of(spark, ties))) as index:
+        state = spark.range(40).selectExpr("id", "id % 5 label", "9 volume", "1 strength")
+        for asking, limit in ((None, 40), (state.where("id < 7"), 7)):
+            nearby = communities._nearby_communities(index, state, asking)
+            rows = [(*key, count) for key, count in expected.items() if key[0] < limit]
+            assert bag(nearby.select("id", "label", "ties")) == Counter(rows)
+            assert "Sort" not in physical_plan(nearby)
+        assert len(index.key) == 2, "the hub is cut into pieces"
+
+
 def test_only_movers_send_word_and_the_shards_are_those_of_a_recount(spark, monkeypatch):
     edges, options = edges_of(spark, with_hub(90) + [(99, 99)]), {"shards": 3, "min_gain": 0.05}
     senders = watch(monkeypatch, loops.LinkIndex, "follow", lambda _, rows: rows.count())
