@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.values import has_endpoints
 from linkloom.operators.graph import ENDS, edge_copies, edge_ends
+from linkloom.plans.loops import bounded_tasks
+from linkloom.plans.scratch import save
 from linkloom.sources.edge_lists import MALFORMED, UNSAFE_ID, inspect_edge_lines
 from linkloom.sources.graph_states import parse_state_lines, screen_state_lines
 
 
 def profile_edge_table(table: DataFrame) -> DataFrame:
-    """One row on the size, dirt and skew of a table with `src` and `dst`, from a single scan."""
+    """One row on the size, dirt and skew of a table with `src` and `dst`."""
     # Rows with a null endpoint travel along as the loops of a null vertex.
     pairs = table.select(*(F.when(has_endpoints(), F.col(end)).alias(end) for end in ENDS))
     per_vertex = (
@@ -23,7 +25,7 @@ def profile_edge_table(table: DataFrame) -> DataFrame:
             F.expr("sum(if(outgoing AND src = dst, copies, 0)) AS loops"),
         )
     )
-    return per_vertex.selectExpr(
+    profile = per_vertex.selectExpr(
         "sum(out_degree) AS input_rows",
         "sum(out_degree) FILTER (WHERE id IS NULL) AS null_rows",
         "sum(out_degree) FILTER (WHERE id IS NOT NULL) AS edge_count",
@@ -34,7 +36,9 @@ def profile_edge_table(table: DataFrame) -> DataFrame:
         "count_if(in_degree = 0) AS unlinked",
         "max(out_degree) FILTER (WHERE id IS NOT NULL) AS max_out_degree",
         "max(in_degree) FILTER (WHERE id IS NOT NULL) AS max_in_degree",
-    ).fillna(0)
+    )
+    with bounded_tasks(table.sparkSession, table.count()):
+        return save(profile).fillna(0)
 
 
 def validate_edge_lines(lines: DataFrame) -> DataFrame:

@@ -136,3 +136,15 @@ def test_only_movers_send_word_and_the_shards_are_those_of_a_recount(spark, monk
     assert senders[0] == 91 and 0 < max(senders[1:]) < 30
     monkeypatch.setattr(shards, "MAX_TALLIES", 0)
     assert bag(shards.assign_shards(edges, **options)) == tallied
+
+
+def shuffle_tasks(rows):
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_the_tasks_of_a_profile_grow_with_the_edges(spark, monkeypatch):
+    tasks = watch(monkeypatch, audits, "save", shuffle_tasks)
+    with tasks_of(spark, 100):
+        for size in (80, 160):
+            assert audits.profile_edge_table(ring(spark, size)).first().distinct_edges == size
+    assert tasks == [8, 16]
