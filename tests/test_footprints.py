@@ -138,6 +138,12 @@ def test_only_movers_send_word_and_the_shards_are_those_of_a_recount(spark, monk
     assert bag(shards.assign_shards(edges, **options)) == tallied
 
 
+def test_the_candidates_of_a_source_meet_in_one_task(spark):
+    with scoped_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        candidates = suggestions._candidates(ring(spark, 20), 10)
+        assert len(bag(candidates.selectExpr("src", "spark_partition_id()"))) == 20
+
+
 def shuffle_tasks(rows):
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
