@@ -144,6 +144,16 @@ def test_the_candidates_of_a_source_meet_in_one_task(spark):
         assert len(bag(candidates.selectExpr("src", "spark_partition_id()"))) == 20
 
 
+def test_tasks_are_sized_for_the_sketches_of_supporters(spark, as_if_large, monkeypatch):
+    def count(index, *_):
+        return index.links.rdd.getNumPartitions()
+
+    tasks = watch(monkeypatch, loops.LinkIndex, "receive", count)
+    with tasks_of(spark, 100):
+        found = by_id(sketches.approx_supporters(ring(spark, 40)), "supporters")
+    assert found == dict.fromkeys(range(40), 3) and tasks == [8, 8]
+
+
 def shuffle_tasks(rows):
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
