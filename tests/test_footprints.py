@@ -164,3 +164,10 @@ def test_the_tasks_of_a_profile_grow_with_the_edges(spark, monkeypatch):
         for size in (80, 160):
             assert audits.profile_edge_table(ring(spark, size)).first().distinct_edges == size
     assert tasks == [8, 16]
+
+
+def test_the_tasks_that_count_degrees_grow_with_the_edges(spark):
+    with tasks_of(spark, 200):
+        counts = graph.distinct_degrees(ring(spark, 240))
+    assert len(counts.inputFiles()) == 12
+    assert bag(counts) == Counter((n, 1, 1, 1, 1) for n in range(240))
