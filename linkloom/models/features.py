@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.cohesion import pair_traffic
-from linkloom.plans.loops import LoopState, indexed
+from linkloom.plans.loops import LoopState, bounded_tasks, indexed
 from linkloom.plans.scratch import save
 
 # What a vertex shows to its neighbours, who average it.
@@ -31,6 +31,8 @@ FEATURES = [
 ]
 # Sums differ in their last bits from run to run. Rounding keeps that noise out of the models.
 FEATURE_TYPE = "float"
+# A row of features is this many times as large as a few numbers.
+FEATURE_WIDTH = 3
 
 
 def link_counts(edges: DataFrame) -> DataFrame:
@@ -45,16 +47,22 @@ def vertex_features(edges: DataFrame) -> DataFrame:
     over two edges.
     """
     averages = [
-        F.expr(f"avg({trait}) FILTER (WHERE {count} > 0 AND id != dst) AS {whose}_{trait}")
+        F.expr(f"avg({trait}) FILTER (WHERE {count} > 0 AND other) AS {whose}_{trait}")
         for whose, count in (("sources", "sent"), ("targets", "received"))
         for trait in TRAITS
     ]
     inflow = F.expr("sum(try_divide(sent, out_degree)) AS inflow")
     second_inflow = F.expr("sum(inflow * try_divide(sent, out_degree)) AS second_inflow")
-    contacts = _contacts(save(pair_traffic(edges)))
-    with indexed(contacts) as index:
-        state = LoopState(_count_links(contacts).withColumns(_expressions(TRAITS)))
-        state.advance(index.gather(state.frame, inflow, *averages, into=state.frame))
+    with bounded_tasks(edges.sparkSession, edges.count()):
+        contacts = _contacts(save(pair_traffic(edges)))
+    with indexed(contacts, FEATURE_WIDTH) as index:
+        state = LoopState(_count_links(index.edges()))
+        # Small counts take less room on the way than the traits that are made of them.
+        counts = [*state.frame.drop("id").columns, *index.weights]
+        told = index.deliver(index.follow(state.frame), *counts, F.expr("id != dst AS other"))
+        heard = told.withColumns(_expressions(TRAITS)).groupBy("id").agg(inflow, *averages)
+        own = state.frame.withColumns(_expressions(TRAITS))
+        state.advance(own.join(heard.hint("shuffle_hash"), "id", "left"))
         known = index.gather(state.frame, second_inflow, into=state.frame).fillna(0.0)
         features = known.withColumns(_expressions(OWN_FEATURES))
         return save(features.select("id", *(F.col(name).cast(FEATURE_TYPE) for name in FEATURES)))

@@ -171,3 +171,13 @@ def test_the_tasks_that_count_degrees_grow_with_the_edges(spark):
         counts = graph.distinct_degrees(ring(spark, 240))
     assert len(counts.inputFiles()) == 12
     assert bag(counts) == Counter((n, 1, 1, 1, 1) for n in range(240))
+
+
+def test_features_are_averaged_from_counts_that_travel_as_integers(spark, as_if_large, monkeypatch):
+    pairs = with_hub(40)
+    kinds = watch(monkeypatch, loops.LinkIndex, "follow", lambda _, rows: dict(rows.dtypes))
+    found = by_id(features.vertex_features(edges_of(spark, pairs)), "sources_log_out_links")
+    distinct = {(src, dst) for src, dst in pairs if src != dst}
+    ahead, behind = brute_force.targets(distinct), brute_force.sources(distinct)
+    expected = {v: fmean([log1p(len(ahead[u])) for u in behind[v]] or [0]) for v in range(40)}
+    assert found == pytest.approx(expected) and set(kinds[0].values()) == {"bigint"}
