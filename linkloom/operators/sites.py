@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph import edge_ends
 from linkloom.operators.pruning import prune_dangling
 from linkloom.operators.rank_reports import finite_ranks
 from linkloom.operators.rank_variants import rank_weighted
-from linkloom.operators.ranking import rank_contributions
+from linkloom.operators.ranking import rank_per_edge
 from linkloom.parameters import DEFAULT_DAMPING, DEFAULT_ITERATIONS, DEFAULT_PRUNE_ROUNDS
+from linkloom.plans.loops import bounded_tasks
 from linkloom.plans.scratch import save
 from linkloom.plans.skew import lookup, lookup_ends
 
@@ -33,10 +33,19 @@ def site_links(edges: DataFrame, catalogue: DataFrame) -> DataFrame:
 def site_rank_balance(edges: DataFrame, ranks: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per `site`: the rank that its links have `kept` inside, `exported` and `imported`.
 
-    A vertex of unknown site counts as outside every site.
+    A vertex of unknown site counts as outside every site. A source's site travels with its
+    contribution, so the edges are shuffled only once for each of their ends.
     """
-    flows = edge_ends(with_sites(save(rank_contributions(edges, ranks)), catalogue, "left"))
-    sides = flows.selectExpr(
+    sites = catalogue.select("id", "site").dropna()
+    with bounded_tasks(edges.sparkSession, edges.count()):
+        senders = rank_per_edge(edges, ranks).join(sites.toDF("src", "src_site"), "src", "left")
+        sent = lookup(edges.select("src", "dst"), save(senders), "src").drop("src")
+        flows = lookup(sent, sites.toDF("dst", "dst_site"), "dst", "left", keys_like=edges)
+        return save(_balance(flows))
+
+
+def _balance(flows: DataFrame) -> DataFrame:
+    sides = flows.withColumn("outgoing", F.explode(F.lit([True, False]))).selectExpr(
         "if(outgoing, src_site, dst_site) AS site",
         "src_site <=> dst_site AS inside",
         "outgoing",

@@ -181,3 +181,13 @@ def test_features_are_averaged_from_counts_that_travel_as_integers(spark, as_if_
     ahead, behind = brute_force.targets(distinct), brute_force.sources(distinct)
     expected = {v: fmean([log1p(len(ahead[u])) for u in behind[v]] or [0]) for v in range(40)}
     assert found == pytest.approx(expected) and set(kinds[0].values()) == {"bigint"}
+
+
+def test_a_balance_of_sites_stores_no_row_per_edge(spark, as_if_large, monkeypatch):
+    edges = edges_of(spark, [(1, 2)] * 20 + [(1, 3)] * 10 + [(1, 4)] * 10 + [(4, 3)])
+    catalogue = frame(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None)], "id BIGINT, site STRING")
+    ranks = frame(spark, [(1, 10.0)], "id BIGINT, rank DOUBLE")
+    sizes = watch(monkeypatch, sites, "save", lambda rows: rows.count())
+    balance = sites.site_rank_balance(edges, ranks, catalogue)
+    assert bag(balance) == Counter([("a", 5.0, 5.0, 0.0), ("b", 0.0, 0.0, 3.5)])
+    assert max(sizes) == 2
