@@ -9,7 +9,8 @@ from linkloom.operators.changes import LINK, apply_latest, latest_changes, scree
 from linkloom.operators.graph import screen_edges
 from linkloom.operators.ranking import rank_vertices
 from linkloom.parameters import DEFAULT_DAMPING, DEFAULT_ITERATIONS, check_ranking
-from linkloom.plans.loops import cached
+from linkloom.plans.loops import bounded_tasks, cached
+from linkloom.plans.scratch import save
 from linkloom.streaming.running import start_stream
 from linkloom.streaming.sinks import BatchTable, UpsertTable, quarantine_table
 
@@ -46,6 +47,8 @@ def refresh_ranks(
             merged = apply_latest(screen_edges(table).accepted, read_links(spark, folder))
             # In the stream's own session, the loop's settings disturb no other query.
             edges = batch.select(LINK).limit(0).union(merged.select(LINK))
+            with bounded_tasks(edges.sparkSession, table.count()):
+                edges = save(edges)
             ranking.write(rank_vertices(edges, iterations, damping), batch_id)
 
     return start_stream(changes, folder, write_batch, every)

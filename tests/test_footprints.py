@@ -191,3 +191,14 @@ def test_a_balance_of_sites_stores_no_row_per_edge(spark, as_if_large, monkeypat
     balance = sites.site_rank_balance(edges, ranks, catalogue)
     assert bag(balance) == Counter([("a", 5.0, 5.0, 0.0), ("b", 0.0, 0.0, 3.5)])
     assert max(sizes) == 2
+
+
+def test_the_tasks_that_merge_streamed_changes_grow_with_the_edges(spark, tmp_path, monkeypatch):
+    write_table(tmp_path / "in/0.parquet", "link_changes", [(1, 0, 80, "add", at(0), at(0))])
+    tasks, folder = watch(monkeypatch, links, "save", shuffle_tasks), f"{tmp_path}/out"
+    with tasks_of(spark, 100):
+        changes = stream_folder(spark, f"{tmp_path}/in", "link_changes")
+        links.refresh_ranks(changes, ring(spark, 80), folder, iterations=1).awaitTermination()
+    expected = dict.fromkeys(range(80), 1.0) | {1: 0.925, 80: 0.925}
+    assert by_id(links.read_refreshed_ranks(spark, folder)) == pytest.approx(expected)
+    assert tasks == [8]
