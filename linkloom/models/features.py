@@ -37,7 +37,8 @@ FEATURE_WIDTH = 3
 
 def link_counts(edges: DataFrame) -> DataFrame:
     """Each `id` with its `in_links`, `out_links` and `mutual_links` to different other vertices."""
-    return _count_links(_contacts(pair_traffic(edges))).drop("out_degree")
+    with bounded_tasks(edges.sparkSession, edges.count()):
+        return save(_count_links(_contacts(pair_traffic(edges))).drop("out_degree"))
 
 
 def vertex_features(edges: DataFrame) -> DataFrame:

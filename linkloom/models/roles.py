@@ -19,7 +19,7 @@ def vertex_roles(edges: DataFrame, clusters: int = 8, seed: int = 0) -> DataFram
     A vertex's point is ln(1 + count) for each count. Most vertices share their point with many
     others, so k-means runs on the distinct points, weighted by their vertices.
     """
-    counts = save(link_counts(edges).where("in_links + out_links > 0"))
+    counts = link_counts(edges).where("in_links + out_links > 0")
     points = save(counts.groupBy(COUNTS).count().orderBy(COUNTS))
     mean_count = points.agg(F.avg("count")).first()[0]
     if mean_count is None:

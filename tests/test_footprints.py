@@ -202,3 +202,10 @@ def test_the_tasks_that_merge_streamed_changes_grow_with_the_edges(spark, tmp_pa
     expected = dict.fromkeys(range(80), 1.0) | {1: 0.925, 80: 0.925}
     assert by_id(links.read_refreshed_ranks(spark, folder)) == pytest.approx(expected)
     assert tasks == [8]
+
+
+def test_the_tasks_that_count_links_grow_with_the_edges(spark):
+    with tasks_of(spark, 200):
+        counts = features.link_counts(ring(spark, 240))
+    assert len(counts.inputFiles()) == 12
+    assert bag(counts) == Counter((n, 1, 1, 0) for n in range(240))
