@@ -3,12 +3,13 @@
 from collections.abc import Mapping
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.values import ROUNDING_NOISE, START_RANK, has_endpoints, is_finite
 from linkloom.operators.flow import UPDATES_PER_CHECKPOINT, Flow, Score, every_update, run_updates
 from linkloom.operators.graph import degrees, reversed_edges, unit_weights
+from linkloom.operators.packed_flow import packed, unpacked, worth_packing
 from linkloom.operators.ranking import rank_pruned, with_start_ranks
 from linkloom.parameters import (
     DEFAULT_DAMPING,
@@ -97,6 +98,8 @@ def rank_until_settled(
     score = Score(damping=check_settling_damping(damping))
     gain = F.col("rank") * (1 - ROUNDING_NOISE) - F.col("earlier")
     unsettled = F.count_if(gain > tolerance * F.col("first_gain"))
+    if worth_packing(edges):
+        return _settle_packed(edges, damping, unsettled)
     with indexed(unit_weights(edges)) as index:
         with cached(index.vertices().select("id", "out_weight", F.lit(0.0).alias("rank"))) as zero:
             first = Flow(index, zero, [score]).update(zero, UPDATES_PER_CHECKPOINT)
@@ -197,5 +200,22 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = DEFAULT_ITERATIONS)
     return scores.fillna(0.0, ["hub", "authority"])
 
 
+def _settle_packed(edges: DataFrame, damping: float, unsettled: Column) -> DataFrame:
+    with packed(edges) as flow:
+        zero = flow.start(0.0)
+        first = earlier = flow.update(zero, damping, UPDATES_PER_CHECKPOINT)
+        zero.discard()
+        while True:
+            latest = flow.update(earlier, damping, UPDATES_PER_CHECKPOINT)
+            compared = flow.side_by_side(rank=latest, earlier=earlier, first_gain=first)
+            moving = compared.agg(unsettled).first()[0]
+            if earlier is not first:
+                earlier.discard()
+            if not moving:
+                first.discard()
+                return unpacked(latest.frame)
+            earlier = latest
+
+
 def _scaled_to_one(state: LoopState, name: str) -> DataFrame:
     return state.frame.withColumn(name, F.col(name) / (state.figures["total"] or 1.0))

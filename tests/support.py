@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linkloom.plans.loops import ROWS_PER_TASK_SETTING
+from linkloom.session import scoped_settings
 from linkloom.sources.tables import SCHEMAS
 
 A_MONDAY = datetime(2025, 3, 3, tzinfo=UTC)
@@ -104,3 +106,8 @@ def assert_matches_sql(result, sql, data_dir):
 
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def tasks_of(spark, rows):
+    """For the length of a block, a task holds only so many links."""
+    return scoped_settings(spark, {ROWS_PER_TASK_SETTING: str(rows)})
