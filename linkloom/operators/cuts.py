@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.forests import rooted_forest, subtree_extremes
 from linkloom.operators.graph import neighbour_pairs
 from linkloom.operators.labels import relabel, weak_labels
+from linkloom.plans.loops import bounded_tasks
 from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import lookup, lookup_ends
 
@@ -23,7 +24,8 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
     `cut_off` counts the vertices outside the largest piece, and `component_size` all before the
     removal. Self-links and repeats change nothing, and paths and cycles may have any length.
     """
-    pairs = save(neighbour_pairs(edges))
+    with bounded_tasks(edges.sparkSession, edges.count()):
+        pairs = save(neighbour_pairs(edges))
     forest = rooted_forest(pairs)
     links = forest.selectExpr("*", "id AS src", "parent AS dst", "(last - first + 1) div 2 AS size")
     below = (
@@ -50,7 +52,8 @@ def cut_vertices(edges: DataFrame) -> DataFrame:
 def _blocks(pairs: DataFrame, forest: DataFrame) -> DataFrame:
     """A `label` for each vertex whose link to its parent shares a block with another such link."""
     # A root has no row, and gets a place outside all subtrees.
-    placed = save(lookup_ends(pairs, forest.select("id", "first", "last"), "left"))
+    with bounded_tasks(pairs.sparkSession, pairs.count()):
+        placed = save(lookup_ends(pairs, forest.select("id", "first", "last"), "left"))
     ends = placed.selectExpr("stack(2, src, dst_first, dst, src_first) AS (id, place)")
     near = ends.fillna(-1, "place").groupBy("id").agg(F.min("place"), F.max("place"))
     reach = subtree_extremes(save(forest.join(near.toDF("id", "low", "high"), "id")))

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph import ENDS, both_ways
 from linkloom.operators.labels import relabel
+from linkloom.plans.loops import bounded_tasks
 from linkloom.plans.ordering import number_rows, union_all
-from linkloom.plans.paths import path_ends
+from linkloom.plans.paths import long_path_ends, path_ends
 from linkloom.plans.scratch import keeps_only_result, save
 from linkloom.plans.skew import lookup
 
 # Each level of `subtree_extremes` joins this many ranges of the level below.
 RANGE_FAN_OUT = 4
+# So many neighbouring places are summarized in one task.
+PLACES_TOGETHER = RANGE_FAN_OUT**6
 
 
 @keeps_only_result
@@ -35,7 +38,7 @@ def rooted_forest(pairs: DataFrame) -> DataFrame:
         "dst AS src", "src AS dst", "if(arc < tail, arc + 1, if(wraps, head, NULL)) AS next"
     )
     steps = arcs.join(onward.dropna(), ["src", "dst"]).selectExpr("arc AS id", "next", "1L length")
-    places = path_ends(steps).toDF("arc", "end", "place")
+    places = long_path_ends(steps).toDF("arc", "end", "place")
     ranked = arcs.join(places, "arc", "left").fillna(0, "place")
     by_link = ranked.groupBy(F.least("src", "dst"), F.greatest("src", "dst")).agg(
         F.expr("max_by(dst, place) AS id"),
@@ -51,22 +54,30 @@ def rooted_forest(pairs: DataFrame) -> DataFrame:
 def subtree_extremes(forest: DataFrame) -> DataFrame:
     """For a forest whose rows have a `low` and a `high`: each `id` with those of its subtree.
 
-    Aligned ranges of 1, 4, 16, ... places are summarized once. An interval is then covered by at
-    most three ranges of each size from either end.
+    Aligned ranges of 1, 4, 16, ... places are summarized once. A vertex's descendants are then
+    covered by at most three ranges of each size from either end: those that no larger one covers.
     """
     extremes = F.min("low").alias("low"), F.max("high").alias("high")
     longest = forest.agg(F.max(F.expr("last - first + 1"))).first()[0] or 1
     sizes = (RANGE_FAN_OUT**level for level in range(longest.bit_length()))
     listed = F.array(*(F.lit(size).cast("long") for size in sizes if size <= longest))
-    sized, key = forest.withColumn("size", F.explode(listed)), ["tree", "size", "range"]
-    ranges = save(sized.withColumn("range", F.expr("first div size")).groupBy(key).agg(*extremes))
+    size, key = F.explode(listed).alias("size"), ["tree", "size", "range"]
+    placed = forest.repartition("tree", F.expr(f"first div {PLACES_TOGETHER}")).select("*", size)
+    ranges = save(placed.withColumn("range", F.expr("first div size")).groupBy(key).agg(*extremes))
+    larger_start = f"least(stop, start + pmod(-start, {RANGE_FAN_OUT}))"
+    larger_stop = f"greatest({larger_start}, stop - stop % {RANGE_FAN_OUT})"
+    from_start = f"if(start + step <= {larger_start}, start + step - 1, NULL)"
+    from_stop = f"if(stop - step >= {larger_stop}, stop - step, NULL)"
     covers = (
-        sized.selectExpr("*", "(first + size - 1) div size AS start", "(last + 1) div size AS stop")
+        forest.select("*", size)
+        .selectExpr("*", "(first + size) div size AS start", "(last - 1) div size AS stop")
         .where("start < stop")
-        .selectExpr("*", f"explode(sequence(1, least(stop - start, {RANGE_FAN_OUT - 1}))) AS step")
-        .selectExpr("id", "tree", "size", "explode(array(start + step - 1, stop - step)) AS range")
+        .selectExpr("*", f"explode(sequence(1, {RANGE_FAN_OUT - 1})) AS step")
+        .selectExpr("id", "tree", "size", f"explode(array({from_start}, {from_stop})) AS range")
+        .where("range IS NOT NULL")
     )
-    return lookup(covers, ranges, key).groupBy("id").agg(*extremes)
+    own = forest.select("id", "low", "high")
+    return lookup(covers, ranges, key).select(own.columns).union(own).groupBy("id").agg(*extremes)
 
 
 def _spanning_links(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -76,13 +87,20 @@ def _spanning_links(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     This closes no cycle, and removes at least half of the pieces on average (after Borůvka).
     """
     rest, levels = pairs.selectExpr("src", "dst", "struct(src, dst) AS link"), []
-    while not levels or not rest.isEmpty():
-        ends = ", ".join(f"(xxhash64({e}, {len(levels)}) AS draw, {e} AS id)" for e in ENDS)
-        earliest = F.expr(f"min(struct(least({ends}) AS near, link)) AS hook")
-        chosen = rest.groupBy(F.expr(f"greatest({ends}).id AS id")).agg(earliest)
-        levels.append(save(chosen.selectExpr("id", "hook.near.id next", "1 length", "hook.link")))
-        merged = relabel(rest, path_ends(levels[-1]).withColumnRenamed("end", "label"))
-        apart = merged.where("src != dst").groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
-        rest = save(apart.agg(F.min("link")).toDF("src", "dst", "link"))
+    while (left := rest.count()) or not levels:
+        with bounded_tasks(pairs.sparkSession, left):
+            hooks, rest = _hook_pieces(rest, seed=len(levels))
+        levels.append(hooks)
     hooks = union_all(levels)
     return hooks.select("link.*"), hooks.select("id")
+
+
+def _hook_pieces(rest: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """The hooks of one round, and a `link` for each pair of pieces that are still apart."""
+    ends = ", ".join(f"(xxhash64({e}, {seed}) AS draw, {e} AS id)" for e in ENDS)
+    earliest = F.expr(f"min(struct(least({ends}) AS near, link)) AS hook")
+    chosen = rest.groupBy(F.expr(f"greatest({ends}).id AS id")).agg(earliest)
+    hooks = save(chosen.selectExpr("id", "hook.near.id next", "1 length", "hook.link"))
+    merged = relabel(rest, path_ends(hooks).withColumnRenamed("end", "label"))
+    apart = merged.where("src != dst").groupBy(F.least("src", "dst"), F.greatest("src", "dst"))
+    return hooks, save(apart.agg(F.min("link")).toDF("src", "dst", "link"))

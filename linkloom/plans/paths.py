@@ -3,10 +3,11 @@
 `pointers` has at most one row per `id`: the `next` vertex, and the `length` of the way there.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.plans.scratch import keeps_only_result, store_table
+from linkloom.plans.loops import MIN_ROWS_PER_TASK
+from linkloom.plans.scratch import keeps_only_result, save, store_table
 from linkloom.plans.skew import lookup
 
 
@@ -27,3 +28,38 @@ def path_ends(pointers: DataFrame) -> DataFrame:
         earlier.discard()
         rows, before, underway = stored.frame, underway, stored.frame.where("NOT ended").count()
     return rows.where("ended").selectExpr("id", "next AS end", "length")
+
+
+@keeps_only_result
+def long_path_ends(pointers: DataFrame) -> DataFrame:
+    """`path_ends` with work in proportion to the rows, for pointers that form no cycle.
+
+    Every jump rewrites all rows. So vertices toss coins first, and one that shows heads before a
+    tails is bypassed, until the rest is small enough for all its jumps to cost about one pass. The
+    bypassed vertices then take their ends from those that stayed (Anderson and Miller, 1990).
+    """
+    rows, bypassed = save(pointers.select("id", "next", "length")), []
+    left, kind = rows.count(), rows.schema["id"].dataType
+    few = max(MIN_ROWS_PER_TASK, left // max(1, left.bit_length()))
+
+    def heads(vertex: str) -> Column:
+        return F.xxhash64(F.col(vertex).try_cast(kind), F.lit(len(bypassed))) < 0
+
+    while left > few:
+        leaving = rows.where(heads("id") & ~heads("next"))
+        untouched = rows.where(~heads("id") & ~heads("next"))
+        rows = save(_extended(rows.where(heads("next")), leaving).union(untouched))
+        left = rows.count()
+        bypassed.append(leaving)
+    ends = path_ends(rows)
+    while bypassed:
+        leaving = bypassed.pop()
+        ends = ends.union(save(_extended(leaving, ends.where(~heads("id")))))
+    return ends
+
+
+def _extended(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each pointer, lengthened by the one among `onward` that starts where it ends, if any."""
+    return lookup(pointers, onward.toDF("next", "beyond", "further"), "next", "left").selectExpr(
+        "id", "coalesce(beyond, next) AS next", "length + coalesce(further, 0) AS length"
+    )

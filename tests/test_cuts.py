@@ -7,6 +7,7 @@ from itertools import pairwise
 from linkloom.operators.cuts import cut_vertices
 from linkloom.operators.forests import rooted_forest, subtree_extremes
 from linkloom.operators.graph import neighbour_pairs
+from linkloom.plans import paths
 from linkloom.queries import structure
 from tests import brute_force
 from tests.support import bag, crawl_pairs, edges_of
@@ -48,5 +49,20 @@ def test_intervals_hold_exactly_the_descendants(spark):
     assert bag(extremes) == Counter((v, min(own), max(own)) for v, own in below.items())
 
 
+def test_a_long_path_is_thinned_out_before_its_pointers_jump(spark, monkeypatch):
+    jumping, path_ends = [], paths.path_ends
+
+    def counted(pointers):
+        jumping.append(pointers.count())
+        return path_ends(pointers)
+
+    monkeypatch.setattr(paths, "MIN_ROWS_PER_TASK", 30)
+    monkeypatch.setattr(paths, "path_ends", counted)
+    pointers = spark.range(100).where("id != 40").selectExpr("id", "id + 1 next", "2L length")
+    ends = {n: 40 if n < 40 else 100 for n in range(100) if n != 40}
+    expected = Counter((n, end, 2 * (end - n)) for n, end in ends.items())
+    assert bag(paths.long_path_ends(pointers)) == expected and max(jumping) <= 30
+
+
 def test_graphs_without_neighbours(spark):
     assert cut_vertices(edges_of(spark, [(1, 1)])).collect() == []
