@@ -1,6 +1,7 @@
 """Exchanging rankings with other systems: delivering a whole run, and checking a delivered one."""
 
 from contextlib import suppress
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from linkloom.parameters import (
     check_ranking,
     jump_chance,
 )
+from linkloom.plans.ordering import union_all
 from linkloom.plans.scratch import scratch_scope
 from linkloom.sources.deliveries import MANIFEST, Delivery
 from linkloom.sources.graph_states import parse_state_lines
@@ -108,19 +110,29 @@ def verify_ranking(
 
 
 def _describe(staged: Version, parts: dict[str, str]) -> list[dict]:
-    """The manifest's entry for each folder, measured by reading all of them back in one scan."""
-    line, part = F.col("value"), F.col("part")
-    folder = F.regexp_extract("_metadata.file_path", r"(\w+/\w+=\d+|ranking)/[^/]+$", 1)
-    is_state, is_ranking = part.startswith("state"), part == "ranking"
-    edges = F.when(is_state, F.size(state_links(line))).when(~is_ranking, 1)
-    saved_rank = state_rank_text(line).cast("double")
-    rank = F.when(is_state, saved_rank).when(is_ranking, ranking_rank(line))
-    lines = staged.spark.read.text(list(map(staged.folder, parts))).withColumn("part", folder)
-    totals = lines.groupBy("part").agg(F.count("*"), F.sum(edges), F.sum(rank), F.max(rank))
-    figures = {name: (0, None if name == "ranking" else 0, None, None) for name in parts}
-    figures |= {name: values for name, *values in totals.collect()}
+    """The manifest's entry for each folder, measured by reading all of them back in one query.
+
+    Each folder has a scan of its own, so that no line has to be traced to its folder by its path.
+    """
+    line, no_rank = F.col("value"), F.lit(None).cast("double")
+    edges_and_rank = {
+        "edges": (F.count("*"), no_rank),
+        "state": (
+            F.coalesce(F.sum(F.size(state_links(line))), F.lit(0)),
+            state_rank_text(line).cast("double"),
+        ),
+        "ranking": (F.lit(None).cast("long"), ranking_rank(line)),
+    }
     fields = [field.split()[0] for field in MANIFEST_SCHEMA.split(",")]
-    return [dict(zip(fields, (f"_{fixed}", *figures[name]))) for name, fixed in parts.items()]
+
+    def totals(name: str, fixed: str) -> DataFrame:
+        edges, rank = edges_and_rank[name.partition("/")[0]]
+        lines = staged.spark.read.text(staged.folder(name)).withColumn("rank", rank)
+        figures = lines.agg(F.lit(f"_{fixed}"), F.count("*"), edges, F.sum("rank"), F.max("rank"))
+        return figures.toDF(*fields)
+
+    entries = {row.suffix: row for row in union_all(starmap(totals, parts.items())).collect()}
+    return [entries[f"_{fixed}"].asDict() for fixed in parts.values()]
 
 
 def _compare(expected: DataFrame, listed: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from linkloom.jobs import handover, text_ranking
 from linkloom.sources import deliveries
 from linkloom.sources.deliveries import Delivery
 from linkloom.sources.folders import rename_path, write_note
-from tests.support import bag, by_id, lines_in, write_files
+from tests.support import bag, by_id, lines_in, physical_plan, write_files
 from tests.test_jobs import fail
 
 
@@ -157,3 +157,32 @@ def test_every_kind_of_fault_is_found(spark, tmp_path):
         "largest_difference": pytest.approx(0.005),
         "invalid_lines": 2,
     }
+
+
+def test_folders_are_measured_without_reading_a_path_per_line(spark, tmp_path, monkeypatch):
+    plans, collect = [], type(spark.range(0)).collect
+
+    def noting(rows):
+        plans.append(physical_plan(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(type(spark.range(0)), "collect", noting)
+    folders = {
+        "edges/round=0": ["a\tb", "a\tb"],
+        "edges/round=1": [],
+        "state/iteration=0": ["a 1.0\tb#b#a", "b 2.5\t"],
+        "state/iteration=1": [],
+        "ranking": ["0.5\ta"],
+    }
+    with Delivery(spark, f"{tmp_path}/run").draft() as draft:
+        for name, lines in folders.items():
+            write_files(Path(draft.folder(name)), *([line] for line in lines))
+        entries = handover._describe(draft, dict(zip(folders, "vwxyz")))
+    assert [tuple(entry.values()) for entry in entries] == [
+        ("_v", 2, 2, None, None),
+        ("_w", 0, 0, None, None),
+        ("_x", 2, 3, 3.5, 2.5),
+        ("_y", 0, 0, None, None),
+        ("_z", 1, None, 0.5, 0.5),
+    ]
+    assert plans and not any("file_path" in plan for plan in plans)
