@@ -4,6 +4,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.models.training import with_roles
 from linkloom.operators.cohesion import pair_traffic
 from linkloom.plans.loops import LoopState, bounded_tasks, indexed
 from linkloom.plans.scratch import save
@@ -41,11 +42,11 @@ def link_counts(edges: DataFrame) -> DataFrame:
         return save(_count_links(_contacts(pair_traffic(edges))).drop("out_degree"))
 
 
-def vertex_features(edges: DataFrame) -> DataFrame:
+def vertex_features(edges: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """`id` and the `FEATURES` of every vertex, from two passes over its contacts.
 
     `inflow` is the rank that reaches a vertex if all hold 1, and `second_inflow` what reaches it
-    over two edges.
+    over two edges. Any `labels` are added as by `with_roles`, without moving the wide rows.
     """
     averages = [
         F.expr(f"avg({trait}) FILTER (WHERE {count} > 0 AND other) AS {whose}_{trait}")
@@ -64,9 +65,15 @@ def vertex_features(edges: DataFrame) -> DataFrame:
         heard = told.withColumns(_expressions(TRAITS)).groupBy("id").agg(inflow, *averages)
         own = state.frame.withColumns(_expressions(TRAITS))
         state.advance(own.join(heard.hint("shuffle_hash"), "id", "left"))
-        known = index.gather(state.frame, second_inflow, into=state.frame).fillna(0.0)
-        features = known.withColumns(_expressions(OWN_FEATURES))
-        return save(features.select("id", *(F.col(name).cast(FEATURE_TYPE) for name in FEATURES)))
+        sending = index.follow(state.frame).where("sent > 0")
+        twice = sending.groupBy(F.col("dst").alias("id")).agg(second_inflow)
+        known = state.frame.join(twice.hint("shuffle_hash"), "id", "left")
+        # Filling the ids too would hide how the rows are partitioned.
+        known = known.fillna(0.0, known.drop("id").columns).withColumns(_expressions(OWN_FEATURES))
+        features = known.select("id", *(F.col(name).cast(FEATURE_TYPE) for name in FEATURES))
+        if labels is not None:
+            features = with_roles(features, labels.hint("shuffle_hash"))
+        return save(features)
 
 
 def feature_vector() -> VectorAssembler:

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.values import START_RANK
 from linkloom.models.features import feature_vector, vertex_features
-from linkloom.models.training import Trained, with_roles
+from linkloom.models.training import Trained
 from linkloom.operators.rank_reports import finite_ranks
-from linkloom.plans.scratch import save
 
 # Within these logarithms, an estimate is a finite and positive double.
 MAX_LOG_RANK = 700
@@ -26,7 +25,7 @@ def train_rank_model(edges: DataFrame, ranks: DataFrame, held_out_every: int = 5
         .where("rank > 0")
         .selectExpr("id", "ln(rank) AS label", f"id % {held_out_every} = 0 AS held_out")
     )
-    rows = save(with_roles(vertex_features(edges), labels))
+    rows = vertex_features(edges, labels)
     training = rows.where("role = 'train'")
     mean = training.agg(F.avg("label")).first()[0]
     model = None

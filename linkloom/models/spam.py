@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.models.features import feature_vector, vertex_features
-from linkloom.models.training import Trained, check_converged, logistic_regression, with_roles
-from linkloom.plans.scratch import save
+from linkloom.models.training import Trained, check_converged, logistic_regression
 
 UNDECIDED_SCORE = 0.5
 
@@ -20,7 +19,7 @@ def train_spam_model(edges: DataFrame, verdicts: DataFrame, held_out_fold: int =
     labels = verdicts.selectExpr(
         "id", "double(is_spam) AS label", f"fold = {held_out_fold} AS held_out"
     )
-    rows = save(with_roles(vertex_features(edges), labels))
+    rows = vertex_features(edges, labels)
     classes = rows.groupBy("role", "label").count().collect()
     counts = {(role, label): count for role, label, count in classes}
 

@@ -9,7 +9,7 @@ from statistics import fmean
 
 import pytest
 
-from linkloom.models import embeddings, features, suggestions
+from linkloom.models import embeddings, features, spam, suggestions
 from linkloom.operators import (
     audits,
     centrality,
@@ -183,6 +183,16 @@ def test_features_are_averaged_from_counts_that_travel_as_integers(spark, as_if_
     assert found == pytest.approx(expected) and set(kinds[0].values()) == {"bigint"}
 
 
+def test_verdicts_come_to_the_features_which_are_stored_once(spark, as_if_large, monkeypatch):
+    verdicts = frame(spark, [(1, True, 1), (2, False, 0)], "id BIGINT, is_spam BOOLEAN, fold INT")
+    plans = watch(monkeypatch, scratch, "_write_table", lambda rows, *_: physical_plan(rows))
+    roles = by_id(spam.train_spam_model(ring(spark, 3), verdicts).scores, "role")
+    assert roles == {0: "unlabelled", 1: "train", 2: "held_out"}
+    (wide,) = (plan for plan in plans if "log_inflow" in plan)
+    shuffled = re.findall(r"Exchange hashpartitioning\((\w+)#.*ENSURE_REQUIREMENTS", wide)
+    assert sorted(shuffled) == ["dst", "id"], "the second inflows and the verdicts"
+
+
 def test_a_balance_of_sites_stores_no_row_per_edge(spark, as_if_large, monkeypatch):
     edges = edges_of(spark, [(1, 2)] * 20 + [(1, 3)] * 10 + [(1, 4)] * 10 + [(4, 3)])
     catalogue = frame(spark, [(1, "a"), (2, "a"), (3, "b"), (4, None)], "id BIGINT, site STRING")
