@@ -12,7 +12,7 @@ from linkloom.operators import changes
 from linkloom.sources.outputs import Version
 from linkloom.sources.tables import SCHEMAS
 from tests import brute_force
-from tests.support import at, bag, by_id, edges_of, frame, lines_in, pairs_of, write_files
+from tests.support import at, bag, by_id, edges_of, frame, lines_in, pairs_of, tasks_of, write_files
 
 GRAPH = "AB AC BC CA DC CE EF"
 GRAPH_LINES = ["\t".join(pair) for pair in pairs_of(GRAPH)]
@@ -177,6 +177,18 @@ def test_weeks_are_ranked_in_several_loops_and_stored_apart(spark, tmp_path, mon
         assert by_id(ranks) == pytest.approx(brute_force.ranks(pairs, 2))
 
 
+def test_the_weeks_of_a_large_graph_send_no_row_per_link(spark, scans):
+    kept = [(n, n % 4) for n in range(4, 30)] + [(0, 5)] * 300 + [(0, 6), (1, 1)]
+    rows = [change(1, 2, 50, "add", 0), change(2, 40, 2, "remove", 7 * 24 * 60)]
+    log = frame(spark, rows, SCHEMAS["link_changes"])
+    with tasks_of(spark, 250):
+        series = changes.weekly_ranks(edges_of(spark, [*kept, (40, 2)]), log, 3)
+    for week, more in {"2025-03-03": [(40, 2), (2, 50)], "2025-03-10": [(2, 50)]}.items():
+        ranks = by_id(series.where(f"week_start = '{week}'"))
+        assert ranks == pytest.approx(brute_force.ranks(kept + more, 3), rel=1e-12)
+    assert not scans
+
+
 def test_a_repeated_or_stopped_merge_changes_nothing(spark, tmp_path, monkeypatch):
     initial = frame(spark, [(1, 2, 0.5), (1, 2, 2.0), (3, 4, 1.0)], SCHEMAS["link_edges"])
     rows = [change(1, 1, 2, "add", 0), change(2, 3, 4, "remove", 0), change(3, 5, 6, "add", 0)]
