@@ -14,6 +14,7 @@ from linkloom.functions.values import START_RANK, usable_links, usable_rank
 from linkloom.operators.adjacency import adjacency_to_edges
 from linkloom.operators.flow import Score, every_update, run_updates
 from linkloom.operators.graph import unit_weights
+from linkloom.operators.packed_flow import packed, packed_ranks, unpacked, worth_packing
 from linkloom.operators.pruning import prune_dangling
 from linkloom.parameters import (
     DEFAULT_DAMPING,
@@ -43,6 +44,8 @@ def rank_vertices(
 ) -> DataFrame:
     """`id` and `rank` of every vertex after a fixed number of updates, optionally from `ranks`."""
     check_ranking(None, iterations, damping)
+    if ranks is None and worth_packing(edges):
+        return packed_ranks(edges, iterations, damping)
     with indexed(unit_weights(edges)) as index:
         start = with_start_ranks(index.vertices().drop("in_weight"), ranks)
         return run_updates(index, start, [Score(damping=damping)], iterations).select("id", "rank")
@@ -53,6 +56,12 @@ def rank_history(
 ) -> DataFrame:
     """`iteration`, `id`, `rank`: like `rank_vertices`, for every iteration from 0 on."""
     check_ranking(None, iterations, damping)
+    if worth_packing(edges):
+        with packed(edges) as flow:
+            history = [flow.start(START_RANK)]
+            for _ in range(iterations):
+                history.append(flow.update(history[-1], damping))
+        return _by_iteration([unpacked(ranks.frame) for ranks in history])
     with indexed(unit_weights(edges)) as index:
         start = with_start_ranks(index.vertices().drop("in_weight"))
         return _by_iteration(every_update(index, start, [Score(damping=damping)], iterations))

@@ -10,7 +10,7 @@ import linkloom
 from linkloom.operators.rank_variants import rank_until_settled
 from linkloom.operators.ranking import state_rank_history
 from tests import brute_force
-from tests.support import bag, by_id, edges_of, frame, pairs_of
+from tests.support import bag, by_id, edges_of, frame, pairs_of, tasks_of
 
 BASIC = "AB AC BC CA DC"
 STATE = "id STRING, rank DOUBLE, links ARRAY<STRING>"
@@ -97,6 +97,17 @@ def test_settled_ranks_are_within_the_tolerance_even_in_a_heavily_fed_loop(spark
     assert ranks[10] == 0.15
 
 
+def test_the_history_of_a_large_graph_does_not_join_its_links(spark, scans):
+    pairs = pairs_of(f"{BASIC} AE AB BB")
+    with tasks_of(spark, 50):
+        history = linkloom.rank_history(edges_of(spark, pairs), 2)
+        later = linkloom.rank_vertices(edges_of(spark, pairs), 6)
+    assert history.dtypes == [("iteration", "int"), ("id", "string"), ("rank", "double")]
+    for k in range(3):
+        assert by_id(history.where(f"iteration = {k}")) == close_to(brute_force.ranks(pairs, k))
+    assert by_id(later) == close_to(brute_force.ranks(pairs, 6)) and not scans
+
+
 small_graphs = st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7)), min_size=1, max_size=14)
 
 
